@@ -28,8 +28,8 @@ def archive_matrix(
     data: FleetData, subsystem: str = SUBSYSTEM, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
     """The training matrix of the whole sensor archive, one row per utilization row."""
-    sensor_days = daily_means(data.readings())
-    return training_matrix(data.utilization(), sensor_days, positives(data, subsystem, horizon_days))
+    labels = positives(data, subsystem, horizon_days)
+    return training_matrix(data.utilization(), daily_means(data.readings()), labels)
 
 
 def feature_days(data: FleetData) -> DataFrame:

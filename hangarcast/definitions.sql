@@ -12,7 +12,7 @@ landed_files AS (
         FROM sensor_files
     )
 ),
-judged_files AS (
+checked_files AS (
     SELECT *,
         CASE WHEN aircraftid IS NULL THEN 'not_flight_file'
             WHEN file_text = '' THEN 'empty_file'
@@ -33,7 +33,7 @@ file_lines AS (
             len(string_split(raw_line, ';')) = len(header) AS fits_header,
             string_split(raw_line, ';')[list_position(header, 'date')] AS date_text,
             string_split(raw_line, ';')[list_position(header, 'value')] AS value_text
-        FROM (SELECT *, unnest(lines[2:]) AS raw_line FROM judged_files WHERE file_fault IS NULL)
+        FROM (SELECT *, unnest(lines[2:]) AS raw_line FROM checked_files WHERE file_fault IS NULL)
         WHERE raw_line <> ''
     )
 ),

@@ -22,6 +22,9 @@ from hangarcast.schemas import FEATURES
 from hangarcast.sinks.outputs import Snapshot
 from hangarcast.sinks.scratch import scratch_folder
 
+# K-means ends once no centre moves by more than this many standard deviations.
+KMEANS_STOP = {"tol": 0.002, "maxIter": 200}
+
 
 def ensemble_comparison(
     spark: SparkSession,
@@ -106,7 +109,7 @@ def operating_regimes(
         return samples.select("row_id", "label", F.lit(0).alias("regime"))
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     points = scaler.fit(samples).transform(samples)
-    learner = KMeans(featuresCol="scaled", predictionCol="regime", k=n_regimes, maxIter=100, tol=2e-3)
+    learner = KMeans(featuresCol="scaled", predictionCol="regime", k=n_regimes, **KMEANS_STOP)
     attempts = concurrently(
         spark, lambda start: learner.fit(points, {learner.seed: seed + start}), range(n_starts)
     )

@@ -45,8 +45,8 @@ def tree_monthly_backtest(spark: SparkSession, data_dir: str, seed: int = SEED)
         return F.when(F.col("month") == month, verdict)
 
     verdicts = [*concurrently(spark, verdict_in, months), _verdict(0, prediction_by(None))]
-    judged = days.withColumn("verdict", F.coalesce(*verdicts))
-    return judged.select(*DAY_KEY, "label", "verdict.*")
+    predicted = days.withColumn("verdict", F.coalesce(*verdicts))
+    return predicted.select(*DAY_KEY, "label", "verdict.*")
 
 
 def _verdict(n_train: int, prediction: Column) -> Column:
@@ -54,7 +54,7 @@ def _verdict(n_train: int, prediction: Column) -> Column:
 
 
 def per_aircraft_trees(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
-    """Judge each aircraft by a small tree of its own, trained on the first 70% of its days."""
+    """Score each aircraft with a small tree of its own, trained on the first 70% of its days."""
     days = split_by_time(labelled_days(FleetData(spark, data_dir)))
     return with_own_tree_risk(days, max_depth).select(*DAY_KEY, "split_name", "label", "risk")
 

@@ -1,7 +1,7 @@
 """The decision tree on the saved matrix: its errors, its rules and its settings."""
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from hangarcast.experiments.inputs import stored_samples
 from hangarcast.functions.classes import is_maintenance
 from hangarcast.literals import literal_table
 from hangarcast.models.training import concurrently, train_tree
-from hangarcast.models.tree import prediction_by, score
+from hangarcast.models.tree import Tree, prediction_by, score
 from hangarcast.operators.metrics import accuracy_of, count_correct
 from hangarcast.operators.splits import SEED, is_test, is_train, lot
 from hangarcast.schemas import FEATURES
@@ -70,7 +70,7 @@ def tree_tuning(
     fold = F.col("fold")
     fits = list(product(bin_counts, range(n_folds)))
 
-    def fit(bins: int, held_out: int):
+    def fit(bins: int, held_out: int) -> Tree | None:
         learners = samples.where(fold != held_out)
         return train_tree(learners, maxDepth=max(depths), maxBins=bins, seed=seed)
 
@@ -88,7 +88,7 @@ def tree_tuning(
             F.lit(bins).alias("max_bins"),
         )
 
-    best_first = F.sort_array(F.array(*(outcome(*setting) for setting in product(depths, bin_counts))))
+    best_first = F.sort_array(F.array(*starmap(outcome, product(depths, bin_counts))))
     n_correct = F.col("n_rows") - F.col("outcome.n_wrong")
     return (
         samples.agg(F.count("*").alias("n_rows"), best_first.alias("outcomes"))

@@ -73,7 +73,8 @@ class Tree:
         falls = Counter()
         for node in self.nodes():
             if not node.is_leaf:
-                falls[node.feature] += max(0, impurity(node) - impurity(node.left) - impurity(node.right))
+                remaining = impurity(node.left) + impurity(node.right)
+                falls[node.feature] += max(0, impurity(node) - remaining)
         return {feature: fall / falls.total() for feature, fall in falls.items() if fall}
 
     def cut(self, depth: int) -> Tree:
@@ -82,21 +83,24 @@ class Tree:
             return Tree(self.node_id, self.n_nonmaintenance, self.n_maintenance)
         return replace(self, left=self.left.cut(depth - 1), right=self.right.cut(depth - 1))
 
-    def route(self, outcome: Callable[[Tree], object]) -> Column:
-        """An expression for ``outcome`` of the leaf that a row reaches."""
-        if self.is_leaf:
-            return F.lit(outcome(self))
-        goes_left = F.col(self.feature) <= self.threshold
-        return F.when(goes_left, self.left.route(outcome)).otherwise(self.right.route(outcome))
-
     def leaf_column(self) -> Column:
-        return self.route(lambda leaf: leaf.node_id).cast("long")
+        """The ``node_id`` of the leaf that a row reaches."""
+        return F.expr(self._case(lambda leaf: f"{leaf.node_id}L"))
 
     def risk_column(self) -> Column:
-        return self.route(lambda leaf: float(leaf.risk))
+        return F.expr(self._case(lambda leaf: f"{float(leaf.risk)!r}D"))
 
     def prediction_column(self) -> Column:
-        return self.route(lambda leaf: leaf.prediction)
+        return F.expr(self._case(lambda leaf: f"'{leaf.prediction}'"))
+
+    def _case(self, literal: Callable[[Tree], str]) -> str:
+        """SQL for a leaf's literal. One text is far quicker to build than a column per node."""
+        if self.is_leaf:
+            return literal(self)
+        left, right = self.left._case(literal), self.right._case(literal)
+        if left == right:
+            return left
+        return f"CASE WHEN `{self.feature}` <= {self.threshold!r}D THEN {left} ELSE {right} END"
 
 
 def score(rows: DataFrame, tree: Tree | None) -> DataFrame:

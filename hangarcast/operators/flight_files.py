@@ -62,7 +62,7 @@ def rejects_of(lines: DataFrame) -> DataFrame:
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Judge each file by its name and header, and note where the header has the two fields."""
+    """Check each file's name and header, and note where the header has the two fields."""
     text = F.replace("file_text", F.lit("\r\n"), F.lit("\n"))
     described = files.select(
         file_aircraft(F.col("file_name")).alias("aircraftid"),

@@ -1,10 +1,6 @@
 """Reading no more of the warehouse and the landing folder than the requests need."""
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.functions.file_names import (
@@ -13,8 +9,6 @@ from hangarcast.functions.file_names import (
     file_aircraft,
     file_stamp,
 )
-from hangarcast.operators.requests import requested_days
-from hangarcast.sinks.scratch import materialize
 
 NAME_KEY = ["aircraftid", "stamp"]
 
@@ -36,33 +30,22 @@ def with_stamp(days: DataFrame) -> DataFrame:
     return days.withColumn("stamp", day_stamp(F.col("timeid")))
 
 
-@dataclass(frozen=True)
 class RequestScope:
-    """The aircraft-days asked about, and the cheapest way to narrow a source down to them.
+    """The cheapest way to narrow a source down to the distinct aircraft-days asked about.
 
     Narrowing never drops a needed row but may keep others, so results do not depend on it.
     """
 
-    days: DataFrame
-    extent: Row
-    listed: list[Row] | None
-
-    @classmethod
-    def of(cls, requests: DataFrame) -> RequestScope:
-        days = materialize(with_stamp(requested_days(requests)), "requested-days")
-        extent = days.agg(
-            F.count("*").alias("n_days"),
-            F.min("timeid").cast("string").alias("first_day"),
-            F.max("timeid").cast("string").alias("last_day"),
-        ).first()
-        listed = days.select(*NAME_KEY).collect() if extent.n_days <= MAX_LISTED_DAYS else None
-        return cls(days, extent, listed)
+    def __init__(self, days: DataFrame) -> None:
+        self._keys = with_stamp(days).select(*NAME_KEY)
+        extent = days.agg(F.count("*"), F.min("timeid"), F.max("timeid")).first()
+        self._n_days, self._first_day, self._last_day = extent
+        self._listed = self._keys.collect() if self._n_days <= MAX_LISTED_DAYS else None
 
     def narrow_utilization(self, utilization: DataFrame) -> DataFrame:
         """Filter by conditions that a database or a Parquet scan can apply."""
-        first, last = (F.lit(self.extent[end]).cast("date") for end in ("first_day", "last_day"))
-        within = utilization.where(F.col("timeid").between(first, last))
-        return within if self.listed is None else within.where(self._is_listed("aircraftid"))
+        within = utilization.where(F.col("timeid").between(self._first_day, self._last_day))
+        return within if self._listed is None else within.where(self._is_listed("aircraftid"))
 
     def narrow_files(self, files: DataFrame) -> DataFrame:
         """Choose files by name.
@@ -71,12 +54,12 @@ class RequestScope:
         parsed. Beyond that all are kept, as parsing them costs less than shuffling their text.
         """
         named = with_name_key(files)
-        if self.listed is not None:
+        if self._listed is not None:
             named = named.where(self._is_listed("aircraftid") & self._is_listed("stamp"))
-        if self.extent.n_days <= MAX_BROADCAST_DAYS:
-            wanted = self.days.where(F.length("aircraftid") == REGISTRATION_LENGTH)
-            named = named.join(F.broadcast(wanted.select(*NAME_KEY)), NAME_KEY, "left_semi")
+        if self._n_days <= MAX_BROADCAST_DAYS:
+            wanted = self._keys.where(F.length("aircraftid") == REGISTRATION_LENGTH)
+            named = named.join(F.broadcast(wanted), NAME_KEY, "left_semi")
         return named.select(*files.columns)
 
     def _is_listed(self, column: str) -> Column:
-        return F.col(column).isin(sorted({day[column] for day in self.listed}))
+        return F.col(column).isin(sorted({day[column] for day in self._listed}))

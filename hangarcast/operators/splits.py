@@ -52,13 +52,14 @@ def split_by_aircraft(days: DataFrame, seed: int = SEED) -> DataFrame:
             break
         places -= size
 
-    place = F.row_number().over(Window.partitionBy("lot").orderBy(F.hash("aircraftid"), "aircraftid"))
+    within_lot = Window.partitionBy("lot").orderBy(F.hash("aircraftid"), "aircraftid")
+    place = F.row_number().over(within_lot)
     chosen = (F.col("lot") < last_lot) | ((F.col("lot") == last_lot) & (place <= places))
     return splittable_join(days, _named(aircraft, chosen).drop("lot"), ["aircraftid"])
 
 
 def split_by_time(days: DataFrame) -> DataFrame:
-    """Add ``split_name``, with the earliest 70% (rounded up) of each aircraft's days in training."""
+    """Add ``split_name``: the earliest 70% (rounded up) of each aircraft's days train."""
     aircraft = Window.partitionBy("aircraftid")
     n_earlier = F.row_number().over(aircraft.orderBy("timeid")) - 1
     n_days = F.count("*").over(aircraft)

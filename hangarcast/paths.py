@@ -16,8 +16,8 @@ class SharedPath:
     def __init__(self, spark: SparkSession, address: str) -> None:
         self._spark = spark
         self._address = str(address).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._address)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._address)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._address
@@ -25,38 +25,35 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._address}/{name}")
 
-    def uri(self) -> str:
-        """The address with its scheme, for tools that do not know the default file system."""
-        return self._fs.makeQualified(self._path).toUri().toString()
-
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def is_file(self) -> bool:
-        return self._fs.isFile(self._path)
+        return self.file_system.isFile(self.hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted entries of a small folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def count_files(self) -> int:
         """The number of files in and below a folder; 0 if it does not exist."""
-        return self._fs.getContentSummary(self._path).getFileCount() if self.exists() else 0
+        if not self.exists():
+            return 0
+        return self.file_system.getContentSummary(self.hadoop_path).getFileCount()
 
     def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
+        self.file_system.mkdirs(self.hadoop_path)
 
     def move_to(self, target: SharedPath) -> None:
         """Rename this path, unless something lies at the target already."""
         if target.exists():
             raise FileExistsError(f"{target} exists already")
-        if not self._fs.rename(self._path, target._path):
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"cannot move {self} to {target}")
 
     def read_text(self) -> str:
-        stream = self._fs.open(self._path)
+        stream = self.file_system.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -64,9 +61,9 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        folder = self._path.getParent().toString()
+        folder = self.hadoop_path.getParent().toString()
         draft = SharedPath(self._spark, f"{folder}/.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
+        stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:

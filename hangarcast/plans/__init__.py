@@ -4,6 +4,7 @@ from hangarcast.plans.answer_stage import answer_requests
 from hangarcast.plans.archive import sensor_archive_compaction, sensor_archive_merge
 from hangarcast.plans.chain import run_stages
 from hangarcast.plans.features import (
+    archive_matrix_export,
     labelled_matrix,
     maintenance_horizon,
     request_features,
@@ -23,12 +24,12 @@ from hangarcast.plans.incremental import (
 )
 from hangarcast.plans.ingest import (
     interruption_days,
-    load_flight_files,
     request_file_selection,
     sensor_file_catalog,
+    sensor_files_load,
     sensor_files_quarantine,
-    snapshot_utilization,
     stored_matrix_load,
+    utilization_extract,
 )
 from hangarcast.plans.matrix_stage import build_matrix
 from hangarcast.plans.scoring import fleet_daily_scoring
@@ -39,12 +40,12 @@ __all__ = [
     "MissingStageInput",
     "Workspace",
     "answer_requests",
+    "archive_matrix_export",
     "build_matrix",
     "fleet_daily_scoring",
     "interruption_days",
     "interruption_distance",
     "labelled_matrix",
-    "load_flight_files",
     "maintenance_horizon",
     "matrix_refresh",
     "request_features",
@@ -57,11 +58,12 @@ __all__ = [
     "sensor_daily_incremental",
     "sensor_daily_mean",
     "sensor_file_catalog",
+    "sensor_files_load",
     "sensor_files_quarantine",
     "sensor_smoothed_level",
-    "snapshot_utilization",
     "stored_matrix_load",
     "train_model",
     "train_test_split",
+    "utilization_extract",
     "utilization_upsert",
 ]

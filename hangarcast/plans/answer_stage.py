@@ -8,10 +8,17 @@ from hangarcast.models.saved import tree_from_model_folder
 from hangarcast.models.tree import Tree, score
 from hangarcast.operators.flight_files import parse_lines, readings_of
 from hangarcast.operators.request_scope import NAME_KEY, RequestScope, with_stamp
-from hangarcast.operators.requests import is_ok, look_up_features, parse_requests, single_request
+from hangarcast.operators.requests import (
+    is_ok,
+    look_up_features,
+    parse_requests,
+    requested_days,
+    single_request,
+)
 from hangarcast.operators.utilization import latest_versions
 from hangarcast.plans.workspace import Workspace
 from hangarcast.schemas import DAY_KEY, FEATURES
+from hangarcast.sinks.scratch import cached
 from hangarcast.sources import FleetData
 
 # A table of requests, one (aircraft, "yyyy-MM-dd") pair, or None for the configured table.
@@ -33,11 +40,16 @@ def answer_requests(
         requests = single_request(data.spark, *requests)
 
     asked = parse_requests(requests.select("request_id", "aircraftid", "request_day"))
-    scored = score(look_up_features(asked, _fresh_features(data, RequestScope.of(asked))), tree)
-    features = (F.when(is_ok(), F.col(name)).alias(name) for name in FEATURES)
-    return workspace.answers.replace(
-        scored.select("request_id", *DAY_KEY, "status", *features, "prediction")
-    )
+    with data.tuned_for("sensor_files"), cached(asked):
+        features = _fresh_features(data, RequestScope(requested_days(asked)))
+        answers = score(look_up_features(asked, features), tree).select(
+            "request_id",
+            *DAY_KEY,
+            "status",
+            *(F.when(is_ok(), F.col(name)).alias(name) for name in FEATURES),
+            "prediction",
+        )
+        return workspace.answers.replace(answers)
 
 
 def _fresh_features(data: FleetData, scope: RequestScope) -> DataFrame:

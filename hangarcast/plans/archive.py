@@ -9,7 +9,7 @@ from hangarcast.operators.flight_files import parse_lines, readings_of
 from hangarcast.operators.sensor import dated
 from hangarcast.schemas import FLIGHT_KEY, TABLES
 from hangarcast.sinks.outputs import Snapshot
-from hangarcast.sinks.scratch import materialize, scratch_folder
+from hangarcast.sinks.scratch import materialize, scratch_folder, temporary_table
 from hangarcast.sinks.stored_table import Batch, StoredTable
 from hangarcast.sources import FleetData
 
@@ -35,17 +35,18 @@ class SensorArchive:
         of that name if it landed later than all of them. New files are only appended; just the
         days with a replaced file are rewritten, and all changes take effect together.
         """
-        delivered = materialize(readings_of(parse_lines(files)), "delivered")
-        actions = materialize(_actions(delivered, self._rows_near(delivered)), "merge-actions")
-        if actions.isEmpty() and not self._is_unwritten():
-            return actions
+        with temporary_table(readings_of(parse_lines(files)), "delivered") as delivered:
+            actions = materialize(_actions(delivered, self._rows_near(delivered)), "merge-actions")
+            if self._is_unwritten() or not actions.isEmpty():
+                self._apply(delivered, actions)
+        return actions
 
+    def _apply(self, delivered: DataFrame, actions: DataFrame) -> None:
         replaced = actions.where(F.col("merge_action") == "replaced")
         kept = self._rows_near(replaced).join(replaced, "file_name", "left_anti")
         merged = kept.unionByName(delivered.join(actions, "file_name", "left_semi"))
         batch = Batch("merge", self._table.version())
         self._table.append(batch, merged, replacing=self._table.partitions_of(replaced))
-        return actions
 
     def _is_unwritten(self) -> bool:
         return self._initial is not None and self._table.version() == 0
@@ -77,7 +78,8 @@ def sensor_archive_merge(
     """Merge the landed flight files into the archive, and sum up each file of the result."""
     data = FleetData(spark, data_dir)
     archive = SensorArchive(spark, output or scratch_folder(spark, "archive"), data.readings())
-    actions = archive.merge(data.flight_files())
+    with data.tuned_for("sensor_files"):
+        actions = archive.merge(data.flight_files())
     summary = (
         archive.read()
         .groupBy(*FLIGHT_KEY)

@@ -17,34 +17,39 @@ STAGES = ["management", "analysis", "classifier"]
 logger = logging.getLogger(__name__)
 
 
-def stages_from(start: str) -> list[str]:
-    """The given stage and all later ones."""
-    if start not in STAGES:
-        raise ValueError(f"unknown stage {start!r}: choose one of {', '.join(STAGES)}")
-    return STAGES[STAGES.index(start) :]
-
-
 def run_stages(
     data: FleetData,
     workspace: Workspace,
     start: str = STAGES[0],
-    requests: Requests = None,
+    stop: str = STAGES[-1],
     *,
+    requests: Requests = None,
     subsystem: str = SUBSYSTEM,
     horizon_days: int = HORIZON_DAYS,
     seed: int = SEED,
-) -> DataFrame:
-    """Build the matrix, train the tree and answer the requests; return the answers.
+) -> dict[str, DataFrame]:
+    """Build the matrix, train the tree and answer the requests.
 
-    Each stage reads what the one before saved in the workspace, so a run may ``start`` at a
-    later stage: after a stop, or simply to ask again with the same tree.
+    Each stage reads what the one before saved in the workspace, so a run may start at a later
+    stage: after a failure, or simply to ask again with the same tree. The result holds the
+    matrix, the metrics and the answers under the names of the stages that ran.
     """
-    stages = stages_from(start)
-    if "management" in stages:
-        logger.info("building the matrix in %s", workspace.matrix.path)
-        build_matrix(data, workspace, subsystem, horizon_days)
-    if "analysis" in stages:
-        logger.info("training the tree in %s", workspace.model.path)
-        train_model(workspace, seed)
-    logger.info("answering requests in %s", workspace.answers.path)
-    return answer_requests(data, workspace, requests)
+    stages = {
+        "management": lambda: build_matrix(data, workspace, subsystem, horizon_days),
+        "analysis": lambda: train_model(workspace, seed),
+        "classifier": lambda: answer_requests(data, workspace, requests),
+    }
+    results = {}
+    for stage in _stages_between(start, stop):
+        logger.info("starting the %s stage", stage)
+        results[stage] = stages[stage]()
+    return results
+
+
+def _stages_between(start: str, stop: str) -> list[str]:
+    for stage in (start, stop):
+        if stage not in STAGES:
+            raise ValueError(f"unknown stage {stage!r}: choose one of {', '.join(STAGES)}")
+    if STAGES.index(start) > STAGES.index(stop):
+        raise ValueError(f"the {start} stage comes after the {stop} stage")
+    return STAGES[STAGES.index(start) : STAGES.index(stop) + 1]

@@ -1,5 +1,7 @@
 """Features and labels from the sensor archive, for training and for answering requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.datasets import archive_matrix, positives, saved_samples
@@ -11,10 +13,12 @@ from hangarcast.operators.requests import (
 )
 from hangarcast.operators.sensor import daily_totals, mean_value
 from hangarcast.operators.splits import SEED, split_at_random
+from hangarcast.plans.workspace import Workspace
 from hangarcast.schemas import DAY_KEY, FEATURES, HORIZON_DAYS, SUBSYSTEM
 from hangarcast.sinks.outputs import Snapshot
 from hangarcast.sinks.scratch import scratch_folder
 from hangarcast.sources import FleetData
+from hangarcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
 
 
 def sensor_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +49,23 @@ def labelled_matrix(
     return Snapshot(spark, output or scratch_folder(spark, "matrix")).replace(matrix)
 
 
+def archive_matrix_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    subsystem: str = SUBSYSTEM,
+    horizon_days: int = HORIZON_DAYS,
+) -> DataFrame:
+    """Save the matrix of the whole archive as CSV in a workspace, for the analysis stage.
+
+    A run that starts there with ``output`` as its workspace then learns from all history, and
+    not only from the files in the landing folder.
+    """
+    matrix = archive_matrix(FleetData(spark, data_dir), subsystem, horizon_days)
+    workspace = Workspace(spark, output or scratch_folder(spark, "workspace"))
+    return read_matrix_csv(spark, workspace.matrix.publish(partial(write_matrix_csv, matrix)))
+
+
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each request's features as training defines them, and say what is missing."""
     data = FleetData(spark, data_dir)

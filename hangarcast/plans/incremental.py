@@ -10,7 +10,7 @@ from hangarcast.operators.ledger import LEDGER_SCHEMA, fact_totals, ledger_facts
 from hangarcast.operators.sensor import dated, mean_value, sums_of, value_totals
 from hangarcast.operators.utilization import newest_measures
 from hangarcast.schemas import DAY_KEY, FEATURES, SUBSYSTEM
-from hangarcast.sinks.scratch import materialize, scratch_folder
+from hangarcast.sinks.scratch import scratch_folder, temporary_table
 from hangarcast.sinks.stored_table import Batch, StoredTable
 from hangarcast.sources import FleetData
 
@@ -44,11 +44,12 @@ class DailyTable(StoredTable, ABC):
         pending = rows.withColumn("batch", month_of(arrived_at))
         if applied := list(self.applied_batches()):
             pending = pending.where(~F.col("batch").cast("string").isin(applied))
-        summaries = materialize(
-            pending.groupBy("batch", *DAY_KEY).agg(*self.summarize()), "backlog", "batch"
-        )
-        for (month,) in sorted(summaries.select("batch").distinct().collect()):
-            self.upsert(Batch(str(month)), summaries.where(F.col("batch") == month), self._merge)
+        summaries = pending.groupBy("batch", *DAY_KEY).agg(*self.summarize())
+        with temporary_table(summaries, "backlog", "batch") as backlog:
+            touched = backlog.groupBy("batch").agg(F.collect_set(self.partition))
+            for month, partitions in sorted(touched.collect()):
+                changes = backlog.where(F.col("batch") == month)
+                self.upsert_into(partitions, Batch(str(month)), changes, self._merge)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*DAY_KEY).agg(*self.combine())
@@ -132,9 +133,10 @@ class StoredMatrix(DailyTable):
             F.when(F.col("old_label").isNull(), "inserted")
             .when(is_changed, "updated")
             .otherwise("unchanged")
+            .alias("change_type")
         )
         compared = matrix_days(self.read()).join(before, DAY_KEY, "left")
-        return compared.select(*DAY_KEY, *FEATURES, "label", "old_label", change.alias("change_type"))
+        return compared.select(*DAY_KEY, *FEATURES, "label", "old_label", change)
 
 
 def sensor_daily_incremental(

@@ -19,27 +19,33 @@ from hangarcast.sinks.scratch import scratch_folder
 from hangarcast.sources import FleetData
 
 
-def snapshot_utilization(data: FleetData, output: str) -> DataFrame:
-    """Copy the keys and measures of every warehouse row to a table, and return that table.
+def utilization_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy the keys and measures of every warehouse row into a snapshot table.
 
     Later jobs can then read the snapshot instead of putting load on the database.
     """
-    return Snapshot(data.spark, output).replace(data.utilization().select(*DAY_KEY, *MEASURES))
+    rows = FleetData(spark, data_dir).utilization().select(*DAY_KEY, *MEASURES)
+    return Snapshot(spark, output or scratch_folder(spark, "utilization")).replace(rows)
 
 
-def load_flight_files(data: FleetData, output: str) -> DataFrame:
+def sensor_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the many small flight files into one typed table of readings, divided by day."""
+    data = FleetData(spark, data_dir)
     readings = dated(readings_of(parse_lines(data.flight_files())))
-    table = readings.select("file_name", *DAY_KEY, "read_at", "sensor_value")
-    return Snapshot(data.spark, output).replace(table, partition_by="timeid")
+    rows = readings.select("file_name", *DAY_KEY, "read_at", "sensor_value")
+    with data.tuned_for("sensor_files"):
+        table = Snapshot(spark, output or scratch_folder(spark, "readings"))
+        return table.replace(rows, partition_by="timeid")
 
 
 def sensor_files_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store every unreadable flight file and line with the reason, for the recorder team."""
-    rejects = rejects_of(parse_lines(FleetData(spark, data_dir).flight_files())).drop("landed_at")
-    return Snapshot(spark, output or scratch_folder(spark, "quarantine")).replace(rejects)
+    data = FleetData(spark, data_dir)
+    rejects = rejects_of(parse_lines(data.flight_files())).drop("landed_at")
+    with data.tuned_for("sensor_files"):
+        return Snapshot(spark, output or scratch_folder(spark, "quarantine")).replace(rejects)
 
 
 def sensor_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from hangarcast.operators.matrix import training_matrix
 from hangarcast.operators.sensor import mean_value, sums_of, value_totals
 from hangarcast.plans.workspace import Workspace
 from hangarcast.schemas import DAY_KEY, HORIZON_DAYS, SUBSYSTEM
-from hangarcast.sinks.scratch import materialize
+from hangarcast.sinks.scratch import temporary_table
 from hangarcast.sources import FleetData, LandingFolder
 from hangarcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
 
@@ -29,20 +29,21 @@ def build_matrix(
     ``intake`` table, in the same pass over the files that computes the daily means.
     """
     utilization, labels = data.utilization(), positives(data, subsystem, horizon_days)
-    tally = materialize(
-        parse_lines(data.flight_files())
-        .groupBy("aircraftid", day_of("read_at").alias("timeid"), "is_header", "fault")
-        .agg(F.count("*").alias("n_lines"), *value_totals()),
-        "line-tally",
-    )
-    sensor_days = tally.groupBy(*DAY_KEY).agg(*sums_of("n_values", "value_sum"))
-    matrix = training_matrix(utilization, sensor_days.select(*DAY_KEY, mean_value()), labels)
-
-    folder = workspace.matrix.publish(partial(write_matrix_csv, matrix))
-    workspace.intake.replace(_intake_report(data, tally))
+    lines = parse_lines(data.flight_files())
+    with data.tuned_for("sensor_files"), temporary_table(_tally(lines), "line-tally") as tally:
+        totals = tally.groupBy(*DAY_KEY).agg(*sums_of("n_values", "value_sum"))
+        matrix = training_matrix(utilization, totals.select(*DAY_KEY, mean_value()), labels)
+        folder = workspace.matrix.publish(partial(write_matrix_csv, matrix))
+        workspace.intake.replace(_intake_report(data, tally))
     return read_matrix_csv(data.spark, folder)
 
 
+def _tally(lines: DataFrame) -> DataFrame:
+    """Lines and their values, summed up by aircraft, day (null unless a reading) and fault."""
+    groups = lines.groupBy("aircraftid", day_of("read_at").alias("timeid"), "is_header", "fault")
+    return groups.agg(F.count("*").alias("n_lines"), *value_totals())
+
+
 def _intake_report(data: FleetData, tally: DataFrame) -> DataFrame:
     """How many files and lines were ``sound``, and how many had each fault."""
     report = tally.groupBy(

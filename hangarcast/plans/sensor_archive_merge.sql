@@ -4,7 +4,8 @@ WITH accepted AS (
             AS merge_action
     FROM file_readings f
     WHERE NOT EXISTS (
-        SELECT 1 FROM sensor_readings r WHERE r.file_name = f.file_name AND r.landed_at >= f.landed_at
+        SELECT 1 FROM sensor_readings r
+        WHERE r.file_name = f.file_name AND r.landed_at >= f.landed_at
     )
 ),
 merged AS (

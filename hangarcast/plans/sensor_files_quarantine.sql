@@ -1,5 +1,5 @@
 SELECT file_name, file_fault AS reason, NULL::VARCHAR AS raw_line
-FROM judged_files
+FROM checked_files
 WHERE file_fault IS NOT NULL
 UNION ALL
 SELECT file_name,

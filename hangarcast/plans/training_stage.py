@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from hangarcast.models.saved import tree_from_model_folder
 from hangarcast.models.training import fit_tree_model
+from hangarcast.models.tree import Tree
 from hangarcast.operators.metrics import cell_counts, class_metrics
 from hangarcast.operators.samples import typed_samples
 from hangarcast.operators.splits import SEED, is_test, is_train, split_at_random
 from hangarcast.plans.workspace import Workspace
-from hangarcast.sinks.scratch import materialize
+from hangarcast.schemas import FEATURES
+from hangarcast.sinks.scratch import temporary_table
 from hangarcast.sources.matrix_csv import read_matrix_text
 
 
@@ -19,25 +21,29 @@ def train_model(workspace: Workspace, seed: int = SEED) -> DataFrame:
     Returns the workspace's one-row ``metrics`` table: row counts, the confusion matrix and the
     measures that follow from it. Rows with a bad feature or label are counted and left out.
     """
-    spark, matrix_folder = workspace.spark, workspace.matrix_folder()
+    lines = read_matrix_text(workspace.spark, workspace.matrix_folder())
     # The lines have no key. They are numbered and stored once, so all later steps see one split.
-    lines = read_matrix_text(spark, matrix_folder)
-    numbered = lines.withColumn("row_id", F.monotonically_increasing_id())
-    samples = materialize(split_at_random(typed_samples(numbered), seed=seed), "samples")
-
-    usable = F.col("status") == "ok"
-    training = samples.where(usable & is_train())
-    if training.isEmpty():
-        raise ValueError(f"the matrix at {matrix_folder} has no usable rows to train on")
-    model = fit_tree_model(training, seed=seed)
-    tree = tree_from_model_folder(spark, workspace.model.publish(model.save))
-
-    tested = samples.withColumn("prediction", F.when(usable & is_test(), tree.prediction_column()))
+    numbered = typed_samples(lines.withColumn("row_id", F.monotonically_increasing_id()))
+    side = F.when(F.col("status") == "ok", F.col("split_name")).alias("split_name")
+    split = split_at_random(numbered, seed=seed).select(*FEATURES, "label", side)
+
+    with temporary_table(split, "samples") as samples:
+        training = samples.where(is_train())
+        if training.isEmpty():
+            raise ValueError(f"the matrix at {workspace.matrix.path} has no rows to train on")
+        folder = workspace.model.publish(fit_tree_model(training, seed=seed).save)
+        tree = tree_from_model_folder(workspace.spark, folder)
+        return workspace.metrics.replace(_test_report(samples, tree))
+
+
+def _test_report(samples: DataFrame, tree: Tree) -> DataFrame:
+    """Counts and metrics in one pass. Rejected rows have no ``split_name``."""
+    tested = samples.withColumn("prediction", F.when(is_test(), tree.prediction_column()))
     counts = tested.agg(
-        F.count_if(usable).alias("n_usable"),
-        F.count_if(~usable).alias("n_rejected"),
-        F.count_if(usable & is_train()).alias("n_train"),
-        F.count_if(usable & is_test()).alias("n_test"),
+        F.count("split_name").alias("n_usable"),
+        F.count_if(F.col("split_name").isNull()).alias("n_rejected"),
+        F.count_if(is_train()).alias("n_train"),
+        F.count_if(is_test()).alias("n_test"),
         *cell_counts(),
     )
-    return workspace.metrics.replace(counts.withColumns(class_metrics()))
+    return counts.withColumns(class_metrics())

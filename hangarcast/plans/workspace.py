@@ -32,5 +32,5 @@ class Workspace:
 def _saved(output: Output, what: str, made_by: str) -> str:
     folder = output.folder()
     if folder is None:
-        raise MissingStageInput(f"no {what} is saved at {output.path}: run the {made_by} stage first")
+        raise MissingStageInput(f"no {what} is saved at {output.path}: run the {made_by} stage")
     return folder

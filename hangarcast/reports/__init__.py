@@ -6,6 +6,7 @@ from hangarcast.reports.alerts import (
     warning_explanations,
     warning_lead_times,
 )
+from hangarcast.reports.deliveries import arrival_delays, duplicate_flights, registration_mismatches
 from hangarcast.reports.distributions import (
     feature_correlations,
     feature_drift,
@@ -14,7 +15,9 @@ from hangarcast.reports.distributions import (
 from hangarcast.reports.model_quality import (
     confusion_matrix,
     monthly_class_metrics,
+    saved_tree_metrics,
     threshold_sweep,
+    tree_disagreement,
     tree_node_calibration,
 )
 from hangarcast.reports.quality import (
@@ -42,7 +45,9 @@ __all__ = [
     "approx_feature_bins",
     "approx_fleet_activity",
     "approx_sensor_quantiles",
+    "arrival_delays",
     "confusion_matrix",
+    "duplicate_flights",
     "feature_correlations",
     "feature_drift",
     "feature_profile_by_label",
@@ -53,6 +58,8 @@ __all__ = [
     "label_sweep",
     "late_label_audit",
     "monthly_class_metrics",
+    "registration_mismatches",
+    "saved_tree_metrics",
     "sensor_lead_up_profile",
     "sensor_outlier_days",
     "source_coverage",
@@ -61,6 +68,7 @@ __all__ = [
     "threshold_sweep",
     "top_risk_aircraft",
     "train_serve_skew",
+    "tree_disagreement",
     "tree_node_calibration",
     "warning_explanations",
     "warning_lead_times",

@@ -9,11 +9,17 @@ from hangarcast.datasets import event_days, feature_days, positives, scored_days
 from hangarcast.functions.classes import is_maintenance
 from hangarcast.literals import literal_table
 from hangarcast.models.saved import tree_from_table
+from hangarcast.models.tree import Tree
 from hangarcast.operators.labels import over_horizon, with_label
 from hangarcast.operators.sequences import unbroken_spans
 from hangarcast.schemas import DAY_KEY, FEATURES, MAINTENANCE
 from hangarcast.sources import FleetData
 
+STEP_SCHEMA = """
+    leaf_id bigint, node_depth int, node_id bigint, feature string, threshold double,
+    went_left boolean
+"""
+
 
 def top_risk_aircraft(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
     """List for each day the aircraft most in need of inspection; at equal risk the busiest first.
@@ -35,22 +41,11 @@ def warning_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each Maintenance prediction with one row per test on the way to its leaf."""
     data = FleetData(spark, data_dir)
     tree = tree_from_table(data.tree_nodes())
-    steps = literal_table(
-        spark,
-        [
-            (path[-1].node_id, depth, node.node_id, node.feature, node.threshold, child is node.left)
-            for path in tree.leaf_paths()
-            if path[-1].prediction == MAINTENANCE
-            for depth, (node, child) in enumerate(pairwise(path))
-        ],
-        """leaf_id bigint, node_depth int, node_id bigint, feature string, threshold double,
-        went_left boolean""",
-    )
     value = F.coalesce(*(F.when(F.col("feature") == name, F.col(name)) for name in FEATURES))
     return (
         feature_days(data)
         .withColumn("leaf_id", tree.leaf_column())
-        .join(F.broadcast(steps), "leaf_id")
+        .join(F.broadcast(_steps_to_warnings(spark, tree)), "leaf_id")
         .withColumn("feature_value", value)
         .select(
             *DAY_KEY, "node_depth", "node_id", "feature", "threshold", "feature_value", "went_left"
@@ -58,6 +53,17 @@ def warning_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _steps_to_warnings(spark: SparkSession, tree: Tree) -> DataFrame:
+    """For each leaf that predicts Maintenance, the tests on the way to it."""
+    steps = [
+        (path[-1].node_id, depth, node.node_id, node.feature, node.threshold, child is node.left)
+        for path in tree.leaf_paths()
+        if path[-1].prediction == MAINTENANCE
+        for depth, (node, child) in enumerate(pairwise(path))
+    ]
+    return literal_table(spark, steps, STEP_SCHEMA)
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold warnings on consecutive days into alerts, and tell which an interruption followed.
 

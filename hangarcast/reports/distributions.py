@@ -38,8 +38,8 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("stddev_value"),
     )
-    *leading, spread = profile.columns
-    return profile.join(F.broadcast(medians), series, "left").select(*leading, "median_value", spread)
+    columns = [*profile.drop("stddev_value").columns, "median_value", "stddev_value"]
+    return profile.join(F.broadcast(medians), series, "left").select(*columns)
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

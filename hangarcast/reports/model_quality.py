@@ -15,7 +15,7 @@ from hangarcast.datasets import labelled_days, saved_samples
 from hangarcast.functions.classes import is_maintenance
 from hangarcast.functions.dates import each_offset, month_of
 from hangarcast.literals import literal_table
-from hangarcast.models.saved import trees_from_table
+from hangarcast.models.saved import CURRENT_MODEL, trees_from_table
 from hangarcast.models.tree import Tree, by_model
 from hangarcast.operators.metrics import cell_counts, class_metrics
 from hangarcast.operators.projection import stack
@@ -46,6 +46,14 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(predicted, cells).groupBy(*cells.columns).agg(F.count("row_id").alias("n_rows"))
 
 
+def saved_tree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each saved tree on the saved matrix, as the analysis stage measures a new one."""
+    data = FleetData(spark, data_dir)
+    predicted = _predictions(saved_samples(data), trees_from_table(data.tree_nodes()))
+    counts = predicted.groupBy("model_name").agg(F.count("*").alias("n_rows"), *cell_counts())
+    return counts.withColumns(class_metrics())
+
+
 def monthly_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each tree's accuracy, precision and recall by month against what really happened."""
     data, metrics = FleetData(spark, data_dir), class_metrics()
@@ -58,6 +66,37 @@ def monthly_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tree_disagreement(
+    spark: SparkSession, data_dir: str, champion: str = CURRENT_MODEL
+) -> DataFrame:
+    """Test month by month whether another saved tree is really better than the one in service.
+
+    Only the days on which the two disagree tell them apart. ``z_score`` is McNemar's statistic
+    on these: above about 2 the other tree is better by more than chance, below -2 it is worse.
+    Days before one interruption are not independent, so take values near the limits with care.
+    """
+    data = FleetData(spark, data_dir)
+    trees = trees_from_table(data.tree_nodes())
+    if champion not in trees:
+        raise LookupError(f"no tree is saved under the name {champion!r}")
+    is_right, champion_is_right = F.col("prediction") == F.col("label"), F.col("champion_is_right")
+    days = labelled_days(data).withColumn(
+        "champion_is_right", trees[champion].prediction_column() == F.col("label")
+    )
+    wins, losses = F.col("n_wins"), F.col("n_losses")
+    return (
+        _predictions(days, trees)
+        .where(F.col("model_name") != champion)
+        .groupBy("model_name", month_of("timeid").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(is_right & ~champion_is_right).alias("n_wins"),
+            F.count_if(~is_right & champion_is_right).alias("n_losses"),
+        )
+        .withColumn("z_score", F.try_divide(wins - losses, F.sqrt(wins + losses)))
+    )
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how missed maintenance trades against false alarms as the risk cut-off moves.
 
@@ -73,11 +112,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     positive, negative = F.col("n_positive"), F.col("n_negative")
     up_to_level = Window.partitionBy("model_name").orderBy("risk_rank")
+    negatives_beaten = F.sum(negative).over(up_to_level) - negative / 2
     is_flagged = (F.col("threshold_pct") < F.col("clears_at_pct")).cast("int")
     n_caught, n_false = F.sum(positive * is_flagged), F.sum(negative * is_flagged)
     n_pairs = F.sum(positive).cast("double") * F.sum(negative)
     return (
-        levels.withColumn("pairs_won", positive * (F.sum(negative).over(up_to_level) - negative / 2))
+        levels.withColumn("pairs_won", positive * negatives_beaten)
         .withColumn("threshold_pct", each_offset(0, 100))
         .groupBy("model_name", "threshold_pct")
         .agg(

@@ -16,6 +16,7 @@ from hangarcast.sinks.scratch import materialize
 from hangarcast.sources import FleetData
 
 CADENCE_SECONDS = 300
+BITMAP_WORDS = 4
 
 
 def flight_summary(
@@ -44,9 +45,10 @@ def flight_summary(
             "longest": F.array_max("intervals"),
         }
     )
-    day_before = F.lag(seconds_of("last_at")).over(Window.partitionBy(*FLIGHT_KEY).orderBy("timeid"))
+    day_by_day = Window.partitionBy(*FLIGHT_KEY).orderBy("timeid")
+    overnight = seconds_of("first_at") - F.lag(seconds_of("last_at")).over(day_by_day)
     return (
-        within_days.withColumn("overnight", seconds_of("first_at") - day_before)
+        within_days.withColumn("overnight", overnight)
         .groupBy(*FLIGHT_KEY)
         .agg(
             *sums_of("n_readings"),
@@ -66,17 +68,37 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_points: int = 6) -
 
     A flight's distinct points are ordered by time, then value. Pauses do not end a run.
     """
-    points = _boundary_points(FleetData(spark, data_dir).readings())
+    if min_points < 2:
+        raise ValueError(f"a run needs at least two points, not {min_points}")
+    values = dated(measured(FleetData(spark, data_dir).readings()))
+    suspects = materialize(_files_with_repeats(values, min_points - 1), "suspect-files")
+    points = _boundary_points(values.join(suspects, "file_name", "left_semi"))
     is_long = F.col("n_points") >= min_points
     candidates = _runs_within_days(points).where(is_long | F.col("opens_day") | F.col("closes_day"))
     return _join_overnight(candidates).where(is_long)
 
 
-def _boundary_points(readings: DataFrame) -> DataFrame:
+def _files_with_repeats(values: DataFrame, min_repeats: int) -> DataFrame:
+    """All files in which so many values may repeat another. Only these need to be sorted.
+
+    Each value sets one bit of a small bitmap. A file has at least as many distinct values as
+    set bits, so its repeats can be overestimated but never missed.
+    """
+    value_hash = F.hash("sensor_value")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(value_hash, F.lit(64)))
+    word_no = F.pmod(F.shiftright(value_hash, 6), F.lit(BITMAP_WORDS))
+    n_set = sum(
+        F.bit_count(F.bit_or(F.when(word_no == word, bit).otherwise(0)))
+        for word in range(BITMAP_WORDS)
+    )
+    files = values.groupBy("file_name").agg((F.count("*") - n_set).alias("n_repeats"))
+    return files.where(F.col("n_repeats") >= min_repeats).select("file_name")
+
+
+def _boundary_points(values: DataFrame) -> DataFrame:
     """The least and greatest value at each time. Any between these can only be runs of one."""
     return (
-        dated(measured(readings))
-        .groupBy(*FLIGHT_KEY, "read_at")
+        values.groupBy(*FLIGHT_KEY, "read_at")
         .agg(F.array_distinct(F.array(F.min("sensor_value"), F.max("sensor_value"))).alias("ends"))
         .select(
             *FLIGHT_KEY,

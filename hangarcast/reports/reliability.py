@@ -33,7 +33,8 @@ def fleet_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sums = sums_of("n_days", "n_maintenance_days", *MEASURES)
-    cube = months.cube("aircraftid", F.date_format("month", "yyyy-MM").alias("year_month")).agg(*sums)
+    year_month = F.date_format("month", "yyyy-MM").alias("year_month")
+    cube = months.cube("aircraftid", year_month).agg(*sums)
     # A cube of no rows has no grand total.
     nothing = literal_table(spark, [(0, 0)], "n_days bigint, n_maintenance_days bigint")
     return stack(cube, nothing.where(~data.utilization().exists())).fillna(TOTAL)
@@ -43,7 +44,8 @@ def interruption_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank subsystems each month by the fleet's interruption days per 1,000 flight hours."""
     data = FleetData(spark, data_dir)
     utilization, month_start = data.utilization(), month_of("timeid").alias("month_start")
-    hours = latest_versions(utilization).groupBy(month_start).agg(F.sum("flighthours").alias("fleet_hours"))
+    months = latest_versions(utilization).groupBy(month_start)
+    hours = months.agg(F.sum("flighthours").alias("fleet_hours"))
     # One bit per day of the month counts distinct days without a shuffle of their own.
     day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("timeid") - 1)
     counts = (
@@ -98,7 +100,7 @@ def interruption_survival(
 def sensor_lead_up_profile(
     spark: SparkSession, data_dir: str, days_before: int = 14, days_after: int = 7
 ) -> DataFrame:
-    """Show the mean daily sensor level around interruptions, to judge the length of the horizon."""
+    """Show the mean daily sensor level around interruptions, to check the length of the horizon."""
     data = FleetData(spark, data_dir)
     pairs = (
         event_days(data)

@@ -6,7 +6,8 @@ WITH points AS (
 runs AS (
     SELECT *,
         row_number() OVER (PARTITION BY aircraftid, file_name ORDER BY read_at, sensor_value)
-        - row_number() OVER (PARTITION BY aircraftid, file_name, sensor_value ORDER BY read_at) AS run
+        - row_number() OVER (PARTITION BY aircraftid, file_name, sensor_value ORDER BY read_at)
+        AS run
     FROM points
 )
 SELECT aircraftid, file_name, min(read_at) AS first_at, max(read_at) AS last_at, sensor_value,

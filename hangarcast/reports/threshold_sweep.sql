@@ -10,10 +10,13 @@ totals AS (
     FROM ranked
     GROUP BY model_name
 ),
+cutoffs AS (
+    SELECT DISTINCT model_name, unnest(range(101))::INTEGER AS threshold_pct FROM stored_tree
+),
 flagged AS (
     SELECT t.model_name, threshold_pct, count(row_id) AS n_flagged,
         count(*) FILTER (label = 'Maintenance') AS n_caught
-    FROM (SELECT DISTINCT model_name, unnest(range(101))::INTEGER AS threshold_pct FROM stored_tree) t
+    FROM cutoffs t
     LEFT JOIN scored_rows r ON r.model_name = t.model_name
         AND 100 * n_maintenance > threshold_pct * (n_maintenance + n_nonmaintenance)
     GROUP BY ALL

@@ -1,6 +1,5 @@
 """Room for intermediate results, in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,34 +7,46 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
+from hangarcast.paths import SharedPath
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether the session is in local mode, where every task sees the same disk and memory."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The address of a new folder that all executors can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/hangarcast/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_shared_root(spark).rstrip('/')}/hangarcast/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[SharedPath]:
+    """Make a new scratch folder, and remove it at the end of the ``with`` block."""
+    own_folder = SharedPath(spark, scratch_folder(spark, purpose))
+    own_folder.make_folder()
+    try:
+        yield own_folder
+    finally:
+        own_folder.file_system.delete(own_folder.hadoop_path, True)
 
 
 def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """Write rows to scratch space and read them back.
+    """Write rows to scratch space and read them back, for results that are computed later.
 
     Unlike a cache, the copy survives the loss of executors, so an expensive scan behind it
     runs only once. Spark also learns its true size before it plans joins with it.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    return _stored_at(scratch_folder(rows.sparkSession, purpose), rows, partition_by)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str, *partition_by: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only within a ``with`` block."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield _stored_at(f"{folder}/rows", rows, partition_by)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows in the executors' memory and disks for the length of a ``with`` block."""
+    """Keep rows on the executors within a ``with`` block. Lost parts are computed again."""
     rows.persist()
     try:
         yield rows
@@ -43,6 +54,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored_at(folder: str, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -12,6 +12,8 @@ from hangarcast.sinks.versions import VersionLog
 
 PARTITION = "part"
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -45,7 +47,7 @@ class StoredTable:
         self._spark = spark
         self._log = VersionLog(spark, path)
         self._empty = literal_table(spark, [], schema)
-        self._partition = partition.cast("string").alias(PARTITION)
+        self.partition = partition.cast("string").alias(PARTITION)
 
     def version(self) -> int:
         """The number of batches that have been applied."""
@@ -59,7 +61,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
-        return [row[PARTITION] for row in rows.select(self._partition).distinct().collect()]
+        return [row[PARTITION] for row in rows.select(self.partition).distinct().collect()]
 
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
@@ -74,20 +76,24 @@ class StoredTable:
         ]
         return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
-    def upsert(
-        self, batch: Batch, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def upsert(self, batch: Batch, changes: DataFrame, combine: Combine) -> None:
         """Merge changes into the table.
 
         ``combine`` gets the changes together with the stored rows of their partitions, and
         returns what those partitions are to hold.
         """
-        if self.has_applied(batch):
-            return
-        with cached(changes.select(*self._empty.columns)) as changes:
-            touched = self.partitions_of(changes)
-            merged = combine(self.read(touched).unionByName(changes))
-            self._write(batch, self._laid_out(merged), touched)
+        if not self.has_applied(batch):
+            with cached(changes):
+                self.upsert_into(self.partitions_of(changes), batch, changes, combine)
+
+    def upsert_into(
+        self, partitions: Collection[str], batch: Batch, changes: DataFrame, combine: Combine
+    ) -> None:
+        """``upsert`` for a caller that knows the partitions of the changes already."""
+        if not self.has_applied(batch):
+            stored = self.read(partitions)
+            merged = combine(stored.unionByName(changes.select(*stored.columns)))
+            self._write(batch, self._laid_out(merged), replacing=partitions)
 
     def append(self, batch: Batch, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add rows, in files of a sensible size, after emptying the partitions in ``replacing``."""
@@ -102,7 +108,7 @@ class StoredTable:
         return self._log.folders_outside(in_use, version)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._empty.columns, self._partition)
+        return rows.select(*self._empty.columns, self.partition)
 
     def _write(self, batch: Batch, laid_out: DataFrame, replacing: Collection[str]) -> None:
         version = self.version() + 1

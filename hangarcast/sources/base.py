@@ -26,6 +26,10 @@ class Source(ABC):
         """The rows as they arrive."""
         raise ValueError(f"{table}: a {type(self).__name__} cannot be read as a stream")
 
+    def settings(self, spark: SparkSession) -> dict[str, str]:
+        """SQL settings that suit this source better than Spark's defaults."""
+        return {}
+
 
 @dataclass(frozen=True)
 class FileSource(Source):

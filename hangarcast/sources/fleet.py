@@ -1,11 +1,13 @@
 """One door to all input tables, wherever each of them lies."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.schemas import TABLES
+from hangarcast.session import session_defaults
 from hangarcast.sources.base import FileSource, Source
 from hangarcast.sources.columns import conform, has_code
 from hangarcast.sources.settings import configured_source
@@ -31,6 +33,10 @@ class FleetData:
             raise ValueError(f"no source is configured for {table}, and no data folder is given")
         return FileSource(f"{self.data_dir}/{table}.parquet")
 
+    def tuned_for(self, table: str) -> AbstractContextManager[None]:
+        """A ``with`` block whose actions run under the settings that suit a table's source."""
+        return session_defaults(self.spark, self.source(table).settings(self.spark))
+
     def read(self, table: str) -> DataFrame:
         return conform(self.source(table).read(self.spark, table), TABLES[table], table)
 

@@ -40,6 +40,15 @@ class LandingFolder(Source):
             options.setdefault("maxFilesPerTrigger", FILES_PER_STREAM_BATCH)
         return self._load(spark, spark.readStream.options(**options))
 
+    def settings(self, spark: SparkSession) -> dict[str, str]:
+        """Pack a thousand files into a task instead of 32, and list without a task per file."""
+        return {
+            "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+                spark.sparkContext.defaultParallelism
+            ),
+        }
+
     def count_files(self, spark: SparkSession) -> int:
         """All delivered files, including the empty and hidden ones that Spark never opens."""
         folder = SharedPath(spark, self.path)

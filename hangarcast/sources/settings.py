@@ -25,6 +25,11 @@ SETTINGS_PREFIX = "spark.hangarcast.source"
 ENVIRONMENT_MARK = "env:"
 
 
+def source_settings(table: str, **options: str) -> dict[str, str]:
+    """The session settings that give a table's source these options."""
+    return {f"{SETTINGS_PREFIX}.{table}.{name}": value for name, value in options.items()}
+
+
 def configured_source(spark: SparkSession, table: str) -> Source | None:
     """The source that the session names for a table, if any."""
     prefix = f"{SETTINGS_PREFIX}.{table}."

@@ -1,10 +1,15 @@
 """Structured Streaming jobs. Each can work off a backlog and end, or run continuously."""
 
 from hangarcast.streaming.answers import RequestScorer, stream_request_scoring
-from hangarcast.streaming.daily_means import ClosedDays, FlightFileWatcher, stream_closed_days
+from hangarcast.streaming.daily_means import (
+    ClosedDays,
+    FlightFileWatcher,
+    stream_closed_days,
+    stream_sensor_files,
+)
 from hangarcast.streaming.job import StreamJob
 from hangarcast.streaming.matrix import LiveMatrix, stream_labelled_matrix
-from hangarcast.streaming.retraining import RetrainingPolicy, SelfTrainingScorer
+from hangarcast.streaming.retraining import RetrainingPolicy, SelfTrainingScorer, stream_retraining
 from hangarcast.streaming.risk_board import RiskBoard, stream_aircraft_risk
 from hangarcast.streaming.sessions import FlightSessions, stream_flight_sessions
 
@@ -23,4 +28,6 @@ __all__ = [
     "stream_flight_sessions",
     "stream_labelled_matrix",
     "stream_request_scoring",
+    "stream_retraining",
+    "stream_sensor_files",
 ]

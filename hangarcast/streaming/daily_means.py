@@ -43,6 +43,10 @@ class FlightFileWatcher(StreamJob):
     def source(self) -> DataFrame:
         return parse_lines(self.data.stream("sensor_files"))
 
+    def run(self, every: str | None = None) -> DataFrame:
+        with self.data.tuned_for("sensor_files"):
+            return super().run(every)
+
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         with cached(rows) as lines:
             self.quarantine.append(batch, rejects_of(lines))
@@ -97,6 +101,14 @@ class ClosedDays(StreamJob):
         return self.days.read().select(*DAY_KEY, "n_on_time", "n_late", mean_value())
 
 
+def stream_sensor_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Watch the landing folder and keep the daily sensor means current as flight files arrive."""
+    folder = output or scratch_folder(spark, "file-watcher")
+    return FlightFileWatcher(FleetData(spark, data_dir), folder).run(every)
+
+
 def stream_closed_days(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -40,13 +40,9 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new input at an interval such as ``"1 minute"``, or else just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.source()
-            .writeStream.foreachBatch(lambda rows, number: self.apply(Batch("stream", number), rows))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.source().writeStream.trigger(**trigger)
+        writer = writer.foreachBatch(lambda rows, number: self.apply(Batch("stream", number), rows))
+        return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def run(self, every: str | None = None) -> DataFrame:
         """Work off what has arrived and return the result. With ``every``, go on until stopped."""

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import day_of, month_of
@@ -21,7 +21,7 @@ from hangarcast.operators.splits import is_test, is_train, split_at_random
 from hangarcast.plans.incremental import StoredMatrix
 from hangarcast.schemas import HORIZON_DAYS, TABLES
 from hangarcast.sinks.outputs import Output
-from hangarcast.sinks.scratch import cached
+from hangarcast.sinks.scratch import cached, scratch_folder
 from hangarcast.sinks.stored_table import Batch, StoredTable
 from hangarcast.sources import FleetData
 from hangarcast.streaming.answers import ANSWER_SCHEMA, AnswerLog
@@ -77,7 +77,9 @@ class SelfTrainingScorer(StreamJob):
         spark = data.spark
         self.matrix = StoredMatrix(spark, f"{folder}/matrix")
         self.models = Output(spark, f"{folder}/models")
-        self.trials = StoredTable(spark, f"{folder}/trials", TRIAL_SCHEMA, month_of("mature_through"))
+        self.trials = StoredTable(
+            spark, f"{folder}/trials", TRIAL_SCHEMA, month_of("mature_through")
+        )
         self.answers = AnswerLog(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_version int")
 
         newest_first = self.trials.read().orderBy(F.desc("model_version"))
@@ -112,8 +114,8 @@ class SelfTrainingScorer(StreamJob):
     def _challenge(self, batch: Batch, mature_through: date) -> None:
         if not self.policy.is_due(mature_through, self._trained_through):
             return
-        mature = self.matrix.matrix().where((F.col("timeid") <= mature_through) & has_all_features())
-        with cached(split_at_random(mature, "aircraftid")) as days:
+        mature = self.matrix.matrix().where(F.col("timeid") <= mature_through)
+        with cached(split_at_random(mature.where(has_all_features()), "aircraftid")) as days:
             if days.where(is_train()).isEmpty():
                 return
             trial = self._try_new_tree(days, mature_through)
@@ -147,6 +149,14 @@ class SelfTrainingScorer(StreamJob):
         ledger = self.matrix.read(self.matrix.partitions_of(requests.where(is_valid())))
         found = look_up_features(requests, ledger.select("*", mean_value()))
         if self._champion.tree is None:
-            found = found.withColumn("status", F.when(is_ok(), "no_model").otherwise(F.col("status")))
+            found = found.replace("ok", "no_model", "status")
         version = F.when(is_ok(), F.lit(self._champion.model_version).cast("int"))
         return score(found, self._champion.tree).withColumn("model_version", version)
+
+
+def stream_retraining(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Answer a stream of requests while retraining the tree, and switch to each better one."""
+    folder = output or scratch_folder(spark, "retraining")
+    return SelfTrainingScorer(FleetData(spark, data_dir), folder).run(every)

@@ -5,7 +5,8 @@ WITH marked AS (
 ),
 numbered AS (
     SELECT *,
-        count(*) FILTER (after_silence) OVER (PARTITION BY aircraftid ORDER BY read_at) AS session_no
+        count(*) FILTER (after_silence) OVER (PARTITION BY aircraftid ORDER BY read_at)
+            AS session_no
     FROM marked
 )
 SELECT aircraftid, min(read_at) AS first_at, max(read_at) AS last_at, count(*) AS n_readings,
