@@ -1,5 +1,7 @@
 """Calendar arithmetic that gives the same result in every session time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
+def day_literal(day: date | None) -> Column:
+    """A constant day. Unlike ``lit``, this also takes the years before 1000 that typos produce."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def seconds_of(column: str) -> Column:
     """Whole seconds from the epoch to a wall-clock time, unaffected by daylight saving."""
     return F.unix_timestamp(column)

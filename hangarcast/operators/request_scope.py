@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hangarcast.functions.dates import day_literal
 from hangarcast.functions.file_names import (
     REGISTRATION_LENGTH,
     day_stamp,
@@ -38,8 +39,8 @@ class RequestScope:
 
     def __init__(self, days: DataFrame) -> None:
         self._keys = with_stamp(days).select(*NAME_KEY)
-        extent = days.agg(F.count("*"), F.min("timeid"), F.max("timeid")).first()
-        self._n_days, self._first_day, self._last_day = extent
+        self._n_days, *limits = days.agg(F.count("*"), F.min("timeid"), F.max("timeid")).first()
+        self._first_day, self._last_day = map(day_literal, limits)
         self._listed = self._keys.collect() if self._n_days <= MAX_LISTED_DAYS else None
 
     def narrow_utilization(self, utilization: DataFrame) -> DataFrame:
