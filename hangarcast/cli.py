@@ -12,7 +12,7 @@ from hangarcast.operators.splits import SEED
 from hangarcast.plans.chain import STAGES
 from hangarcast.schemas import HORIZON_DAYS, SUBSYSTEM
 from hangarcast.session import session_settings
-from hangarcast.sinks.outputs import Snapshot
+from hangarcast.sinks.outputs import store
 from hangarcast.sources import FleetData
 from hangarcast.sources.settings import source_settings
 
@@ -66,7 +66,7 @@ def _run_job(
     if "output" in inspect.signature(job).parameters:
         return {job.__name__: job(spark, output=output, **arguments)}
     result = job(spark, **arguments)
-    return {job.__name__: Snapshot(spark, output).replace(result) if output else result}
+    return {job.__name__: store(result, output) if output else result}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -89,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stop", choices=STAGES, default=STAGES[-1], help="last stage to run")
     run.add_argument("--aircraft", help="answer for this aircraft instead of the request table")
     run.add_argument("--date", help="the day asked about, as yyyy-MM-dd")
+    run.add_argument("--model-name", help="answer with this tree of the table stored_tree")
     _add_setting(run, "subsystem", SUBSYSTEM)
     _add_setting(run, "horizon_days", HORIZON_DAYS)
     _add_setting(run, "seed", SEED)

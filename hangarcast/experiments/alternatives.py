@@ -1,30 +1,25 @@
 """Other models of the saved matrix, to put the single tree in perspective."""
 
-from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.experiments.inputs import stored_samples
-from hangarcast.functions.classes import is_maintenance
-from hangarcast.models.training import TARGET, TREE_SETTINGS, as_examples, concurrently, with_vector
+from hangarcast.functions.classes import is_maintenance, label_code
+from hangarcast.models.clusters import find_centres, nearest, standardized
+from hangarcast.models.training import MAX_DEPTH, concurrently, condensed, with_vector
 from hangarcast.operators.metrics import ranking_quality
 from hangarcast.operators.splits import SEED, is_test, is_train
 from hangarcast.schemas import FEATURES
-from hangarcast.sinks.outputs import Snapshot
+from hangarcast.sinks.outputs import store
 from hangarcast.sinks.scratch import scratch_folder
 
-# K-means ends once no centre moves by more than this many standard deviations.
-KMEANS_STOP = {"tol": 0.002, "maxIter": 200}
-
 
 def ensemble_comparison(
     spark: SparkSession,
@@ -36,41 +31,28 @@ def ensemble_comparison(
     """Give every row its risk by a single tree, a random forest and boosted trees.
 
     The risks are stored in ``<output>/risks``, and each model's test accuracy and area under
-    the ROC curve in ``<output>/quality``.
+    the ROC curve in ``<output>/quality``. The forest draws its bootstrap samples by whole cells
+    of rows in the same bins.
     """
-    samples = as_examples(stored_samples(spark, data_dir, seed))
-    settings = {**TREE_SETTINGS, "seed": seed, "rawPredictionCol": "", "predictionCol": ""}
+    samples = stored_samples(spark, data_dir, seed)
+    settings = {"maxDepth": MAX_DEPTH, "seed": seed}
     learners = {
-        "tree_risk": DecisionTreeClassifier(),
-        "forest_risk": RandomForestClassifier(numTrees=n_trees),
-        "boosted_risk": GBTClassifier(maxIter=n_trees),
+        "tree_risk": DecisionTreeClassifier(**settings),
+        "forest_risk": RandomForestClassifier(numTrees=n_trees, **settings),
+        "boosted_risk": GBTClassifier(maxIter=n_trees, **settings),
     }
-    training = samples.where(is_train())
-
-    def fit(learner: Estimator) -> Model | None:
-        if training.isEmpty():
-            return None
-        return learner.fit(training, {learner.getParam(k): v for k, v in settings.items()})
-
-    scored = samples
-    for name, model in zip(learners, concurrently(spark, fit, learners.values()), strict=True):
-        scored = _with_chance(scored, model, name)
+    with condensed(samples.where(is_train())) as cells:
+        models = dict(zip(learners, concurrently(spark, cells.fit, learners.values()), strict=True))
+    scored = cells.predict(samples, models, vector_to_array(F.col("probability"))[1])
 
     output = output or scratch_folder(spark, "ensembles")
     risks = scored.select("row_id", "split_name", "label", *learners)
-    risks = Snapshot(spark, f"{output}/risks").replace(risks)
+    risks = store(risks, f"{output}/risks")
     tested = risks.where(is_test()).unpivot("label", list(learners), "model_name", "risk")
-    Snapshot(spark, f"{output}/quality").replace(ranking_quality(tested, "model_name"))
+    store(ranking_quality(tested, "model_name"), f"{output}/quality")
     return risks
 
 
-def _with_chance(rows: DataFrame, model: Model | None, name: str) -> DataFrame:
-    if model is None:
-        return rows.withColumn(name, F.lit(None).cast("double"))
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, chance.alias(name))
-
-
 def logistic_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an unpenalised logistic model as a readable baseline: one weight per feature unit.
 
@@ -79,8 +61,8 @@ def logistic_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, positive = stored_samples(spark, data_dir, SEED), is_maintenance("label")
     intercept, weights = None, [None] * len(FEATURES)
     if all(samples.agg(F.bool_or(positive), F.bool_or(~positive)).first()):
-        learner = LogisticRegression(labelCol=TARGET, regParam=0.0, tol=1e-9, maxIter=500)
-        model = learner.fit(as_examples(samples))
+        examples = with_vector(samples).withColumn("label", label_code(F.col("label")))
+        model = LogisticRegression(regParam=0.0, tol=1e-9, maxIter=500).fit(examples)
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
 
     intercept, *weights = (F.lit(number).cast("double") for number in (intercept, *weights))
@@ -104,14 +86,6 @@ def operating_regimes(
 
     K-means can settle in a poor optimum, so the best of ``n_starts`` attempts is kept.
     """
-    samples = with_vector(stored_samples(spark, data_dir, seed))
-    if samples.isEmpty():
-        return samples.select("row_id", "label", F.lit(0).alias("regime"))
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
-    points = scaler.fit(samples).transform(samples)
-    learner = KMeans(featuresCol="scaled", predictionCol="regime", k=n_regimes, **KMEANS_STOP)
-    attempts = concurrently(
-        spark, lambda start: learner.fit(points, {learner.seed: seed + start}), range(n_starts)
-    )
-    best = min(attempts, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("row_id", "label", "regime")
+    points = standardized(stored_samples(spark, data_dir, seed))
+    centres = find_centres(points, n_regimes, n_starts, seed)
+    return points.select("row_id", "label", nearest(centres).alias("regime"))

@@ -12,25 +12,24 @@ from pyspark.sql import functions as F
 
 from hangarcast.datasets import feature_days, labelled_days, positives
 from hangarcast.experiments.inputs import stored_days
-from hangarcast.functions.dates import month_of
+from hangarcast.functions.dates import day_literal, month_of
 from hangarcast.models.aircraft_trees import with_own_tree_risk
-from hangarcast.models.training import TREE_SETTINGS, concurrently, train_tree, with_vector
+from hangarcast.models.training import MAX_DEPTH, concurrently, condensed, train_tree
 from hangarcast.models.tree import prediction_by
 from hangarcast.operators.splits import SEED, is_train, split_by_aircraft, split_by_time
 from hangarcast.schemas import DAY_KEY, HORIZON_DAYS
-from hangarcast.sinks.scratch import cached, materialize
+from hangarcast.sinks.scratch import materialize
 from hangarcast.sources import FleetData
 
 
 def tree_aircraft_holdout(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Train the tree on 70% of the aircraft and predict all days, those of unseen aircraft too."""
     days = split_by_aircraft(stored_days(spark, data_dir), seed)
-    with cached(days.where(is_train())) as training:
-        tree = train_tree(training, seed=seed)
+    tree = train_tree(days.where(is_train()))
     return days.select(*DAY_KEY, "split_name", "label", prediction_by(tree).alias("prediction"))
 
 
-def tree_monthly_backtest(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def tree_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining: each month's tree learns from days whose horizon had closed.
 
     A month with no such days has ``n_train`` 0 and no predictions.
@@ -39,10 +38,10 @@ def tree_monthly_backtest(spark: SparkSession, data_dir: str, seed: int = SEED)
     months = sorted(month for (month,) in days.select("month").distinct().collect())
 
     def verdict_in(month: date) -> Column:
-        closed = days.where(F.col("timeid") <= F.date_sub(F.lit(month), HORIZON_DAYS))
-        tree = train_tree(closed, seed=seed)
+        first_day = day_literal(month)
+        tree = train_tree(days.where(F.col("timeid") <= F.date_sub(first_day, HORIZON_DAYS)))
         verdict = _verdict(int(tree.n_rows) if tree else 0, prediction_by(tree))
-        return F.when(F.col("month") == month, verdict)
+        return F.when(F.col("month") == first_day, verdict)
 
     verdicts = [*concurrently(spark, verdict_in, months), _verdict(0, prediction_by(None))]
     predicted = days.withColumn("verdict", F.coalesce(*verdicts))
@@ -73,13 +72,8 @@ def days_to_interruption_model(
         .join(positives(data, horizon_days=max_days), DAY_KEY, "left")
         .withColumn("target_days", F.coalesce("days_to_next", F.lit(max_days)))
     )
-    days = with_vector(split_by_aircraft(materialize(targets, "targets"), seed))
-    settings = {**TREE_SETTINGS, "labelCol": "target_days", "seed": seed}
-    with cached(days.where(is_train())) as training:
-        if training.isEmpty():
-            predicted = days.withColumn("prediction", F.lit(None).cast("double"))
-        else:
-            predicted = DecisionTreeRegressor(**settings).fit(training).transform(days)
-    return predicted.select(
-        *DAY_KEY, "split_name", "target_days", F.col("prediction").alias("predicted_days")
-    )
+    days = split_by_aircraft(materialize(targets, "targets"), seed)
+    with condensed(days.where(is_train()), numeric_target="target_days") as cells:
+        model = cells.fit(DecisionTreeRegressor(maxDepth=MAX_DEPTH, seed=seed))
+    predicted = cells.predict(days, {"predicted_days": model}, F.col("prediction"))
+    return predicted.select(*DAY_KEY, "split_name", "target_days", "predicted_days")

@@ -6,16 +6,18 @@ from itertools import product, starmap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarcast.datasets import saved_samples
 from hangarcast.experiments.inputs import stored_samples
-from hangarcast.functions.classes import is_maintenance
 from hangarcast.literals import literal_table
-from hangarcast.models.training import concurrently, train_tree
+from hangarcast.models.training import TrainingCells, concurrently, condensed, train_tree
 from hangarcast.models.tree import Tree, prediction_by, score
 from hangarcast.operators.metrics import accuracy_of, count_correct
 from hangarcast.operators.splits import SEED, is_test, is_train, lot
+from hangarcast.plans.workspace import Workspace
 from hangarcast.schemas import FEATURES
-from hangarcast.sinks.outputs import Snapshot
+from hangarcast.sinks.outputs import store
 from hangarcast.sinks.scratch import scratch_folder
+from hangarcast.sources import FleetData
 
 NODE_SCHEMA = """
     node_id bigint, feature string, threshold double, n_nonmaintenance bigint,
@@ -23,21 +25,30 @@ NODE_SCHEMA = """
 """
 
 
-def tree_holdout_predictions(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Train, save and reload the tree, and give every row its risk, for error analysis."""
+def tree_holdout_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """Train, save and reload the tree, and give every row its risk, for error analysis.
+
+    The tree is saved in the workspace ``output``, where the classifier stage can use it.
+    """
     samples = stored_samples(spark, data_dir, seed)
-    scored = score(samples, train_tree(samples.where(is_train()), seed=seed))
-    return scored.select("row_id", "split_name", "label", "risk", "prediction")
+    tree = train_tree(samples.where(is_train()))
+    if tree is not None:
+        workspace = Workspace(spark, output or scratch_folder(spark, "workspace"))
+        workspace.save_tree(tree)
+        tree = workspace.load_tree()
+    return score(samples, tree).select("row_id", "split_name", "label", "risk", "prediction")
 
 
 def tree_structure_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Train the tree on all usable rows and publish its rules as a table for engineers.
 
     The root is node 1. Rows at or below node k's threshold go on to 2k, the others to 2k + 1.
     """
-    tree = train_tree(stored_samples(spark, data_dir, seed), seed=seed)
+    tree = train_tree(saved_samples(FleetData(spark, data_dir)))
     nodes = [
         (
             node.node_id,
@@ -49,8 +60,7 @@ def tree_structure_export(
         )
         for node in (tree.nodes() if tree else [])
     ]
-    rules = Snapshot(spark, output or scratch_folder(spark, "tree-rules"))
-    return rules.replace(literal_table(spark, nodes, NODE_SCHEMA))
+    return store(literal_table(spark, nodes, NODE_SCHEMA).coalesce(1), output)
 
 
 def tree_tuning(
@@ -71,8 +81,7 @@ def tree_tuning(
     fits = list(product(bin_counts, range(n_folds)))
 
     def fit(bins: int, held_out: int) -> Tree | None:
-        learners = samples.where(fold != held_out)
-        return train_tree(learners, maxDepth=max(depths), maxBins=bins, seed=seed)
+        return train_tree(samples.where(fold != held_out), max(depths), bins)
 
     trees = dict(zip(fits, concurrently(spark, lambda task: fit(*task), fits), strict=True))
 
@@ -108,9 +117,8 @@ def tree_feature_importance(spark: SparkSession, data_dir: str, seed: int = SEED
     """Show how much the tree uses each feature, and how accurate it would be without it."""
     samples = stored_samples(spark, data_dir, seed)
     feature_sets = [[name for name in FEATURES if name != gone] for gone in (None, *FEATURES)]
-    full, *reduced = concurrently(
-        spark, lambda names: train_tree(samples.where(is_train()), names, seed=seed), feature_sets
-    )
+    with condensed(samples.where(is_train())) as cells:
+        full, *reduced = concurrently(spark, cells.fit_tree, feature_sets)
     importances = full.importances() if full else {}
     findings = [
         F.struct(
@@ -131,14 +139,8 @@ def tree_class_weighted(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     The weighted tree misses fewer interruptions, at the price of more false alarms.
     """
     samples = stored_samples(spark, data_dir, seed)
-    positive = is_maintenance("label")
-    training = samples.where(is_train())
-    n_positive, n_negative = training.agg(F.count_if(positive), F.count_if(~positive)).first()
-    boost = n_negative / n_positive if n_positive and n_negative else 1.0
-    training = training.withColumn("weight", F.when(positive, boost).otherwise(1.0))
-    plain, weighted = concurrently(
-        spark, lambda extra: train_tree(training, seed=seed, **extra), [{}, {"weightCol": "weight"}]
-    )
+    with condensed(samples.where(is_train())) as cells:
+        plain, weighted = concurrently(spark, TrainingCells.fit_tree, [cells, cells.balanced()])
     return samples.select(
         "row_id",
         "split_name",

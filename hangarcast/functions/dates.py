@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
+def time_literal(text: str) -> Column:
+    """A constant wall-clock time, from an ISO day or time."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def epoch() -> Column:
     """1970-01-01 00:00 on the wall clock."""
-    return F.lit("1970-01-01").cast("timestamp_ntz")
+    return time_literal("1970-01-01")
 
 
 def day_literal(day: date | None) -> Column:

@@ -13,6 +13,10 @@ NUMBER_SHAPE = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 DAY_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_SHAPE = DAY_SHAPE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
+# The usual spellings. They are too short to overflow, which saves a second conversion.
+SHORT_NUMBER_SHAPE = r"-?[0-9]{1,99}(?:\.[0-9]+)?"
+SHORT_COUNT_SHAPE = r"[0-9]{1,9}"
+
 
 def has_shape(text: Column, pattern: str) -> Column:
     """Whether the whole text matches; unlike with ``$``, a final line break does not pass."""
@@ -22,13 +26,15 @@ def has_shape(text: Column, pattern: str) -> Column:
 def parse_number(text: Column) -> Column:
     """A finite decimal number with an optional sign and exponent, as a double."""
     value = text.try_cast("double")
-    return F.when(has_shape(text, NUMBER_SHAPE) & (F.abs(value) < math.inf), value)
+    is_finite_number = has_shape(text, NUMBER_SHAPE) & (F.abs(value) < math.inf)
+    return F.when(has_shape(text, SHORT_NUMBER_SHAPE) | is_finite_number, value)
 
 
 def parse_count(text: Column) -> Column:
     """A whole number that fits an int, whether it is written ``3`` or ``3.0``."""
     value = text.try_cast("double")
-    return F.when(has_shape(text, NUMBER_SHAPE) & (value % 1 == 0), value.try_cast("int"))
+    usual = F.when(has_shape(text, SHORT_COUNT_SHAPE), text.try_cast("int"))
+    return usual.when(has_shape(text, NUMBER_SHAPE) & (value % 1 == 0), value.try_cast("int"))
 
 
 def parse_day(text: Column) -> Column:

@@ -1 +1 @@
-"""Training with MLlib, and saved decision trees as column expressions."""
+"""Training with MLlib on binned rows, and saved decision trees as column expressions."""

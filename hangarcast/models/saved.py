@@ -1,13 +1,18 @@
-"""Loading trees from their two saved forms: a table of nodes and an MLlib model folder."""
+"""Saving and loading trees.
+
+A tree is saved as a table of nodes in the layout of ``stored_tree``, so a newly trained one can
+be the source of any report. Trees that MLlib saved in its own format can be loaded too.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.literals import collect_if_few
+from hangarcast.literals import collect_if_few, literal_table
 from hangarcast.models.tree import Tree
-from hangarcast.schemas import FEATURES
+from hangarcast.paths import SharedPath
+from hangarcast.schemas import FEATURES, TABLES
 
 CURRENT_MODEL = "current"
 
@@ -21,9 +26,22 @@ MLLIB_NODE_SCHEMA = """
 """
 
 
+def save_tree(spark: SparkSession, tree: Tree, folder: str) -> None:
+    """Write a tree into a new folder, under the name ``current``."""
+    nodes = [_node_row(path[-1], depth=len(path) - 1) for path in tree.paths()]
+    literal_table(spark, nodes, TABLES["stored_tree"]).coalesce(1).write.parquet(folder)
+
+
+def load_tree(spark: SparkSession, folder: str) -> Tree:
+    """The tree in a folder written by ``save_tree`` or by MLlib."""
+    if (SharedPath(spark, folder) / "metadata").exists():
+        return tree_from_mllib_folder(spark, folder)
+    return tree_from_table(spark.read.schema(TABLES["stored_tree"]).parquet(folder))
+
+
 def trees_from_table(nodes: DataFrame) -> dict[str, Tree]:
     """All trees of a node table, by model name."""
-    rows = {(row.model_name, row.node_id): row for row in _node_rows(nodes)}
+    rows = {(row.model_name, row.node_id): row for row in _collect_nodes(nodes)}
 
     def build(row: Row) -> Tree:
         counted = row.node_id, row.n_nonmaintenance, row.n_maintenance
@@ -47,7 +65,7 @@ def tree_from_table(nodes: DataFrame, model_name: str = CURRENT_MODEL) -> Tree:
     return trees_from_table(nodes.where(F.col("model_name") == model_name))[model_name]
 
 
-def tree_from_model_folder(
+def tree_from_mllib_folder(
     spark: SparkSession, folder: str, features: Sequence[str] = FEATURES
 ) -> Tree:
     """A saved ``DecisionTreeClassificationModel`` over the given features.
@@ -55,7 +73,7 @@ def tree_from_model_folder(
     The root gets the id 1, and the children of node k get 2k and 2k + 1.
     """
     saved = spark.read.schema(MLLIB_NODE_SCHEMA).parquet(f"{folder}/data")
-    rows = {row.id: row for row in _node_rows(saved)}
+    rows = {row.id: row for row in _collect_nodes(saved)}
 
     def build(row: Row, node_id: int) -> Tree:
         # A model that never saw Maintenance may have been saved with a single class.
@@ -73,7 +91,15 @@ def tree_from_model_folder(
     return build(rows[0], 1)
 
 
-def _node_rows(nodes: DataFrame) -> list[Row]:
+def _node_row(node: Tree, depth: int) -> tuple:
+    """A leaf has an empty test and names itself as both children."""
+    test = node.feature or "", node.threshold or 0.0
+    children = (node.left or node).node_id, (node.right or node).node_id
+    counts = round(node.n_nonmaintenance), round(node.n_maintenance)
+    return node.node_id, CURRENT_MODEL, depth, node.is_leaf, *test, *children, *counts
+
+
+def _collect_nodes(nodes: DataFrame) -> list[Row]:
     rows = collect_if_few(nodes, MAX_NODES)
     if rows is None:
         raise ValueError(f"saved trees may have at most {MAX_NODES} nodes")

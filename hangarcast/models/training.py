@@ -1,73 +1,127 @@
-"""Fitting MLlib models on labelled rows."""
+"""Fitting MLlib's tree models on any number of rows.
 
-from collections.abc import Callable, Iterable, Sequence
+A tree cannot tell apart rows whose features fall in the same bins. It learns just the same from
+one weighted *cell* per combination of bins and target, and the number of cells has a limit that
+does not grow with the data. The rows are therefore read twice, to find the bins and to count
+the cells. MLlib's many passes, and all further fits, run over the cells alone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml import Model, Predictor
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.functions.classes import label_code
-from hangarcast.models.saved import tree_from_model_folder
+from hangarcast.models.bins import N_BINS, Bins, quantile_bins
+from hangarcast.models.saved import tree_from_mllib_folder
 from hangarcast.models.tree import Tree
 from hangarcast.operators.splits import SEED
 from hangarcast.schemas import FEATURES, LABELS
-from hangarcast.sinks.scratch import scratch_folder
+from hangarcast.sinks.scratch import cached, temporary_folder
 
+MAX_DEPTH = 5
 TARGET = "target"
-TREE_SETTINGS = {"labelCol": TARGET, "maxDepth": 5, "maxBins": 32, "seed": SEED}
+WEIGHT = "weight"
+
+# Two labels and 32 bins give at most two million cells, for which a few tasks are enough.
+CELL_TASKS = 4
 CONCURRENT_FITS = 6
 
 Task = TypeVar("Task")
 Result = TypeVar("Result")
 
 
-def with_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add the vector column ``features``."""
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
-
-
-def as_examples(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``features`` and the label's code as ``target``.
-
-    The target declares both classes, which spares MLlib a pass to count them and keeps a model
-    binary even if its training rows show only one.
+@dataclass(frozen=True)
+class TrainingCells:
+    """Bin numbers and ``target`` with their ``weight`` in rows. Without rows there are no bins."""
+
+    cells: DataFrame
+    bins: Bins | None
+    n_bins: int
+
+    def fit_tree(
+        self, features: Sequence[str] = FEATURES, max_depth: int = MAX_DEPTH
+    ) -> Tree | None:
+        """A Gini tree with its thresholds in the features' own units; None without rows."""
+        learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=SEED)
+        model = self.fit(learner, features)
+        if model is None:
+            return None
+        # MLlib shows a tree's nodes to Python only in its saved form.
+        spark = self.cells.sparkSession
+        with temporary_folder(spark, "fitted") as folder:
+            model.save(f"{folder}/tree")
+            tree = tree_from_mllib_folder(spark, f"{folder}/tree", features)
+        return tree.with_thresholds(self.bins.threshold)
+
+    def fit(self, learner: Predictor, features: Sequence[str] = FEATURES) -> Model | None:
+        """Any of MLlib's tree models, to be applied with ``predict``; None without rows."""
+        if self.bins is None:
+            return None
+        learner = learner.copy().setParams(labelCol=TARGET, weightCol=WEIGHT, maxBins=self.n_bins)
+        return learner.fit(with_vector(self.cells, features))
+
+    def predict(
+        self, rows: DataFrame, models: Mapping[str, Model | None], outcome: Column
+    ) -> DataFrame:
+        """Replace the features by a column per model: the ``outcome`` of its output columns."""
+        if self.bins is None:
+            unknown = dict.fromkeys(models, F.lit(None).cast("double"))
+            return rows.drop(*FEATURES).withColumns(unknown)
+        scored = with_vector(self.bins.number(rows)).drop(*FEATURES)
+        for name, model in models.items():
+            scored = model.transform(scored).select(*scored.columns, outcome.alias(name))
+        return scored.drop("features")
+
+    def balanced(self) -> TrainingCells:
+        """The same cells, weighted so that both labels have the same total."""
+        totals = dict(self.cells.groupBy(TARGET).sum(WEIGHT).collect())
+        if len(totals) < len(LABELS):
+            return self
+        boost = F.when(F.col(TARGET) == 1, totals[0] / totals[1]).otherwise(1.0)
+        return replace(self, cells=self.cells.withColumn(WEIGHT, F.col(WEIGHT) * boost))
+
+
+@contextmanager
+def condensed(
+    rows: DataFrame, n_bins: int = N_BINS, numeric_target: str | None = None
+) -> Iterator[TrainingCells]:
+    """The cells of training rows, kept on the executors within a ``with`` block.
+
+    Models learn the rows' ``label``, or else a ``numeric_target`` with few distinct values.
     """
+    # Declaring both classes keeps a model binary even if its training rows show only one.
     classes = {"ml_attr": {"type": "nominal", "vals": LABELS}}
-    target = label_code(F.col("label")).cast("double").alias(TARGET, metadata=classes)
-    return with_vector(rows, features).select("*", target)
+    target = F.col(numeric_target) if numeric_target else label_code(F.col("label"))
+    examples = rows.select(
+        *FEATURES, target.cast("double").alias(TARGET, metadata=None if numeric_target else classes)
+    )
+    bins = quantile_bins(examples, n_bins)
+    numbered = bins.number(examples) if bins else examples
+    counts = numbered.groupBy(*FEATURES, TARGET).agg(F.count("*").alias(WEIGHT))
+    with cached(counts.repartition(CELL_TASKS, *FEATURES)) as cells:
+        yield TrainingCells(cells, bins, n_bins)
 
 
-def fit_tree_model(
-    rows: DataFrame, features: Sequence[str] = FEATURES, **settings: object
-) -> DecisionTreeClassificationModel:
-    """Fit the maintenance tree: Gini impurity and ``TREE_SETTINGS``, unless overridden.
+def train_tree(rows: DataFrame, max_depth: int = MAX_DEPTH, n_bins: int = N_BINS) -> Tree | None:
+    """The maintenance tree for labelled rows; None if there is no row to learn from."""
+    with condensed(rows, n_bins) as cells:
+        return cells.fit_tree(max_depth=max_depth)
 
-    MLlib reads the rows several times, so they should be cached or materialized.
-    """
-    learner = DecisionTreeClassifier(impurity="gini", **{**TREE_SETTINGS, **settings})
-    return learner.fit(as_examples(rows, features))
-
-
-def save_and_load(
-    spark: SparkSession, model: DecisionTreeClassificationModel, features: Sequence[str] = FEATURES
-) -> Tree:
-    """Save a fitted model in scratch space and return the tree that was saved."""
-    folder = scratch_folder(spark, "tree")
-    model.save(folder)
-    return tree_from_model_folder(spark, folder, features)
-
-
-def train_tree(
-    rows: DataFrame, features: Sequence[str] = FEATURES, **settings: object
-) -> Tree | None:
-    """Fit, save and load a tree; None if there is no row to learn from."""
-    if rows.isEmpty():
-        return None
-    return save_and_load(rows.sparkSession, fit_tree_model(rows, features, **settings), features)
+
+def with_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the vector column ``features``."""
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
 def concurrently(

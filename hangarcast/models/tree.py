@@ -83,6 +83,17 @@ class Tree:
             return Tree(self.node_id, self.n_nonmaintenance, self.n_maintenance)
         return replace(self, left=self.left.cut(depth - 1), right=self.right.cut(depth - 1))
 
+    def with_thresholds(self, convert: Callable[[str, float], float]) -> Tree:
+        """This tree with each threshold replaced by ``convert(feature, threshold)``."""
+        if self.is_leaf:
+            return self
+        return replace(
+            self,
+            threshold=convert(self.feature, self.threshold),
+            left=self.left.with_thresholds(convert),
+            right=self.right.with_thresholds(convert),
+        )
+
     def leaf_column(self) -> Column:
         """The ``node_id`` of the leaf that a row reaches."""
         return F.expr(self._case(lambda leaf: f"{leaf.node_id}L"))

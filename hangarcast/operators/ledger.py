@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from hangarcast.functions.classes import label_of
 from hangarcast.operators.labels import over_horizon, subsystem_events
-from hangarcast.operators.projection import stack
-from hangarcast.operators.sensor import dated, mean_value, sums_of
+from hangarcast.operators.projection import stack, sums_of
+from hangarcast.operators.sensor import dated, mean_value
 from hangarcast.operators.utilization import newest_measures
 from hangarcast.schemas import DAY_KEY, HORIZON_DAYS, MEASURES, SUBSYSTEM
 

@@ -26,11 +26,6 @@ def value_totals(value: Column | str = "sensor_value") -> list[Column]:
     return [F.count(value).alias("n_values"), F.sum(value).alias("value_sum")]
 
 
-def sums_of(*names: str) -> list[Column]:
-    """Aggregates that add up columns under their own names."""
-    return [F.sum(name).alias(name) for name in names]
-
-
 def mean_value() -> Column:
     """``avg_value`` from the totals; null without values."""
     return F.try_divide("value_sum", "n_values").alias("avg_value")

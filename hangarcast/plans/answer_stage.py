@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.functions.file_names import file_stamp
-from hangarcast.models.saved import tree_from_model_folder
-from hangarcast.models.tree import Tree, score
+from hangarcast.models.saved import tree_from_table
+from hangarcast.models.tree import score
 from hangarcast.operators.flight_files import parse_lines, readings_of
 from hangarcast.operators.request_scope import NAME_KEY, RequestScope, with_stamp
 from hangarcast.operators.requests import (
@@ -26,14 +26,14 @@ Requests = DataFrame | tuple[str, str] | None
 
 
 def answer_requests(
-    data: FleetData, workspace: Workspace, requests: Requests = None, tree: Tree | None = None
+    data: FleetData, workspace: Workspace, requests: Requests = None, model_name: str | None = None
 ) -> DataFrame:
     """Answer each request once and return the workspace's ``answers`` table.
 
-    The tree is the workspace's unless another is given. A request that cannot be scored gets a
-    ``status`` that says why, and neither features nor a prediction.
+    The tree is the workspace's, unless ``model_name`` picks one from ``stored_tree``. A request
+    that cannot be scored gets a ``status`` that says why, and neither features nor a prediction.
     """
-    tree = tree or tree_from_model_folder(data.spark, workspace.model_folder())
+    tree = tree_from_table(data.tree_nodes(), model_name) if model_name else workspace.load_tree()
     if requests is None:
         requests = data.requests()
     elif isinstance(requests, tuple):

@@ -8,7 +8,7 @@ from hangarcast.functions.file_names import file_day
 from hangarcast.operators.flight_files import parse_lines, readings_of
 from hangarcast.operators.sensor import dated
 from hangarcast.schemas import FLIGHT_KEY, TABLES
-from hangarcast.sinks.outputs import Snapshot
+from hangarcast.sinks.outputs import store
 from hangarcast.sinks.scratch import materialize, scratch_folder, temporary_table
 from hangarcast.sinks.stored_table import Batch, StoredTable
 from hangarcast.sources import FleetData
@@ -105,10 +105,10 @@ def sensor_archive_compaction(
     """
     output = output or scratch_folder(spark, "compacted")
     readings = FleetData(spark, data_dir).readings()
-    Snapshot(spark, f"{output}/undated").replace(readings.where(F.col("read_at").isNull()))
+    store(readings.where(F.col("read_at").isNull()), f"{output}/undated")
     distinct = (
         dated(readings)
         .groupBy(*FLIGHT_KEY, "read_at", "sensor_value", "timeid")
         .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("n_copies"))
     )
-    return Snapshot(spark, f"{output}/readings").replace(distinct, partition_by="timeid")
+    return store(distinct, f"{output}/readings", partition_by="timeid")

@@ -24,6 +24,7 @@ def run_stages(
     stop: str = STAGES[-1],
     *,
     requests: Requests = None,
+    model_name: str | None = None,
     subsystem: str = SUBSYSTEM,
     horizon_days: int = HORIZON_DAYS,
     seed: int = SEED,
@@ -37,7 +38,7 @@ def run_stages(
     stages = {
         "management": lambda: build_matrix(data, workspace, subsystem, horizon_days),
         "analysis": lambda: train_model(workspace, seed),
-        "classifier": lambda: answer_requests(data, workspace, requests),
+        "classifier": lambda: answer_requests(data, workspace, requests, model_name),
     }
     results = {}
     for stage in _stages_between(start, stop):

@@ -15,7 +15,7 @@ from hangarcast.operators.sensor import daily_totals, mean_value
 from hangarcast.operators.splits import SEED, split_at_random
 from hangarcast.plans.workspace import Workspace
 from hangarcast.schemas import DAY_KEY, FEATURES, HORIZON_DAYS, SUBSYSTEM
-from hangarcast.sinks.outputs import Snapshot
+from hangarcast.sinks.outputs import store
 from hangarcast.sinks.scratch import scratch_folder
 from hangarcast.sources import FleetData
 from hangarcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
@@ -46,7 +46,7 @@ def labelled_matrix(
 ) -> DataFrame:
     """Store the labelled feature table of the whole archive, with aircraft and day."""
     matrix = archive_matrix(FleetData(spark, data_dir), subsystem, horizon_days)
-    return Snapshot(spark, output or scratch_folder(spark, "matrix")).replace(matrix)
+    return store(matrix, output)
 
 
 def archive_matrix_export(

@@ -1,60 +1,20 @@
 """Stored tables that follow their sources batch by batch, without rereading earlier rows."""
 
-from abc import ABC, abstractmethod
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.functions.dates import month_of
+from hangarcast.functions.dates import time_literal
 from hangarcast.operators.ledger import LEDGER_SCHEMA, fact_totals, ledger_facts, matrix_days
-from hangarcast.operators.sensor import dated, mean_value, sums_of, value_totals
+from hangarcast.operators.projection import sums_of
+from hangarcast.operators.sensor import dated, mean_value, value_totals
 from hangarcast.operators.utilization import newest_measures
 from hangarcast.schemas import DAY_KEY, FEATURES, SUBSYSTEM
-from hangarcast.sinks.scratch import scratch_folder, temporary_table
-from hangarcast.sinks.stored_table import Batch, StoredTable
+from hangarcast.sinks.daily_table import DailyTable
+from hangarcast.sinks.scratch import scratch_folder
+from hangarcast.sinks.stored_table import Batch
 from hangarcast.sources import FleetData
 
 
-class DailyTable(StoredTable, ABC):
-    """One row per aircraft-day, stored by month, that sums up all source rows added so far."""
-
-    SCHEMA: str
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, self.SCHEMA, month_of("timeid"))
-
-    @abstractmethod
-    def summarize(self) -> list[Column]:
-        """Aggregates from a batch's source rows to a table row."""
-
-    @abstractmethod
-    def combine(self) -> list[Column]:
-        """Aggregates from table rows of the same aircraft-day to one."""
-
-    def add(self, batch: Batch, rows: DataFrame) -> None:
-        """Take in a batch of source rows, unless it has been applied before."""
-        self.upsert(batch, rows.groupBy(*DAY_KEY).agg(*self.summarize()), self._merge)
-
-    def add_by_month(self, rows: DataFrame, arrived_at: str) -> None:
-        """Take in a backlog as one batch per month of arrival, oldest first.
-
-        Months that are applied already are skipped, so a month should be over before it is
-        offered. The backlog is scanned once, however many months it spans.
-        """
-        pending = rows.withColumn("batch", month_of(arrived_at))
-        if applied := list(self.applied_batches()):
-            pending = pending.where(~F.col("batch").cast("string").isin(applied))
-        summaries = pending.groupBy("batch", *DAY_KEY).agg(*self.summarize())
-        with temporary_table(summaries, "backlog", "batch") as backlog:
-            touched = backlog.groupBy("batch").agg(F.collect_set(self.partition))
-            for month, partitions in sorted(touched.collect()):
-                changes = backlog.where(F.col("batch") == month)
-                self.upsert_into(partitions, Batch(str(month)), changes, self._merge)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DAY_KEY).agg(*self.combine())
-
-
 class DailySensorTable(DailyTable):
     """Sensor totals from dated readings."""
 
@@ -163,7 +123,7 @@ def matrix_refresh(
     Late utilization and readings update their days, and late interruptions relabel the week
     before them. The refresh reads the stored matrix and the new rows, but no old source rows.
     """
-    data, moment = FleetData(spark, data_dir), F.lit(cutoff).cast("timestamp_ntz")
+    data, moment = FleetData(spark, data_dir), time_literal(cutoff)
     sources = {
         "loaded_at": data.utilization(),
         "landed_at": data.readings(),

@@ -14,8 +14,7 @@ from hangarcast.operators.samples import has_all_features, typed_samples
 from hangarcast.operators.sensor import dated
 from hangarcast.operators.utilization import fleet_members
 from hangarcast.schemas import DAY_KEY, FEATURES, MEASURES, SUBSYSTEM
-from hangarcast.sinks.outputs import Snapshot
-from hangarcast.sinks.scratch import scratch_folder
+from hangarcast.sinks.outputs import store
 from hangarcast.sources import FleetData
 
 
@@ -25,7 +24,7 @@ def utilization_extract(spark: SparkSession, data_dir: str, output: str | None =
     Later jobs can then read the snapshot instead of putting load on the database.
     """
     rows = FleetData(spark, data_dir).utilization().select(*DAY_KEY, *MEASURES)
-    return Snapshot(spark, output or scratch_folder(spark, "utilization")).replace(rows)
+    return store(rows, output)
 
 
 def sensor_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,8 +33,7 @@ def sensor_files_load(spark: SparkSession, data_dir: str, output: str | None = N
     readings = dated(readings_of(parse_lines(data.flight_files())))
     rows = readings.select("file_name", *DAY_KEY, "read_at", "sensor_value")
     with data.tuned_for("sensor_files"):
-        table = Snapshot(spark, output or scratch_folder(spark, "readings"))
-        return table.replace(rows, partition_by="timeid")
+        return store(rows, output, partition_by="timeid")
 
 
 def sensor_files_quarantine(
@@ -45,7 +43,7 @@ def sensor_files_quarantine(
     data = FleetData(spark, data_dir)
     rejects = rejects_of(parse_lines(data.flight_files())).drop("landed_at")
     with data.tuned_for("sensor_files"):
-        return Snapshot(spark, output or scratch_folder(spark, "quarantine")).replace(rejects)
+        return store(rejects, output)
 
 
 def sensor_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

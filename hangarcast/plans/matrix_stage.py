@@ -9,7 +9,8 @@ from hangarcast.datasets import positives
 from hangarcast.functions.dates import day_of
 from hangarcast.operators.flight_files import parse_lines
 from hangarcast.operators.matrix import training_matrix
-from hangarcast.operators.sensor import mean_value, sums_of, value_totals
+from hangarcast.operators.projection import sums_of
+from hangarcast.operators.sensor import mean_value, value_totals
 from hangarcast.plans.workspace import Workspace
 from hangarcast.schemas import DAY_KEY, HORIZON_DAYS, SUBSYSTEM
 from hangarcast.sinks.scratch import temporary_table

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hangarcast.datasets import feature_days
 from hangarcast.models.saved import CURRENT_MODEL, tree_from_table
 from hangarcast.models.tree import score
-from hangarcast.sinks.outputs import Snapshot
-from hangarcast.sinks.scratch import scratch_folder
+from hangarcast.sinks.outputs import store
 from hangarcast.sources import FleetData
 
 
@@ -17,4 +16,4 @@ def fleet_daily_scoring(
     data = FleetData(spark, data_dir)
     tree = tree_from_table(data.tree_nodes(), model_name)
     predictions = score(feature_days(data).withColumn("leaf_id", tree.leaf_column()), tree)
-    return Snapshot(spark, output or scratch_folder(spark, "predictions")).replace(predictions)
+    return store(predictions, output)

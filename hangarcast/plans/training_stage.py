@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.models.saved import tree_from_model_folder
-from hangarcast.models.training import fit_tree_model
+from hangarcast.models.training import train_tree
 from hangarcast.models.tree import Tree
 from hangarcast.operators.metrics import cell_counts, class_metrics
 from hangarcast.operators.samples import typed_samples
@@ -28,11 +27,10 @@ def train_model(workspace: Workspace, seed: int = SEED) -> DataFrame:
     split = split_at_random(numbered, seed=seed).select(*FEATURES, "label", side)
 
     with temporary_table(split, "samples") as samples:
-        training = samples.where(is_train())
-        if training.isEmpty():
+        tree = train_tree(samples.where(is_train()))
+        if tree is None:
             raise ValueError(f"the matrix at {workspace.matrix.path} has no rows to train on")
-        folder = workspace.model.publish(fit_tree_model(training, seed=seed).save)
-        tree = tree_from_model_folder(workspace.spark, folder)
+        workspace.save_tree(tree)
         return workspace.metrics.replace(_test_report(samples, tree))
 
 

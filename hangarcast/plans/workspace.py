@@ -1,7 +1,12 @@
 """The folder through which the three stages hand each other their results."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
+from hangarcast.models.saved import load_tree, save_tree
+from hangarcast.models.tree import Tree
+from hangarcast.schemas import TABLES
 from hangarcast.sinks.outputs import Output, Snapshot
 
 
@@ -24,9 +29,13 @@ class Workspace:
         """The CSV folder of the matrix in force."""
         return _saved(self.matrix, "matrix", made_by="management")
 
-    def model_folder(self) -> str:
-        """The MLlib folder of the tree in force."""
-        return _saved(self.model, "tree", made_by="analysis")
+    def save_tree(self, tree: Tree) -> None:
+        """Put a tree in force in place of the earlier one."""
+        self.model.publish(partial(save_tree, self.spark, tree), TABLES["stored_tree"])
+
+    def load_tree(self) -> Tree:
+        """The tree in force."""
+        return load_tree(self.spark, _saved(self.model, "tree", made_by="analysis"))
 
 
 def _saved(output: Output, what: str, made_by: str) -> str:

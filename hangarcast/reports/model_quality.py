@@ -18,8 +18,7 @@ from hangarcast.literals import literal_table
 from hangarcast.models.saved import CURRENT_MODEL, trees_from_table
 from hangarcast.models.tree import Tree, by_model
 from hangarcast.operators.metrics import cell_counts, class_metrics
-from hangarcast.operators.projection import stack
-from hangarcast.operators.sensor import sums_of
+from hangarcast.operators.projection import stack, sums_of
 from hangarcast.schemas import LABELS
 from hangarcast.sources import FleetData
 

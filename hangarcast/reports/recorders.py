@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import day_of, seconds_of
 from hangarcast.operators.joins import splittable_join
-from hangarcast.operators.sensor import dated, mean_value, measured, sums_of, value_totals
+from hangarcast.operators.projection import sums_of
+from hangarcast.operators.sensor import dated, mean_value, measured, value_totals
 from hangarcast.schemas import DAY_KEY, FLIGHT_KEY
 from hangarcast.sinks.scratch import materialize
 from hangarcast.sources import FleetData

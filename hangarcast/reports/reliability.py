@@ -10,8 +10,8 @@ from hangarcast.functions.classes import is_maintenance
 from hangarcast.functions.dates import day_of, each_offset, month_of
 from hangarcast.literals import literal_table
 from hangarcast.operators.labels import dated_events, with_label
-from hangarcast.operators.projection import stack
-from hangarcast.operators.sensor import daily_means, daily_totals, measured, sums_of
+from hangarcast.operators.projection import stack, sums_of
+from hangarcast.operators.sensor import daily_means, daily_totals, measured
 from hangarcast.operators.utilization import fleet_members, latest_versions
 from hangarcast.schemas import DAY_KEY, MEASURES, SUBSYSTEM
 from hangarcast.sinks.scratch import materialize

@@ -1 +1,5 @@
 """Where results go: replaceable outputs, tables updated in batches, and scratch space."""
+
+from hangarcast.sinks.versions import obsolete_folders, read_published
+
+__all__ = ["obsolete_folders", "read_published"]

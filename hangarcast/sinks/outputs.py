@@ -5,7 +5,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hangarcast.sinks.versions import DATA_FOLDER_NAME, VersionLog
+from hangarcast.sinks.scratch import scratch_folder
+from hangarcast.sinks.versions import (
+    DATA_FOLDER_NAME,
+    Version,
+    VersionLog,
+    new_folder_name,
+    read_published,
+)
+
+WHOLE = "all"
 
 
 class Output:
@@ -16,13 +25,13 @@ class Output:
         self.path = path
         self._log = VersionLog(spark, path)
 
-    def publish(self, write: Callable[[str], None], **details: object) -> str:
+    def publish(self, write: Callable[[str], None], schema: StructType | None = None) -> str:
         """Let ``write`` fill a new folder, then put that folder in force and return it."""
-        version = self._log.newest() + 1
-        name = self._log.name_data_folder(version)
+        number = self._log.newest().number + 1
+        name = new_folder_name(number)
         folder = f"{self._log.root}/{name}"
         write(folder)
-        self._log.commit(version, {"folder": name, **details})
+        self._log.commit(Version(number, {WHOLE: [name]}, schema and schema.jsonValue()))
         return folder
 
     def folder(self) -> str | None:
@@ -30,16 +39,11 @@ class Output:
 
         Files that another tool saved directly at the path count until the first publication.
         """
-        if record := self._log.record(self._log.newest()):
-            return f"{self._log.root}/{record['folder']}"
+        if published := self._log.newest().folders_of():
+            return f"{self._log.root}/{published[0]}"
         visible = [name for name in self._log.root.names() if not name.startswith(("_", "."))]
         return self.path if any(not DATA_FOLDER_NAME.fullmatch(n) for n in visible) else None
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of earlier and failed runs, which a retention policy may clear."""
-        version = self._log.newest()
-        return self._log.folders_outside({self._log.record(version).get("folder")}, version)
-
 
 class Snapshot(Output):
     """A Parquet table that is replaced as a whole."""
@@ -53,14 +57,15 @@ class Snapshot(Output):
         writer = rows.write
         if partition_by:
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        self.publish(writer.parquet, schema=rows.schema.jsonValue())
+        self.publish(writer.parquet, rows.schema)
         return self.read()
 
     def read(self) -> DataFrame:
-        """The table in force. It keeps its columns even when it has no rows."""
-        record = self._log.record(self._log.newest())
-        if not record:
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(record["schema"])
-        stored = self.spark.read.schema(schema).parquet(f"{self._log.root}/{record['folder']}")
-        return stored.select(*schema.names)
+        """The table in force."""
+        return read_published(self.spark, self.path)
+
+
+def store(rows: DataFrame, output: str | None, partition_by: str | None = None) -> DataFrame:
+    """Replace the table at ``output``, or make one in scratch space, and return it as stored."""
+    spark = rows.sparkSession
+    return Snapshot(spark, output or scratch_folder(spark, "result")).replace(rows, partition_by)

@@ -1,14 +1,13 @@
 """Parquet tables that are updated batch by batch, each batch exactly once."""
 
 from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hangarcast.literals import literal_table
 from hangarcast.sinks.scratch import cached
-from hangarcast.sinks.versions import VersionLog
+from hangarcast.sinks.versions import Version, VersionLog, new_folder_name
 
 PARTITION = "part"
 
@@ -17,18 +16,13 @@ Combine = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Batch:
-    """Identifies a delivery: a name of its own, or a feed's name and a rising number."""
+    """Identifies a delivery by its feed and a rising position: a number or an ISO time."""
 
-    name: str
-    number: int = 0
+    feed: str
+    position: int | str = 0
 
-
-@dataclass
-class _State:
-    """The folders of each partition, and the last batch number applied under each name."""
-
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
+    def is_in(self, version: Version) -> bool:
+        return self.feed in version.applied and version.applied[self.feed] >= self.position
 
 
 class StoredTable:
@@ -44,20 +38,20 @@ class StoredTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, partition: Column
     ) -> None:
-        self._spark = spark
-        self._log = VersionLog(spark, path)
-        self._empty = literal_table(spark, [], schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition.cast("string").alias(PARTITION)
+        self._log = VersionLog(spark, path)
 
     def version(self) -> int:
         """The number of batches that have been applied."""
-        return self._log.newest()
+        return self._log.newest().number
 
-    def applied_batches(self) -> dict[str, int]:
-        return self._state(self.version()).applied
+    def applied_batches(self) -> list[Batch]:
+        """The last batch of each feed."""
+        return [Batch(*entry) for entry in self._log.newest().applied.items()]
 
     def has_applied(self, batch: Batch) -> bool:
-        return self.applied_batches().get(batch.name, -1) >= batch.number
+        return batch.is_in(self._log.newest())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which these rows belong."""
@@ -67,14 +61,8 @@ class StoredTable:
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
         """The whole table or some partitions, now or at an earlier version."""
-        state = self._state(self.version() if version is None else version)
-        paths = [
-            f"{self._log.root}/{folder}/{PARTITION}={partition}"
-            for partition, folders in state.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        state = self._log.newest() if version is None else self._log.version(version)
+        return self._log.read(state.folders_of(partitions), self.schema)
 
     def upsert(self, batch: Batch, changes: DataFrame, combine: Combine) -> None:
         """Merge changes into the table.
@@ -90,41 +78,33 @@ class StoredTable:
         self, partitions: Collection[str], batch: Batch, changes: DataFrame, combine: Combine
     ) -> None:
         """``upsert`` for a caller that knows the partitions of the changes already."""
-        if not self.has_applied(batch):
-            stored = self.read(partitions)
-            merged = combine(stored.unionByName(changes.select(*stored.columns)))
-            self._write(batch, self._laid_out(merged), replacing=partitions)
+        base = self._log.newest()
+        if not batch.is_in(base):
+            stored = self._log.read(base.folders_of(partitions), self.schema)
+            merged = combine(stored.unionByName(changes.select(*self.schema.names)))
+            self._publish(base, batch, self._laid_out(merged), replacing=partitions)
 
     def append(self, batch: Batch, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add rows, in files of a sensible size, after emptying the partitions in ``replacing``."""
-        if not self.has_applied(batch):
-            self._write(batch, self._laid_out(rows).hint("rebalance", PARTITION), replacing)
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that neither the current nor the previous version reads."""
-        version = self.version()
-        states = self._state(version), self._state(version - 1)
-        in_use = {name for state in states for names in state.folders.values() for name in names}
-        return self._log.folders_outside(in_use, version)
+        base = self._log.newest()
+        if not batch.is_in(base):
+            self._publish(base, batch, self._laid_out(rows).hint("rebalance", PARTITION), replacing)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._empty.columns, self.partition)
+        return rows.select(*self.schema.names, self.partition)
 
-    def _write(self, batch: Batch, laid_out: DataFrame, replacing: Collection[str]) -> None:
-        version = self.version() + 1
-        state = self._state(version - 1)
-        folder = self._log.name_data_folder(version)
-        target = self._log.root / folder
+    def _publish(
+        self, base: Version, batch: Batch, laid_out: DataFrame, replacing: Collection[str]
+    ) -> None:
+        number = base.number + 1
+        name = new_folder_name(number)
+        target = self._log.root / name
         laid_out.write.partitionBy(PARTITION).parquet(str(target))
 
-        for partition in replacing:
-            state.folders.pop(partition, None)
-        for name in target.names():
-            column, _, partition = name.partition("=")
+        folders = {part: names for part, names in base.folders.items() if part not in replacing}
+        for subfolder in target.names():
+            column, _, part = subfolder.partition("=")
             if column == PARTITION:
-                state.folders.setdefault(partition, []).append(folder)
-        state.applied[batch.name] = batch.number
-        self._log.commit(version, asdict(state))
-
-    def _state(self, version: int) -> _State:
-        return _State(**self._log.record(version))
+                folders[part] = [*folders.get(part, []), f"{name}/{subfolder}"]
+        applied = {**base.applied, batch.feed: batch.position}
+        self._log.commit(Version(number, folders, self.schema.jsonValue(), applied))

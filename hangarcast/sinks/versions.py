@@ -14,9 +14,13 @@ finish undisturbed. Nothing is deleted. Each path expects one writer at a time.
 import json
 import re
 import uuid
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hangarcast.literals import literal_table
 from hangarcast.paths import SharedPath
 
 LOG_FOLDER = "_versions"
@@ -24,35 +28,82 @@ RECORD_NAME = re.compile(r"(\d{8})\.json")
 DATA_FOLDER_NAME = re.compile(r"data-(\d{8})-[0-9a-f]{8}")
 
 
+@dataclass(frozen=True)
+class Version:
+    """One state of an output. Number 0 is the state before the first write.
+
+    ``folders`` lists where each partition's files lie, ``schema`` holds a table's columns, and
+    ``applied`` says how far each feed of batches has been taken in.
+    """
+
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    schema: dict | None = None
+    applied: dict[str, int | str] = field(default_factory=dict)
+
+    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of these partitions, or of all."""
+        wanted = self.folders if partitions is None else partitions
+        return [folder for partition in wanted for folder in self.folders.get(partition, [])]
+
+
 class VersionLog:
-    """The numbered records of one output. Version 0 is the state before the first write."""
+    """The numbered records of one output."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
         self.root = SharedPath(spark, path)
         matches = map(RECORD_NAME.fullmatch, (self.root / LOG_FOLDER).names())
-        self._newest_seen = max((int(match[1]) for match in matches if match), default=0)
-
-    def newest(self) -> int:
-        while self._record_path(self._newest_seen + 1).exists():
-            self._newest_seen += 1
-        return self._newest_seen
+        self._newest = self.version(max((int(match[1]) for match in matches if match), default=0))
 
-    def record(self, version: int) -> dict:
-        return json.loads(self._record_path(version).read_text()) if version > 0 else {}
+    def newest(self) -> Version:
+        """The version in force."""
+        while self._record(self._newest.number + 1).exists():
+            self._newest = self.version(self._newest.number + 1)
+        return self._newest
 
-    def name_data_folder(self, version: int) -> str:
-        """A name of its own for each attempt, so the remains of a failed one do no harm."""
-        return f"data-{version:08d}-{uuid.uuid4().hex[:8]}"
+    def version(self, number: int) -> Version:
+        return Version(**json.loads(self._record(number).read_text())) if number > 0 else Version()
 
-    def commit(self, version: int, record: dict) -> None:
+    def commit(self, version: Version) -> None:
         """Put a version in force. Fails if another writer has taken its number."""
-        self._record_path(version).create_text(json.dumps(record, indent=1, sort_keys=True))
-
-    def folders_outside(self, in_use: set[str], version: int) -> list[str]:
-        """Data folders written up to a version, other than those in use."""
-        matches = map(DATA_FOLDER_NAME.fullmatch, self.root.names())
-        written = [match[0] for match in matches if match and int(match[1]) <= version]
-        return [f"{self.root}/{name}" for name in written if name not in in_use]
-
-    def _record_path(self, version: int) -> SharedPath:
-        return self.root / f"{LOG_FOLDER}/{version:08d}.json"
+        self._record(version.number).create_text(json.dumps(asdict(version), indent=1))
+        self._newest = version
+
+    def read(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        """The rows in some Parquet folders. They have their columns even if there are none."""
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+    def _record(self, number: int) -> SharedPath:
+        return self.root / f"{LOG_FOLDER}/{number:08d}.json"
+
+
+def new_folder_name(number: int) -> str:
+    """A name of its own for each attempt at a version, so a failed one's remains do no harm."""
+    return f"data-{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table in force at a path to which a job has written."""
+    log = VersionLog(spark, path)
+    version = log.newest()
+    if version.schema is None:
+        raise FileNotFoundError(f"no table has been written at {path}")
+    return log.read(version.folders_of(), StructType.fromJson(version.schema))
+
+
+def obsolete_folders(spark: SparkSession, path: str) -> list[str]:
+    """What a retention policy may clear: folders that the last two versions do not read."""
+    log = VersionLog(spark, path)
+    newest = log.newest()
+    in_use = {
+        folder.partition("/")[0]
+        for version in (newest, log.version(newest.number - 1))
+        for folder in version.folders_of()
+    }
+    matches = map(DATA_FOLDER_NAME.fullmatch, log.root.names())
+    finished = [match[0] for match in matches if match and int(match[1]) <= newest.number]
+    return [f"{log.root}/{name}" for name in finished if name not in in_use]

@@ -1,6 +1,6 @@
 """Where the inputs come from: files, catalog tables, databases and the landing folder."""
 
-from hangarcast.sources.base import CatalogTable, FileSource, Source
+from hangarcast.sources.base import CatalogTable, FileSource, JobOutput, Source
 from hangarcast.sources.columns import SchemaMismatch
 from hangarcast.sources.fleet import FleetData
 from hangarcast.sources.jdbc import JdbcSource
@@ -11,6 +11,7 @@ __all__ = [
     "FileSource",
     "FleetData",
     "JdbcSource",
+    "JobOutput",
     "LandingFolder",
     "SchemaMismatch",
     "Source",

@@ -1,4 +1,4 @@
-"""What every source can do, and the two kinds that Spark reads without help."""
+"""What every source can do, and the simple kinds: files, catalog tables and job outputs."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.paths import SharedPath
 from hangarcast.schemas import TABLES
+from hangarcast.sinks.versions import read_published
 
 SELF_DESCRIBING_FORMATS = {"parquet", "orc"}
 
@@ -70,3 +71,13 @@ class CatalogTable(Source):
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.readStream.table(self.name)
+
+
+@dataclass(frozen=True)
+class JobOutput(Source):
+    """The table in force at the ``output`` of another job of this library."""
+
+    path: str
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return read_published(spark, self.path)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from hangarcast.paths import SharedPath
 from hangarcast.schemas import TABLES
+from hangarcast.session import session_defaults
 from hangarcast.sources.base import Source
 
 BUNDLES = "_bundles"
@@ -23,15 +24,17 @@ class LandingFolder(Source):
     Files are read whole because each has its own header, which a CSV scan of many files
     cannot honour; ``operators.flight_files`` turns the text into readings.
 
-    Listing millions of tiny files is slow on any file system. Large senders can instead put
-    Parquet files with the same three columns into the subfolder ``_bundles``.
+    Files may lie in subfolders, such as one per day, which Spark lists in parallel; their
+    names must still be unique. As tiny files are slow on any file system, large senders can
+    instead put Parquet files with the same three columns into the subfolder ``_bundles``.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, table: str = "sensor_files") -> DataFrame:
-        return self._load(spark, spark.read.options(**self.options))
+        with session_defaults(spark, self.settings(spark)):
+            return self._load(spark, spark.read.options(**self.options))
 
     def stream(self, spark: SparkSession, table: str = "sensor_files") -> DataFrame:
         # By default a file stream ignores files that are a week older than the newest one.
@@ -41,12 +44,13 @@ class LandingFolder(Source):
         return self._load(spark, spark.readStream.options(**options))
 
     def settings(self, spark: SparkSession) -> dict[str, str]:
-        """Pack a thousand files into a task instead of 32, and list without a task per file."""
+        """Pack a thousand files into a task instead of 32, and leave listing to the executors."""
+        listing = "spark.sql.sources.parallelPartitionDiscovery"
         return {
             "spark.sql.files.openCostInBytes": "128k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-                spark.sparkContext.defaultParallelism
-            ),
+            "spark.sql.sources.ignoreDataLocality": "true",
+            f"{listing}.threshold": "4",
+            f"{listing}.parallelism": str(spark.sparkContext.defaultParallelism),
         }
 
     def count_files(self, spark: SparkSession) -> int:
@@ -60,7 +64,7 @@ class LandingFolder(Source):
         # Filters on a name taken from _metadata skip files before they are opened. That name is
         # escaped like a URI path, in which a plus sign stands for itself.
         escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        files = reader.load(self.path, "binaryFile", FILE_SCHEMA).select(
+        files = reader.load(self.path, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True).select(
             F.url_decode(escaped).alias("file_name"),
             F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
             F.col("content").cast("string").alias("file_text"),

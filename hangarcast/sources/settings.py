@@ -8,16 +8,16 @@
     spark.hangarcast.source.aircraft_utilization.user      env:WAREHOUSE_USER
     spark.hangarcast.source.aircraft_utilization.password  env:WAREHOUSE_PASSWORD
 
-``format`` is ``jdbc``, ``table`` (with ``name``), ``landing`` or a file format (with ``path``).
-All other settings are options of Spark's reader. ``env:NAME`` stands for the value of an
-environment variable of your choice.
+``format`` is ``jdbc``, ``table`` (with ``name``), or one of ``landing``, ``output`` and Spark's
+file formats (with ``path``). All other settings are options of Spark's reader. ``env:NAME``
+stands for the value of an environment variable of your choice.
 """
 
 import os
 
 from pyspark.sql import SparkSession
 
-from hangarcast.sources.base import CatalogTable, FileSource, Source
+from hangarcast.sources.base import CatalogTable, FileSource, JobOutput, Source
 from hangarcast.sources.jdbc import JdbcSource
 from hangarcast.sources.landing import LandingFolder
 
@@ -51,6 +51,8 @@ def configured_source(spark: SparkSession, table: str) -> Source | None:
             return JdbcSource(options)
         case "table":
             return CatalogTable(take("name"))
+        case "output":
+            return JobOutput(take("path"))
         case "landing":
             return LandingFolder(take("path"), options)
         case file_format:

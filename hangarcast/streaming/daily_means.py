@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import day_of, month_of
 from hangarcast.operators.flight_files import parse_lines, readings_of, rejects_of
-from hangarcast.operators.sensor import dated, mean_value, sums_of, value_totals
-from hangarcast.plans.incremental import DailyTable
+from hangarcast.operators.projection import sums_of
+from hangarcast.operators.sensor import dated, mean_value, value_totals
 from hangarcast.schemas import DAY_KEY, TABLES
+from hangarcast.sinks.daily_table import DailyTable
 from hangarcast.sinks.scratch import cached, scratch_folder
 from hangarcast.sinks.stored_table import Batch, StoredTable
 from hangarcast.sources import FleetData

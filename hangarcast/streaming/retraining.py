@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import day_of, month_of
 from hangarcast.literals import literal_table
-from hangarcast.models.saved import tree_from_model_folder
-from hangarcast.models.training import fit_tree_model
+from hangarcast.models.saved import load_tree, save_tree
+from hangarcast.models.training import train_tree
 from hangarcast.models.tree import Tree, score
 from hangarcast.operators.ledger import ledger_facts
 from hangarcast.operators.metrics import accuracy_of
@@ -85,7 +86,10 @@ class SelfTrainingScorer(StreamJob):
         newest_first = self.trials.read().orderBy(F.desc("model_version"))
         last_trial, last_winner = newest_first.first(), newest_first.where("promoted").first()
         self._trained_through = last_trial and last_trial.mature_through
-        self._champion = self._load(last_winner) if last_winner else Champion()
+        self._champion = Champion()
+        if last_winner:
+            tree = load_tree(spark, last_winner.model_folder)
+            self._champion = Champion(last_winner.model_version, tree)
 
     def source(self) -> DataFrame:
         log = self.data.stream("operation_interruptions")
@@ -116,20 +120,22 @@ class SelfTrainingScorer(StreamJob):
             return
         mature = self.matrix.matrix().where(F.col("timeid") <= mature_through)
         with cached(split_at_random(mature.where(has_all_features()), "aircraftid")) as days:
-            if days.where(is_train()).isEmpty():
+            challenger = train_tree(days.where(is_train()))
+            if challenger is None:
                 return
-            trial = self._try_new_tree(days, mature_through)
+            trial = self._put_on_trial(challenger, days.where(is_test()), mature_through)
         self.trials.append(batch, literal_table(self.data.spark, [trial], TRIAL_SCHEMA))
         self._trained_through = mature_through
         if trial.promoted:
-            self._champion = self._load(trial)
+            self._champion = Champion(trial.model_version, challenger)
 
-    def _try_new_tree(self, days: DataFrame, mature_through: date) -> Row:
-        folder = self.models.publish(fit_tree_model(days.where(is_train())).save)
-        challenger, champion = tree_from_model_folder(self.data.spark, folder), self._champion.tree
+    def _put_on_trial(self, challenger: Tree, test_days: DataFrame, mature_through: date) -> Row:
+        """Save the challenger, and compare it with the champion in a row for ``trials``."""
+        folder = self.models.publish(partial(save_tree, self.data.spark, challenger))
+        champion = self._champion.tree
         accuracy = accuracy_of(challenger.prediction_column())
         to_beat = accuracy_of(champion.prediction_column()) if champion else F.lit(None)
-        trial = days.where(is_test()).agg(
+        trial = test_days.agg(
             F.lit(self.trials.version() + 1).alias("model_version"),
             F.lit(mature_through).alias("mature_through"),
             F.lit(folder).alias("model_folder"),
@@ -141,10 +147,6 @@ class SelfTrainingScorer(StreamJob):
         )
         return trial.first()
 
-    def _load(self, trial: Row) -> Champion:
-        tree = tree_from_model_folder(self.data.spark, trial.model_folder)
-        return Champion(trial.model_version, tree)
-
     def _answer(self, requests: DataFrame) -> DataFrame:
         ledger = self.matrix.read(self.matrix.partitions_of(requests.where(is_valid())))
         found = look_up_features(requests, ledger.select("*", mean_value()))

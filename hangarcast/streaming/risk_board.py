@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hangarcast.models.saved import tree_from_table
 from hangarcast.models.tree import score
-from hangarcast.operators.sensor import daily_totals, mean_value, measured, sums_of
+from hangarcast.operators.projection import sums_of
+from hangarcast.operators.sensor import daily_totals, mean_value, measured
 from hangarcast.operators.splits import lot
 from hangarcast.operators.utilization import latest_versions
 from hangarcast.schemas import DAY_KEY, MEASURES

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import month_of, seconds_of
-from hangarcast.operators.sensor import dated, mean_value, sums_of, value_totals
+from hangarcast.operators.projection import sums_of
+from hangarcast.operators.sensor import dated, mean_value, value_totals
 from hangarcast.operators.sequences import unbroken_spans
 from hangarcast.sinks.scratch import scratch_folder
 from hangarcast.sinks.stored_table import Batch, StoredTable

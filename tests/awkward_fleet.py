@@ -28,7 +28,7 @@ BAD_TIMES = [
     "2024-3-1 10:00:00",
     "2024-03-01",
 ]
-BAD_DAYS = [None, "", "today", "01-03-2024", "2023-02-29", "2024-3-1", "2024-03-01\n", " 2024-03-01"]
+BAD_DAYS = [None, "", "now", "01-03-2024", "2023-02-29", "2024-3-1", "2024-03-01\n", " 2024-03-01"]
 HEADERS = [
     *["date;channel;Value"] * 6,
     "Value;channel;date",
@@ -108,7 +108,8 @@ def _readings(rng: random.Random) -> list[tuple]:
         restless = rng.choice([0.05, 0.2, 1])
         for moment in _times(rng, day, 900 if serial == 0 else rng.choice([1, 2, 6, 14])):
             if rng.random() < restless:
-                value = rng.choices([58.0, 60.0, 62.0, 66.5, None, -999.0], [9, 9, 9, 19, 4, 0.3])[0]
+                levels = [58.0, 60.0, 62.0, 66.5, None, -999.0]
+                value = rng.choices(levels, [9, 9, 9, 19, 4, 0.3])[0]
             read_at = None if rng.random() < 0.03 else moment
             rows.append((aircraft, name, read_at, value, landed_at))
     reloaded = [(*row[:4], row[4] + timedelta(days=9)) for row in rows[900:960]]
@@ -182,8 +183,9 @@ def _requests(rng: random.Random) -> list[tuple]:
     for request_id in range(-5, 700):
         day = _day(rng)
         aircraft = rng.choices([_aircraft(rng), "", " ZZ-AAA", None], [30, 1, 1, 1])[0]
-        typed = rng.choices([str(day), rng.choice(BAD_DAYS), "0001-01-01", "9999-12-31"], [50, 6, 1, 1])
-        rows.append((request_id, aircraft, typed[0], _arrival(rng, day)))
+        spellings = [str(day), rng.choice(BAD_DAYS), "0001-01-01", "9999-12-31"]
+        typed = rng.choices(spellings, [50, 6, 1, 1])[0]
+        rows.append((request_id, aircraft, typed, _arrival(rng, day)))
     return _with_repeats(rng, rows)
 
 
@@ -191,14 +193,16 @@ def _saved_matrix(rng: random.Random) -> list[tuple]:
     rows = []
     for row_id in range(900):
         level = rng.choice(NUMBER_TEXTS + ["62", "62.0000004", "58.5"])
+        risk = 0.8 if float(level) > 62 else 0.1
         fields = [
             rng.choice(["1.25", "2.5", "7"]),
             rng.choices(["1", "2", "3.0", "30e-1", "2.5", "2147483648"], [9, 9, 9, 1, 1, 1])[0],
             "0",
             level,
-            "Maintenance" if rng.random() < (0.8 if float(level) > 62 else 0.1) else "NonMaintenance",
+            "Maintenance" if rng.random() < risk else "NonMaintenance",
         ]
         if rng.random() < 0.15:
-            fields[rng.randrange(5)] = rng.choice([*JUNK_TEXTS, None, "maintenance", "Maintenance "])
+            junk = rng.choice([*JUNK_TEXTS, None, "maintenance", "Maintenance "])
+            fields[rng.randrange(5)] = junk
         rows.append((3 * row_id - 50, *fields))
     return rows

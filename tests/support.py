@@ -1,18 +1,31 @@
 """Helpers for building input folders and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import date, datetime
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hangarcast.schemas import TABLES
+from hangarcast.literals import literal_table
+from hangarcast.schemas import SUBSYSTEM, TABLES
+from hangarcast.sinks.versions import Version, VersionLog
 from hangarcast.specs import with_definitions
 
+# Registrations in the tests are made up.
+AIRCRAFT = "ZZ-AAA"
+LONG_AFTER = "2024-06-01"
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -31,6 +44,82 @@ def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
+def at(text: str) -> datetime:
+    return datetime.fromisoformat(text)
+
+
+def day(text: str) -> date:
+    return date.fromisoformat(text)
+
+
+def reading(
+    read_at: str | None,
+    value: float | None,
+    landed_at: str = LONG_AFTER,
+    aircraft: str = AIRCRAFT,
+    file: str = "flight.csv",
+) -> tuple:
+    """A row of ``sensor_readings``."""
+    return aircraft, file, read_at and at(read_at), value, at(landed_at)
+
+
+def usage(
+    on: str, hours: float | None = 5.0, loaded_at: str = LONG_AFTER, aircraft: str = AIRCRAFT
+) -> tuple:
+    """A row of ``aircraft_utilization`` with two flights and no delay."""
+    return aircraft, day(on), hours, 2, 0.0, at(loaded_at)
+
+
+def event(
+    began: str, subsystem: str = SUBSYSTEM, recorded_at: str = LONG_AFTER, aircraft: str = AIRCRAFT
+) -> tuple:
+    """A row of ``operation_interruptions``."""
+    return aircraft, at(began), subsystem, at(recorded_at)
+
+
+def frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows, given as tuples, as a DataFrame with the columns of an input table."""
+    return literal_table(spark, rows, TABLES[table])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with each operator's details."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def write_files(folder: Path, texts: Mapping[str, str]) -> str:
+    """Put text files into a folder, with their line ends as they are."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def contents_of(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+class Stop(RuntimeError):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Stop the block after its ``number``-th write, just before that write is published."""
+    commit, calls = VersionLog.commit, count(1)
+
+    def commit_or_stop(log: VersionLog, version: Version) -> None:
+        if next(calls) == number:
+            raise Stop("stopped for the test")
+        commit(log, version)
+
+    with patch.object(VersionLog, "commit", commit_or_stop):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
 def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     """Make a data folder with all input tables; those without rows given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -4,9 +4,8 @@ import pytest
 
 from hangarcast import plans
 from hangarcast.cli import named_jobs
-from hangarcast.models.saved import tree_from_table
 from hangarcast.sources import FleetData
-from hangarcast.specs import has_sql, sql_for
+from hangarcast.specs import sql_for
 from tests.support import assert_matches_sql
 
 EXACT_JOBS = [job for job in named_jobs() if has_sql(job)]
@@ -29,5 +28,5 @@ def test_management_stage(spark, data_dir, tmp_path):
 
 def test_classifier_stage(spark, data_dir, tmp_path):
     data, workspace = FleetData(spark, data_dir), plans.Workspace(spark, str(tmp_path))
-    answers = plans.answer_requests(data, workspace, tree=tree_from_table(data.tree_nodes()))
+    answers = plans.answer_requests(data, workspace, model_name="current")
     assert_matches_sql(answers, sql_for(plans.answer_requests), data_dir)
