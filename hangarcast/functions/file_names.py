@@ -30,6 +30,13 @@ def file_day(name: Column) -> Column:
     return parse_day(F.concat_ws("-", F.concat(F.lit(STAMP_CENTURY), year), month, day))
 
 
+def file_month(name: Column) -> Column:
+    """The month of take-off as the number MMYY; 0 if the stamp has none. Cheaper than the day."""
+    digits = F.substring(name, 3, 4)
+    month = F.when(digits.between("0100", "1299"), digits.try_cast("int"))
+    return F.coalesce(month, F.lit(0))
+
+
 def day_stamp(day: Column) -> Column:
     """The stamp that the files of a day carry."""
     return F.date_format(day, STAMP_FORMAT)

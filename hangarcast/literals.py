@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,11 @@ def literal_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def double_array(numbers: Iterable[float]) -> Column:
+    """A long constant array. As one text it is planned far faster than as a literal per number."""
+    return F.split(F.lit(",".join(map(repr, numbers))), ",").cast("array<double>")
+
+
 def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
     """All rows if there are at most ``limit``, otherwise None."""
     head = rows.limit(limit + 1).collect()

@@ -9,6 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hangarcast.literals import double_array
 from hangarcast.schemas import FEATURES
 
 N_BINS = 32
@@ -49,9 +50,9 @@ def quantile_bins(rows: DataFrame, n_bins: int = N_BINS) -> Bins | None:
     """At most ``n_bins`` bins per feature, found in one pass; None if there are no rows."""
     if n_bins < 2:
         raise ValueError(f"a feature needs at least two bins, not {n_bins}")
-    shares = ", ".join(f"{step / N_QUANTILES}D" for step in range(N_QUANTILES + 1))
+    shares = double_array(step / N_QUANTILES for step in range(N_QUANTILES + 1))
     sketches = (
-        F.percentile_approx(feature, F.expr(f"array({shares})"), QUANTILE_ACCURACY).alias(feature)
+        F.percentile_approx(feature, shares, QUANTILE_ACCURACY).alias(feature)
         for feature in FEATURES
     )
     quantiles = rows.agg(*sketches).first()

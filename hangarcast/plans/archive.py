@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.functions.dates import epoch
-from hangarcast.functions.file_names import file_day
+from hangarcast.functions.file_names import file_month
 from hangarcast.operators.flight_files import parse_lines, readings_of
 from hangarcast.operators.sensor import dated
 from hangarcast.schemas import FLIGHT_KEY, TABLES
@@ -15,14 +14,17 @@ from hangarcast.sources import FleetData
 
 
 class SensorArchive:
-    """Stored readings, divided by the day in the file name so that a file lies in one place.
+    """Stored readings, divided by the month in the file name so that a file lies in one place.
+
+    Files land up to a month late, so every merge would touch all recent days anyway, and months
+    are few enough for each task to write what it reads, with no shuffle for the layout.
 
     Until the first merge the archive consists of ``initial``, which that merge takes over.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-        day = F.coalesce(file_day(F.col("file_name")), epoch().cast("date"))
-        self._table = StoredTable(spark, path, TABLES["sensor_readings"], day)
+        month = file_month(F.col("file_name"))
+        self._table = StoredTable(spark, path, TABLES["sensor_readings"], month)
         self._initial = initial
 
     def read(self) -> DataFrame:
@@ -33,7 +35,7 @@ class SensorArchive:
 
         A file with readings is ``inserted`` if its name is new. It has ``replaced`` the rows
         of that name if it landed later than all of them. New files are only appended; just the
-        days with a replaced file are rewritten, and all changes take effect together.
+        months with a replaced file are rewritten, and all changes take effect together.
         """
         with temporary_table(readings_of(parse_lines(files)), "delivered") as delivered:
             actions = materialize(_actions(delivered, self._rows_near(delivered)), "merge-actions")

@@ -1,10 +1,12 @@
 """The analysis stage: from the saved matrix to a tested, saved decision tree."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.models.training import train_tree
-from hangarcast.models.tree import Tree
+from hangarcast.models.tree import Tree, prediction_by
 from hangarcast.operators.metrics import cell_counts, class_metrics
 from hangarcast.operators.samples import typed_samples
 from hangarcast.operators.splits import SEED, is_test, is_train, split_at_random
@@ -13,12 +15,15 @@ from hangarcast.schemas import FEATURES
 from hangarcast.sinks.scratch import temporary_table
 from hangarcast.sources.matrix_csv import read_matrix_text
 
+logger = logging.getLogger(__name__)
+
 
 def train_model(workspace: Workspace, seed: int = SEED) -> DataFrame:
     """Train on a random 70% of the saved matrix, save the tree and test it on the rest.
 
     Returns the workspace's one-row ``metrics`` table: row counts, the confusion matrix and the
     measures that follow from it. Rows with a bad feature or label are counted and left out.
+    If none remains to learn from, the counts are still reported and any earlier tree stays.
     """
     lines = read_matrix_text(workspace.spark, workspace.matrix_folder())
     # The lines have no key. They are numbered and stored once, so all later steps see one split.
@@ -29,14 +34,15 @@ def train_model(workspace: Workspace, seed: int = SEED) -> DataFrame:
     with temporary_table(split, "samples") as samples:
         tree = train_tree(samples.where(is_train()))
         if tree is None:
-            raise ValueError(f"the matrix at {workspace.matrix.path} has no rows to train on")
-        workspace.save_tree(tree)
+            logger.warning("the matrix at %s has no rows to train on", workspace.matrix.path)
+        else:
+            workspace.save_tree(tree)
         return workspace.metrics.replace(_test_report(samples, tree))
 
 
-def _test_report(samples: DataFrame, tree: Tree) -> DataFrame:
+def _test_report(samples: DataFrame, tree: Tree | None) -> DataFrame:
     """Counts and metrics in one pass. Rejected rows have no ``split_name``."""
-    tested = samples.withColumn("prediction", F.when(is_test(), tree.prediction_column()))
+    tested = samples.withColumn("prediction", F.when(is_test(), prediction_by(tree)))
     counts = tested.agg(
         F.count("split_name").alias("n_usable"),
         F.count_if(F.col("split_name").isNull()).alias("n_rejected"),

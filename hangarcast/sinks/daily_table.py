@@ -46,7 +46,8 @@ class DailyTable(StoredTable, ABC):
         )
         with temporary_table(summaries, "backlog", "month") as backlog:
             batches = backlog.groupBy(F.col("month").cast("string")).agg(
-                F.max("last_arrival").cast("string"), F.collect_set(self.partition)
+                F.max("last_arrival").cast("string"),
+                F.collect_set(self.partition).cast("array<string>"),
             )
             for month, last_arrival, partitions in sorted(batches.collect()):
                 changes = backlog.where(F.col("month") == month)

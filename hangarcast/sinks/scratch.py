@@ -13,15 +13,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The address of a new folder that all executors can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/hangarcast/{purpose}-{uuid.uuid4().hex}"
+    """Make a new folder that all executors can reach. It lasts until the application ends."""
+    own_folder = _make_own_folder(spark, purpose)
+    own_folder.file_system.deleteOnExit(own_folder.hadoop_path)
+    return str(own_folder)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[SharedPath]:
     """Make a new scratch folder, and remove it at the end of the ``with`` block."""
-    own_folder = SharedPath(spark, scratch_folder(spark, purpose))
-    own_folder.make_folder()
+    own_folder = _make_own_folder(spark, purpose)
     try:
         yield own_folder
     finally:
@@ -34,14 +35,14 @@ def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     Unlike a cache, the copy survives the loss of executors, so an expensive scan behind it
     runs only once. Spark also learns its true size before it plans joins with it.
     """
-    return _stored_at(scratch_folder(rows.sparkSession, purpose), rows, partition_by)
+    return _stored_in(scratch_folder(rows.sparkSession, purpose), rows, partition_by)
 
 
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows that are needed only within a ``with`` block."""
     with temporary_folder(rows.sparkSession, purpose) as folder:
-        yield _stored_at(f"{folder}/rows", rows, partition_by)
+        yield _stored_in(str(folder), rows, partition_by)
 
 
 @contextmanager
@@ -54,9 +55,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _stored_at(folder: str, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+def _stored_in(folder: str, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _make_own_folder(spark: SparkSession, purpose: str) -> SharedPath:
+    folder = SharedPath(spark, _shared_root(spark)) / f"hangarcast-{purpose}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    return folder
 
 
 def _shared_root(spark: SparkSession) -> str:

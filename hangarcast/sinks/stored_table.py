@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hangarcast.sinks.scratch import cached
@@ -11,6 +12,9 @@ from hangarcast.sinks.versions import Version, VersionLog, new_folder_name
 
 PARTITION = "part"
 
+# A partition that has been appended to this often is rewritten, which merges its small files.
+MAX_APPENDS = 64
+
 Combine = Callable[[DataFrame], DataFrame]
 
 
@@ -39,7 +43,7 @@ class StoredTable:
         self, spark: SparkSession, path: str, schema: str | StructType, partition: Column
     ) -> None:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition = partition.cast("string").alias(PARTITION)
+        self.partition = partition.alias(PARTITION)
         self._log = VersionLog(spark, path)
 
     def version(self) -> int:
@@ -54,8 +58,9 @@ class StoredTable:
         return batch.is_in(self._log.newest())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which these rows belong."""
-        return [row[PARTITION] for row in rows.select(self.partition).distinct().collect()]
+        """The names of the partitions in which these rows belong."""
+        names = rows.select(self.partition).distinct().select(F.col(PARTITION).cast("string"))
+        return [name for (name,) in names.collect()]
 
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
@@ -82,23 +87,25 @@ class StoredTable:
         if not batch.is_in(base):
             stored = self._log.read(base.folders_of(partitions), self.schema)
             merged = combine(stored.unionByName(changes.select(*self.schema.names)))
-            self._publish(base, batch, self._laid_out(merged), replacing=partitions)
+            self._publish(base, batch, merged, replacing=partitions)
 
     def append(self, batch: Batch, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add rows, in files of a sensible size, after emptying the partitions in ``replacing``."""
+        """Add rows, without a shuffle, after emptying the partitions in ``replacing``."""
         base = self._log.newest()
-        if not batch.is_in(base):
-            self._publish(base, batch, self._laid_out(rows).hint("rebalance", PARTITION), replacing)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.partition)
+        if batch.is_in(base):
+            return
+        scattered = {part for part, names in base.folders.items() if len(names) >= MAX_APPENDS}
+        stored = self._log.read(base.folders_of(scattered.difference(replacing)), self.schema)
+        merged = stored.unionByName(rows.select(*self.schema.names))
+        self._publish(base, batch, merged, replacing=scattered.union(replacing))
 
     def _publish(
-        self, base: Version, batch: Batch, laid_out: DataFrame, replacing: Collection[str]
+        self, base: Version, batch: Batch, rows: DataFrame, replacing: Collection[str]
     ) -> None:
         number = base.number + 1
         name = new_folder_name(number)
         target = self._log.root / name
+        laid_out = rows.select(*self.schema.names, self.partition)
         laid_out.write.partitionBy(PARTITION).parquet(str(target))
 
         folders = {part: names for part, names in base.folders.items() if part not in replacing}

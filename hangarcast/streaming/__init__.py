@@ -7,22 +7,29 @@ from hangarcast.streaming.daily_means import (
     stream_closed_days,
     stream_sensor_files,
 )
-from hangarcast.streaming.job import StreamJob
+from hangarcast.streaming.job import StreamJob, run_together
 from hangarcast.streaming.matrix import LiveMatrix, stream_labelled_matrix
-from hangarcast.streaming.retraining import RetrainingPolicy, SelfTrainingScorer, stream_retraining
+from hangarcast.streaming.retraining import (
+    ChampionScorer,
+    Retrainer,
+    RetrainingPolicy,
+    stream_retraining,
+)
 from hangarcast.streaming.risk_board import RiskBoard, stream_aircraft_risk
 from hangarcast.streaming.sessions import FlightSessions, stream_flight_sessions
 
 __all__ = [
+    "ChampionScorer",
     "ClosedDays",
     "FlightFileWatcher",
     "FlightSessions",
     "LiveMatrix",
     "RequestScorer",
+    "Retrainer",
     "RetrainingPolicy",
     "RiskBoard",
-    "SelfTrainingScorer",
     "StreamJob",
+    "run_together",
     "stream_aircraft_risk",
     "stream_closed_days",
     "stream_flight_sessions",

@@ -50,7 +50,7 @@ class FlightFileWatcher(StreamJob):
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         with cached(rows) as lines:
-            self.quarantine.append(batch, rejects_of(lines))
+            self.quarantine.append(batch, rejects_of(lines).hint("rebalance"))
             self.days.add(batch, dated(readings_of(lines)))
 
     def result(self) -> DataFrame:

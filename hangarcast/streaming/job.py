@@ -1,6 +1,8 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -48,3 +50,14 @@ class StreamJob(ABC):
         """Work off what has arrived and return the result. With ``every``, go on until stopped."""
         self.start(every).awaitTermination()
         return self.result()
+
+
+def run_together(jobs: Sequence[StreamJob], every: str | None = None) -> None:
+    """Run jobs side by side until one of them ends or fails, and then stop the others."""
+    with ExitStack() as running:
+        queries = []
+        for job in jobs:
+            queries.append(job.start(every))
+            running.callback(queries[-1].stop)
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            pass

@@ -1,37 +1,32 @@
-"""A scorer that keeps learning: it retrains as labels mature and never stops answering."""
+"""Learning without a stop: one stream retrains as labels mature, while another keeps answering.
+
+The two share nothing but the stored matrix and the model registry in their folder. Answers thus
+never wait for a training run, and the streams may also run as separate applications.
+"""
 
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.functions.dates import day_of, month_of
-from hangarcast.literals import literal_table
-from hangarcast.models.saved import load_tree, save_tree
+from hangarcast.functions.dates import day_literal, day_of
+from hangarcast.models.registry import ModelRegistry
 from hangarcast.models.training import train_tree
-from hangarcast.models.tree import Tree, score
-from hangarcast.operators.ledger import ledger_facts
-from hangarcast.operators.metrics import accuracy_of
+from hangarcast.models.tree import score
+from hangarcast.operators.ledger import fact_totals, ledger_facts
 from hangarcast.operators.projection import stack
 from hangarcast.operators.requests import is_ok, is_valid, look_up_features
 from hangarcast.operators.samples import has_all_features
 from hangarcast.operators.sensor import mean_value
 from hangarcast.operators.splits import is_test, is_train, split_at_random
 from hangarcast.plans.incremental import StoredMatrix
-from hangarcast.schemas import HORIZON_DAYS, TABLES
-from hangarcast.sinks.outputs import Output
+from hangarcast.schemas import DAY_KEY, HORIZON_DAYS
 from hangarcast.sinks.scratch import cached, scratch_folder
-from hangarcast.sinks.stored_table import Batch, StoredTable
+from hangarcast.sinks.stored_table import Batch
 from hangarcast.sources import FleetData
 from hangarcast.streaming.answers import ANSWER_SCHEMA, AnswerLog
-from hangarcast.streaming.job import StreamJob
-
-TRIAL_SCHEMA = """
-    model_version int, mature_through date, model_folder string, n_train bigint, n_test bigint,
-    accuracy double, champion_accuracy double, promoted boolean
-"""
+from hangarcast.streaming.job import StreamJob, run_together
 
 
 @dataclass(frozen=True)
@@ -54,111 +49,91 @@ class RetrainingPolicy:
         return (mature_through - last_trained_through).days >= self.interval_days
 
 
-@dataclass(frozen=True)
-class Champion:
-    """The tree in service; both fields are None until one has been trained."""
-
-    model_version: int | None = None
-    tree: Tree | None = None
-
+class Retrainer(StreamJob):
+    """Keeps the matrix current, and from time to time trains a challenger on its mature days.
 
-class SelfTrainingScorer(StreamJob):
-    """Each micro-batch updates the matrix, may train a challenger, and answers its requests.
-
-    A fixed 30% of the aircraft never take part in any training. A challenger replaces the
-    champion if it is more accurate on their mature days. ``trials`` records each attempt, and
-    a restarted job finds its champion there.
+    A fixed 30% of the aircraft never take part in any training, so champion and challenger can
+    be compared on them. The result is the table of trials.
     """
 
     def __init__(
         self, data: FleetData, folder: str, policy: RetrainingPolicy = RetrainingPolicy()
     ) -> None:
-        super().__init__(data, folder)
+        super().__init__(data, f"{folder}/retrainer")
         self.policy = policy
-        spark = data.spark
-        self.matrix = StoredMatrix(spark, f"{folder}/matrix")
-        self.models = Output(spark, f"{folder}/models")
-        self.trials = StoredTable(
-            spark, f"{folder}/trials", TRIAL_SCHEMA, month_of("mature_through")
-        )
-        self.answers = AnswerLog(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, model_version int")
-
-        newest_first = self.trials.read().orderBy(F.desc("model_version"))
-        last_trial, last_winner = newest_first.first(), newest_first.where("promoted").first()
-        self._trained_through = last_trial and last_trial.mature_through
-        self._champion = Champion()
-        if last_winner:
-            tree = load_tree(spark, last_winner.model_folder)
-            self._champion = Champion(last_winner.model_version, tree)
+        self.matrix, self.registry = _shared_tables(data.spark, folder)
 
     def source(self) -> DataFrame:
         log = self.data.stream("operation_interruptions")
         facts = ledger_facts(
             self.data.stream("aircraft_utilization"), self.data.stream("sensor_readings"), log
         )
-        log_progress = log.select(day_of("recorded_at").alias("logged_on"))
-        return stack(facts, log_progress, self.data.stream("prediction_requests"))
+        return stack(facts, log.select(day_of("recorded_at").alias("logged_on")))
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        is_fact = F.col("timeid").isNotNull()
-        self.matrix.add(batch, rows.where(is_fact))
-        request_columns = TABLES["prediction_requests"].names
-        with cached(rows.where(~is_fact).select("logged_on", *request_columns)) as others:
-            (logged_on,) = others.agg(F.max("logged_on")).first()
-            if logged_on is not None and not self.trials.has_applied(batch):
-                self._challenge(batch, self.policy.mature_through(logged_on))
-            requests = others.where(F.col("request_id").isNotNull()).drop("logged_on")
-            self.answers.answer_new(batch, requests, self._answer)
+        log_progress = F.max("logged_on").alias("logged_on")
+        with cached(rows.groupBy(*DAY_KEY).agg(*fact_totals(), log_progress)) as days:
+            self.matrix.add(batch, days.where(F.col("timeid").isNotNull()))
+            (logged_on,) = days.agg(log_progress).first()
+        if logged_on is not None:
+            self._retrain_if_due(batch, self.policy.mature_through(logged_on))
 
     def result(self) -> DataFrame:
-        return self.answers.read().select(
-            "request_id", "requested_at", "status", "model_version", "risk", "prediction"
-        )
+        return self.registry.trials.read()
 
-    def _challenge(self, batch: Batch, mature_through: date) -> None:
-        if not self.policy.is_due(mature_through, self._trained_through):
+    def _retrain_if_due(self, batch: Batch, mature_through: date) -> None:
+        if not self.policy.is_due(mature_through, self.registry.standing().trained_through):
             return
-        mature = self.matrix.matrix().where(F.col("timeid") <= mature_through)
-        with cached(split_at_random(mature.where(has_all_features()), "aircraftid")) as days:
-            challenger = train_tree(days.where(is_train()))
-            if challenger is None:
-                return
-            trial = self._put_on_trial(challenger, days.where(is_test()), mature_through)
-        self.trials.append(batch, literal_table(self.data.spark, [trial], TRIAL_SCHEMA))
-        self._trained_through = mature_through
-        if trial.promoted:
-            self._champion = Champion(trial.model_version, challenger)
-
-    def _put_on_trial(self, challenger: Tree, test_days: DataFrame, mature_through: date) -> Row:
-        """Save the challenger, and compare it with the champion in a row for ``trials``."""
-        folder = self.models.publish(partial(save_tree, self.data.spark, challenger))
-        champion = self._champion.tree
-        accuracy = accuracy_of(challenger.prediction_column())
-        to_beat = accuracy_of(champion.prediction_column()) if champion else F.lit(None)
-        trial = test_days.agg(
-            F.lit(self.trials.version() + 1).alias("model_version"),
-            F.lit(mature_through).alias("mature_through"),
-            F.lit(folder).alias("model_folder"),
-            F.lit(int(challenger.n_rows)).alias("n_train"),
-            F.count("*").alias("n_test"),
-            accuracy.alias("accuracy"),
-            to_beat.alias("champion_accuracy"),
-            F.coalesce(accuracy > to_beat, F.lit(champion is None)).alias("promoted"),
+        is_usable = (F.col("timeid") <= day_literal(mature_through)) & has_all_features()
+        days = split_at_random(self.matrix.matrix().where(is_usable), "aircraftid")
+        if challenger := train_tree(days.where(is_train())):
+            self.registry.put_on_trial(batch, challenger, mature_through, days.where(is_test()))
+
+
+class ChampionScorer(StreamJob):
+    """Answers each micro-batch from the matrix as it stands, with the champion of the moment.
+
+    Each prediction names its ``model_version``. Until there is a tree, the status is ``no_model``.
+    """
+
+    def __init__(self, data: FleetData, folder: str) -> None:
+        super().__init__(data, f"{folder}/scorer")
+        self.matrix, self.registry = _shared_tables(data.spark, folder)
+        schema = f"{ANSWER_SCHEMA}, model_version int"
+        self.answers = AnswerLog(data.spark, f"{folder}/answers", schema)
+
+    def source(self) -> DataFrame:
+        return self.data.stream("prediction_requests")
+
+    def apply(self, batch: Batch, rows: DataFrame) -> None:
+        self.answers.answer_new(batch, rows, self._answer)
+
+    def result(self) -> DataFrame:
+        return self.answers.read().select(
+            "request_id", "requested_at", "status", "model_version", "risk", "prediction"
         )
-        return trial.first()
 
     def _answer(self, requests: DataFrame) -> DataFrame:
+        standing = self.registry.standing()
         ledger = self.matrix.read(self.matrix.partitions_of(requests.where(is_valid())))
         found = look_up_features(requests, ledger.select("*", mean_value()))
-        if self._champion.tree is None:
+        if standing.champion is None:
             found = found.replace("ok", "no_model", "status")
-        version = F.when(is_ok(), F.lit(self._champion.model_version).cast("int"))
-        return score(found, self._champion.tree).withColumn("model_version", version)
+        version = F.when(is_ok(), F.lit(standing.champion_version).cast("int"))
+        return score(found, standing.champion).withColumn("model_version", version)
+
+
+def _shared_tables(spark: SparkSession, folder: str) -> tuple[StoredMatrix, ModelRegistry]:
+    return StoredMatrix(spark, f"{folder}/matrix"), ModelRegistry(spark, f"{folder}/models")
 
 
 def stream_retraining(
     spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Answer a stream of requests while retraining the tree, and switch to each better one."""
-    folder = output or scratch_folder(spark, "retraining")
-    return SelfTrainingScorer(FleetData(spark, data_dir), folder).run(every)
+    data, folder = FleetData(spark, data_dir), output or scratch_folder(spark, "retraining")
+    retrainer, scorer = Retrainer(data, folder), ChampionScorer(data, folder)
+    # Learn from the backlog first, so that waiting requests meet a filled matrix and a tree.
+    retrainer.run()
+    run_together([retrainer, scorer] if every else [scorer], every)
+    return scorer.result()

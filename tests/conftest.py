@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -55,8 +56,13 @@ def large_fleet(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_fleet(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("odd"), **awkward_fleet.tables(seed=1))
+def odd_rows() -> dict[str, list[tuple]]:
+    return awkward_fleet.tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def odd_fleet(tmp_path_factory, odd_rows) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
 
 
 @pytest.fixture(scope="session")
