@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.literals import literal_table
-from hangarcast.sinks import obsolete_folders, read_published
+from hangarcast.sinks import obsolete_folders, read_published, stored_table
 from hangarcast.sinks.outputs import Snapshot
 from hangarcast.sinks.scratch import CHECKPOINT_SETTING, scratch_folder, temporary_folder
 from hangarcast.sinks.stored_table import Batch, StoredTable
@@ -102,7 +102,15 @@ class TestStoredTable:
             open_table().upsert(Batch("feed"), rows((1, 1)), overtaken)
         assert_same_rows(open_table().read(), [(1, 100)])
 
-    def test_a_folder_is_kept_while_any_partition_lies_in_it(self, spark, open_table, rows, tmp_path):
+    def test_the_files_of_many_appends_are_merged(self, open_table, rows, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_APPENDS", 2)
+        table = open_table()
+        for number in range(5):
+            table.append(Batch("feed", number), rows((1, number)))
+        assert_same_rows(table.read(), [(1, number) for number in range(5)])
+        assert all("data-00000005" in path for path in table.read().inputFiles())
+
+    def test_a_folder_is_kept_while_a_partition_lies_in_it(self, spark, open_table, rows, tmp_path):
         table = open_table()
         table.append(Batch("start"), rows((1, 1), (2, 2)))
         for number in range(3):
