@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hangarcast.models.saved import tree_from_table
 from hangarcast.models.tree import score
+from hangarcast.operators.flight_files import parse_lines
 from hangarcast.operators.labels import interrupted_days, positive_days, with_label
 from hangarcast.operators.matrix import complete_days, training_matrix
 from hangarcast.operators.samples import usable_samples
@@ -12,6 +13,15 @@ from hangarcast.schemas import HORIZON_DAYS, SUBSYSTEM
 from hangarcast.sources import FleetData
 
 
+def landed_lines(data: FleetData) -> DataFrame:
+    """The parsed lines of all delivered files."""
+    files = data.flight_files()
+    if data.source("sensor_files").is_single_file(data.spark):
+        # One compressed bundle is read by few tasks, and parsing costs far more than moving text.
+        files = files.repartition(data.spark.sparkContext.defaultParallelism, "file_name")
+    return parse_lines(files)
+
+
 def event_days(data: FleetData, subsystem: str = SUBSYSTEM) -> DataFrame:
     """The aircraft-days with an interruption of the subsystem."""
     return interrupted_days(data.interruptions(subsystem), subsystem)

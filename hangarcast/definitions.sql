@@ -131,6 +131,32 @@ requests_with_features AS (
     LEFT JOIN sensor_days USING (aircraftid, timeid)
 ),
 
+-- The same from the rows that had arrived when the request was made.
+seen_version AS (
+    SELECT request_id, loaded_at, flighthours, flightcycles, delayedminutes
+    FROM requests JOIN aircraft_utilization USING (aircraftid, timeid)
+    WHERE loaded_at <= requested_at
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY loaded_at DESC) = 1
+),
+seen_readings AS (
+    SELECT request_id, avg(sensor_value) AS avg_value, count(sensor_value) AS n_values
+    FROM requests JOIN dated_readings USING (aircraftid, timeid)
+    WHERE landed_at <= requested_at
+    GROUP BY ALL
+),
+requests_as_asked AS (
+    SELECT request_id, flighthours, flightcycles, delayedminutes, avg_value,
+        coalesce(n_values, 0) AS n_values,
+        CASE WHEN aircraftid IS NULL OR timeid IS NULL THEN 'bad_request'
+            WHEN loaded_at IS NULL THEN 'no_utilization'
+            WHEN avg_value IS NULL THEN 'no_sensor'
+            WHEN flighthours + flightcycles + delayedminutes IS NULL THEN 'null_feature'
+            ELSE 'ok' END AS status
+    FROM requests
+    LEFT JOIN seen_version USING (request_id)
+    LEFT JOIN seen_readings USING (request_id)
+),
+
 -- The saved trees, and every node that a complete day or a usable row passes in them.
 tree_nodes AS (
     SELECT *, n_maintenance / (n_nonmaintenance + n_maintenance) AS risk,

@@ -18,13 +18,16 @@ from hangarcast.experiments.trees import (
     tree_structure_export,
     tree_tuning,
 )
+from hangarcast.experiments.variants import horizon_comparison, sensor_baseline_comparison
 
 __all__ = [
     "days_to_interruption_model",
     "ensemble_comparison",
+    "horizon_comparison",
     "logistic_risk_model",
     "operating_regimes",
     "per_aircraft_trees",
+    "sensor_baseline_comparison",
     "tree_aircraft_holdout",
     "tree_class_weighted",
     "tree_feature_importance",

@@ -1,6 +1,6 @@
 """Calendar arithmetic that gives the same result in every session time zone."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
-def time_literal(text: str) -> Column:
-    """A constant wall-clock time, from an ISO day or time."""
-    return F.lit(text).cast("timestamp_ntz")
+def time_literal(moment: datetime | str) -> Column:
+    """A constant wall-clock time. Text holds an ISO day or time."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
 
 
 def epoch() -> Column:

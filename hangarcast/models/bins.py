@@ -26,6 +26,10 @@ class Bins:
 
     edges: Mapping[str, Sequence[float]]
 
+    @property
+    def n_combinations(self) -> int:
+        return math.prod(len(edges) + 1 for edges in self.edges.values())
+
     def number(self, rows: DataFrame) -> DataFrame:
         """Replace the value of each feature by the number of its bin."""
         buckets = {feature: f"_{feature}_bucket" for feature in self.edges}

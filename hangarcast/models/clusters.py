@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.models.training import CELL_TASKS, WEIGHT, concurrently, with_vector
+from hangarcast.models.training import WEIGHT, concurrently, with_vector
 from hangarcast.schemas import FEATURES
 from hangarcast.sinks.scratch import cached
 
@@ -46,7 +46,7 @@ def find_centres(points: DataFrame, k: int, n_starts: int, seed: int) -> Centres
     grid = (F.floor(F.col(name) / GRID_STEP) for name in FEATURES)
     summary = points.groupBy(*grid).agg(*_means(), F.count("*").alias(WEIGHT))
     learner = KMeans(k=k, weightCol=WEIGHT, tol=TOLERANCE, maxIter=MAX_ITERATIONS)
-    with cached(summary.select(*FEATURES, WEIGHT).repartition(CELL_TASKS)) as cells:
+    with cached(summary.select(*FEATURES, WEIGHT)) as cells:
         if cells.isEmpty():
             return [[0.0] * len(FEATURES)]
         attempts = concurrently(

@@ -45,9 +45,9 @@ class ModelRegistry:
         """The present state. Unless there has been a new trial, this costs no Spark job."""
         n_trials = self.trials.version()
         if n_trials != self._standing.n_trials:
-            winners = F.when(F.col("promoted"), F.struct("model_version", "model_folder"))
-            latest = self.trials.read(version=n_trials).agg(F.max("trained_through"), F.max(winners))
-            through, (version, folder) = latest.first()
+            winner = F.when(F.col("promoted"), F.struct("model_version", "model_folder"))
+            trials = self.trials.read(version=n_trials)
+            through, (version, folder) = trials.agg(F.max("trained_through"), F.max(winner)).first()
             self._standing = Standing(n_trials, through, version, load_tree(self._spark, folder))
         return self._standing
 

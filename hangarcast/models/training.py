@@ -33,8 +33,8 @@ MAX_DEPTH = 5
 TARGET = "target"
 WEIGHT = "weight"
 
-# Two labels and 32 bins give at most two million cells, for which a few tasks are enough.
-CELL_TASKS = 4
+# The number of tasks in a fit follows from the bins, whatever the number of rows.
+COMBINATIONS_PER_TASK = 250_000
 CONCURRENT_FITS = 6
 
 Task = TypeVar("Task")
@@ -109,7 +109,8 @@ def condensed(
     bins = quantile_bins(examples, n_bins)
     numbered = bins.number(examples) if bins else examples
     counts = numbered.groupBy(*FEATURES, TARGET).agg(F.count("*").alias(WEIGHT))
-    with cached(counts.repartition(CELL_TASKS, *FEATURES)) as cells:
+    n_tasks = bins.n_combinations // COMBINATIONS_PER_TASK + 1 if bins else 1
+    with cached(counts.repartition(n_tasks, *FEATURES)) as cells:
         yield TrainingCells(cells, bins, n_bins)
 
 

@@ -30,18 +30,25 @@ def ledger_facts(
     subsystem: str = SUBSYSTEM,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """The rows of the three sources, batches or streams, in the ledger's columns."""
+    """The rows of three tables or streams in the ledger's columns, each with its ``arrived_at``."""
     one = F.lit(1).cast("long")
     lead_up = over_horizon(subsystem_events(interruptions, subsystem), horizon_days)
     return stack(
-        utilization.select(*DAY_KEY, *MEASURES, "loaded_at", one.alias("n_loads")),
+        utilization.select(
+            *DAY_KEY,
+            *MEASURES,
+            "loaded_at",
+            one.alias("n_loads"),
+            F.col("loaded_at").alias("arrived_at"),
+        ),
         dated(readings).select(
             *DAY_KEY,
             one.alias("n_readings"),
             F.col("sensor_value").isNotNull().cast("long").alias("n_values"),
             F.col("sensor_value").alias("value_sum"),
+            F.col("landed_at").alias("arrived_at"),
         ),
-        lead_up.select(*DAY_KEY, one.alias("n_causes")),
+        lead_up.select(*DAY_KEY, one.alias("n_causes"), F.col("recorded_at").alias("arrived_at")),
     )
 
 

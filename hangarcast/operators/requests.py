@@ -89,7 +89,7 @@ def look_up_features_as_of(
         totals={"version": F.max, "n_values": F.sum, "value_sum": F.sum},
     ).select(*moment, "version.*", "n_values", mean_value())
     found = salted_lookup(asked, knowledge, moment, "request_id")
-    return _with_status(found.fillna({"n_values": 0}))
+    return _with_status(found.fillna({"n_values": 0})).withColumnRenamed("moment", "requested_at")
 
 
 def _with_status(found: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from hangarcast.plans.ingest import (
     utilization_extract,
 )
 from hangarcast.plans.matrix_stage import build_matrix
-from hangarcast.plans.scoring import fleet_daily_scoring
+from hangarcast.plans.scoring import fleet_daily_scoring, revised_answers
 from hangarcast.plans.training_stage import train_model
 from hangarcast.plans.workspace import MissingStageInput, Workspace
 
@@ -51,6 +51,7 @@ __all__ = [
     "request_features",
     "request_features_as_of",
     "request_file_selection",
+    "revised_answers",
     "rolling_features",
     "run_stages",
     "sensor_archive_compaction",

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hangarcast.datasets import landed_lines
 from hangarcast.functions.file_names import file_month
-from hangarcast.operators.flight_files import parse_lines, readings_of
+from hangarcast.operators.flight_files import readings_of
 from hangarcast.operators.sensor import dated
 from hangarcast.schemas import FLIGHT_KEY, TABLES
 from hangarcast.sinks.outputs import store
@@ -30,14 +31,14 @@ class SensorArchive:
     def read(self) -> DataFrame:
         return self._initial if self._is_unwritten() else self._table.read()
 
-    def merge(self, files: DataFrame) -> DataFrame:
-        """Take in flight files, and return the ``merge_action`` of those that had an effect.
+    def merge(self, readings: DataFrame) -> DataFrame:
+        """Take in the readings of whole files. Returns the ``merge_action`` of those that counted.
 
-        A file with readings is ``inserted`` if its name is new. It has ``replaced`` the rows
-        of that name if it landed later than all of them. New files are only appended; just the
-        months with a replaced file are rewritten, and all changes take effect together.
+        A file is ``inserted`` if its name is new. It has ``replaced`` the rows of that name if it
+        landed later than all of them. New files are only appended; just the months with a
+        replaced file are rewritten, and all changes take effect together.
         """
-        with temporary_table(readings_of(parse_lines(files)), "delivered") as delivered:
+        with temporary_table(readings, "delivered") as delivered:
             actions = materialize(_actions(delivered, self._rows_near(delivered)), "merge-actions")
             if self._is_unwritten() or not actions.isEmpty():
                 self._apply(delivered, actions)
@@ -55,9 +56,7 @@ class SensorArchive:
 
     def _rows_near(self, files: DataFrame) -> DataFrame:
         """The part of the archive in which these files would lie."""
-        if self._is_unwritten():
-            return self._initial
-        return self._table.read(self._table.partitions_of(files))
+        return self._initial if self._is_unwritten() else self._table.around(files)
 
 
 def _actions(delivered: DataFrame, archived: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def sensor_archive_merge(
     data = FleetData(spark, data_dir)
     archive = SensorArchive(spark, output or scratch_folder(spark, "archive"), data.readings())
     with data.tuned_for("sensor_files"):
-        actions = archive.merge(data.flight_files())
+        actions = archive.merge(readings_of(landed_lines(data)))
     summary = (
         archive.read()
         .groupBy(*FLIGHT_KEY)

@@ -1,9 +1,11 @@
 """Stored tables that follow their sources batch by batch, without rereading earlier rows."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.functions.dates import time_literal
+from hangarcast.functions.dates import month_of, time_literal
 from hangarcast.operators.ledger import LEDGER_SCHEMA, fact_totals, ledger_facts, matrix_days
 from hangarcast.operators.projection import sums_of
 from hangarcast.operators.sensor import dated, mean_value, value_totals
@@ -11,7 +13,6 @@ from hangarcast.operators.utilization import newest_measures
 from hangarcast.schemas import DAY_KEY, FEATURES, SUBSYSTEM
 from hangarcast.sinks.daily_table import DailyTable
 from hangarcast.sinks.scratch import scratch_folder
-from hangarcast.sinks.stored_table import Batch
 from hangarcast.sources import FleetData
 
 
@@ -82,10 +83,10 @@ class StoredMatrix(DailyTable):
     def matrix(self) -> DataFrame:
         return matrix_days(self.read()).select(*DAY_KEY, *FEATURES, "label")
 
-    def last_changes(self) -> DataFrame:
-        """The matrix with each row's ``old_label`` and what the last batch did to it."""
+    def changes_since(self, moment: datetime) -> DataFrame:
+        """The matrix with each row's ``old_label`` and what later arrivals have done to it."""
         n_rows = F.col("n_loads") + F.col("n_readings")
-        before = matrix_days(self.read(version=self.version() - 1)).select(
+        before = matrix_days(self.read_before(moment)).select(
             *DAY_KEY, F.col("label").alias("old_label"), n_rows.alias("n_old_rows")
         )
         is_changed = (n_rows > F.col("n_old_rows")) | (F.col("label") != F.col("old_label"))
@@ -104,38 +105,32 @@ def sensor_daily_incremental(
 ) -> DataFrame:
     """Bring a stored table of daily sensor means up to date, one month of landings at a time."""
     table = DailySensorTable(spark, output or scratch_folder(spark, "daily-means"))
-    table.add_by_month(dated(FleetData(spark, data_dir).readings()), "landed_at")
+    readings = dated(FleetData(spark, data_dir).readings())
+    table.add_backlog(readings, "landed_at", month_of("landed_at"))
     return table.means()
 
 
 def utilization_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one current row per aircraft-day from loads that repeat and restate earlier days."""
     table = CurrentUtilization(spark, output or scratch_folder(spark, "utilization"))
-    table.add_by_month(FleetData(spark, data_dir).utilization(), "loaded_at")
+    table.add_backlog(FleetData(spark, data_dir).utilization(), "loaded_at", month_of("loaded_at"))
     return table.read()
 
 
 def matrix_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-03-01"
 ) -> DataFrame:
-    """Refresh the matrix as it stood at ``cutoff`` with all later rows, and show what changed.
+    """Bring a stored matrix up to date, and show what has changed in it since ``cutoff``.
 
     Late utilization and readings update their days, and late interruptions relabel the week
-    before them. The refresh reads the stored matrix and the new rows, but no old source rows.
+    before them. The first run stores the matrix as it stood at the cutoff and then refreshes it.
+    Later runs read only the source rows that have arrived since.
     """
-    data, moment = FleetData(spark, data_dir), time_literal(cutoff)
-    sources = {
-        "loaded_at": data.utilization(),
-        "landed_at": data.readings(),
-        "recorded_at": data.interruptions(SUBSYSTEM),
-    }
-    old = [rows.where(F.col(arrived_at) < moment) for arrived_at, rows in sources.items()]
-    new = [rows.where(F.col(arrived_at) >= moment) for arrived_at, rows in sources.items()]
+    data, moment = FleetData(spark, data_dir), datetime.fromisoformat(cutoff)
+    facts = ledger_facts(data.utilization(), data.readings(), data.interruptions(SUBSYSTEM))
+    old, new = time_literal(datetime.min), time_literal(moment)
+    period = F.when(F.col("arrived_at") < new, old).otherwise(new)
 
     table = StoredMatrix(spark, output or scratch_folder(spark, "matrix"))
-    initial = Batch(f"before {cutoff}")
-    if table.version() > 0 and not table.has_applied(initial):
-        raise ValueError(f"the matrix at {output} was not built with the cutoff {cutoff}")
-    table.add(initial, ledger_facts(*old))
-    table.add(Batch(f"from {cutoff}"), ledger_facts(*new))
-    return table.last_changes()
+    table.add_backlog(facts, "arrived_at", period)
+    return table.changes_since(moment)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.datasets import event_days
+from hangarcast.datasets import event_days, landed_lines
 from hangarcast.functions.classes import label_code
 from hangarcast.functions.file_names import file_aircraft, file_day
-from hangarcast.operators.flight_files import parse_lines, readings_of, rejects_of
+from hangarcast.operators.flight_files import readings_of, rejects_of
 from hangarcast.operators.joins import salted_lookup
 from hangarcast.operators.request_scope import NAME_KEY, with_name_key, with_stamp
 from hangarcast.operators.requests import is_valid, parse_requests
@@ -30,7 +30,7 @@ def utilization_extract(spark: SparkSession, data_dir: str, output: str | None =
 def sensor_files_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the many small flight files into one typed table of readings, divided by day."""
     data = FleetData(spark, data_dir)
-    readings = dated(readings_of(parse_lines(data.flight_files())))
+    readings = dated(readings_of(landed_lines(data)))
     rows = readings.select("file_name", *DAY_KEY, "read_at", "sensor_value")
     with data.tuned_for("sensor_files"):
         return store(rows, output, partition_by="timeid")
@@ -41,7 +41,7 @@ def sensor_files_quarantine(
 ) -> DataFrame:
     """Store every unreadable flight file and line with the reason, for the recorder team."""
     data = FleetData(spark, data_dir)
-    rejects = rejects_of(parse_lines(data.flight_files())).drop("landed_at")
+    rejects = rejects_of(landed_lines(data)).drop("landed_at")
     with data.tuned_for("sensor_files"):
         return store(rejects, output)
 

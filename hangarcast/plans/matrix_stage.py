@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hangarcast.datasets import positives
+from hangarcast.datasets import landed_lines, positives
 from hangarcast.functions.dates import day_of
-from hangarcast.operators.flight_files import parse_lines
 from hangarcast.operators.matrix import training_matrix
 from hangarcast.operators.projection import sums_of
 from hangarcast.operators.sensor import mean_value, value_totals
@@ -30,7 +29,7 @@ def build_matrix(
     ``intake`` table, in the same pass over the files that computes the daily means.
     """
     utilization, labels = data.utilization(), positives(data, subsystem, horizon_days)
-    lines = parse_lines(data.flight_files())
+    lines = landed_lines(data)
     with data.tuned_for("sensor_files"), temporary_table(_tally(lines), "line-tally") as tally:
         totals = tally.groupBy(*DAY_KEY).agg(*sums_of("n_values", "value_sum"))
         matrix = training_matrix(utilization, totals.select(*DAY_KEY, mean_value()), labels)

@@ -1,10 +1,16 @@
-"""Scoring the whole fleet with a saved tree."""
+"""Scoring the whole fleet, and earlier requests once more, with a saved tree."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hangarcast.datasets import feature_days
+from hangarcast.functions.dates import time_literal
 from hangarcast.models.saved import CURRENT_MODEL, tree_from_table
 from hangarcast.models.tree import score
+from hangarcast.operators.requests import look_up_features_as_of, parse_requests
+from hangarcast.schemas import DAY_KEY
 from hangarcast.sinks.outputs import store
 from hangarcast.sources import FleetData
 
@@ -17,3 +23,30 @@ def fleet_daily_scoring(
     tree = tree_from_table(data.tree_nodes(), model_name)
     predictions = score(feature_days(data).withColumn("leaf_id", tree.leaf_column()), tree)
     return store(predictions, output)
+
+
+def revised_answers(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
+    """List the requests whose answer late data has changed, so that a correction can be sent.
+
+    ``answer_then`` follows from the rows that had arrived when the request was made, and
+    ``answer_now`` from all. An answer is the prediction, or else the status that prevents one.
+    """
+    data = FleetData(spark, data_dir)
+    tree = tree_from_table(data.tree_nodes(), model_name)
+    # Asking each question again at the end of time gives both answers in one pass.
+    moments = F.array("requested_at", time_literal(datetime.max))
+    asked_twice = parse_requests(data.requests()).withColumn("requested_at", F.explode(moments))
+    found = look_up_features_as_of(asked_twice, data.utilization(), data.readings())
+    answer = F.coalesce("prediction", "status")
+    return (
+        score(found, tree)
+        .groupBy("request_id", *DAY_KEY)
+        .agg(
+            F.min("requested_at").alias("requested_at"),
+            F.min_by(answer, "requested_at").alias("answer_then"),
+            F.max_by(answer, "requested_at").alias("answer_now"),
+        )
+        .where(F.col("answer_then") != F.col("answer_now"))
+    )

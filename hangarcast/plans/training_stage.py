@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hangarcast.models.evaluation import holdout_report
 from hangarcast.models.training import train_tree
-from hangarcast.models.tree import Tree, prediction_by
-from hangarcast.operators.metrics import cell_counts, class_metrics
 from hangarcast.operators.samples import typed_samples
-from hangarcast.operators.splits import SEED, is_test, is_train, split_at_random
+from hangarcast.operators.splits import SEED, is_train, split_at_random
 from hangarcast.plans.workspace import Workspace
 from hangarcast.schemas import FEATURES
 from hangarcast.sinks.scratch import temporary_table
@@ -37,17 +36,6 @@ def train_model(workspace: Workspace, seed: int = SEED) -> DataFrame:
             logger.warning("the matrix at %s has no rows to train on", workspace.matrix.path)
         else:
             workspace.save_tree(tree)
-        return workspace.metrics.replace(_test_report(samples, tree))
-
-
-def _test_report(samples: DataFrame, tree: Tree | None) -> DataFrame:
-    """Counts and metrics in one pass. Rejected rows have no ``split_name``."""
-    tested = samples.withColumn("prediction", F.when(is_test(), prediction_by(tree)))
-    counts = tested.agg(
-        F.count("split_name").alias("n_usable"),
-        F.count_if(F.col("split_name").isNull()).alias("n_rejected"),
-        F.count_if(is_train()).alias("n_train"),
-        F.count_if(is_test()).alias("n_test"),
-        *cell_counts(),
-    )
-    return counts.withColumns(class_metrics())
+        n_usable = F.count("split_name").alias("n_usable")
+        n_rejected = F.count_if(F.col("split_name").isNull()).alias("n_rejected")
+        return workspace.metrics.replace(holdout_report(samples, tree, n_usable, n_rejected))

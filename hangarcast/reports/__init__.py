@@ -32,6 +32,7 @@ from hangarcast.reports.reliability import (
     interruption_rates,
     interruption_survival,
     label_sweep,
+    recurring_faults,
     sensor_lead_up_profile,
 )
 from hangarcast.reports.sketches import (
@@ -58,6 +59,7 @@ __all__ = [
     "label_sweep",
     "late_label_audit",
     "monthly_class_metrics",
+    "recurring_faults",
     "registration_mismatches",
     "saved_tree_metrics",
     "sensor_lead_up_profile",

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hangarcast.datasets import landed_lines
 from hangarcast.functions.dates import day_of
-from hangarcast.operators.flight_files import parse_lines, readings_of
+from hangarcast.operators.flight_files import readings_of
 from hangarcast.operators.joins import salted_lookup
 from hangarcast.operators.projection import stack
 from hangarcast.operators.utilization import fleet_members
@@ -75,7 +76,7 @@ def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     data = FleetData(spark, data_dir)
     content = ["aircraftid", "first_at", "n_readings", "checksum"]
     flights = (
-        readings_of(parse_lines(data.flight_files()))
+        readings_of(landed_lines(data))
         .groupBy("file_name", "aircraftid", "landed_at")
         .agg(
             F.min("read_at").alias("first_at"),

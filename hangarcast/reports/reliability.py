@@ -12,6 +12,7 @@ from hangarcast.literals import literal_table
 from hangarcast.operators.labels import dated_events, with_label
 from hangarcast.operators.projection import stack, sums_of
 from hangarcast.operators.sensor import daily_means, daily_totals, measured
+from hangarcast.operators.sequences import unbroken_spans
 from hangarcast.operators.utilization import fleet_members, latest_versions
 from hangarcast.schemas import DAY_KEY, MEASURES, SUBSYSTEM
 from hangarcast.sinks.scratch import materialize
@@ -97,6 +98,25 @@ def interruption_survival(
     )
 
 
+def recurring_faults(
+    spark: SparkSession, data_dir: str, max_gap_days: int = 10, min_days: int = 2
+) -> DataFrame:
+    """Find the repairs that did not hold: series of interruptions of one aircraft's subsystem.
+
+    A series has interruptions on at least ``min_days`` days, each at most ``max_gap_days`` after
+    the one before. Events on the same day may be one that was logged twice, so they count once.
+    """
+    keys, day_number = ["aircraftid", "subsystem"], F.unix_date("timeid")
+    events = dated_events(FleetData(spark, data_dir).interruptions())
+    days = events.select(*keys, "timeid").distinct()
+    series = unbroken_spans(days, keys, day_number, day_number, max_gap_days).agg(
+        F.min("timeid").alias("first_day"),
+        F.max("timeid").alias("last_day"),
+        F.count("*").alias("n_days"),
+    )
+    return series.where(F.col("n_days") >= min_days).drop("span_no")
+
+
 def sensor_lead_up_profile(
     spark: SparkSession, data_dir: str, days_before: int = 14, days_after: int = 7
 ) -> DataFrame:

@@ -6,10 +6,21 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
     """Apply settings within a ``with`` block, and put back what was there before."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
+    return _applied(spark, settings, {key: spark.conf.get(key, None) for key in settings})
+
+
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like ``session_settings``, but whatever the deployment has chosen takes precedence."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return _applied(spark, unset, dict.fromkeys(unset))
+
+
+@contextmanager
+def _applied(
+    spark: SparkSession, settings: Mapping[str, str], previous: Mapping[str, str | None]
+) -> Iterator[None]:
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
@@ -20,9 +31,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
-    """Like ``session_settings``, but whatever the deployment has chosen takes precedence."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    return session_settings(spark, unset)

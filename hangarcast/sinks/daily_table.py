@@ -1,6 +1,7 @@
 """Stored tables of aircraft-days that follow a source without rereading its earlier rows."""
 
 from abc import ABC, abstractmethod
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,27 +32,37 @@ class DailyTable(StoredTable, ABC):
         """Take in a batch of source rows, unless it has been applied before."""
         self.upsert(batch, rows.groupBy(*DAY_KEY).agg(*self.summarize()), self._merge)
 
-    def add_by_month(self, rows: DataFrame, arrived_at: str) -> None:
-        """Take in a backlog as one batch per month of arrival, oldest first.
+    def add_backlog(self, rows: DataFrame, arrived_at: str, period: Column) -> None:
+        """Take in one batch per period of arrival, oldest first, in a single scan of the rows.
 
-        A batch is recorded with its last arrival time. Later calls skip the month's rows up to
-        that time, and take any newer ones as a further batch, so a month may be offered while
-        it still runs. The backlog is scanned once, however many months it spans.
+        ``period`` gives the day or time at which a row's period begins. A batch is recorded with
+        its last arrival time. Later calls skip the period's rows up to that time, and take any
+        newer ones as a further batch, so a period may be offered while it still runs.
         """
         for done in self.applied_batches():
             covered = time_literal(done.feed), time_literal(done.position)
             rows = rows.where(~F.col(arrived_at).between(*covered))
-        summaries = rows.groupBy(month_of(arrived_at).alias("month"), *DAY_KEY).agg(
+        summaries = rows.groupBy(period.alias("period"), *DAY_KEY).agg(
             *self.summarize(), F.max(arrived_at).alias("last_arrival")
         )
-        with temporary_table(summaries, "backlog", "month") as backlog:
-            batches = backlog.groupBy(F.col("month").cast("string")).agg(
+        with temporary_table(summaries, "backlog", "period") as backlog:
+            batches = backlog.groupBy(F.col("period").cast("string")).agg(
                 F.max("last_arrival").cast("string"),
                 F.collect_set(self.partition).cast("array<string>"),
             )
-            for month, last_arrival, partitions in sorted(batches.collect()):
-                changes = backlog.where(F.col("month") == month)
-                self.upsert_into(partitions, Batch(month, last_arrival), changes, self._merge)
+            for start, last_arrival, partitions in sorted(batches.collect()):
+                changes = backlog.where(F.col("period") == start)
+                self.upsert_into(partitions, Batch(start, last_arrival), changes, self._merge)
+
+    def read_before(self, moment: datetime) -> DataFrame:
+        """The table as it was before ``add_backlog`` took in any row from this moment on."""
+        version = self.version()
+        while any(
+            datetime.fromisoformat(done.position) >= moment
+            for done in self.applied_batches(version)
+        ):
+            version -= 1
+        return self.read(version=version)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*DAY_KEY).agg(*self.combine())

@@ -8,9 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.paths import SharedPath
+from hangarcast.session import session_defaults
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, adaptive execution neither merges nor splits the partitions of a cached result.
+ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach. It lasts until the application ends."""
@@ -48,7 +52,8 @@ def temporary_table(rows: DataFrame, purpose: str, *partition_by: str) -> Iterat
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors within a ``with`` block. Lost parts are computed again."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, ADAPTIVE_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

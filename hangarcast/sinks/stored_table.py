@@ -50,24 +50,30 @@ class StoredTable:
         """The number of batches that have been applied."""
         return self._log.newest().number
 
-    def applied_batches(self) -> list[Batch]:
-        """The last batch of each feed."""
-        return [Batch(*entry) for entry in self._log.newest().applied.items()]
+    def applied_batches(self, version: int | None = None) -> list[Batch]:
+        """The last batch of each feed, now or at an earlier version."""
+        return [Batch(*entry) for entry in self._state(version).applied.items()]
 
     def has_applied(self, batch: Batch) -> bool:
         return batch.is_in(self._log.newest())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions in which these rows belong."""
+        """The stored partitions in which these rows belong. An empty table need not look."""
+        stored = self._log.newest().folders
+        if not stored:
+            return []
         names = rows.select(self.partition).distinct().select(F.col(PARTITION).cast("string"))
-        return [name for (name,) in names.collect()]
+        return [name for (name,) in names.collect() if name in stored]
 
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
         """The whole table or some partitions, now or at an earlier version."""
-        state = self._log.newest() if version is None else self._log.version(version)
-        return self._log.read(state.folders_of(partitions), self.schema)
+        return self._log.read(self._state(version).folders_of(partitions), self.schema)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The part of the table in which these rows would lie."""
+        return self.read(self.partitions_of(rows))
 
     def upsert(self, batch: Batch, changes: DataFrame, combine: Combine) -> None:
         """Merge changes into the table.
@@ -75,7 +81,9 @@ class StoredTable:
         ``combine`` gets the changes together with the stored rows of their partitions, and
         returns what those partitions are to hold.
         """
-        if not self.has_applied(batch):
+        if self.version() == 0:
+            self.upsert_into([], batch, changes, combine)
+        elif not self.has_applied(batch):
             with cached(changes):
                 self.upsert_into(self.partitions_of(changes), batch, changes, combine)
 
@@ -99,6 +107,9 @@ class StoredTable:
         merged = stored.unionByName(rows.select(*self.schema.names))
         self._publish(base, batch, merged, replacing=scattered.union(replacing))
 
+    def _state(self, version: int | None) -> Version:
+        return self._log.newest() if version is None else self._log.version(version)
+
     def _publish(
         self, base: Version, batch: Batch, rows: DataFrame, replacing: Collection[str]
     ) -> None:

@@ -31,6 +31,9 @@ class Source(ABC):
         """SQL settings that suit this source better than Spark's defaults."""
         return {}
 
+    def is_single_file(self, spark: SparkSession) -> bool:
+        return False
+
 
 @dataclass(frozen=True)
 class FileSource(Source):
@@ -49,11 +52,14 @@ class FileSource(Source):
         if "maxFilesPerTrigger" not in options:
             options.setdefault("maxBytesPerTrigger", str(STREAM_BATCH_BYTES))
         path = self.path
-        if SharedPath(spark, path).is_file():
+        if self.is_single_file(spark):
             # File streams watch folders and patterns only, so name the file by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
         return spark.readStream.load(path, self.format, TABLES[table], **options)
 
+    def is_single_file(self, spark: SparkSession) -> bool:
+        return SharedPath(spark, self.path).is_file()
+
     def _options(self) -> dict[str, str]:
         # CSV binds a schema by position: have a header in another order fail, not shift columns.
         defaults = {"header": "true", "enforceSchema": "false"} if self.format == "csv" else {}

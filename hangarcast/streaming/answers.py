@@ -35,7 +35,7 @@ class AnswerLog(StoredTable):
         """Append what ``answer`` makes of the parsed requests that have no answer yet."""
         if self.has_applied(batch):
             return
-        answered = self.read(self.partitions_of(requests))
+        answered = self.around(requests)
         with cached(parse_requests(requests).join(answered, "request_id", "left_anti")) as new:
             self.append(batch, answer(new))
 

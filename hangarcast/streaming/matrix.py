@@ -26,7 +26,7 @@ class LiveMatrix(StreamJob):
             self.data.stream("aircraft_utilization"),
             self.data.stream("sensor_readings"),
             self.data.stream("operation_interruptions"),
-        )
+        ).drop("arrived_at")
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         self.table.add(batch, rows)

@@ -68,7 +68,7 @@ class Retrainer(StreamJob):
         facts = ledger_facts(
             self.data.stream("aircraft_utilization"), self.data.stream("sensor_readings"), log
         )
-        return stack(facts, log.select(day_of("recorded_at").alias("logged_on")))
+        return stack(facts.drop("arrived_at"), log.select(day_of("recorded_at").alias("logged_on")))
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         log_progress = F.max("logged_on").alias("logged_on")
@@ -115,7 +115,7 @@ class ChampionScorer(StreamJob):
 
     def _answer(self, requests: DataFrame) -> DataFrame:
         standing = self.registry.standing()
-        ledger = self.matrix.read(self.matrix.partitions_of(requests.where(is_valid())))
+        ledger = self.matrix.around(requests.where(is_valid()))
         found = look_up_features(requests, ledger.select("*", mean_value()))
         if standing.champion is None:
             found = found.replace("ok", "no_model", "status")

@@ -17,7 +17,8 @@ def test_help_lists_every_job(capsys):
 
 def test_train_once_and_ask_later(spark, small_fleet, tmp_path, capsys):
     flown = """
-        SELECT aircraftid, timeid FROM file_readings JOIN latest_utilization USING (aircraftid, timeid)
+        SELECT aircraftid, timeid
+        FROM file_readings JOIN latest_utilization USING (aircraftid, timeid)
         WHERE starts_with(file_name, strftime(timeid, '%d%m%y'))
             AND sensor_value + flighthours + flightcycles + delayedminutes IS NOT NULL
     """

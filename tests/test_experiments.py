@@ -5,6 +5,7 @@ not seen is checked where there are enough of them to tell.
 """
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from hangarcast import experiments
 from hangarcast.schemas import DAY_KEY, FEATURES, LABELS, MAINTENANCE, NON_MAINTENANCE
 from hangarcast.sinks import read_published
-from tests.support import assert_same_rows, select
+from tests.support import assert_same_rows, day, event, reading, select, usage, write_tables
 
 ENOUGH_ROWS = 5000
 
@@ -208,8 +209,8 @@ def test_the_tree_works_on_aircraft_it_has_never_seen(spark, data_dir, days):
 
 def test_the_backtest_learns_only_from_closed_horizons(spark, data_dir, days):
     rows = matched(experiments.tree_monthly_backtest(spark, data_dir), days)
-    for first_day, month in rows.groupby(rows.timeid.map(lambda day: day.replace(day=1))):
-        n_train = sum((first_day - day).days >= 7 for day in days.timeid)
+    for first_day, month in rows.groupby(rows.timeid.map(lambda on: on.replace(day=1))):
+        n_train = sum((first_day - on).days >= 7 for on in days.timeid)
         assert set(month.n_train) == {n_train}
         assert set(month.prediction.isna()) == {n_train == 0}
     predicted = rows[rows.n_train > 0]
@@ -243,3 +244,41 @@ def test_days_to_interruption_are_predicted_better_than_by_their_mean(spark, dat
     if len(test) >= ENOUGH_ROWS:
         error = np.linalg.norm(test.distance - test.predicted_days)
         assert error <= 0.85 * np.linalg.norm(test.distance - train.distance.mean())
+
+
+@pytest.mark.parametrize(
+    "study", [experiments.horizon_comparison, experiments.sensor_baseline_comparison]
+)
+def test_variants_are_tested_on_the_same_days(spark, data_dir, days, study):
+    rows = study(spark, data_dir).collect()
+    ((n_train, n_test),) = {(row.n_train, row.n_test) for row in rows}
+    assert n_train + n_test == len(days) and len(rows) > 1
+    assert all(row.tnm + row.fm + row.fnm + row.tm == n_test for row in rows)
+    if n_test >= ENOUGH_ROWS:
+        assert max(row.accuracy - row.majority_share for row in rows) >= 0.03
+
+
+class TestPlantedSignal:
+    """A made-up fleet whose sensors rise by 5 for the last days up to an interruption."""
+
+    def fleet(self, folder, n_days, level_of):
+        readings, loads, events = [], [], []
+        for number in range(20):
+            aircraft = f"ZZ-{number:03d}"
+            events.append(event("2024-03-20", aircraft=aircraft))
+            for days_ahead in range(20):
+                on = str(day("2024-03-20") - timedelta(days=days_ahead))
+                value = level_of(number) + (5 if days_ahead < n_days else 0)
+                readings.append(reading(on, value, aircraft=aircraft))
+                loads.append(usage(on, aircraft=aircraft))
+        tables = {"aircraft_utilization": loads, "operation_interruptions": events}
+        return write_tables(folder, sensor_readings=readings, **tables)
+
+    def test_only_the_matching_horizon_is_predicted_without_error(self, spark, tmp_path):
+        rows = experiments.horizon_comparison(spark, self.fleet(tmp_path, 3, lambda _: 60.0))
+        assert [row.horizon_days for row in rows.collect() if row.accuracy == 1] == [3]
+
+    def test_only_own_baselines_cope_with_different_levels(self, spark, tmp_path):
+        data_dir = self.fleet(tmp_path, 7, lambda number: 20.0 * number)
+        rows = experiments.sensor_baseline_comparison(spark, data_dir)
+        assert [row.sensor_feature for row in rows.collect() if row.accuracy == 1] == ["relative"]

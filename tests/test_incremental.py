@@ -64,6 +64,15 @@ def test_loads_may_be_offered_in_any_portions(
     assert_matches_sql(current, sql_for(plans.utilization_upsert), odd_fleet)
 
 
+def test_a_matrix_can_be_refreshed_again_and_again(spark, odd_fleet, odd_rows, tmp_path):
+    sources = "sensor_readings", "aircraft_utilization", "operation_interruptions"
+    first_run, output = at("2024-02-27"), str(tmp_path / "matrix")
+    early = {name: [row for row in odd_rows[name] if row[-1] < first_run] for name in sources}
+    plans.matrix_refresh(spark, write_tables(tmp_path / "early", **early), output, "2024-02-22")
+    refreshed = plans.matrix_refresh(spark, odd_fleet, output)
+    assert_matches_sql(refreshed, sql_for(plans.matrix_refresh), odd_fleet)
+
+
 def test_compaction_divides_by_day_and_loses_no_row(spark, odd_fleet, odd_rows, tmp_path):
     readings = plans.sensor_archive_compaction(spark, odd_fleet, str(tmp_path))
     undated = [row for row in odd_rows["sensor_readings"] if row[2] is None]
@@ -83,9 +92,8 @@ class TestArchiveMerge:
     @pytest.fixture
     def deliver(self, spark):
         def files(*names_and_times):
-            text = "date;Value\n2024-03-10 09:00:00;7\n"
-            rows = [(name, at(landed_at), text) for name, landed_at in names_and_times]
-            return frame(spark, "sensor_files", rows)
+            rows = [reading("2024-03-10", 7.0, time, file=name) for name, time in names_and_times]
+            return frame(spark, "sensor_readings", rows)
 
         return files
 

@@ -68,8 +68,8 @@ def test_values_at_ranks_are_exact(spark, rng):
     def ranks(n):
         return [1, (n + 1) // 2, math.ceil(0.7 * n), math.ceil(0.95 * n), n]
 
-    found = values_at_ranks(literal_table(spark, rows, "name string, value double"), ["name"], ranks)
-    assert found == {
+    table = literal_table(spark, rows, "name string, value double")
+    assert values_at_ranks(table, ["name"], ranks) == {
         (name,): [sorted(values)[rank - 1] for rank in ranks(len(values))]
         for name, values in series.items()
     }
@@ -92,7 +92,8 @@ def test_a_long_piece_bridges_the_gap_between_short_ones(spark):
 @pytest.mark.parametrize("weight", [0.01, 0.25, 0.99])
 def test_smoothing_follows_the_recurrence_over_decades(spark, rng, weight):
     values = [1e12, *(rng.gauss(60, 5) for _ in range(8000))]
-    rows = literal_table(spark, enumerate(values), "n int, value double").withColumn("key", F.lit(1))
+    rows = literal_table(spark, enumerate(values), "n int, value double")
+    rows = rows.withColumn("key", F.lit(1))
     smoothed = with_smoothed(rows, "key", "n", "value", weight, "level")
     levels = accumulate(values, lambda level, value: weight * value + (1 - weight) * level)
     assert_same_rows(smoothed.select("n", "level"), enumerate(levels))
@@ -127,8 +128,10 @@ class TestSplits:
         assert dict(split_at_random(rows.repartition(5)).collect()) == split
         assert dict(split_at_random(rows, seed=1).collect()) != split
 
-    @pytest.mark.parametrize(("n_aircraft", "n_train"), [(1, 1), (10, 7), (11, 8), (20_001, 14_001)])
-    def test_aircraft_split_takes_an_exact_number_of_whole_aircraft(self, spark, n_aircraft, n_train):
+    @pytest.mark.parametrize(
+        ("n_aircraft", "n_train"), [(1, 1), (10, 7), (11, 8), (20_001, 14_001)]
+    )
+    def test_aircraft_split_takes_an_exact_quota(self, spark, n_aircraft, n_train):
         aircraft = (F.col("id") % n_aircraft).cast("string").alias("aircraftid")
         split = split_by_aircraft(spark.range(3 * n_aircraft).select(aircraft))
         sides = split.groupBy("aircraftid", "split_name").count().collect()

@@ -163,7 +163,11 @@ class TestRetraining:
 
         assert_same_rows(
             trials.select("model_version", "trained_through", "promoted"),
-            [(1, day("2024-01-20"), True), (2, day("2024-02-20"), True), (3, day("2024-03-20"), False)],
+            [
+                (1, day("2024-01-20"), True),
+                (2, day("2024-02-20"), True),
+                (3, day("2024-03-20"), False),
+            ],
         )
         assert_same_rows(
             scorer.result().select("request_id", "status", "model_version", "prediction"),
