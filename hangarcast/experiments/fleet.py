@@ -6,7 +6,7 @@ These experiments keep test data apart by aircraft or by time.
 
 from datetime import date
 
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,9 +61,9 @@ def per_aircraft_trees(spark: SparkSession, data_dir: str, max_depth: int = 3) -
 def days_to_interruption_model(
     spark: SparkSession, data_dir: str, max_days: int = 14, seed: int = SEED
 ) -> DataFrame:
-    """Predict the days left until the next interruption, up to ``max_days``, by a regression tree.
+    """Predict the days left until the next interruption, up to ``max_days``, by bagged trees.
 
-    It learns from 70% of the aircraft. Its predictions are means of training targets, and so
+    They learn from 70% of the aircraft. Their predictions are means of training targets, and so
     stay within their range.
     """
     data = FleetData(spark, data_dir)
@@ -73,7 +73,8 @@ def days_to_interruption_model(
         .withColumn("target_days", F.coalesce("days_to_next", F.lit(max_days)))
     )
     days = split_by_aircraft(materialize(targets, "targets"), seed)
+    learner = RandomForestRegressor(maxDepth=MAX_DEPTH, featureSubsetStrategy="all", seed=seed)
     with condensed(days.where(is_train()), numeric_target="target_days") as cells:
-        model = cells.fit(DecisionTreeRegressor(maxDepth=MAX_DEPTH, seed=seed))
+        model = cells.fit(learner)
     predicted = cells.predict(days, {"predicted_days": model}, F.col("prediction"))
     return predicted.select(*DAY_KEY, "split_name", "target_days", "predicted_days")

@@ -1,6 +1,6 @@
 """Reading no more of the warehouse and the landing folder than the requests need."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import day_literal
@@ -13,10 +13,10 @@ from hangarcast.functions.file_names import (
 
 NAME_KEY = ["aircraftid", "stamp"]
 
-# Up to this many aircraft-days are spelled out in filters, which the sources apply themselves.
-MAX_LISTED_DAYS = 500
+# Up to this many aircraft or days are spelled out in filters, which the sources apply themselves.
+MAX_LISTED = 500
 
-# Up to this many are broadcast to choose files, at twelve characters each.
+# Up to this many aircraft-days are broadcast to choose files, at twelve characters each.
 MAX_BROADCAST_DAYS = 2_000_000
 
 
@@ -38,29 +38,32 @@ class RequestScope:
     """
 
     def __init__(self, days: DataFrame) -> None:
-        self._keys = with_stamp(days).select(*NAME_KEY)
-        self._n_days, *limits = days.agg(F.count("*"), F.min("timeid"), F.max("timeid")).first()
+        self._days = with_stamp(days)
+        # Stamps repeat every century, so there are at most 36,525 of them.
+        self._n_days, self._stamps, *limits = self._days.agg(
+            F.count("*"), F.collect_set("stamp"), F.min("timeid"), F.max("timeid")
+        ).first()
         self._first_day, self._last_day = map(day_literal, limits)
-        self._listed = self._keys.collect() if self._n_days <= MAX_LISTED_DAYS else None
+        self._is_asked_aircraft = F.lit(True)
+        if self._n_days <= MAX_LISTED:
+            aircraft = {day.aircraftid for day in days.collect()}
+            self._is_asked_aircraft = F.col("aircraftid").isin(sorted(aircraft))
 
     def narrow_utilization(self, utilization: DataFrame) -> DataFrame:
         """Filter by conditions that a database or a Parquet scan can apply."""
-        within = utilization.where(F.col("timeid").between(self._first_day, self._last_day))
-        return within if self._listed is None else within.where(self._is_listed("aircraftid"))
+        is_asked_day = F.col("timeid").between(self._first_day, self._last_day)
+        return utilization.where(is_asked_day & self._is_asked_aircraft)
 
     def narrow_files(self, files: DataFrame) -> DataFrame:
         """Choose files by name.
 
-        With few requests the other files are not even opened, and with many they are not
-        parsed. Beyond that all are kept, as parsing them costs less than shuffling their text.
+        Files that a list rules out are not even opened, and those that the broadcast rules out
+        are not parsed. Beyond that all are kept, so that their text is never shuffled.
         """
-        named = with_name_key(files)
-        if self._listed is not None:
-            named = named.where(self._is_listed("aircraftid") & self._is_listed("stamp"))
+        named = with_name_key(files).where(self._is_asked_aircraft)
+        if len(self._stamps) <= MAX_LISTED:
+            named = named.where(F.col("stamp").isin(sorted(self._stamps)))
         if self._n_days <= MAX_BROADCAST_DAYS:
-            wanted = self._keys.where(F.length("aircraftid") == REGISTRATION_LENGTH)
-            named = named.join(F.broadcast(wanted), NAME_KEY, "left_semi")
+            wanted = self._days.where(F.length("aircraftid") == REGISTRATION_LENGTH)
+            named = named.join(F.broadcast(wanted.select(*NAME_KEY)), NAME_KEY, "left_semi")
         return named.select(*files.columns)
-
-    def _is_listed(self, column: str) -> Column:
-        return F.col(column).isin(sorted({day[column] for day in self._listed}))

@@ -17,10 +17,11 @@ def unbroken_spans(
     ``start`` and ``end`` are whole numbers. A key's pieces meet in one task, so their number
     must be limited by the calendar: one per day, or per half hour.
     """
-    in_order = Window.partitionBy(*keys).orderBy(start)
+    in_order = Window.partitionBy(*keys).orderBy("_start")
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("follows_break", start - reach > max_gap)
+        pieces.withColumn("_start", start)
+        .withColumn("follows_break", F.col("_start") - reach > max_gap)
         .withColumn("span_no", F.count_if("follows_break").over(in_order))
         .groupBy(*keys, "span_no")
     )

@@ -124,7 +124,8 @@ def matrix_refresh(
 
     Late utilization and readings update their days, and late interruptions relabel the week
     before them. The first run stores the matrix as it stood at the cutoff and then refreshes it.
-    Later runs read only the source rows that have arrived since.
+    Later runs read only the source rows that have arrived since. The comparison needs the
+    version that was in force at the cutoff, so do not clear that one.
     """
     data, moment = FleetData(spark, data_dir), datetime.fromisoformat(cutoff)
     facts = ledger_facts(data.utilization(), data.readings(), data.interruptions(SUBSYSTEM))

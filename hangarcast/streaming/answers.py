@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import month_of
 from hangarcast.models.saved import tree_from_table
@@ -22,8 +23,8 @@ ANSWER_SCHEMA = """
 class AnswerLog(StoredTable):
     """Answers by the month in which they were asked for.
 
-    A request that is delivered again carries its original time, so only that month has to be
-    searched for an earlier answer, however late the copy comes.
+    A request that is delivered again carries its original time, so however late the copy comes,
+    only that month has to be searched, and there only the files that reach as far.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str = ANSWER_SCHEMA) -> None:
@@ -35,7 +36,8 @@ class AnswerLog(StoredTable):
         """Append what ``answer`` makes of the parsed requests that have no answer yet."""
         if self.has_applied(batch):
             return
-        answered = self.around(requests)
+        oldest = requests.agg(F.min("requested_at")).scalar()
+        answered = self.around(requests).where(F.col("requested_at") >= oldest)
         with cached(parse_requests(requests).join(answered, "request_id", "left_anti")) as new:
             self.append(batch, answer(new))
 

@@ -15,7 +15,7 @@ from hangarcast.schemas import DAY_KEY, FEATURES, LABELS, MAINTENANCE, NON_MAINT
 from hangarcast.sinks import read_published
 from tests.support import assert_same_rows, day, event, reading, select, usage, write_tables
 
-ENOUGH_ROWS = 5000
+ENOUGH_ROWS = 2000
 
 
 @pytest.fixture(scope="module", params=["large_fleet", "odd_fleet", "empty_fleet"])

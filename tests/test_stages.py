@@ -7,9 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from hangarcast import plans
+from hangarcast.literals import literal_table
 from hangarcast.operators import request_scope
 from hangarcast.operators.request_scope import RequestScope
-from hangarcast.operators.requests import parse_requests, requested_days, single_request
 from hangarcast.plans import MissingStageInput, Workspace
 from hangarcast.schemas import FEATURES, MAINTENANCE, NON_MAINTENANCE
 from hangarcast.sources import FileSource, FleetData, LandingFolder
@@ -20,6 +20,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     contents_of,
+    day,
     event,
     select,
     stopping_at_commit,
@@ -136,8 +137,10 @@ class TestClassifier:
         assert_same_rows(answers.select("status", "avg_value", "prediction"), [answer])
         assert workspace.matrix.folder() is workspace.model.folder() is None
 
-    def test_a_few_requests_open_only_their_own_files(self, spark, two_days):
-        asked = requested_days(parse_requests(single_request(spark, AIRCRAFT, "2024-03-10")))
+    @pytest.mark.parametrize("n_others", [0, 10_000])
+    def test_files_of_other_days_are_not_opened(self, spark, two_days, n_others):
+        days = [(str(aircraft), day("2024-03-10")) for aircraft in (AIRCRAFT, *range(n_others))]
+        asked = literal_table(spark, days, "aircraftid string, timeid date")
         files = RequestScope(asked).narrow_files(two_days.flight_files())
         assert files.rdd.getNumPartitions() == 1 < two_days.flight_files().rdd.getNumPartitions()
         assert [row.file_name for row in files.collect()] == ["100324-A-ZZ-AAA.csv"]
@@ -146,7 +149,7 @@ class TestClassifier:
     def test_answers_do_not_depend_on_how_files_are_chosen(
         self, spark, odd_fleet, workspace, monkeypatch, n_listed, n_broadcast
     ):
-        monkeypatch.setattr(request_scope, "MAX_LISTED_DAYS", n_listed)
+        monkeypatch.setattr(request_scope, "MAX_LISTED", n_listed)
         monkeypatch.setattr(request_scope, "MAX_BROADCAST_DAYS", n_broadcast)
         data = FleetData(spark, odd_fleet)
         answers = plans.answer_requests(data, workspace, model_name="current")
