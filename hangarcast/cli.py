@@ -13,7 +13,7 @@ from hangarcast.plans.chain import STAGES
 from hangarcast.schemas import HORIZON_DAYS, SUBSYSTEM
 from hangarcast.session import session_settings
 from hangarcast.sinks.outputs import store
-from hangarcast.sources import FleetData
+from hangarcast.sources import FleetData, SchemaMismatch
 from hangarcast.sources.settings import source_settings
 
 JOB_ARGUMENTS = ["spark", "data_dir"]
@@ -42,7 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     landing, job = options.pop("flight_files"), options.pop("job", None)
     settings = source_settings("sensor_files", format="landing", path=landing) if landing else {}
     with session_settings(spark, settings):
-        results = _run_job(job, spark, **options) if job else _run_stages(spark, **options)
+        try:
+            results = _run_job(job, spark, **options) if job else _run_stages(spark, **options)
+        except (plans.MissingStageInput, SchemaMismatch) as problem:
+            raise SystemExit(f"{parser.prog}: {problem}") from problem
         for title, result in results.items():
             print(title)
             result.show(truncate=False)
@@ -51,13 +54,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run_stages(
     spark: SparkSession,
     data_dir: str | None,
-    workspace: str,
+    root: str,
+    matrix: str | None,
+    model: str | None,
     aircraft: str | None,
     date: str | None,
     **settings: object,
 ) -> dict[str, DataFrame]:
     data, request = FleetData(spark, data_dir), None if aircraft is None else (aircraft, date)
-    return plans.run_stages(data, plans.Workspace(spark, workspace), requests=request, **settings)
+    workspace = plans.Workspace(spark, root, matrix, model)
+    return plans.run_stages(data, workspace, requests=request, **settings)
 
 
 def _run_job(
@@ -84,7 +90,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     run = add_command("run", plans.run_stages)
-    run.add_argument("--workspace", required=True, help="folder for matrix, tree and answers")
+    run.add_argument("--workspace", dest="root", required=True, help="folder for all results")
+    run.add_argument("--matrix", help="folder of the matrix, if it is not in the workspace")
+    run.add_argument("--model", help="folder of the tree, if it is not in the workspace")
     run.add_argument("--start", choices=STAGES, default=STAGES[0], help="first stage to run")
     run.add_argument("--stop", choices=STAGES, default=STAGES[-1], help="last stage to run")
     run.add_argument("--aircraft", help="answer for this aircraft instead of the request table")

@@ -22,7 +22,7 @@ def parse_lines(files: DataFrame) -> DataFrame:
     ``fault`` is null for sound rows. On a header (``is_header``) it condemns the whole file:
     ``not_flight_file``, ``empty_file`` or ``bad_header``. On other lines it is ``field_count``,
     ``bad_date`` or ``bad_value``. A line with a bad value is still a reading, of a null value:
-    the readings are exactly the rows with a ``read_at``.
+    the readings are exactly the rows with a ``read_at``. Only faulty lines keep their ``raw_line``.
     """
     fields, is_header = F.col("fields"), F.col("is_header")
     fits_header = ~is_header & (F.size(fields) == F.col("n_fields"))
@@ -41,8 +41,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
         .when(F.col("read_at").isNull(), "bad_date")
         .when(F.col("has_value_text") & F.col("sensor_value").isNull(), "bad_value")
     )
-    return lines.select(
-        *FILE_COLUMNS, "is_header", "raw_line", "read_at", "sensor_value", fault.alias("fault")
+    evidence = F.when(~is_header & F.col("fault").isNotNull(), F.col("raw_line"))
+    return lines.withColumn("fault", fault).select(
+        *FILE_COLUMNS, "is_header", "read_at", "sensor_value", "fault", evidence.alias("raw_line")
     )
 
 
@@ -53,12 +54,8 @@ def readings_of(lines: DataFrame) -> DataFrame:
 
 def rejects_of(lines: DataFrame) -> DataFrame:
     """The faults among parsed lines. ``raw_line`` is null where the whole file is rejected."""
-    return lines.where(F.col("fault").isNotNull()).select(
-        "file_name",
-        F.col("fault").alias("reason"),
-        F.when(~F.col("is_header"), F.col("raw_line")).alias("raw_line"),
-        "landed_at",
-    )
+    faulty = lines.where(F.col("fault").isNotNull())
+    return faulty.select("file_name", F.col("fault").alias("reason"), "raw_line", "landed_at")
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

@@ -15,13 +15,19 @@ class MissingStageInput(FileNotFoundError):
 
 
 class Workspace:
-    """What the stages save. Each part is replaced as a whole, so a stop leaves it usable."""
+    """What the stages save. Each part is replaced as a whole, so a stop leaves it usable.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    ``matrix`` and ``model`` may name other places than ``root``, such as a CSV folder or an MLlib
+    decision tree that was saved by another tool.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, matrix: str | None = None, model: str | None = None
+    ) -> None:
         self.spark = spark
-        self.matrix = Output(spark, f"{root}/matrix")
+        self.matrix = Output(spark, matrix or f"{root}/matrix")
         self.intake = Snapshot(spark, f"{root}/intake")
-        self.model = Output(spark, f"{root}/model")
+        self.model = Output(spark, model or f"{root}/model")
         self.metrics = Snapshot(spark, f"{root}/metrics")
         self.answers = Snapshot(spark, f"{root}/answers")
 

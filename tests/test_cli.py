@@ -4,7 +4,8 @@ import pytest
 
 from hangarcast.cli import main, named_jobs
 from hangarcast.sinks import read_published
-from tests.support import select
+from hangarcast.sources.matrix_csv import CSV_HEADER
+from tests.support import select, write_files
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -33,6 +34,16 @@ def test_train_once_and_ask_later(spark, small_fleet, tmp_path, capsys):
     assert answer.prediction in capsys.readouterr().out
 
 
+def test_training_from_a_matrix_that_lies_elsewhere(spark, tmp_path):
+    run = ["run", "--workspace", str(tmp_path), "--start", "analysis", "--stop", "analysis"]
+    with pytest.raises(SystemExit, match="no matrix is saved"):
+        main(run)
+
+    lines = [",".join(CSV_HEADER), *["5.0,2,0.0,60.0,NonMaintenance"] * 10]
+    main([*run, "--matrix", write_files(tmp_path / "elsewhere", {"a.csv": "\n".join(lines)})])
+    assert read_published(spark, str(tmp_path / "metrics")).first().n_usable == 10
+
+
 def test_parameters_become_options_and_any_result_can_be_kept(spark, small_fleet, tmp_path):
     main(["label_sweep", "--data", small_fleet, "--horizons", "2", "5", "--output", str(tmp_path)])
     assert {row.horizon_days for row in read_published(spark, str(tmp_path)).collect()} == {2, 5}
