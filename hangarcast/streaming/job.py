@@ -52,7 +52,7 @@ class StreamJob(ABC):
         return self.result()
 
 
-def run_together(jobs: Sequence[StreamJob], every: str | None = None) -> None:
+def run_together(jobs: Sequence[StreamJob], every: str) -> None:
     """Run jobs side by side until one of them ends or fails, and then stop the others."""
     with ExitStack() as running:
         queries = []

@@ -135,5 +135,7 @@ def stream_retraining(
     retrainer, scorer = Retrainer(data, folder), ChampionScorer(data, folder)
     # Learn from the backlog first, so that waiting requests meet a filled matrix and a tree.
     retrainer.run()
-    run_together([retrainer, scorer] if every else [scorer], every)
+    if every is None:
+        return scorer.run()
+    run_together([retrainer, scorer], every)
     return scorer.result()
