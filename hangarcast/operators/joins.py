@@ -1,32 +1,53 @@
-"""Joins of many rows with a table of one row per key, safe when one key is very frequent."""
+"""Joins of many rows with a table of one row per key, safe when some keys are very frequent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 KEY_HASH = "_key_hash"
+
+# Hot keys are found by probing this share of the rows. A key is hot from two thousand rows on, and
+# any key beyond the hottest MAX_HOT_KEYS can hold only about a thousandth of all rows.
+PROBED_SHARE = 0.01
+PROBES_PER_SALT = 10
+MAX_HOT_KEYS = 1000
 MAX_SALTS = 4096
 
+# At eight bytes each, this many keys can be sent to every executor.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: list[str], row_id: str) -> DataFrame:
-    """Left-join ``table`` to ``rows``, spreading the rows of each key by their ``row_id``.
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Exactly ``rows.join(table, keys, how)``, with the rows of hot keys spread over many tasks.
 
-    A table row is copied only for the salts that its key really has: once for an ordinary key,
-    up to ``MAX_SALTS`` times for a hot one, and not at all if nobody asks for it.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the table's rows for hot
+    keys are copied, once per salt. To find these keys, those of ``rows`` are read once more.
     """
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(row_id), F.lit(MAX_SALTS)))
-    demand = salted.groupBy(*keys).agg(F.collect_set(SALT).alias(SALT))
-    copies = table.join(demand, keys).withColumn(SALT, F.explode(SALT))
-    return salted.join(copies, [*keys, SALT], "left").drop(SALT)
+    hot = _hot_keys(rows, keys)
+    if not hot:
+        return rows.join(table, keys, how)
+    most_salts = min(max(hot.values()) // PROBES_PER_SALT, MAX_SALTS)
+    n_salts = F.when(F.xxhash64(*keys).isin(list(hot)), most_salts).otherwise(1)
+    # The partition spreads even exact copies. Unlike chance, it is the same when a task is redone.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts)
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return rows.withColumn(SALT, salt).join(copies, [*keys, SALT], how).drop(SALT)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+    """The hashes of the hot keys, null keys included, with the number of probes that hit each."""
+    probes = rows.select(F.xxhash64(*keys).alias(KEY_HASH)).sample(PROBED_SHARE, seed=0)
+    hot = probes.groupBy(KEY_HASH).count().where(F.col("count") >= 2 * PROBES_PER_SALT)
+    return dict(hot.orderBy(F.desc("count")).head(MAX_HOT_KEYS))
 
 
-def splittable_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join for rows that may be exact copies, and so have no id to be salted by.
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Save later steps some work by dropping, without a shuffle, rows whose key is not wanted.
 
-    Adaptive execution splits an oversized partition only if both sides of the join come
-    straight from a shuffle, which a table aggregated by the same keys does not. Joining on the
-    hash of the keys as well gives it that shuffle.
+    Unwanted rows may stay, and all of them do if the wanted keys are too many to broadcast.
     """
     key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_table = (side.withColumn(KEY_HASH, key_hash) for side in (rows, table))
-    return hashed_rows.join(hashed_table, [KEY_HASH, *keys]).drop(KEY_HASH)
+    hashes = wanted.select(key_hash.alias(KEY_HASH)).distinct()
+    if hashes.count() > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash == F.col(KEY_HASH), "left_semi")

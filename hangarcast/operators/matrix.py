@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from hangarcast.operators.joins import splittable_join
+from hangarcast.operators.joins import salted_join
 from hangarcast.operators.labels import with_label
 from hangarcast.operators.sensor import daily_means, measured
 from hangarcast.operators.utilization import latest_versions
@@ -18,7 +18,7 @@ def training_matrix(
     where each aircraft-day occurs once, so only the last join can meet a hot key.
     """
     labelled = with_label(sensor_days.select(*DAY_KEY, "avg_value"), positives)
-    rows = splittable_join(utilization.select(*DAY_KEY, *MEASURES), labelled, DAY_KEY)
+    rows = salted_join(utilization.select(*DAY_KEY, *MEASURES), labelled, DAY_KEY, "inner")
     return rows.select(*DAY_KEY, *FEATURES, "label")
 
 

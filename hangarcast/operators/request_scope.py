@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import day_literal
-from hangarcast.functions.file_names import (
-    REGISTRATION_LENGTH,
-    day_stamp,
-    file_aircraft,
-    file_stamp,
-)
+from hangarcast.functions.file_names import day_stamp, file_aircraft, file_stamp
+from hangarcast.operators.joins import narrowed
 
 NAME_KEY = ["aircraftid", "stamp"]
 
 # Up to this many aircraft or days are spelled out in filters, which the sources apply themselves.
 MAX_LISTED = 500
 
-# Up to this many aircraft-days are broadcast to choose files, at twelve characters each.
-MAX_BROADCAST_DAYS = 2_000_000
-
 
 def with_name_key(files: DataFrame) -> DataFrame:
     """Add the aircraft and the day stamp that each file's name carries."""
@@ -40,12 +33,12 @@ class RequestScope:
     def __init__(self, days: DataFrame) -> None:
         self._days = with_stamp(days)
         # Stamps repeat every century, so there are at most 36,525 of them.
-        self._n_days, self._stamps, *limits = self._days.agg(
+        n_days, self._stamps, *limits = self._days.agg(
             F.count("*"), F.collect_set("stamp"), F.min("timeid"), F.max("timeid")
         ).first()
         self._first_day, self._last_day = map(day_literal, limits)
         self._is_asked_aircraft = F.lit(True)
-        if self._n_days <= MAX_LISTED:
+        if n_days <= MAX_LISTED:
             aircraft = {day.aircraftid for day in days.collect()}
             self._is_asked_aircraft = F.col("aircraftid").isin(sorted(aircraft))
 
@@ -63,7 +56,4 @@ class RequestScope:
         named = with_name_key(files).where(self._is_asked_aircraft)
         if len(self._stamps) <= MAX_LISTED:
             named = named.where(F.col("stamp").isin(sorted(self._stamps)))
-        if self._n_days <= MAX_BROADCAST_DAYS:
-            wanted = self._days.where(F.length("aircraftid") == REGISTRATION_LENGTH)
-            named = named.join(F.broadcast(wanted.select(*NAME_KEY)), NAME_KEY, "left_semi")
-        return named.select(*files.columns)
+        return narrowed(named, self._days, NAME_KEY).select(*files.columns)

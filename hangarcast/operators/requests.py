@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hangarcast.functions.dates import day_of
 from hangarcast.functions.parsing import parse_day
 from hangarcast.literals import literal_table
-from hangarcast.operators.joins import salted_lookup, splittable_join
+from hangarcast.operators.joins import narrowed, salted_join
+from hangarcast.operators.projection import stack
 from hangarcast.operators.running import running_totals
 from hangarcast.operators.samples import has_all_features
 from hangarcast.operators.sensor import daily_means, dated, mean_value, measured, value_totals
@@ -53,7 +54,7 @@ def look_up_features(requests: DataFrame, features: DataFrame) -> DataFrame:
     the day.
     """
     table = features.select(*DAY_KEY, *FEATURES, "loaded_at")
-    return _with_status(salted_lookup(requests, table, DAY_KEY, "request_id"))
+    return _with_status(salted_join(requests, table, DAY_KEY, "left"))
 
 
 def look_up_features_as_of(
@@ -71,14 +72,9 @@ def look_up_features_as_of(
     landings = dated(measured(readings)).select(
         *DAY_KEY, F.col("landed_at").alias("moment"), "sensor_value"
     )
-    events = (
-        asked.select(*moment)
-        .unionByName(loads, allowMissingColumns=True)
-        .unionByName(landings, allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(*newest_measures(), *value_totals())
-    )
-    timeline = materialize(splittable_join(events, requested_days(requests), DAY_KEY), "timeline")
+    arrivals = narrowed(stack(loads, landings), requests, DAY_KEY)
+    events = stack(arrivals, asked.where(is_valid()).select(*moment)).groupBy(*moment)
+    timeline = materialize(events.agg(*newest_measures(), *value_totals()), "timeline")
 
     version = F.when(F.col("loaded_at").isNotNull(), F.struct("loaded_at", *MEASURES))
     knowledge = running_totals(
@@ -88,7 +84,7 @@ def look_up_features_as_of(
         block=day_of("moment"),
         totals={"version": F.max, "n_values": F.sum, "value_sum": F.sum},
     ).select(*moment, "version.*", "n_values", mean_value())
-    found = salted_lookup(asked, knowledge, moment, "request_id")
+    found = salted_join(asked, knowledge, moment, "left")
     return _with_status(found.fillna({"n_values": 0})).withColumnRenamed("moment", "requested_at")
 
 

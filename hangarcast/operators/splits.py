@@ -10,8 +10,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hangarcast.operators.joins import splittable_join
-
 TRAIN = "train"
 TEST = "test"
 TRAIN_SHARE = Fraction(7, 10)
@@ -41,7 +39,8 @@ def split_by_aircraft(days: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``split_name``, with exactly 70% of the aircraft (rounded up) wholly in training.
 
     Aircraft are drawn into lots. Whole lots are taken until the next one would exceed the
-    quota, and only of that one a part, so the fleet is never ranked in a single task.
+    quota, and only of that one a part, so the fleet is never ranked in a single task. As ``days``
+    has one row per aircraft-day, no aircraft has more rows than the history has days.
     """
     drawn = lot("aircraftid", AIRCRAFT_LOTS, seed).alias("lot")
     aircraft = days.select("aircraftid", drawn).distinct()
@@ -55,7 +54,7 @@ def split_by_aircraft(days: DataFrame, seed: int = SEED) -> DataFrame:
     within_lot = Window.partitionBy("lot").orderBy(F.hash("aircraftid"), "aircraftid")
     place = F.row_number().over(within_lot)
     chosen = (F.col("lot") < last_lot) | ((F.col("lot") == last_lot) & (place <= places))
-    return splittable_join(days, _named(aircraft, chosen).drop("lot"), ["aircraftid"])
+    return days.join(_named(aircraft, chosen).drop("lot"), "aircraftid")
 
 
 def split_by_time(days: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hangarcast.datasets import landed_lines
 from hangarcast.functions.file_names import file_month
 from hangarcast.operators.flight_files import readings_of
+from hangarcast.operators.joins import salted_join
 from hangarcast.operators.sensor import dated
 from hangarcast.schemas import FLIGHT_KEY, TABLES
 from hangarcast.sinks.outputs import store
@@ -46,8 +47,8 @@ class SensorArchive:
 
     def _apply(self, delivered: DataFrame, actions: DataFrame) -> None:
         replaced = actions.where(F.col("merge_action") == "replaced")
-        kept = self._rows_near(replaced).join(replaced, "file_name", "left_anti")
-        merged = kept.unionByName(delivered.join(actions, "file_name", "left_semi"))
+        kept = salted_join(self._rows_near(replaced), replaced, ["file_name"], "left_anti")
+        merged = kept.unionByName(salted_join(delivered, actions, ["file_name"], "left_semi"))
         batch = Batch("merge", self._table.version())
         self._table.append(batch, merged, replacing=self._table.partitions_of(replaced))
 

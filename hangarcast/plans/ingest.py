@@ -7,7 +7,7 @@ from hangarcast.datasets import event_days, landed_lines
 from hangarcast.functions.classes import label_code
 from hangarcast.functions.file_names import file_aircraft, file_day
 from hangarcast.operators.flight_files import readings_of, rejects_of
-from hangarcast.operators.joins import salted_lookup
+from hangarcast.operators.joins import salted_join
 from hangarcast.operators.request_scope import NAME_KEY, with_name_key, with_stamp
 from hangarcast.operators.requests import is_valid, parse_requests
 from hangarcast.operators.samples import has_all_features, typed_samples
@@ -62,7 +62,7 @@ def sensor_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = fleet_members(data.utilization()).withColumn("in_fleet", F.lit(True))
     archived = data.readings().select(name).distinct().withColumn("already_loaded", F.lit(True))
     return (
-        salted_lookup(files, fleet, ["aircraftid"], "file_name")
+        salted_join(files, fleet, ["aircraftid"], "left")
         .join(archived, "file_name", "left")
         .select(*files.columns, "in_fleet", "already_loaded")
         .fillna(False)
@@ -78,11 +78,8 @@ def request_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("first_request_id"))
     )
     names = with_name_key(data.flight_files().select("file_name"))
-    return (
-        salted_lookup(names, demand, NAME_KEY, "file_name")
-        .where(F.col("n_requests").isNotNull())
-        .select("file_name", "aircraftid", "n_requests", "first_request_id")
-    )
+    needed = salted_join(names, demand, NAME_KEY, "inner")
+    return needed.select("file_name", "aircraftid", "n_requests", "first_request_id")
 
 
 def interruption_days(spark: SparkSession, data_dir: str, subsystem: str = SUBSYSTEM) -> DataFrame:

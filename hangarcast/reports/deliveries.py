@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hangarcast.datasets import landed_lines
 from hangarcast.functions.dates import day_of
 from hangarcast.operators.flight_files import readings_of
-from hangarcast.operators.joins import salted_lookup
+from hangarcast.operators.joins import salted_join
 from hangarcast.operators.projection import stack
 from hangarcast.operators.utilization import fleet_members
 from hangarcast.sinks.scratch import materialize
@@ -90,7 +90,7 @@ def duplicate_flights(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original_file")
     )
     return (
-        salted_lookup(flights, originals, content, "file_name")
+        salted_join(flights, originals, content, "inner")
         .where(F.col("file_name") != F.col("original_file"))
         .select("file_name", "aircraftid", "first_at", "n_readings", "original_file")
     )

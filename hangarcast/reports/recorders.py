@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import day_of, seconds_of
-from hangarcast.operators.joins import splittable_join
+from hangarcast.operators.joins import salted_join
 from hangarcast.operators.projection import sums_of
 from hangarcast.operators.sensor import dated, mean_value, measured, value_totals
 from hangarcast.schemas import DAY_KEY, FLIGHT_KEY
@@ -71,9 +71,9 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_points: int = 6) -
     """
     if min_points < 2:
         raise ValueError(f"a run needs at least two points, not {min_points}")
-    values = dated(measured(FleetData(spark, data_dir).readings()))
+    values = FleetData(spark, data_dir).readings().drop("landed_at").dropna()
     suspects = materialize(_files_with_repeats(values, min_points - 1), "suspect-files")
-    points = _boundary_points(values.join(suspects, "file_name", "left_semi"))
+    points = _boundary_points(salted_join(values, suspects, ["file_name"], "left_semi"))
     is_long = F.col("n_points") >= min_points
     candidates = _runs_within_days(points).where(is_long | F.col("opens_day") | F.col("closes_day"))
     return _join_overnight(candidates).where(is_long)
@@ -164,7 +164,7 @@ def sensor_outlier_days(spark: SparkSession, data_dir: str, deviations: float =
     value = F.col("sensor_value")
     is_outlier = F.abs(value - F.col("level")) > F.col("tolerance")
     return (
-        splittable_join(values, spiky_days, DAY_KEY)
+        salted_join(values.select(*DAY_KEY, value), spiky_days, DAY_KEY, "inner")
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("n_values"),

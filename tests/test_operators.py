@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.literals import literal_table
-from hangarcast.operators.joins import salted_lookup, splittable_join
+from hangarcast.operators import joins
+from hangarcast.operators.joins import narrowed, salted_join
 from hangarcast.operators.metrics import cell_counts, class_metrics, ranking_quality
 from hangarcast.operators.ranks import MAX_SERIES, values_at_ranks
 from hangarcast.operators.running import running_totals
 from hangarcast.operators.sequences import unbroken_spans, with_smoothed
 from hangarcast.operators.splits import is_train, split_at_random, split_by_aircraft, split_by_time
 from hangarcast.schemas import LABELS, MAINTENANCE, NON_MAINTENANCE
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -25,8 +26,8 @@ def rng():
 
 @pytest.fixture
 def skewed_rows(spark, rng):
-    keys = rng.choices(["hot", "a", "b", "missing", None], [10, 1, 1, 1, 1], k=500)
-    return literal_table(spark, enumerate(keys), "id bigint, key string")
+    keys = rng.choices(["hot", "a", "b", "missing", None], [30, 1, 1, 10, 10], k=30_000)
+    return literal_table(spark, [(key, rng.randrange(3)) for key in keys], "key string, x int")
 
 
 @pytest.fixture
@@ -35,14 +36,18 @@ def lookup_table(spark):
     return literal_table(spark, rows, "key string, found int")
 
 
-def test_salted_lookup_is_a_left_join(skewed_rows, lookup_table):
-    found = salted_lookup(skewed_rows, lookup_table, ["key"], "id")
-    assert_same_rows(found, skewed_rows.join(lookup_table, "key", "left"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salt_does_not_change_a_join(skewed_rows, lookup_table, how):
+    found = salted_join(skewed_rows, lookup_table, ["key"], how)
+    assert joins.SALT in plan_of(found)
+    assert_same_rows(found, skewed_rows.join(lookup_table, "key", how))
 
 
-def test_splittable_join_is_an_inner_join(skewed_rows, lookup_table):
-    found = splittable_join(skewed_rows, lookup_table, ["key"])
-    assert_same_rows(found, skewed_rows.join(lookup_table, "key"))
+def test_narrowing_gives_way_when_the_keys_are_too_many(skewed_rows, lookup_table, monkeypatch):
+    kept = narrowed(skewed_rows, lookup_table, ["key"])
+    assert_same_rows(kept, skewed_rows.where("key IS DISTINCT FROM 'missing'"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 4)
+    assert narrowed(skewed_rows, lookup_table, ["key"]) is skewed_rows
 
 
 def test_running_totals_carry_over_blocks_and_include_ties(spark, rng):

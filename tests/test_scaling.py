@@ -1,28 +1,29 @@
 """The properties of the plans on which large runs depend."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from hangarcast import plans, reports
 from hangarcast.datasets import archive_matrix, labelled_days
-from hangarcast.operators.joins import salted_lookup
+from hangarcast.operators.joins import salted_join
 from hangarcast.operators.matrix import training_matrix
 from hangarcast.operators.running import running_totals
 from hangarcast.schemas import MEASURES
 from hangarcast.session import session_settings
 from hangarcast.sources import FleetData
-from tests.support import plan_of
+from hangarcast.specs import sql_for
+from tests.support import AIRCRAFT, assert_matches_sql, at, plan_of, reading, usage, write_tables
 
 N_ROWS = 90_000
 
-# Under these settings small tables are planned and divided as large ones would be.
+# Under these settings small tables are planned as large ones would be, with no help against skew.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
     "spark.sql.shuffle.partitions": "64",
 }
 
@@ -39,7 +40,23 @@ def hot_rows(spark):
     aircraft = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     measures = dict.fromkeys(MEASURES, F.sin("id"))
     day_key = {"aircraftid": aircraft, "timeid": F.lit("2024-03-10").cast("date")}
-    return spark.range(N_ROWS, numPartitions=8).withColumns(day_key | measures)
+    return spark.range(N_ROWS, numPartitions=40).withColumns(day_key | measures)
+
+
+@pytest.fixture(scope="module")
+def hot_fleet(tmp_path_factory, odd_rows):
+    """The odd fleet, with thousands of made-up rows more about one flight and its day."""
+    noon, numbers = at("2024-03-01 12:00"), range(1000, 7000)
+    values = (-999.0 if n % 500 == 0 else 60.0 + n // 7 % 2 for n in numbers)
+    extra = {
+        "sensor_readings": [
+            reading(str(noon + timedelta(seconds=n)), value) for n, value in enumerate(values)
+        ],
+        "aircraft_utilization": [usage("2024-03-01") for _ in numbers],
+        "prediction_requests": [(n, AIRCRAFT, "2024-03-01", noon) for n in numbers],
+    }
+    tables = {name: rows + extra.get(name, []) for name, rows in odd_rows.items()}
+    return write_tables(tmp_path_factory.mktemp("hot"), **tables)
 
 
 def largest_share_of_a_task(rows):
@@ -57,9 +74,13 @@ class TestHotKeys:
         days = hot_rows.groupBy("aircraftid", "timeid").agg(F.avg("id").alias("avg_value"))
         assert largest_share_of_a_task(training_matrix(hot_rows, days, days)) < 0.1
 
-    def test_lookups_are_salted(self, hot_rows):
-        table = hot_rows.groupBy("aircraftid").count()
-        assert largest_share_of_a_task(salted_lookup(hot_rows, table, ["aircraftid"], "id")) < 0.1
+    def test_null_keys_are_spread(self, hot_rows):
+        rows, table = hot_rows.replace("hot", None), hot_rows.groupBy("aircraftid").count()
+        assert largest_share_of_a_task(salted_join(rows, table, ["aircraftid"], "left")) < 0.1
+
+    def test_exact_copies_are_spread(self, hot_rows):
+        rows, table = hot_rows.select("aircraftid"), hot_rows.groupBy("aircraftid").count()
+        assert largest_share_of_a_task(salted_join(rows, table, ["aircraftid"], "inner")) < 0.1
 
     def test_running_totals_are_taken_in_blocks(self, hot_rows):
         block, totals = F.floor(F.col("id") / 1000), {"flighthours": F.sum}
@@ -67,6 +88,25 @@ class TestHotKeys:
         assert largest_share_of_a_task(summed) < 0.1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.labelled_matrix,
+        plans.request_features,
+        plans.sensor_archive_merge,
+        reports.sensor_outlier_days,
+        reports.stuck_sensor_runs,
+    ],
+)
+def test_results_stay_whole_when_keys_are_hot(spark, hot_fleet, job):
+    assert_matches_sql(job(spark, hot_fleet), sql_for(job), hot_fleet)
+
+
+def test_the_days_of_a_hot_file_are_sorted_apart(spark, hot_fleet):
+    plan = plan_of(reports.stuck_sensor_runs(spark, hot_fleet))
+    assert re.search(r"hashpartitioning\(aircraftid#\d+, file_name#\d+, timeid#", plan)
+
+
 def test_each_source_of_the_labelled_days_is_scanned_and_shuffled_once(spark, small_fleet):
     days = labelled_days(FleetData(spark, small_fleet))
     assert count_of("Scan", days) == count_of("Exchange", days) == 3

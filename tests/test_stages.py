@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from hangarcast import plans
 from hangarcast.literals import literal_table
-from hangarcast.operators import request_scope
+from hangarcast.operators import joins, request_scope
 from hangarcast.operators.request_scope import RequestScope
 from hangarcast.plans import MissingStageInput, Workspace
 from hangarcast.schemas import FEATURES, MAINTENANCE, NON_MAINTENANCE
@@ -150,7 +150,7 @@ class TestClassifier:
         self, spark, odd_fleet, workspace, monkeypatch, n_listed, n_broadcast
     ):
         monkeypatch.setattr(request_scope, "MAX_LISTED", n_listed)
-        monkeypatch.setattr(request_scope, "MAX_BROADCAST_DAYS", n_broadcast)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", n_broadcast)
         data = FleetData(spark, odd_fleet)
         answers = plans.answer_requests(data, workspace, model_name="current")
         assert_matches_sql(answers, sql_for(plans.answer_requests), odd_fleet)
