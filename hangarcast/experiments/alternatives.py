@@ -62,7 +62,7 @@ def logistic_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     intercept, weights = None, [None] * len(FEATURES)
     if all(samples.agg(F.bool_or(positive), F.bool_or(~positive)).first()):
         examples = with_vector(samples).withColumn("label", label_code(F.col("label")))
-        model = LogisticRegression(regParam=0.0, tol=1e-9, maxIter=500).fit(examples)
+        model = LogisticRegression(regParam=0.0, maxIter=500).fit(examples)
         intercept, weights = model.intercept, model.coefficients.toArray().tolist()
 
     intercept, *weights = (F.lit(number).cast("double") for number in (intercept, *weights))

@@ -37,7 +37,8 @@ class DailyTable(StoredTable, ABC):
 
         ``period`` gives the day or time at which a row's period begins. A batch is recorded with
         its last arrival time. Later calls skip the period's rows up to that time, and take any
-        newer ones as a further batch, so a period may be offered while it still runs.
+        newer ones as a further batch, so a period may be offered while it still runs. Arrival
+        times must be true: a row that is backdated into a recorded span would be skipped.
         """
         for done in self.applied_batches():
             covered = time_literal(done.feed), time_literal(done.position)

@@ -43,7 +43,7 @@ class AnswerLog(StoredTable):
 
 
 class RequestScorer(StreamJob):
-    """Scores requests with the current saved tree, on the features known when the job starts."""
+    """Scores requests with the current saved tree, on the features known at the first batch."""
 
     def __init__(self, data: FleetData, folder: str) -> None:
         super().__init__(data, folder)

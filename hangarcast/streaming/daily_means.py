@@ -111,8 +111,12 @@ def stream_sensor_files(
 
 
 def stream_closed_days(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Publish daily sensor means that close two days after the day, and divert later readings."""
     folder = output or scratch_folder(spark, "closed-days")
-    return ClosedDays(FleetData(spark, data_dir), folder).run(every)
+    return ClosedDays(FleetData(spark, data_dir), folder, grace_days).run(every)

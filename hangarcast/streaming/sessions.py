@@ -67,8 +67,12 @@ def _extent(start: str, end: str) -> list[Column]:
 
 
 def stream_flight_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    every: str | None = None,
+    max_silence_seconds: int = MAX_SILENCE_SECONDS,
 ) -> DataFrame:
     """Group live readings into sessions; more than half an hour of silence starts a new one."""
     folder = output or scratch_folder(spark, "sessions")
-    return FlightSessions(FleetData(spark, data_dir), folder).run(every)
+    return FlightSessions(FleetData(spark, data_dir), folder, max_silence_seconds).run(every)

@@ -1,5 +1,7 @@
 """The static side of a stream's joins."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,16 +10,20 @@ from hangarcast.sinks.scratch import materialize
 
 
 class StaticDays:
-    """A table of aircraft-days that is computed once, when a job starts, and kept by month.
+    """A table of aircraft-days that is computed once, when it is first needed, and kept by month.
 
     A plain stream-static join would compute it again, and whole, for every micro-batch.
     """
 
     def __init__(self, days: DataFrame) -> None:
+        self._days = days
         self._month = month_of("timeid").cast("string").alias("month")
-        self._days = materialize(days.select("*", self._month), "static-days", "month")
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        return materialize(self._days.select("*", self._month), "static-days", "month")
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The part of the table in the months of these rows' ``timeid``."""
         months = [row.month for row in rows.select(self._month).dropna().distinct().collect()]
-        return self._days.where(F.col("month").isin(months)).drop("month")
+        return self._stored.where(F.col("month").isin(months)).drop("month")
