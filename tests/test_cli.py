@@ -44,6 +44,14 @@ def test_training_from_a_matrix_that_lies_elsewhere(spark, tmp_path):
     assert read_published(spark, str(tmp_path / "metrics")).first().n_usable == 10
 
 
+def test_a_landing_folder_can_be_named_directly(spark, tmp_path):
+    # The file and its bad value are made up for the test.
+    files = {"100324-A-ZZ-AAA.csv": "date;Value\n2024-03-10 08:00:00;ERR\n"}
+    landing, output = write_files(tmp_path / "landing", files), str(tmp_path / "rejects")
+    main(["sensor_files_quarantine", "--flight-files", landing, "--output", output])
+    assert [row.reason for row in read_published(spark, output).collect()] == ["bad_value"]
+
+
 def test_parameters_become_options_and_any_result_can_be_kept(spark, small_fleet, tmp_path):
     main(["label_sweep", "--data", small_fleet, "--horizons", "2", "5", "--output", str(tmp_path)])
     assert {row.horizon_days for row in read_published(spark, str(tmp_path)).collect()} == {2, 5}

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from hangarcast import plans
+from hangarcast.models.tree import Tree
 from hangarcast.schemas import TABLES
 from hangarcast.session import session_defaults, session_settings
 from hangarcast.sources import FileSource, FleetData, JdbcSource, LandingFolder, SchemaMismatch
@@ -83,6 +84,14 @@ class TestSettings:
             rows = FleetData(spark).utilization()
         assert_same_rows(rows, current.select(*rows.columns))
 
+    def test_the_tree_of_a_workspace_can_score_the_fleet(self, spark, small_fleet, tmp_path):
+        workspace = plans.Workspace(spark, str(tmp_path))
+        workspace.save_tree(Tree(node_id=1, n_nonmaintenance=1, n_maintenance=3))
+        settings = source_settings("stored_tree", format="output", path=workspace.model.path)
+        with session_settings(spark, settings):
+            scores = plans.fleet_daily_scoring(spark, small_fleet)
+        assert {row.risk for row in scores.collect()} == {0.75}
+
     def test_defaults_yield_to_the_deployment_and_are_taken_back(self, spark):
         chosen, other = "spark.sql.files.openCostInBytes", "spark.sql.files.maxPartitionBytes"
         with session_settings(spark, {chosen: "1"}):
