@@ -63,7 +63,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _stored_in(folder: str, rows: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     path = f"{folder}/rows"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def _make_own_folder(spark: SparkSession, purpose: str) -> SharedPath:
