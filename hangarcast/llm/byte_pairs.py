@@ -92,6 +92,21 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, compute, "decoded binary", F.col("token_ids"))
 
 
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        known = Vocabulary(*shared.value)
+        ids = encode_texts(batch["text"], known, pattern)
+        return {"token_ids": ids, "decoded": decode_ids(ids, known.tokens)}
+
+    outputs = "token_ids array<int>, decoded binary"
+    return with_computed(docs, compute, outputs, text_column(), limit=BATCH_BYTES)
+
+
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, pattern: str) -> pa.ListArray:
     """The ids of each text of one batch."""
     find = regex.compile(pattern).findall

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.llm.arrays import lengths_of, strings_of
-from hangarcast.llm.byte_pairs import decode, encode
+from hangarcast.llm.byte_pairs import encode_and_decode
 from hangarcast.llm.context_tree import score_texts
 from hangarcast.llm.corpus import domain, mixture_levels, production_vocabulary, read_table
 from hangarcast.llm.frames import with_computed
@@ -57,15 +57,15 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 24) ->
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents and decode them again, with checksums of the ids and of the bytes."""
-    vocabulary = production_vocabulary()
-    encoded = encode(read_table(spark, data_dir, "documents"), vocabulary)
-    digested = with_computed(encoded, _id_digests, "ids_sha256 string", F.col("token_ids"))
-    return decode(digested, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents")
+    encoded = encode_and_decode(docs, production_vocabulary()).select(
         "doc_id",
+        "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    digested = with_computed(encoded, _id_digests, "ids_sha256 string", F.col("token_ids"))
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,79 +1,79 @@
-"""Small corpora for the tests. All words, insults and sources in them are made up."""
+"""Small\u0020corpora\u0020for\u0020the\u0020tests.\u0020All\u0020words,\u0020insults\u0020and\u0020sources\u0020in\u0020them\u0020are\u0020made\u0020up."""
 
-import random
-import re
-from collections.abc import Iterable
+import\u0020random
+import\u0020re
+from\u0020collections.abc\u0020import\u0020Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from hangarcast.literals import literal_table
+from\u0020hangarcast.literals\u0020import\u0020literal_table
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+DOCUMENTS\u0020=\u0020"doc_id\u0020long,\u0020text\u0020string,\u0020lang\u0020string,\u0020source\u0020string,\u0020n_chars\u0020long"
 
-SYLLABLES = {
-    "en": ["th", "er", "ing", "wh", "ou", "ed", "an", "ly"],
-    "de": ["sch", "ei", "ung", "ü", "ge", "tz", "ach", "keit"],
-    "ru": ["ст", "ов", "на", "ий", "ж", "ко", "ть", "ы"],
+SYLLABLES\u0020=\u0020{
+\u0020\u0020\u0020\u0020"en":\u0020["th",\u0020"er",\u0020"ing",\u0020"wh",\u0020"ou",\u0020"ed",\u0020"an",\u0020"ly"],
+\u0020\u0020\u0020\u0020"de":\u0020["sch",\u0020"ei",\u0020"ung",\u0020"ü",\u0020"ge",\u0020"tz",\u0020"ach",\u0020"keit"],
+\u0020\u0020\u0020\u0020"ru":\u0020["ст",\u0020"ов",\u0020"на",\u0020"ий",\u0020"ж",\u0020"ко",\u0020"ть",\u0020"ы"],
 }
-INSULTS = ["blorg", "snarf", "wumple", "grizzet"]
-
-ODD_TEXTS = [
-    None,
-    "",
-    " \t\r\n\x0b\x0c ",
-    "one",
-    "  Two\tWORDS\n",
-    "two words",
-    "ÉCOLE école \x1c a b c \x85",
-    "nul\x00byte \U0001f600\U0001f600 日本語のテキスト",
-    "12345 ... 678",
-    "la " * 40,
+INSULTS\u0020=\u0020["blorg",\u0020"snarf",\u0020"wumple",\u0020"grizzet"]
+
+ODD_TEXTS\u0020=\u0020[
+\u0020\u0020\u0020\u0020None,
+\u0020\u0020\u0020\u0020"",
+\u0020\u0020\u0020\u0020"\u0020\t\r\n\x0b\x0c\u0020",
+\u0020\u0020\u0020\u0020"one",
+\u0020\u0020\u0020\u0020"\u0020\u0020Two\tWORDS\n",
+\u0020\u0020\u0020\u0020"two\u0020words",
+\u0020\u0020\u0020\u0020"ÉCOLE\u0020école\u0020\x1c\u0020a b c\u0020\x85",
+\u0020\u0020\u0020\u0020"nul\x00byte\u0020\U0001f600\U0001f600\u0020日本語のテキスト",
+\u0020\u0020\u0020\u0020"12345\u0020...\u0020678",
+\u0020\u0020\u0020\u0020"la\u0020"\u0020*\u002040,
 ]
 
-# Names that the operators use for their own purposes, and some that are hard to quote.
-CLASHING_NAMES = ["row", "computed", "block", "key", "count", "rank", "size", "leaf", "a.b", "c`d"]
+#\u0020Names\u0020that\u0020the\u0020operators\u0020use\u0020for\u0020their\u0020own\u0020purposes,\u0020and\u0020some\u0020that\u0020are\u0020hard\u0020to\u0020quote.
+CLASHING_NAMES\u0020=\u0020["row",\u0020"computed",\u0020"block",\u0020"key",\u0020"count",\u0020"rank",\u0020"size",\u0020"leaf",\u0020"a.b",\u0020"c`d"]
 
 
-def prose(rng: random.Random, n_words: int, lang: str = "en") -> str:
-    """Words of a language, a few of which are far commoner than the rest."""
-    lengths = rng.choices([1, 2, 3, 4], k=n_words)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=length)) for length in lengths)
+def\u0020prose(rng:\u0020random.Random,\u0020n_words:\u0020int,\u0020lang:\u0020str\u0020=\u0020"en")\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""Words\u0020of\u0020a\u0020language,\u0020a\u0020few\u0020of\u0020which\u0020are\u0020far\u0020commoner\u0020than\u0020the\u0020rest."""
+\u0020\u0020\u0020\u0020lengths\u0020=\u0020rng.choices([1,\u00202,\u00203,\u00204],\u0020k=n_words)
+\u0020\u0020\u0020\u0020return\u0020"\u0020".join("".join(rng.choices(SYLLABLES[lang],\u0020k=length))\u0020for\u0020length\u0020in\u0020lengths)
 
 
-def edited(rng: random.Random, text: str, n_edits: int) -> str:
-    """A near copy, in which some words are replaced."""
-    words = text.split()
-    for _ in range(n_edits):
-        words[rng.randrange(len(words))] = f"x{rng.randrange(20)}"
-    return " ".join(words)
+def\u0020edited(rng:\u0020random.Random,\u0020text:\u0020str,\u0020n_edits:\u0020int)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020"""A\u0020near\u0020copy,\u0020in\u0020which\u0020some\u0020words\u0020are\u0020replaced."""
+\u0020\u0020\u0020\u0020words\u0020=\u0020text.split()
+\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(n_edits):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020words[rng.randrange(len(words))]\u0020=\u0020f"x{rng.randrange(20)}"
+\u0020\u0020\u0020\u0020return\u0020"\u0020".join(words)
 
 
-def junk(rng: random.Random) -> str:
-    words = prose(rng, rng.randint(30, 90)).split()
-    shouted = " ".join(f"{word.upper()}!!" for word in words)
-    return rng.choice([shouted, " | ".join(words), " ".join(words[:1] * 40 + words[1:2] * 30)])
+def\u0020junk(rng:\u0020random.Random)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020words\u0020=\u0020prose(rng,\u0020rng.randint(30,\u002090)).split()
+\u0020\u0020\u0020\u0020shouted\u0020=\u0020"\u0020".join(f"{word.upper()}!!"\u0020for\u0020word\u0020in\u0020words)
+\u0020\u0020\u0020\u0020return\u0020rng.choice([shouted,\u0020"\u0020|\u0020".join(words),\u0020"\u0020".join(words[:1]\u0020*\u002040\u0020+\u0020words[1:2]\u0020*\u002030)])
 
 
-def insulting(rng: random.Random, text: str) -> str:
-    return " ".join([text, *rng.sample(INSULTS, 2)])
+def\u0020insulting(rng:\u0020random.Random,\u0020text:\u0020str)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020return\u0020"\u0020".join([text,\u0020*rng.sample(INSULTS,\u00202)])
 
 
-def words_in(text: str | None) -> list[str]:
-    lowered = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
-    return re.findall(r"[^\x20\x09-\x0D]+", lowered)
+def\u0020words_in(text:\u0020str\u0020|\u0020None)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020lowered\u0020=\u0020re.sub("[A-Z]",\u0020lambda\u0020match:\u0020match[0].lower(),\u0020text\u0020or\u0020"")
+\u0020\u0020\u0020\u0020return\u0020re.findall(r"[^\x20\x09-\x0D]+",\u0020lowered)
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
-    """Texts numbered from 0, in several partitions."""
-    docs = literal_table(spark, enumerate(texts), "doc_id long, text string")
-    return docs.repartition(3, "doc_id")
+def\u0020documents(spark:\u0020SparkSession,\u0020texts:\u0020Iterable[str\u0020|\u0020None])\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Texts\u0020numbered\u0020from\u00200,\u0020in\u0020several\u0020partitions."""
+\u0020\u0020\u0020\u0020docs\u0020=\u0020literal_table(spark,\u0020enumerate(texts),\u0020"doc_id\u0020long,\u0020text\u0020string")
+\u0020\u0020\u0020\u0020return\u0020docs.repartition(3,\u0020"doc_id")
 
 
-def with_clashes(rows: DataFrame, *more_names: str) -> DataFrame:
-    """Add columns whose names could be mistaken for an operator's own; each holds its name."""
-    return rows.select("*", *(F.lit(name).alias(name) for name in [*CLASHING_NAMES, *more_names]))
+def\u0020with_clashes(rows:\u0020DataFrame,\u0020*more_names:\u0020str)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Add\u0020columns\u0020whose\u0020names\u0020could\u0020be\u0020mistaken\u0020for\u0020an\u0020operator's\u0020own;\u0020each\u0020holds\u0020its\u0020name."""
+\u0020\u0020\u0020\u0020return\u0020rows.select("*",\u0020*(F.lit(name).alias(name)\u0020for\u0020name\u0020in\u0020[*CLASHING_NAMES,\u0020*more_names]))
 
 
-def clashes_survived(row) -> bool:
-    return all(row[name] == name for name in CLASHING_NAMES)
+def\u0020clashes_survived(row)\u0020->\u0020bool:
+\u0020\u0020\u0020\u0020return\u0020all(row[name]\u0020==\u0020name\u0020for\u0020name\u0020in\u0020CLASHING_NAMES)

@@ -1,90 +1,90 @@
-import math
-import random
-from collections import Counter
+import\u0020math
+import\u0020random
+from\u0020collections\u0020import\u0020Counter
 
-import pytest
-import regex
+import\u0020pytest
+import\u0020regex
 
-from hangarcast.literals import literal_table
-from hangarcast.llm import queries
-from hangarcast.llm.corpus import read_table
-from hangarcast.llm.languages import fit_language_model, identify_languages
-from tests.llm.samples import SYLLABLES, clashes_survived, documents, prose, with_clashes
+from\u0020hangarcast.literals\u0020import\u0020literal_table
+from\u0020hangarcast.llm\u0020import\u0020queries
+from\u0020hangarcast.llm.corpus\u0020import\u0020read_table
+from\u0020hangarcast.llm.languages\u0020import\u0020fit_language_model,\u0020identify_languages
+from\u0020tests.llm.samples\u0020import\u0020SYLLABLES,\u0020clashes_survived,\u0020documents,\u0020prose,\u0020with_clashes
 
-LABELLED = "text string, lang string"
+LABELLED\u0020=\u0020"text\u0020string,\u0020lang\u0020string"
 
 
-def ngrams(text):
-    spelled = " " + "".join(f"{word} " for word in regex.findall(r"\p{L}+", (text or "").lower()))
-    return Counter(spelled[i : i + n] for n in (1, 2, 3) for i in range(len(spelled) - n + 1))
+def\u0020ngrams(text):
+\u0020\u0020\u0020\u0020spelled\u0020=\u0020"\u0020"\u0020+\u0020"".join(f"{word}\u0020"\u0020for\u0020word\u0020in\u0020regex.findall(r"\p{L}+",\u0020(text\u0020or\u0020"").lower()))
+\u0020\u0020\u0020\u0020return\u0020Counter(spelled[i\u0020:\u0020i\u0020+\u0020n]\u0020for\u0020n\u0020in\u0020(1,\u00202,\u00203)\u0020for\u0020i\u0020in\u0020range(len(spelled)\u0020-\u0020n\u0020+\u00201))
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    rng = random.Random(0)
-    rows = [(prose(rng, 80, lang), lang) for lang in list(SYLLABLES) * 10]
-    odd_rows = [(None, "en"), ("", "de"), ("no language", None), rows[0]]
-    return fit_language_model(with_clashes(literal_table(spark, rows + odd_rows, LABELLED)))
-
-
-def test_posteriors_are_those_of_naive_bayes(spark):
-    rows = [("The other thing", "en"), ("an ether", "en"), ("Eine Tür, ein Tor!", "de")]
-    texts = ["the", "tor 42 TOR", "e", "Über-ding"]
-    model = fit_language_model(literal_table(spark, rows, LABELLED), 3, hash_bits=22)
-    for row in identify_languages(documents(spark, texts), model).collect():
-        joint = {}
-        for lang in ("de", "en"):
-            own = [ngrams(text) for text, label in rows if label == lang]
-            counts = sum(own, Counter())
-            evidence = sum(
-                times * math.log((counts[gram] + 0.1) / (counts.total() + 0.1 * 2**22))
-                for gram, times in ngrams(row.text).items()
-            )
-            joint[lang] = len(own) * math.exp(evidence / 3)
-        assert row.lang_pred == max(joint, key=joint.get)
-        assert row.score == pytest.approx(max(joint.values()) / sum(joint.values()), rel=1e-4)
-
-
-def test_unseen_texts_of_any_length_get_their_language(spark, model):
-    rng = random.Random(1)
-    wanted = [(lang, n_words) for lang in SYLLABLES for n_words in (3, 50, 100_000)]
-    docs = documents(spark, [prose(rng, n_words, lang) for lang, n_words in wanted])
-    found = identify_languages(docs, model).orderBy("doc_id").select("lang_pred").collect()
-    assert [row.lang_pred for row in found] == [lang for lang, _ in wanted]
-
-
-def test_the_end_of_a_text_counts_like_its_start(spark, model):
-    rng = random.Random(2)
-    docs = documents(spark, [f"{prose(rng, 20_000, 'en')} {prose(rng, 60_000, 'de')}"])
-    assert identify_languages(docs, model).first().lang_pred == "de"
-
-
-def test_texts_without_letters_are_undetermined_and_other_columns_stay(spark, model):
-    docs = with_clashes(documents(spark, [None, "", " ", "12 + 3", "́\U0001f600"]), "SCORE")
-    rows = identify_languages(docs.union(docs), model).collect()
-    assert [(row.lang_pred, row.score) for row in rows] == [("und", 0)] * 10
-    assert all(map(clashes_survived, rows))
-
-
-def test_a_tie_goes_to_the_first_language(spark):
-    model = fit_language_model(literal_table(spark, [("same", "b"), ("same", "a")], LABELLED))
-    row = identify_languages(documents(spark, ["same"]), model).first()
-    assert (row.lang_pred, row.score) == ("a", 0.5)
-
-
-def test_empty_tables(spark, model):
-    assert identify_languages(documents(spark, []), model).collect() == []
-    untaught = fit_language_model(literal_table(spark, [], LABELLED))
-    assert identify_languages(documents(spark, ["words"]), untaught).first().lang_pred == "und"
-
-
-def test_a_matrix_too_large_to_broadcast_is_refused(spark):
-    docs = literal_table(spark, [("a", "x"), ("b", "y"), ("c", "z")], LABELLED)
-    with pytest.raises(ValueError, match="languages"):
-        fit_language_model(docs, hash_bits=24)
-
-
-def test_held_out_accuracy_of_the_job(spark, medium_corpus):
-    predicted = queries.language_predictions(spark, medium_corpus).where("held_out")
-    rows = predicted.join(read_table(spark, medium_corpus, "documents"), "doc_id").collect()
-    assert sum(row.lang == row.lang_pred for row in rows) >= 0.97 * len(rows) > 100
+def\u0020model(spark):
+\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(0)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[(prose(rng,\u002080,\u0020lang),\u0020lang)\u0020for\u0020lang\u0020in\u0020list(SYLLABLES)\u0020*\u002010]
+\u0020\u0020\u0020\u0020odd_rows\u0020=\u0020[(None,\u0020"en"),\u0020("",\u0020"de"),\u0020("no\u0020language",\u0020None),\u0020rows[0]]
+\u0020\u0020\u0020\u0020return\u0020fit_language_model(with_clashes(literal_table(spark,\u0020rows\u0020+\u0020odd_rows,\u0020LABELLED)))
+
+
+def\u0020test_posteriors_are_those_of_naive_bayes(spark):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[("The\u0020other\u0020thing",\u0020"en"),\u0020("an\u0020ether",\u0020"en"),\u0020("Eine\u0020Tür,\u0020ein\u0020Tor!",\u0020"de")]
+\u0020\u0020\u0020\u0020texts\u0020=\u0020["the",\u0020"tor\u002042\u0020TOR",\u0020"e",\u0020"Über-ding"]
+\u0020\u0020\u0020\u0020model\u0020=\u0020fit_language_model(literal_table(spark,\u0020rows,\u0020LABELLED),\u00203,\u0020hash_bits=22)
+\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020identify_languages(documents(spark,\u0020texts),\u0020model).collect():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020joint\u0020=\u0020{}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020lang\u0020in\u0020("de",\u0020"en"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020own\u0020=\u0020[ngrams(text)\u0020for\u0020text,\u0020label\u0020in\u0020rows\u0020if\u0020label\u0020==\u0020lang]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020counts\u0020=\u0020sum(own,\u0020Counter())
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020evidence\u0020=\u0020sum(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020times\u0020*\u0020math.log((counts[gram]\u0020+\u00200.1)\u0020/\u0020(counts.total()\u0020+\u00200.1\u0020*\u00202**22))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020gram,\u0020times\u0020in\u0020ngrams(row.text).items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020joint[lang]\u0020=\u0020len(own)\u0020*\u0020math.exp(evidence\u0020/\u00203)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.lang_pred\u0020==\u0020max(joint,\u0020key=joint.get)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.score\u0020==\u0020pytest.approx(max(joint.values())\u0020/\u0020sum(joint.values()),\u0020rel=1e-4)
+
+
+def\u0020test_unseen_texts_of_any_length_get_their_language(spark,\u0020model):
+\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(1)
+\u0020\u0020\u0020\u0020wanted\u0020=\u0020[(lang,\u0020n_words)\u0020for\u0020lang\u0020in\u0020SYLLABLES\u0020for\u0020n_words\u0020in\u0020(3,\u002050,\u0020100_000)]
+\u0020\u0020\u0020\u0020docs\u0020=\u0020documents(spark,\u0020[prose(rng,\u0020n_words,\u0020lang)\u0020for\u0020lang,\u0020n_words\u0020in\u0020wanted])
+\u0020\u0020\u0020\u0020found\u0020=\u0020identify_languages(docs,\u0020model).orderBy("doc_id").select("lang_pred").collect()
+\u0020\u0020\u0020\u0020assert\u0020[row.lang_pred\u0020for\u0020row\u0020in\u0020found]\u0020==\u0020[lang\u0020for\u0020lang,\u0020_\u0020in\u0020wanted]
+
+
+def\u0020test_the_end_of_a_text_counts_like_its_start(spark,\u0020model):
+\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(2)
+\u0020\u0020\u0020\u0020docs\u0020=\u0020documents(spark,\u0020[f"{prose(rng,\u002020_000,\u0020'en')}\u0020{prose(rng,\u002060_000,\u0020'de')}"])
+\u0020\u0020\u0020\u0020assert\u0020identify_languages(docs,\u0020model).first().lang_pred\u0020==\u0020"de"
+
+
+def\u0020test_texts_without_letters_are_undetermined_and_other_columns_stay(spark,\u0020model):
+\u0020\u0020\u0020\u0020docs\u0020=\u0020with_clashes(documents(spark,\u0020[None,\u0020"",\u0020"\u0020",\u0020"12\u0020+\u00203",\u0020"\u0301\U0001f600"]),\u0020"SCORE")
+\u0020\u0020\u0020\u0020rows\u0020=\u0020identify_languages(docs.union(docs),\u0020model).collect()
+\u0020\u0020\u0020\u0020assert\u0020[(row.lang_pred,\u0020row.score)\u0020for\u0020row\u0020in\u0020rows]\u0020==\u0020[("und",\u00200)]\u0020*\u002010
+\u0020\u0020\u0020\u0020assert\u0020all(map(clashes_survived,\u0020rows))
+
+
+def\u0020test_a_tie_goes_to_the_first_language(spark):
+\u0020\u0020\u0020\u0020model\u0020=\u0020fit_language_model(literal_table(spark,\u0020[("same",\u0020"b"),\u0020("same",\u0020"a")],\u0020LABELLED))
+\u0020\u0020\u0020\u0020row\u0020=\u0020identify_languages(documents(spark,\u0020["same"]),\u0020model).first()
+\u0020\u0020\u0020\u0020assert\u0020(row.lang_pred,\u0020row.score)\u0020==\u0020("a",\u00200.5)
+
+
+def\u0020test_empty_tables(spark,\u0020model):
+\u0020\u0020\u0020\u0020assert\u0020identify_languages(documents(spark,\u0020[]),\u0020model).collect()\u0020==\u0020[]
+\u0020\u0020\u0020\u0020untaught\u0020=\u0020fit_language_model(literal_table(spark,\u0020[],\u0020LABELLED))
+\u0020\u0020\u0020\u0020assert\u0020identify_languages(documents(spark,\u0020["words"]),\u0020untaught).first().lang_pred\u0020==\u0020"und"
+
+
+def\u0020test_a_matrix_too_large_to_broadcast_is_refused(spark):
+\u0020\u0020\u0020\u0020docs\u0020=\u0020literal_table(spark,\u0020[("a",\u0020"x"),\u0020("b",\u0020"y"),\u0020("c",\u0020"z")],\u0020LABELLED)
+\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="languages"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020fit_language_model(docs,\u0020hash_bits=24)
+
+
+def\u0020test_held_out_accuracy_of_the_job(spark,\u0020medium_corpus):
+\u0020\u0020\u0020\u0020predicted\u0020=\u0020queries.language_predictions(spark,\u0020medium_corpus).where("held_out")
+\u0020\u0020\u0020\u0020rows\u0020=\u0020predicted.join(read_table(spark,\u0020medium_corpus,\u0020"documents"),\u0020"doc_id").collect()
+\u0020\u0020\u0020\u0020assert\u0020sum(row.lang\u0020==\u0020row.lang_pred\u0020for\u0020row\u0020in\u0020rows)\u0020>=\u00200.97\u0020*\u0020len(rows)\u0020>\u0020100

@@ -37,7 +37,7 @@ def brute_force(texts, n_words, threshold):
 
 
 def tricky_texts():
-    """Odd texts, a large group of near copies, a chain, boilerplate, and a pair on the threshold."""
+    """Odd texts, many near copies, a chain, boilerplate, and a pair on the threshold."""
     rng = random.Random(0)
     original, notice, chain = prose(rng, 90), prose(rng, 40), [prose(rng, 70)]
     for _ in range(25):

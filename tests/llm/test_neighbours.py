@@ -39,7 +39,8 @@ def test_recall_of_the_job_against_brute_force(spark, data_root):
     found = scores_by_pair(queries.nearest_embeddings(spark, folder).collect())
     assert len(found) == len(exact)
     assert len(found.keys() & exact.keys()) >= 0.97 * len(exact)
-    assert all(found[pair] == pytest.approx(exact[pair], abs=1e-14) for pair in found.keys() & exact)
+    for pair in found.keys() & exact.keys():
+        assert found[pair] == pytest.approx(exact[pair], abs=1e-14)
 
 
 def test_wide_bounds_make_the_search_exact_over_many_blocks(spark):

@@ -86,5 +86,6 @@ def test_pruning_skips_most_documents_and_loses_no_hit():
         best = np.lexsort([doc_ids, -totals])[:10]
         for threshold in (0, totals[best[-1]]):
             hits, found = lists.search(wanted, 10, threshold)
-            assert (hits.tolist(), found.tolist()) == (doc_ids[best].tolist(), totals[best].tolist())
+            assert hits.tolist() == doc_ids[best].tolist()
+            assert found.tolist() == totals[best].tolist()
     assert lists.n_evaluated < 0.1 * 40 * 5000
