@@ -8,7 +8,7 @@ that they were given, whatever these are called, and every stage turns no rows i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.llm.byte_pairs import decode, encode
+from hangarcast.llm.byte_pairs import encode_and_decode
 from hangarcast.llm.corpus import mixture_levels, production_vocabulary, read_table
 from hangarcast.llm.frames import packed, text_column, unpacked
 from hangarcast.llm.languages import UNDETERMINED, fit_language_model, identify_languages
@@ -60,9 +60,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ids, and tell whether they decode to its text; null is empty."""
-    vocabulary = production_vocabulary()
     texts = docs.select("doc_id", "lang", "source", text_column())
-    return decode(encode(texts, vocabulary), vocabulary).select(
+    return encode_and_decode(texts, production_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
