@@ -71,3 +71,6 @@ def slices(rows: pa.RecordBatch | pa.Table, column: str, limit: int) -> Iterator
         marks = np.linspace(0, offsets[-1], -(-offsets[-1] // limit) + 1)
         for start, stop in pairwise(np.unique(np.searchsorted(offsets, marks))):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and Arrow would keep the memory of its largest slice in it.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
