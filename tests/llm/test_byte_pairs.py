@@ -1,76 +1,78 @@
-import\u0020hashlib
-import\u0020random
+import hashlib
+import random
 
-import\u0020numpy\u0020as\u0020np
-import\u0020pyarrow\u0020as\u0020pa
-import\u0020pytest
-import\u0020tiktoken
+import numpy as np
+import pyarrow as pa
+import pytest
+import tiktoken
 
-from\u0020hangarcast.literals\u0020import\u0020literal_table
-from\u0020hangarcast.llm\u0020import\u0020queries
-from\u0020hangarcast.llm.byte_pairs\u0020import\u0020SPLIT_PATTERN,\u0020decode,\u0020encode,\u0020encode_texts,\u0020vocabulary_of
-from\u0020hangarcast.llm.corpus\u0020import\u0020read_table
-from\u0020tests.llm.samples\u0020import\u0020ODD_TEXTS,\u0020clashes_survived,\u0020documents,\u0020prose,\u0020with_clashes
+from hangarcast.literals import literal_table
+from hangarcast.llm import queries
+from hangarcast.llm.byte_pairs import SPLIT_PATTERN, decode, encode, encode_texts, vocabulary_of
+from hangarcast.llm.corpus import read_table
+from tests.llm.samples import ODD_TEXTS, clashes_survived, documents, prose, with_clashes
 
-BYTE_RANKS\u0020=\u0020{bytes([byte]):\u0020byte\u0020for\u0020byte\u0020in\u0020range(256)}
+BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
 
 
-def\u0020test_random_texts_get_the_ids_of_tiktoken(vocabulary,\u0020tiktoken_encoding):
-\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(0)
-\u0020\u0020\u0020\u0020alphabet\u0020=\u0020[*"aabst'\u0020\u0020\n\t\r.,0189éßжñ日本\x00\x1c\x1f\x85\xa0 \u0301²Ⅷ\U0001f600",\u0020"'ll"]
-\u0020\u0020\u0020\u0020texts\u0020=\u0020["".join(rng.choices(alphabet,\u0020k=rng.randrange(80)))\u0020for\u0020_\u0020in\u0020range(3000)]
-\u0020\u0020\u0020\u0020texts\u0020+=\u0020["a"\u0020*\u0020size\u0020for\u0020size\u0020in\u0020(*range(1,\u002070),\u00205000)]\u0020+\u0020["\u0020"\u0020*\u0020999,\u0020"-"\u0020*\u00201024,\u0020"日本"\u0020*\u0020700]
-\u0020\u0020\u0020\u0020ids\u0020=\u0020encode_texts(pa.array(texts),\u0020vocabulary,\u0020SPLIT_PATTERN).to_pylist()
-\u0020\u0020\u0020\u0020assert\u0020ids\u0020==\u0020[tiktoken_encoding.encode_ordinary(text)\u0020for\u0020text\u0020in\u0020texts]
+def test_random_texts_get_the_ids_of_tiktoken(vocabulary, tiktoken_encoding):
+    rng = random.Random(0)
+    spaces = "  \n\t\r\x00\x1c\x1f\x85\xa0\N{LINE SEPARATOR}"
+    alphabet = [*spaces, *"aabst'.,0189éßжñ日本²Ⅷ\N{COMBINING ACUTE ACCENT}\U0001f600", "'ll"]
+    texts = ["".join(rng.choices(alphabet, k=rng.randrange(80))) for _ in range(3000)]
+    texts += ["a" * size for size in (*range(1, 70), 5000)]
+    texts += [" " * 999, "-" * 1024, "日本" * 700]
+    ids = encode_texts(pa.array(texts), vocabulary, SPLIT_PATTERN).to_pylist()
+    assert ids == [tiktoken_encoding.encode_ordinary(text) for text in texts]
 
 
-def\u0020test_any_ranks_merge_as_in_tiktoken_even_if_no_training_could_give_them():
-\u0020\u0020\u0020\u0020rng\u0020=\u0020random.Random(1)
-\u0020\u0020\u0020\u0020texts\u0020=\u0020["".join(rng.choices("ab",\u0020k=rng.randrange(1,\u002040)))\u0020for\u0020_\u0020in\u0020range(500)]
-\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(10):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tokens\u0020=\u0020dict.fromkeys(bytes(rng.choices(b"ab",\u0020k=rng.randint(2,\u00205)))\u0020for\u0020_\u0020in\u0020range(25))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ranks\u0020=\u0020BYTE_RANKS\u0020|\u0020{token:\u0020256\u0020+\u0020rank\u0020for\u0020rank,\u0020token\u0020in\u0020enumerate(tokens)}
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020expected\u0020=\u0020tiktoken.Encoding("test",\u0020pat_str=".+",\u0020mergeable_ranks=ranks,\u0020special_tokens={})
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ids\u0020=\u0020encode_texts(pa.array(texts),\u0020vocabulary_of(ranks),\u0020".+").to_pylist()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020ids\u0020==\u0020[expected.encode_ordinary(text)\u0020for\u0020text\u0020in\u0020texts]
+def test_any_ranks_merge_as_in_tiktoken_even_if_no_training_could_give_them():
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("ab", k=rng.randrange(1, 40))) for _ in range(500)]
+    for _ in range(10):
+        tokens = dict.fromkeys(bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(25))
+        ranks = BYTE_RANKS | {token: 256 + rank for rank, token in enumerate(tokens)}
+        expected = tiktoken.Encoding("test", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+        ids = encode_texts(pa.array(texts), vocabulary_of(ranks), ".+").to_pylist()
+        assert ids == [expected.encode_ordinary(text) for text in texts]
 
 
-def\u0020test_the_leftmost_of_equal_pairs_merges_first():
-\u0020\u0020\u0020\u0020vocabulary\u0020=\u0020vocabulary_of(BYTE_RANKS\u0020|\u0020{b"aa":\u0020256})
-\u0020\u0020\u0020\u0020assert\u0020encode_texts(pa.array(["aaa"]),\u0020vocabulary,\u0020".+").to_pylist()\u0020==\u0020[[256,\u0020ord("a")]]
+def test_the_leftmost_of_equal_pairs_merges_first():
+    vocabulary = vocabulary_of(BYTE_RANKS | {b"aa": 256})
+    assert encode_texts(pa.array(["aaa"]), vocabulary, ".+").to_pylist() == [[256, ord("a")]]
 
 
-def\u0020test_ranks_must_cover_every_byte():
-\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="256"):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020vocabulary_of({b"a":\u00200})
+def test_ranks_must_cover_every_byte():
+    with pytest.raises(ValueError, match="256"):
+        vocabulary_of({b"a": 0})
 
 
-def\u0020test_odd_rows_make_the_round_trip(spark,\u0020vocabulary,\u0020tiktoken_encoding):
-\u0020\u0020\u0020\u0020texts\u0020=\u0020[*ODD_TEXTS,\u0020"<|endoftext|>",\u0020prose(random.Random(2),\u0020300_000,\u0020"ru")]
-\u0020\u0020\u0020\u0020docs\u0020=\u0020with_clashes(documents(spark,\u0020texts),\u0020"token_ids",\u0020"decoded")
-\u0020\u0020\u0020\u0020rows\u0020=\u0020decode(encode(docs.union(docs),\u0020vocabulary),\u0020vocabulary).collect()
-\u0020\u0020\u0020\u0020assert\u0020len(rows)\u0020==\u00202\u0020*\u0020len(texts)
-\u0020\u0020\u0020\u0020for\u0020row\u0020in\u0020rows:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.token_ids\u0020==\u0020tiktoken_encoding.encode_ordinary(row.text\u0020or\u0020"")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020row.decoded\u0020==\u0020(row.text\u0020or\u0020"").encode()
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020clashes_survived(row)
+def test_odd_rows_make_the_round_trip(spark, vocabulary, tiktoken_encoding):
+    texts = [*ODD_TEXTS, "<|endoftext|>", prose(random.Random(2), 300_000, "ru")]
+    docs = with_clashes(documents(spark, texts), "token_ids", "decoded")
+    rows = decode(encode(docs.union(docs), vocabulary), vocabulary).collect()
+    assert len(rows) == 2 * len(texts)
+    for row in rows:
+        assert row.token_ids == tiktoken_encoding.encode_ordinary(row.text or "")
+        assert row.decoded == (row.text or "").encode()
+        assert clashes_survived(row)
 
 
-def\u0020test_unknown_ids_decode_to_null(spark,\u0020vocabulary):
-\u0020\u0020\u0020\u0020lists\u0020=\u0020[(None,),\u0020([0,\u0020None],),\u0020([-1],),\u0020([len(vocabulary.tokens)],),\u0020([],),\u0020([0],)]
-\u0020\u0020\u0020\u0020rows\u0020=\u0020decode(literal_table(spark,\u0020lists,\u0020"token_ids\u0020array<int>"),\u0020vocabulary).collect()
-\u0020\u0020\u0020\u0020assert\u0020[row.decoded\u0020for\u0020row\u0020in\u0020rows]\u0020==\u0020[None,\u0020None,\u0020None,\u0020None,\u0020b"",\u0020b"!"]
+def test_unknown_ids_decode_to_null(spark, vocabulary):
+    lists = [(None,), ([0, None],), ([-1],), ([len(vocabulary.tokens)],), ([],), ([0],)]
+    rows = decode(literal_table(spark, lists, "token_ids array<int>"), vocabulary).collect()
+    assert [row.decoded for row in rows] == [None, None, None, None, b"", b"!"]
 
 
-def\u0020test_an_empty_table_stays_empty(spark,\u0020vocabulary):
-\u0020\u0020\u0020\u0020assert\u0020decode(encode(documents(spark,\u0020[]),\u0020vocabulary),\u0020vocabulary).collect()\u0020==\u0020[]
+def test_an_empty_table_stays_empty(spark, vocabulary):
+    assert decode(encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 
-def\u0020test_the_checksums_of_the_job(spark,\u0020small_corpus,\u0020tiktoken_encoding):
-\u0020\u0020\u0020\u0020def\u0020digests(text):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020ids\u0020=\u0020np.array(tiktoken_encoding.encode_ordinary(text),\u0020"<u4")
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020len(ids),\u0020hashlib.sha256(ids).hexdigest(),\u0020hashlib.sha256(text.encode()).hexdigest()
+def test_the_checksums_of_the_job(spark, small_corpus, tiktoken_encoding):
+    def digests(text):
+        ids = np.array(tiktoken_encoding.encode_ordinary(text), "<u4")
+        return len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-\u0020\u0020\u0020\u0020docs\u0020=\u0020read_table(spark,\u0020small_corpus,\u0020"documents").collect()
-\u0020\u0020\u0020\u0020rows\u0020=\u0020queries.token_round_trip(spark,\u0020small_corpus).collect()
-\u0020\u0020\u0020\u0020assert\u0020sorted(rows)\u0020==\u0020sorted((doc.doc_id,\u0020*digests(doc.text))\u0020for\u0020doc\u0020in\u0020docs)
+    docs = read_table(spark, small_corpus, "documents").collect()
+    rows = queries.token_round_trip(spark, small_corpus).collect()
+    assert sorted(rows) == sorted((doc.doc_id, *digests(doc.text)) for doc in docs)
