@@ -30,6 +30,18 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for operators that do far more with a text than it costs to move it.
+
+    A single file may not be divisible, and so is dealt out to the cores, in a repeatable order.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    if len(docs.inputFiles()) != 1:
+        return docs
+    n_tasks = spark.sparkContext.defaultParallelism
+    return docs.repartition(n_tasks, "doc_id").sortWithinPartitions("doc_id")
+
+
 def production_vocabulary(folder: str | None = None) -> Vocabulary:
     """The multilingual byte vocabulary in ``folder``, or in the one that TOKENIZER_DIR names."""
     return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))

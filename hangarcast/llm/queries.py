@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from hangarcast.llm.arrays import lengths_of, strings_of
 from hangarcast.llm.byte_pairs import encode_and_decode
 from hangarcast.llm.context_tree import score_texts
-from hangarcast.llm.corpus import domain, mixture_levels, production_vocabulary, read_table
+from hangarcast.llm.corpus import (
+    domain,
+    mixture_levels,
+    production_vocabulary,
+    read_documents,
+    read_table,
+)
 from hangarcast.llm.frames import with_computed
 from hangarcast.llm.languages import fit_language_model, identify_languages
 from hangarcast.llm.mixing import mix, word_tokens
@@ -30,12 +36,12 @@ RECORD_OVERHEAD = 8
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a byte model learned from nine tenths of them."""
-    return score_texts(read_table(spark, data_dir, "documents"), _held_out(10))
+    return score_texts(read_documents(spark, data_dir), _held_out(10))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of all documents, after learning from four fifths of them."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     predicted = identify_languages(docs, fit_language_model(docs.where(~_held_out(5))))
     return predicted.select("doc_id", _held_out(5).alias("held_out"), "lang_pred", "score")
 
@@ -57,7 +63,7 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 24) ->
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents and decode them again, with checksums of the ids and of the bytes."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     encoded = encode_and_decode(docs, production_vocabulary()).select(
         "doc_id",
         "token_ids",
@@ -70,7 +76,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the quality and toxicity of all documents, and say which to keep."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     rated = rate_quality(docs, fit_quality_model(docs, read_table(spark, data_dir, "labels")))
     return rated.select("doc_id", "quality_score", "toxic_score", "keep")
 
@@ -91,12 +97,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share 85% of their runs of four words, directly or in a chain."""
-    return jaccard_groups(read_table(spark, data_dir, "documents"), n_words=4, threshold=0.85)
+    return jaccard_groups(read_documents(spark, data_dir), n_words=4, threshold=0.85)
 
 
 def best_matching_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Search all documents by BM25 for the whole text of every fiftieth."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     asked = docs.where(F.col("doc_id") % QUERY_SPACING == 0)
     index = materialize(build_text_index(docs), "text-index")
     return search(index, asked.select(F.col("doc_id").alias("query_id"), "text"), k)

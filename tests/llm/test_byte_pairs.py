@@ -18,7 +18,8 @@ BYTE_RANKS = {bytes([byte]): byte for byte in range(256)}
 def test_random_texts_get_the_ids_of_tiktoken(vocabulary, tiktoken_encoding):
     rng = random.Random(0)
     spaces = "  \n\t\r\x00\x1c\x1f\x85\xa0\N{LINE SEPARATOR}"
-    alphabet = [*spaces, *"aabst'.,0189éßжñ日本²Ⅷ\N{COMBINING ACUTE ACCENT}\U0001f600", "'ll"]
+    others = "aabst'.,0189éßжñ日本²Ⅷ\N{COMBINING ACUTE ACCENT}\U0001f600"
+    alphabet = [*spaces, *others, "'ll"]
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(80))) for _ in range(3000)]
     texts += ["a" * size for size in (*range(1, 70), 5000)]
     texts += [" " * 999, "-" * 1024, "日本" * 700]
