@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.llm.byte_pairs import encode_and_decode
-from hangarcast.llm.corpus import mixture_levels, production_vocabulary, read_table
+from hangarcast.llm.corpus import mixture_levels, production_vocabulary, read_documents, read_table
 from hangarcast.llm.frames import packed, text_column, unpacked
 from hangarcast.llm.languages import UNDETERMINED, fit_language_model, identify_languages
 from hangarcast.llm.mixing import mix, word_tokens
@@ -82,7 +82,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the tokenized mixture."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
