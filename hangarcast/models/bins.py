@@ -26,24 +26,23 @@ class Bins:
 
     edges: Mapping[str, Sequence[float]]
 
-    @property
-    def n_combinations(self) -> int:
-        return math.prod(len(edges) + 1 for edges in self.edges.values())
-
     def number(self, rows: DataFrame) -> DataFrame:
         """Replace the value of each feature by the number of its bin."""
-        buckets = {feature: f"_{feature}_bucket" for feature in self.edges}
+        bucketizer = self.bucketizer()
+        buckets = zip(self.edges, bucketizer.getOutputCols(), strict=True)
+        # The cast drops the metadata by which MLlib would take bins for unordered categories.
+        numbers = {feature: F.col(bucket).cast("int") for feature, bucket in buckets}
+        return bucketizer.transform(rows).withColumns(numbers).select(*rows.columns)
+
+    def bucketizer(self) -> Bucketizer:
+        """The MLlib stage that adds the number of each feature's bin."""
         # A bucket includes its lower limit, whereas a value on an edge belongs to the bin below.
         limits = [
             [-math.inf, *(math.nextafter(edge, math.inf) for edge in edges), math.inf]
             for edges in self.edges.values()
         ]
-        bucketizer = Bucketizer(
-            splitsArray=limits, inputCols=list(buckets), outputCols=list(buckets.values())
-        )
-        # The cast drops the metadata by which MLlib would take bins for unordered categories.
-        numbers = {feature: F.col(bucket).cast("int") for feature, bucket in buckets.items()}
-        return bucketizer.transform(rows).withColumns(numbers).select(*rows.columns)
+        buckets = [f"{feature}_bin" for feature in self.edges]
+        return Bucketizer(splitsArray=limits, inputCols=list(self.edges), outputCols=buckets)
 
     def threshold(self, feature: str, cut: float) -> float:
         """The value that divides rows just as ``cut`` divides their bin numbers."""

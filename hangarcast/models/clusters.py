@@ -4,6 +4,7 @@ The many iterations in which the centres find their places run on a summary: one
 for each occupied cell of a fine grid. A few passes over the rows themselves then settle them.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -24,6 +25,8 @@ MAX_ITERATIONS = 200
 
 Centres = Sequence[Sequence[float]]
 
+logger = logging.getLogger(__name__)
+
 
 def standardized(rows: DataFrame) -> DataFrame:
     """Scale each feature to mean 0 and standard deviation 1; a constant one becomes 0."""
@@ -84,6 +87,7 @@ def _settled(points: DataFrame, centres: Centres) -> Centres:
         if n_moved <= UNSETTLED_SHARE * n_rows:
             return previous
         previous, centres = centres, [[row[name] for name in FEATURES] for row in sorted(clusters)]
+    logger.warning("the clusters have not settled after %d passes over the rows", MAX_ITERATIONS)
     return centres
 
 

@@ -3,7 +3,8 @@
 A tree cannot tell apart rows whose features fall in the same bins. It learns just the same from
 one weighted *cell* per combination of bins and target, and the number of cells has a limit that
 does not grow with the data. The rows are therefore read twice, to find the bins and to count
-the cells. MLlib's many passes, and all further fits, run over the cells alone.
+the cells. MLlib's many passes, and all further fits, run over the cells alone. Only forests
+learn from the rows themselves, because their bootstrap has to draw single rows.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass, replace
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Model, Predictor
+from pyspark.ml import Model, PipelineModel, Predictor
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +34,6 @@ MAX_DEPTH = 5
 TARGET = "target"
 WEIGHT = "weight"
 
-# The number of tasks in a fit follows from the bins, whatever the number of rows.
-COMBINATIONS_PER_TASK = 250_000
 CONCURRENT_FITS = 6
 
 Task = TypeVar("Task")
@@ -46,6 +45,7 @@ class TrainingCells:
     """Bin numbers and ``target`` with their ``weight`` in rows. Without rows there are no bins."""
 
     cells: DataFrame
+    rows: DataFrame
     bins: Bins | None
     n_bins: int
 
@@ -53,8 +53,25 @@ class TrainingCells:
         self, features: Sequence[str] = FEATURES, max_depth: int = MAX_DEPTH
     ) -> Tree | None:
         """A Gini tree with its thresholds in the features' own units; None without rows."""
+        return self.tree_of(self.fit_classifier(features, max_depth), features)
+
+    def fit_classifier(
+        self, features: Sequence[str] = FEATURES, max_depth: int = MAX_DEPTH
+    ) -> Model | None:
+        """MLlib's Gini tree over the bin numbers; None without rows."""
         learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=SEED)
-        model = self.fit(learner, features)
+        return self.fit(learner, features)
+
+    def pipeline_around(self, model: Model | None) -> PipelineModel:
+        """A model as a pipeline that takes the features in their own units; empty without one."""
+        if model is None:
+            return PipelineModel([])
+        bucketizer = self.bins.bucketizer()
+        assembler = VectorAssembler(inputCols=bucketizer.getOutputCols(), outputCol="features")
+        return PipelineModel([bucketizer, assembler, model])
+
+    def tree_of(self, model: Model | None, features: Sequence[str] = FEATURES) -> Tree | None:
+        """The nodes of a fitted classifier, with its thresholds in the features' own units."""
         if model is None:
             return None
         # MLlib shows a tree's nodes to Python only in its saved form.
@@ -69,7 +86,8 @@ class TrainingCells:
         if self.bins is None:
             return None
         learner = learner.copy().setParams(labelCol=TARGET, weightCol=WEIGHT, maxBins=self.n_bins)
-        return learner.fit(with_vector(self.cells, features))
+        examples = self.rows if learner.hasParam("bootstrap") else self.cells
+        return learner.fit(with_vector(examples, features))
 
     def predict(
         self, rows: DataFrame, models: Mapping[str, Model | None], outcome: Column
@@ -89,7 +107,9 @@ class TrainingCells:
         if len(totals) < len(LABELS):
             return self
         boost = F.when(F.col(TARGET) == 1, totals[0] / totals[1]).otherwise(1.0)
-        return replace(self, cells=self.cells.withColumn(WEIGHT, F.col(WEIGHT) * boost))
+        weight = {WEIGHT: F.col(WEIGHT) * boost}
+        cells, rows = self.cells.withColumns(weight), self.rows.withColumns(weight)
+        return replace(self, cells=cells, rows=rows)
 
 
 @contextmanager
@@ -109,9 +129,9 @@ def condensed(
     bins = quantile_bins(examples, n_bins)
     numbered = bins.number(examples) if bins else examples
     counts = numbered.groupBy(*FEATURES, TARGET).agg(F.count("*").alias(WEIGHT))
-    n_tasks = bins.n_combinations // COMBINATIONS_PER_TASK + 1 if bins else 1
-    with cached(counts.repartition(n_tasks, *FEATURES)) as cells:
-        yield TrainingCells(cells, bins, n_bins)
+    # Adaptive execution gives the cache as many partitions as its real size and the cores suggest.
+    with cached(counts) as cells:
+        yield TrainingCells(cells, numbered.withColumn(WEIGHT, F.lit(1)), bins, n_bins)
 
 
 def train_tree(rows: DataFrame, max_depth: int = MAX_DEPTH, n_bins: int = N_BINS) -> Tree | None:

@@ -99,11 +99,38 @@ class Tree:
         return F.expr(self._case(lambda leaf: f"{leaf.node_id}L"))
 
     def risk_column(self) -> Column:
-        return F.expr(self._case(lambda leaf: f"{float(leaf.risk)!r}D"))
+        return F.expr(self._case(_risk))
 
     def prediction_column(self) -> Column:
         return F.expr(self._case(lambda leaf: f"'{leaf.prediction}'"))
 
+    def reachable_risks(self) -> Column:
+        """The risks of all leaves that a row could reach if its null features had some value."""
+
+        def may_pass(node: Tree, child: Tree) -> str:
+            return f"({node._test()}) IS NOT {'FALSE' if child is node.left else 'TRUE'}"
+
+        risks = (
+            f"if({' AND '.join(['true', *map(may_pass, path, path[1:])])}, {_risk(path[-1])}, NULL)"
+            for path in self.leaf_paths()
+        )
+        return F.array_compact(F.expr(f"array({', '.join(risks)})"))
+
+    def expected_risk(self) -> Column:
+        """The risk of a row that goes both ways at a null feature, as the training rows divided."""
+
+        def below(node: Tree) -> str:
+            if node.is_leaf:
+                return _risk(node)
+            share = node.left.n_rows / (node.left.n_rows + node.right.n_rows)
+            left = f"coalesce(double({node._test()}), {share!r}D)"
+            return f"({left} * {below(node.left)} + (1 - {left}) * {below(node.right)})"
+
+        return F.expr(below(self))
+
+    def _test(self) -> str:
+        return f"`{self.feature}` <= {self.threshold!r}D"
+
     def _case(self, literal: Callable[[Tree], str]) -> str:
         """SQL for a leaf's literal. One text is far quicker to build than a column per node."""
         if self.is_leaf:
@@ -111,7 +138,11 @@ class Tree:
         left, right = self.left._case(literal), self.right._case(literal)
         if left == right:
             return left
-        return f"CASE WHEN `{self.feature}` <= {self.threshold!r}D THEN {left} ELSE {right} END"
+        return f"CASE WHEN {self._test()} THEN {left} ELSE {right} END"
+
+
+def _risk(leaf: Tree) -> str:
+    return f"{float(leaf.risk)!r}D"
 
 
 def score(rows: DataFrame, tree: Tree | None) -> DataFrame:
