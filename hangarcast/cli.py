@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hangarcast import experiments, plans, reports, streaming
 from hangarcast.operators.splits import SEED
 from hangarcast.plans.chain import STAGES
+from hangarcast.plans.workspace import SAVE_MODES
 from hangarcast.schemas import HORIZON_DAYS, SUBSYSTEM
 from hangarcast.session import session_settings
 from hangarcast.sinks.outputs import store
@@ -57,12 +58,15 @@ def _run_stages(
     root: str,
     matrix: str | None,
     model: str | None,
+    release: str | None,
+    save_mode: str,
     aircraft: str | None,
     date: str | None,
     **settings: object,
 ) -> dict[str, DataFrame]:
     data, request = FleetData(spark, data_dir), None if aircraft is None else (aircraft, date)
-    workspace = plans.Workspace(spark, root, matrix, model)
+    published = plans.Release(release, save_mode) if release else None
+    workspace = plans.Workspace(spark, root, matrix, model, published)
     return plans.run_stages(data, workspace, requests=request, **settings)
 
 
@@ -93,6 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--workspace", dest="root", required=True, help="folder for all results")
     run.add_argument("--matrix", help="folder of the matrix, if it is not in the workspace")
     run.add_argument("--model", help="folder of the tree, if it is not in the workspace")
+    run.add_argument("--release", help="folder for a plain CSV matrix and an MLlib model as well")
+    run.add_argument(
+        "--save-mode", choices=SAVE_MODES, default=SAVE_MODES[0], help="Spark's, for the release"
+    )
     run.add_argument("--start", choices=STAGES, default=STAGES[0], help="first stage to run")
     run.add_argument("--stop", choices=STAGES, default=STAGES[-1], help="last stage to run")
     run.add_argument("--aircraft", help="answer for this aircraft instead of the request table")

@@ -30,11 +30,11 @@ def file_day(name: Column) -> Column:
     return parse_day(F.concat_ws("-", F.concat(F.lit(STAMP_CENTURY), year), month, day))
 
 
-def file_month(name: Column) -> Column:
-    """The month of take-off as the number MMYY; 0 if the stamp has none. Cheaper than the day."""
-    digits = F.substring(name, 3, 4)
-    month = F.when(digits.between("0100", "1299"), digits.try_cast("int"))
-    return F.coalesce(month, F.lit(0))
+def stamp_number(name: Column) -> Column:
+    """The day of take-off as the number DDMMYY; 0 if the stamp has none. Cheaper than the day."""
+    stamp = file_stamp(name)
+    is_plausible = stamp.between("01", "32") & F.substring(name, 3, 2).between("01", "12")
+    return F.coalesce(F.when(is_plausible, stamp.try_cast("int")), F.lit(0))
 
 
 def day_stamp(day: Column) -> Column:

@@ -28,6 +28,12 @@ def double_array(numbers: Iterable[float]) -> Column:
     return F.split(F.lit(",".join(map(repr, numbers))), ",").cast("array<double>")
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for many whole numbers, which as one text are handed over far faster."""
+    listed = ", ".join(f"{number}L" for number in sorted(numbers))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def collect_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
     """All rows if there are at most ``limit``, otherwise None."""
     head = rows.limit(limit + 1).collect()

@@ -17,13 +17,16 @@ MAX_SALTS = 4096
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, counts: DataFrame | None = None
+) -> DataFrame:
     """Exactly ``rows.join(table, keys, how)``, with the rows of hot keys spread over many tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the table's rows for hot
-    keys are copied, once per salt. To find these keys, those of ``rows`` are read once more.
+    keys are copied, once per salt. To find these keys, those of ``rows`` are read once more,
+    unless ``counts`` already holds the ``n_rows`` of every key.
     """
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows, keys, counts)
     if not hot:
         return rows.join(table, keys, how)
     most_salts = min(max(hot.values()) // PROBES_PER_SALT, MAX_SALTS)
@@ -34,20 +37,30 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) ->
     return rows.withColumn(SALT, salt).join(copies, [*keys, SALT], how).drop(SALT)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, keys: list[str], counts: DataFrame | None) -> dict[int, int]:
     """The hashes of the hot keys, null keys included, with the number of probes that hit each."""
-    probes = rows.select(F.xxhash64(*keys).alias(KEY_HASH)).sample(PROBED_SHARE, seed=0)
-    hot = probes.groupBy(KEY_HASH).count().where(F.col("count") >= 2 * PROBES_PER_SALT)
+    key_hash = F.xxhash64(*keys).alias(KEY_HASH)
+    if counts is None:
+        hits = rows.select(key_hash).sample(PROBED_SHARE, seed=0).groupBy(KEY_HASH).count()
+    else:
+        hits = counts.select(key_hash, F.floor(F.col("n_rows") * PROBED_SHARE).alias("count"))
+    hot = hits.where(F.col("count") >= 2 * PROBES_PER_SALT)
     return dict(hot.orderBy(F.desc("count")).head(MAX_HOT_KEYS))
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+def narrowed(
+    rows: DataFrame, wanted: DataFrame, keys: list[str], n_wanted: int | None = None
+) -> DataFrame:
     """Save later steps some work by dropping, without a shuffle, rows whose key is not wanted.
 
     Unwanted rows may stay, and all of them do if the wanted keys are too many to broadcast.
+    ``n_wanted`` is the number of rows of ``wanted``, for a caller that has counted them.
     """
     key_hash = F.xxhash64(*keys)
-    hashes = wanted.select(key_hash.alias(KEY_HASH)).distinct()
-    if hashes.count() > MAX_BROADCAST_KEYS:
+    hashes = wanted.select(key_hash.alias(KEY_HASH))
+    if n_wanted is None:
+        hashes = hashes.distinct()
+        n_wanted = hashes.count()
+    if n_wanted > MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col(KEY_HASH), "left_semi")

@@ -5,14 +5,16 @@ order and grouping. Merging the stored ledger with new facts therefore gives the
 a rebuild from all rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hangarcast.functions.classes import label_of
 from hangarcast.operators.labels import over_horizon, subsystem_events
-from hangarcast.operators.projection import stack, sums_of
+from hangarcast.operators.projection import from_sql, sql_sums, stack
 from hangarcast.operators.sensor import dated, mean_value
-from hangarcast.operators.utilization import newest_measures
+from hangarcast.operators.utilization import NEWEST_MEASURES
 from hangarcast.schemas import DAY_KEY, HORIZON_DAYS, MEASURES, SUBSYSTEM
 
 # A source's columns are null until it has contributed to the aircraft-day.
@@ -21,6 +23,10 @@ LEDGER_SCHEMA = """
     flighthours double, flightcycles int, delayedminutes double, loaded_at timestamp_ntz,
     n_loads bigint, n_readings bigint, n_values bigint, value_sum double, n_causes bigint
 """
+LEDGER_TOTALS = {
+    **NEWEST_MEASURES,
+    **sql_sums("n_loads", "n_readings", "n_values", "value_sum", "n_causes"),
+}
 
 
 def ledger_facts(
@@ -29,13 +35,18 @@ def ledger_facts(
     interruptions: DataFrame,
     subsystem: str = SUBSYSTEM,
     horizon_days: int = HORIZON_DAYS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows of three tables or streams in the ledger's columns, each with its ``arrived_at``."""
+    """The rows of three tables or streams in the ledger's columns and those to ``keep``.
+
+    Each has its ``arrived_at``, and a reading has a ``flight_checksum`` of its file's delivery.
+    """
     one = F.lit(1).cast("long")
     lead_up = over_horizon(subsystem_events(interruptions, subsystem), horizon_days)
     return stack(
         utilization.select(
             *DAY_KEY,
+            *keep,
             *MEASURES,
             "loaded_at",
             one.alias("n_loads"),
@@ -43,19 +54,22 @@ def ledger_facts(
         ),
         dated(readings).select(
             *DAY_KEY,
+            *keep,
+            F.hash("file_name", "landed_at").alias("flight_checksum"),
             one.alias("n_readings"),
             F.col("sensor_value").isNotNull().cast("long").alias("n_values"),
             F.col("sensor_value").alias("value_sum"),
             F.col("landed_at").alias("arrived_at"),
         ),
-        lead_up.select(*DAY_KEY, one.alias("n_causes"), F.col("recorded_at").alias("arrived_at")),
+        lead_up.select(
+            *DAY_KEY, *keep, one.alias("n_causes"), F.col("recorded_at").alias("arrived_at")
+        ),
     )
 
 
 def fact_totals() -> list[Column]:
     """Aggregates to one ledger row, from facts, ledger rows or a mix of both."""
-    counts = sums_of("n_loads", "n_readings", "n_values", "value_sum", "n_causes")
-    return [*newest_measures(), *counts]
+    return from_sql(LEDGER_TOTALS)
 
 
 def matrix_days(ledger: DataFrame) -> DataFrame:

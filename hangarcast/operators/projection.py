@@ -21,6 +21,16 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def sql_sums(*names: str) -> dict[str, str]:
+    """``sums_of`` as SQL, which a stored table can record."""
+    return {name: f"sum({name})" for name in names}
+
+
+def from_sql(expressions: dict[str, str]) -> list[Column]:
+    """Columns from their names and their SQL."""
+    return [F.expr(sql).alias(name) for name, sql in expressions.items()]
+
+
 def sums_of(*names: str) -> list[Column]:
     """Aggregates that add up columns under their own names."""
     return [F.sum(name).alias(name) for name in names]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.functions.dates import day_literal
 from hangarcast.functions.file_names import day_stamp, file_aircraft, file_stamp
+from hangarcast.literals import collect_if_few
 from hangarcast.operators.joins import narrowed
 
 NAME_KEY = ["aircraftid", "stamp"]
@@ -33,14 +34,19 @@ class RequestScope:
     def __init__(self, days: DataFrame) -> None:
         self._days = with_stamp(days)
         # Stamps repeat every century, so there are at most 36,525 of them.
-        n_days, self._stamps, *limits = self._days.agg(
-            F.count("*"), F.collect_set("stamp"), F.min("timeid"), F.max("timeid")
+        self._n_days, n_aircraft, self._stamps, *limits = self._days.agg(
+            F.count("*"),
+            F.approx_count_distinct("aircraftid", rsd=0.2),
+            F.collect_set("stamp"),
+            F.min("timeid"),
+            F.max("timeid"),
         ).first()
         self._first_day, self._last_day = map(day_literal, limits)
         self._is_asked_aircraft = F.lit(True)
-        if n_days <= MAX_LISTED:
-            aircraft = {day.aircraftid for day in days.collect()}
-            self._is_asked_aircraft = F.col("aircraftid").isin(sorted(aircraft))
+        if n_aircraft <= 2 * MAX_LISTED:
+            aircraft = collect_if_few(days.select("aircraftid").distinct(), MAX_LISTED)
+            if aircraft is not None:
+                self._is_asked_aircraft = F.col("aircraftid").isin([row[0] for row in aircraft])
 
     def narrow_utilization(self, utilization: DataFrame) -> DataFrame:
         """Filter by conditions that a database or a Parquet scan can apply."""
@@ -50,10 +56,10 @@ class RequestScope:
     def narrow_files(self, files: DataFrame) -> DataFrame:
         """Choose files by name.
 
-        Files that a list rules out are not even opened, and those that the broadcast rules out
-        are not parsed. Beyond that all are kept, so that their text is never shuffled.
+        Files that a list or the broadcast rules out are not even opened. If the aircraft-days are
+        too many for both, all files are kept, so that their text is never shuffled.
         """
         named = with_name_key(files).where(self._is_asked_aircraft)
         if len(self._stamps) <= MAX_LISTED:
             named = named.where(F.col("stamp").isin(sorted(self._stamps)))
-        return narrowed(named, self._days, NAME_KEY).select(*files.columns)
+        return narrowed(named, self._days, NAME_KEY, self._n_days).select(*files.columns)

@@ -1,17 +1,19 @@
 """The warehouse's daily facts, which later loads repeat and restate."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from hangarcast.operators.projection import from_sql
 from hangarcast.schemas import DAY_KEY, MEASURES
 
+NEWEST_MEASURES = {
+    **{measure: f"max_by({measure}, loaded_at)" for measure in MEASURES},
+    "loaded_at": "max(loaded_at)",
+}
+
 
 def newest_measures() -> list[Column]:
     """Aggregates to the measures and ``loaded_at`` of the last load, nulls included."""
-    return [
-        *(F.max_by(measure, "loaded_at").alias(measure) for measure in MEASURES),
-        F.max("loaded_at").alias("loaded_at"),
-    ]
+    return from_sql(NEWEST_MEASURES)
 
 
 def latest_versions(utilization: DataFrame) -> DataFrame:

@@ -3,9 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from hangarcast.session import session_defaults
+
+LISTING = "spark.sql.sources.parallelPartitionDiscovery"
+
+
+def listing_settings(spark: SparkSession) -> AbstractContextManager:
+    """A ``with`` block in which many paths are listed by a task per core, not per path."""
+    n_tasks = str(spark.sparkContext.defaultParallelism)
+    return session_defaults(spark, {f"{LISTING}.parallelism": n_tasks})
+
 
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration.
@@ -25,6 +36,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._address}/{name}")
 
+    def uri(self) -> str:
+        """The full address, escaped, by which executors can open this path."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -36,12 +51,6 @@ class SharedPath:
         entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def count_files(self) -> int:
-        """The number of files in and below a folder; 0 if it does not exist."""
-        if not self.exists():
-            return 0
-        return self.file_system.getContentSummary(self.hadoop_path).getFileCount()
-
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 

@@ -32,22 +32,29 @@ from hangarcast.plans.ingest import (
     utilization_extract,
 )
 from hangarcast.plans.matrix_stage import build_matrix
-from hangarcast.plans.scoring import fleet_daily_scoring, revised_answers
+from hangarcast.plans.nightly import nightly_run
+from hangarcast.plans.release import publish_release, release_handover
+from hangarcast.plans.scoring import fleet_daily_scoring, incomplete_day_scoring, revised_answers
 from hangarcast.plans.training_stage import train_model
-from hangarcast.plans.workspace import MissingStageInput, Workspace
+from hangarcast.plans.workspace import MissingStageInput, Release, Workspace
 
 __all__ = [
     "MissingStageInput",
+    "Release",
     "Workspace",
     "answer_requests",
     "archive_matrix_export",
     "build_matrix",
     "fleet_daily_scoring",
+    "incomplete_day_scoring",
     "interruption_days",
     "interruption_distance",
     "labelled_matrix",
     "maintenance_horizon",
     "matrix_refresh",
+    "nightly_run",
+    "publish_release",
+    "release_handover",
     "request_features",
     "request_features_as_of",
     "request_file_selection",

@@ -40,8 +40,8 @@ def answer_requests(
         requests = single_request(data.spark, *requests)
 
     asked = parse_requests(requests.select("request_id", "aircraftid", "request_day"))
-    with data.tuned_for("sensor_files"), cached(asked):
-        features = _fresh_features(data, RequestScope(requested_days(asked)))
+    with cached(asked), cached(requested_days(asked)) as days:
+        features = _fresh_features(data, RequestScope(days))
         answers = score(look_up_features(asked, features), tree).select(
             "request_id",
             *DAY_KEY,

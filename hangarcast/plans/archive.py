@@ -1,42 +1,46 @@
 """Upkeep of the sensor archive: taking in new flight files, and removing repeats."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.datasets import landed_lines
-from hangarcast.functions.file_names import file_month
+from hangarcast.functions.file_names import stamp_number
 from hangarcast.operators.flight_files import readings_of
 from hangarcast.operators.joins import salted_join
 from hangarcast.operators.sensor import dated
 from hangarcast.schemas import FLIGHT_KEY, TABLES
 from hangarcast.sinks.outputs import store
 from hangarcast.sinks.scratch import materialize, scratch_folder, temporary_table
-from hangarcast.sinks.stored_table import Batch, StoredTable
+from hangarcast.sinks.stored_table import PARTITION, Batch, StoredTable
 from hangarcast.sources import FleetData
 
 
 class SensorArchive:
-    """Stored readings, divided by the month in the file name so that a file lies in one place.
-
-    Files land up to a month late, so every merge would touch all recent days anyway, and months
-    are few enough for each task to write what it reads, with no shuffle for the layout.
+    """Stored readings, divided by the day in the file name so that a file lies in one place.
 
     Until the first merge the archive consists of ``initial``, which that merge takes over.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-        month = file_month(F.col("file_name"))
-        self._table = StoredTable(spark, path, TABLES["sensor_readings"], month)
+        day = stamp_number(F.col("file_name"))
+        self._table = StoredTable(spark, path, TABLES["sensor_readings"], day)
         self._initial = initial
 
     def read(self) -> DataFrame:
         return self._initial if self._is_unwritten() else self._table.read()
 
+    def take_over(self) -> None:
+        """Store ``initial`` without waiting for the first merge."""
+        if self._is_unwritten():
+            self._write(self._initial)
+
     def merge(self, readings: DataFrame) -> DataFrame:
         """Take in the readings of whole files. Returns the ``merge_action`` of those that counted.
 
         A file is ``inserted`` if its name is new. It has ``replaced`` the rows of that name if it
-        landed later than all of them. New files are only appended; just the months with a
+        landed later than all of them. New files are only appended; just the days with a
         replaced file are rewritten, and all changes take effect together.
         """
         with temporary_table(readings, "delivered") as delivered:
@@ -47,10 +51,16 @@ class SensorArchive:
 
     def _apply(self, delivered: DataFrame, actions: DataFrame) -> None:
         replaced = actions.where(F.col("merge_action") == "replaced")
-        kept = salted_join(self._rows_near(replaced), replaced, ["file_name"], "left_anti")
-        merged = kept.unionByName(salted_join(delivered, actions, ["file_name"], "left_semi"))
-        batch = Batch("merge", self._table.version())
-        self._table.append(batch, merged, replacing=self._table.partitions_of(replaced))
+        days = self._table.partitions_of(replaced)
+        near = self._initial if self._is_unwritten() else self._table.read(days)
+        kept = salted_join(near, replaced, ["file_name"], "left_anti")
+        new = salted_join(delivered, actions, ["file_name"], "left_semi")
+        self._write(kept.unionByName(new), replacing=days)
+
+    def _write(self, readings: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Rebalancing gives a small day one file, and a large one as many as it needs."""
+        by_day = readings.select("*", self._table.partition).hint("rebalance", PARTITION)
+        self._table.append(Batch("merge", self._table.version()), by_day, replacing)
 
     def _is_unwritten(self) -> bool:
         return self._initial is not None and self._table.version() == 0
@@ -80,8 +90,7 @@ def sensor_archive_merge(
     """Merge the landed flight files into the archive, and sum up each file of the result."""
     data = FleetData(spark, data_dir)
     archive = SensorArchive(spark, output or scratch_folder(spark, "archive"), data.readings())
-    with data.tuned_for("sensor_files"):
-        actions = archive.merge(readings_of(landed_lines(data)))
+    actions = archive.merge(readings_of(landed_lines(data)))
     summary = (
         archive.read()
         .groupBy(*FLIGHT_KEY)

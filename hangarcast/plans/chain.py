@@ -8,7 +8,7 @@ from hangarcast.operators.splits import SEED
 from hangarcast.plans.answer_stage import Requests, answer_requests
 from hangarcast.plans.matrix_stage import build_matrix
 from hangarcast.plans.training_stage import train_model
-from hangarcast.plans.workspace import Workspace
+from hangarcast.plans.workspace import MissingStageInput, Workspace
 from hangarcast.schemas import HORIZON_DAYS, SUBSYSTEM
 from hangarcast.sources import FleetData
 
@@ -33,7 +33,8 @@ def run_stages(
 
     Each stage reads what the one before saved in the workspace, so a run may start at a later
     stage: after a failure, or simply to ask again with the same tree. The result holds the
-    matrix, the metrics and the answers under the names of the stages that ran.
+    matrix, the metrics and the answers under the names of the stages that ran. If the analysis
+    finds nothing to learn from, the run stops rather than answer with an earlier tree.
     """
     stages = {
         "management": lambda: build_matrix(data, workspace, subsystem, horizon_days),
@@ -42,11 +43,18 @@ def run_stages(
     }
     results = {}
     for stage in _stages_between(start, stop):
+        if stage == "classifier" and "analysis" in results and model_name is None:
+            _require_new_tree(results["analysis"], workspace)
         logger.info("starting the %s stage", stage)
         results[stage] = stages[stage]()
     return results
 
 
+def _require_new_tree(metrics: DataFrame, workspace: Workspace) -> None:
+    if not metrics.first().n_train:
+        raise MissingStageInput(f"no tree was trained: {workspace.matrix.path} has no usable rows")
+
+
 def _stages_between(start: str, stop: str) -> list[str]:
     for stage in (start, stop):
         if stage not in STAGES:

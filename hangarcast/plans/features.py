@@ -1,7 +1,5 @@
 """Features and labels from the sensor archive, for training and for answering requests."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.datasets import archive_matrix, positives, saved_samples
@@ -18,7 +16,6 @@ from hangarcast.schemas import DAY_KEY, FEATURES, HORIZON_DAYS, SUBSYSTEM
 from hangarcast.sinks.outputs import store
 from hangarcast.sinks.scratch import scratch_folder
 from hangarcast.sources import FleetData
-from hangarcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
 
 
 def sensor_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +60,7 @@ def archive_matrix_export(
     """
     matrix = archive_matrix(FleetData(spark, data_dir), subsystem, horizon_days)
     workspace = Workspace(spark, output or scratch_folder(spark, "workspace"))
-    return read_matrix_csv(spark, workspace.matrix.publish(partial(write_matrix_csv, matrix)))
+    return workspace.save_matrix(matrix)
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,92 +1,95 @@
-"""Stored tables that follow their sources batch by batch, without rereading earlier rows."""
+"""Stored tables that follow their sources batch by batch, without rereading earlier rows.
 
-from datetime import datetime
+After each run a table equals a rebuild from its sources, however late or backdated their new rows
+are and whichever of their files were replaced. With ``absent="keep"`` a source need hold only the
+files that are new, for example because old ones are cleared.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.functions.dates import month_of, time_literal
-from hangarcast.operators.ledger import LEDGER_SCHEMA, fact_totals, ledger_facts, matrix_days
-from hangarcast.operators.projection import sums_of
+from hangarcast.functions.dates import day_literal, day_of
+from hangarcast.operators.ledger import (
+    LEDGER_SCHEMA,
+    LEDGER_TOTALS,
+    fact_totals,
+    ledger_facts,
+    matrix_days,
+)
+from hangarcast.operators.projection import sql_sums
 from hangarcast.operators.sensor import dated, mean_value, value_totals
-from hangarcast.operators.utilization import newest_measures
-from hangarcast.schemas import DAY_KEY, FEATURES, SUBSYSTEM
-from hangarcast.sinks.daily_table import DailyTable
+from hangarcast.operators.utilization import NEWEST_MEASURES
+from hangarcast.schemas import DAY_KEY, DELIVERY, FEATURES, MEASURES
+from hangarcast.sinks.daily_table import MONTH, FollowingTable, part_key
 from hangarcast.sinks.scratch import scratch_folder
 from hangarcast.sources import FleetData
 
+MATRIX_SOURCES = ["aircraft_utilization", "sensor_readings", "operation_interruptions"]
+
 
-class DailySensorTable(DailyTable):
+class DailySensorTable(FollowingTable):
     """Sensor totals from dated readings."""
 
     SCHEMA = """
-        aircraftid string, timeid date, n_values bigint, value_sum double, n_batches bigint,
+        aircraftid string, timeid date, n_values bigint, value_sum double,
         last_landed_at timestamp_ntz
     """
+    TOTALS = sql_sums("n_values", "value_sum") | {
+        "n_batches": f"count(DISTINCT {MONTH})",
+        "last_landed_at": "max(last_landed_at)",
+    }
 
-    def summarize(self) -> list[Column]:
-        return [
-            *value_totals(),
-            F.lit(1).cast("long").alias("n_batches"),
-            F.max("landed_at").alias("last_landed_at"),
-        ]
-
-    def combine(self) -> list[Column]:
-        return [
-            *sums_of("n_values", "value_sum", "n_batches"),
-            F.max("last_landed_at").alias("last_landed_at"),
-        ]
+    def summarize(self, readings: DataFrame) -> DataFrame:
+        parts = dated(readings).groupBy(*part_key("landed_at"))
+        return parts.agg(*value_totals(), F.max("landed_at").alias("last_landed_at"))
 
     def means(self) -> DataFrame:
         return self.read().select(*DAY_KEY, "n_values", mean_value(), "n_batches", "last_landed_at")
 
 
-class CurrentUtilization(DailyTable):
-    """The newest warehouse version of each day. A load must not be split between batches."""
+class CurrentUtilization(FollowingTable):
+    """The newest warehouse version of each day."""
 
     SCHEMA = """
         aircraftid string, timeid date, flighthours double, flightcycles int,
-        delayedminutes double, loaded_at timestamp_ntz, first_loaded_at timestamp_ntz,
-        n_versions bigint
+        delayedminutes double, loaded_at timestamp_ntz
     """
+    TOTALS = NEWEST_MEASURES | {
+        "first_loaded_at": "min(loaded_at)",
+        "n_versions": "count(DISTINCT loaded_at)",
+    }
 
-    def summarize(self) -> list[Column]:
-        return [
-            *newest_measures(),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.count_distinct("loaded_at").alias("n_versions"),
-        ]
+    def summarize(self, loads: DataFrame) -> DataFrame:
+        return loads.select(*part_key("loaded_at"), *MEASURES, "loaded_at").distinct()
 
-    def combine(self) -> list[Column]:
-        return [
-            *newest_measures(),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-            *sums_of("n_versions"),
-        ]
 
-
-class StoredMatrix(DailyTable):
-    """The labelled matrix, fed with ``ledger_facts``.
+class RefreshedMatrix(FollowingTable):
+    """The labelled matrix, which follows the tables of ``MATRIX_SOURCES``.
 
     It also holds the aircraft-days that still wait for utilization or readings, so the sources
-    may deliver in any order.
+    may deliver in any order. A day's ``flight_checksum`` changes whenever it gains or loses a
+    reading, even if its mean stays.
     """
 
-    SCHEMA = LEDGER_SCHEMA
-
-    def summarize(self) -> list[Column]:
-        return fact_totals()
+    SCHEMA = f"{LEDGER_SCHEMA}, flight_checksum bigint, arrived_on date"
+    TOTALS = LEDGER_TOTALS | sql_sums("flight_checksum")
 
-    def combine(self) -> list[Column]:
-        return fact_totals()
-
-    def matrix(self) -> DataFrame:
-        return matrix_days(self.read()).select(*DAY_KEY, *FEATURES, "label")
+    def summarize(self, *tables: DataFrame) -> DataFrame:
+        return (
+            ledger_facts(*tables, keep=[DELIVERY])
+            .withColumn("arrived_on", day_of("arrived_at"))
+            .groupBy(*DAY_KEY, DELIVERY, "arrived_on")
+            .agg(*fact_totals(), F.sum("flight_checksum").alias("flight_checksum"))
+            .select("*", part_key("arrived_on")[-1])
+        )
 
-    def changes_since(self, moment: datetime) -> DataFrame:
-        """The matrix with each row's ``old_label`` and what later arrivals have done to it."""
+    def changes_since(self, day: date) -> DataFrame:
+        """The matrix with each row's ``old_label`` and what arrivals from this day on did to it."""
         n_rows = F.col("n_loads") + F.col("n_readings")
-        before = matrix_days(self.read_before(moment)).select(
+        earlier = self.parts().where(F.col("arrived_on") < day_literal(day))
+        before = matrix_days(earlier.groupBy(*DAY_KEY).agg(*fact_totals())).select(
             *DAY_KEY, F.col("label").alias("old_label"), n_rows.alias("n_old_rows")
         )
         is_changed = (n_rows > F.col("n_old_rows")) | (F.col("label") != F.col("old_label"))
@@ -101,37 +104,43 @@ class StoredMatrix(DailyTable):
 
 
 def sensor_daily_incremental(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, absent: str = "drop"
 ) -> DataFrame:
     """Bring a stored table of daily sensor means up to date, one month of landings at a time."""
     table = DailySensorTable(spark, output or scratch_folder(spark, "daily-means"))
-    readings = dated(FleetData(spark, data_dir).readings())
-    table.add_backlog(readings, "landed_at", month_of("landed_at"))
+    _follow(table, FleetData(spark, data_dir), ["sensor_readings"], absent)
     return table.means()
 
 
-def utilization_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def utilization_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None, absent: str = "drop"
+) -> DataFrame:
     """Keep one current row per aircraft-day from loads that repeat and restate earlier days."""
     table = CurrentUtilization(spark, output or scratch_folder(spark, "utilization"))
-    table.add_backlog(FleetData(spark, data_dir).utilization(), "loaded_at", month_of("loaded_at"))
+    _follow(table, FleetData(spark, data_dir), ["aircraft_utilization"], absent)
     return table.read()
 
 
 def matrix_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: str = "2024-03-01"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: str = "2024-03-01",
+    absent: str = "drop",
 ) -> DataFrame:
-    """Bring a stored matrix up to date, and show what has changed in it since ``cutoff``.
+    """Bring a stored matrix up to date, and show what has changed in it since the day ``cutoff``.
 
     Late utilization and readings update their days, and late interruptions relabel the week
-    before them. The first run stores the matrix as it stood at the cutoff and then refreshes it.
-    Later runs read only the source rows that have arrived since. The comparison needs the
-    version that was in force at the cutoff, so do not clear that one.
+    before them. The first run stores the matrix month by month as its rows arrived. Later runs
+    read only the source files that are new.
     """
-    data, moment = FleetData(spark, data_dir), datetime.fromisoformat(cutoff)
-    facts = ledger_facts(data.utilization(), data.readings(), data.interruptions(SUBSYSTEM))
-    old, new = time_literal(datetime.min), time_literal(moment)
-    period = F.when(F.col("arrived_at") < new, old).otherwise(new)
-
-    table = StoredMatrix(spark, output or scratch_folder(spark, "matrix"))
-    table.add_backlog(facts, "arrived_at", period)
-    return table.changes_since(moment)
+    first_new_day = date.fromisoformat(cutoff)
+    table = RefreshedMatrix(spark, output or scratch_folder(spark, "matrix"))
+    _follow(table, FleetData(spark, data_dir), MATRIX_SOURCES, absent)
+    return table.changes_since(first_new_day)
+
+
+def _follow(table: FollowingTable, data: FleetData, sources: list[str], absent: str) -> None:
+    if absent not in ("drop", "keep"):
+        raise ValueError(f"absent must be 'drop' or 'keep', not {absent!r}")
+    table.follow(*map(data.deliveries, sources), keep_absent=absent == "keep")

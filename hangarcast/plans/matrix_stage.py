@@ -1,7 +1,5 @@
 """The management stage: from flight files, warehouse and maintenance log to a training matrix."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +11,7 @@ from hangarcast.operators.sensor import mean_value, value_totals
 from hangarcast.plans.workspace import Workspace
 from hangarcast.schemas import DAY_KEY, HORIZON_DAYS, SUBSYSTEM
 from hangarcast.sinks.scratch import temporary_table
-from hangarcast.sources import FleetData, LandingFolder
-from hangarcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
+from hangarcast.sources import FleetData
 
 
 def build_matrix(
@@ -29,13 +26,12 @@ def build_matrix(
     ``intake`` table, in the same pass over the files that computes the daily means.
     """
     utilization, labels = data.utilization(), positives(data, subsystem, horizon_days)
-    lines = landed_lines(data)
-    with data.tuned_for("sensor_files"), temporary_table(_tally(lines), "line-tally") as tally:
+    with temporary_table(_tally(landed_lines(data)), "line-tally") as tally:
         totals = tally.groupBy(*DAY_KEY).agg(*sums_of("n_values", "value_sum"))
         matrix = training_matrix(utilization, totals.select(*DAY_KEY, mean_value()), labels)
-        folder = workspace.matrix.publish(partial(write_matrix_csv, matrix))
-        workspace.intake.replace(_intake_report(data, tally))
-    return read_matrix_csv(data.spark, folder)
+        saved = workspace.save_matrix(matrix)
+        workspace.intake.replace(_intake_report(tally))
+    return saved
 
 
 def _tally(lines: DataFrame) -> DataFrame:
@@ -44,20 +40,9 @@ def _tally(lines: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("n_lines"), *value_totals())
 
 
-def _intake_report(data: FleetData, tally: DataFrame) -> DataFrame:
+def _intake_report(tally: DataFrame) -> DataFrame:
     """How many files and lines were ``sound``, and how many had each fault."""
-    report = tally.groupBy(
+    return tally.groupBy(
         F.when(F.col("is_header"), "file").otherwise("line").alias("unit"),
         F.coalesce("fault", F.lit("sound")).alias("verdict"),
     ).agg(F.sum("n_lines").alias("n"))
-
-    source = data.source("sensor_files")
-    if not isinstance(source, LandingFolder):
-        return report
-    n_opened = F.coalesce(F.sum("n_lines"), F.lit(0))
-    unopened = tally.where("is_header").agg(
-        F.lit("file").alias("unit"),
-        F.lit("empty_or_hidden").alias("verdict"),
-        (source.count_files(data.spark) - n_opened).alias("n"),
-    )
-    return report.unionByName(unopened.where(F.col("n") > 0))

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.datasets import feature_days
+from hangarcast.functions.classes import predicted_label
 from hangarcast.functions.dates import time_literal
 from hangarcast.models.saved import CURRENT_MODEL, tree_from_table
 from hangarcast.models.tree import score
 from hangarcast.operators.requests import look_up_features_as_of, parse_requests
-from hangarcast.schemas import DAY_KEY
+from hangarcast.operators.samples import has_all_features
+from hangarcast.operators.sensor import daily_means, measured
+from hangarcast.operators.utilization import latest_versions
+from hangarcast.schemas import DAY_KEY, FEATURES
 from hangarcast.sinks.outputs import store
 from hangarcast.sources import FleetData
 
@@ -25,6 +29,32 @@ def fleet_daily_scoring(
     return store(predictions, output)
 
 
+def incomplete_day_scoring(
+    spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
+) -> DataFrame:
+    """Give a risk and its possible range to the utilization days that lack a feature.
+
+    Where the tree tests a missing feature, a day goes both ways, in the proportion in which the
+    training rows did. Together with ``fleet_daily_scoring`` this covers every day once.
+    """
+    data = FleetData(spark, data_dir)
+    tree = tree_from_table(data.tree_nodes(), model_name)
+    means = daily_means(measured(data.readings()))
+    days = latest_versions(data.utilization()).join(means, DAY_KEY, "left")
+    outcomes = {"risks": tree.reachable_risks(), "risk": tree.expected_risk()}
+    incomplete = days.where(~has_all_features()).withColumns(outcomes)
+    return incomplete.select(
+        *DAY_KEY,
+        sum(F.col(name).isNull().cast("int") for name in FEATURES).alias("n_missing"),
+        F.size("risks").alias("n_leaves"),
+        "risk",
+        F.array_min("risks").alias("min_risk"),
+        F.array_max("risks").alias("max_risk"),
+        # Rounding errors must not lift an even chance over the cut-off.
+        predicted_label(F.round("risk", 13)).alias("prediction"),
+    )
+
+
 def revised_answers(
     spark: SparkSession, data_dir: str, model_name: str = CURRENT_MODEL
 ) -> DataFrame:

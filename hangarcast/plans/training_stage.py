@@ -1,12 +1,13 @@
 """The analysis stage: from the saved matrix to a tested, saved decision tree."""
 
 import logging
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.models.evaluation import holdout_report
-from hangarcast.models.training import train_tree
+from hangarcast.models.training import condensed
 from hangarcast.operators.samples import typed_samples
 from hangarcast.operators.splits import SEED, is_train, split_at_random
 from hangarcast.plans.workspace import Workspace
@@ -24,18 +25,30 @@ def train_model(workspace: Workspace, seed: int = SEED) -> DataFrame:
     measures that follow from it. Rows with a bad feature or label are counted and left out.
     If none remains to learn from, the counts are still reported and any earlier tree stays.
     """
-    lines = read_matrix_text(workspace.spark, workspace.matrix_folder())
-    # The lines have no key. They are numbered and stored once, so all later steps see one split.
-    numbered = typed_samples(lines.withColumn("row_id", F.monotonically_increasing_id()))
-    side = F.when(F.col("status") == "ok", F.col("split_name")).alias("split_name")
-    split = split_at_random(numbered, seed=seed).select(*FEATURES, "label", side)
-
-    with temporary_table(split, "samples") as samples:
-        tree = train_tree(samples.where(is_train()))
+    with split_matrix(workspace.spark, workspace.matrix_folder(), seed) as samples:
+        with condensed(samples.where(is_train())) as cells:
+            classifier = cells.fit_classifier()
+        tree = cells.tree_of(classifier)
         if tree is None:
             logger.warning("the matrix at %s has no rows to train on", workspace.matrix.path)
         else:
             workspace.save_tree(tree)
+        if workspace.release:
+            workspace.release.write_model(cells.pipeline_around(classifier))
         n_usable = F.count("split_name").alias("n_usable")
         n_rejected = F.count_if(F.col("split_name").isNull()).alias("n_rejected")
         return workspace.metrics.replace(holdout_report(samples, tree, n_usable, n_rejected))
+
+
+def split_matrix(
+    spark: SparkSession, folder: str, seed: int = SEED
+) -> AbstractContextManager[DataFrame]:
+    """The rows of a CSV matrix with their ``split_name``, which is null for unusable ones.
+
+    The lines have no key, so they are numbered as they are read, and stored for a ``with`` block.
+    All steps in it see one split. The same seed gives it again only if the files are cut alike.
+    """
+    lines = read_matrix_text(spark, folder).withColumn("row_id", F.monotonically_increasing_id())
+    side = F.when(F.col("status") == "ok", F.col("split_name")).alias("split_name")
+    split = split_at_random(typed_samples(lines), seed=seed)
+    return temporary_table(split.select(*FEATURES, "label", side), "samples")

@@ -1,30 +1,73 @@
 """The folder through which the three stages hand each other their results."""
 
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.models.saved import load_tree, save_tree
 from hangarcast.models.tree import Tree
 from hangarcast.schemas import TABLES
 from hangarcast.sinks.outputs import Output, Snapshot
+from hangarcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
+
+SAVE_MODES = ["errorifexists", "overwrite"]
 
 
 class MissingStageInput(FileNotFoundError):
     """A run was started at a stage whose input has not been saved yet."""
 
 
+@dataclass(frozen=True)
+class Release:
+    """Fixed paths for a plain CSV matrix and an MLlib pipeline, which open without this library.
+
+    ``save_mode`` goes to Spark's writers. They refuse a path that exists, unless it is
+    ``overwrite``. Unlike a workspace's own results, a release is incomplete while it is written.
+    """
+
+    folder: str
+    save_mode: str = SAVE_MODES[0]
+
+    def __post_init__(self) -> None:
+        if self.save_mode not in SAVE_MODES:
+            raise ValueError(f"the save mode must be {' or '.join(SAVE_MODES)}")
+
+    @property
+    def matrix_path(self) -> str:
+        return f"{self.folder}/matrix"
+
+    @property
+    def model_path(self) -> str:
+        return f"{self.folder}/model"
+
+    def write_matrix(self, matrix: DataFrame) -> None:
+        write_matrix_csv(matrix, self.matrix_path, self.save_mode)
+
+    def write_model(self, model: PipelineModel) -> None:
+        writer = model.write()
+        (writer.overwrite() if self.save_mode == "overwrite" else writer).save(self.model_path)
+
+
 class Workspace:
     """What the stages save. Each part is replaced as a whole, so a stop leaves it usable.
 
     ``matrix`` and ``model`` may name other places than ``root``, such as a CSV folder or an MLlib
-    decision tree that was saved by another tool.
+    decision tree that was saved by another tool. With a ``release``, the stages also publish each
+    new matrix and tree there.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, matrix: str | None = None, model: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        matrix: str | None = None,
+        model: str | None = None,
+        release: Release | None = None,
     ) -> None:
         self.spark = spark
+        self.release = release
         self.matrix = Output(spark, matrix or f"{root}/matrix")
         self.intake = Snapshot(spark, f"{root}/intake")
         self.model = Output(spark, model or f"{root}/model")
@@ -35,6 +78,14 @@ class Workspace:
         """The CSV folder of the matrix in force."""
         return _saved(self.matrix, "matrix", made_by="management")
 
+    def save_matrix(self, matrix: DataFrame) -> DataFrame:
+        """Put a matrix in force in place of the earlier one, and return it as saved."""
+        saved = read_matrix_csv(self.spark, self.matrix.publish(partial(write_matrix_csv, matrix)))
+        if self.release is None:
+            return saved
+        self.release.write_matrix(saved)
+        return read_matrix_csv(self.spark, self.release.matrix_path)
+
     def save_tree(self, tree: Tree) -> None:
         """Put a tree in force in place of the earlier one."""
         self.model.publish(partial(save_tree, self.spark, tree), TABLES["stored_tree"])

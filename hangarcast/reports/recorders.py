@@ -72,15 +72,16 @@ def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_points: int = 6) -
     if min_points < 2:
         raise ValueError(f"a run needs at least two points, not {min_points}")
     values = FleetData(spark, data_dir).readings().drop("landed_at").dropna()
-    suspects = materialize(_files_with_repeats(values, min_points - 1), "suspect-files")
-    points = _boundary_points(salted_join(values, suspects, ["file_name"], "left_semi"))
+    files = materialize(_repeats_by_file(values), "file-repeats")
+    suspects = materialize(files.where(F.col("n_repeats") >= min_points - 1), "suspect-files")
+    points = _boundary_points(salted_join(values, suspects, ["file_name"], "left_semi", files))
     is_long = F.col("n_points") >= min_points
     candidates = _runs_within_days(points).where(is_long | F.col("opens_day") | F.col("closes_day"))
     return _join_overnight(candidates).where(is_long)
 
 
-def _files_with_repeats(values: DataFrame, min_repeats: int) -> DataFrame:
-    """All files in which so many values may repeat another. Only these need to be sorted.
+def _repeats_by_file(values: DataFrame) -> DataFrame:
+    """How many of each file's values may repeat another. Files with few need not be sorted.
 
     Each value sets one bit of a small bitmap. A file has at least as many distinct values as
     set bits, so its repeats can be overestimated but never missed.
@@ -92,8 +93,8 @@ def _files_with_repeats(values: DataFrame, min_repeats: int) -> DataFrame:
         F.bit_count(F.bit_or(F.when(word_no == word, bit).otherwise(0)))
         for word in range(BITMAP_WORDS)
     )
-    files = values.groupBy("file_name").agg((F.count("*") - n_set).alias("n_repeats"))
-    return files.where(F.col("n_repeats") >= min_repeats).select("file_name")
+    counts = F.count("*").alias("n_rows"), (F.count("*") - n_set).alias("n_repeats")
+    return values.groupBy("file_name").agg(*counts)
 
 
 def _boundary_points(values: DataFrame) -> DataFrame:
@@ -160,11 +161,12 @@ def sensor_outlier_days(spark: SparkSession, data_dir: str, deviations: float =
     the archive counts the readings of these days only.
     """
     values = dated(measured(FleetData(spark, data_dir).readings()))
-    spiky_days = materialize(_days_beyond_tolerance(values, deviations), "spiky-days")
+    days = materialize(_days_with_tolerance(values, deviations), "tolerances")
+    spiky_days = materialize(days.where("is_spiky"), "spiky-days")
     value = F.col("sensor_value")
     is_outlier = F.abs(value - F.col("level")) > F.col("tolerance")
     return (
-        salted_join(values.select(*DAY_KEY, value), spiky_days, DAY_KEY, "inner")
+        salted_join(values.select(*DAY_KEY, value), spiky_days, DAY_KEY, "inner", days)
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("n_values"),
@@ -175,8 +177,8 @@ def sensor_outlier_days(spark: SparkSession, data_dir: str, deviations: float =
     )
 
 
-def _days_beyond_tolerance(values: DataFrame, deviations: float) -> DataFrame:
-    """Days with a value outside their aircraft's mean ``level`` plus or minus ``tolerance``."""
+def _days_with_tolerance(values: DataFrame, deviations: float) -> DataFrame:
+    """A day ``is_spiky`` if a value is beyond ``tolerance`` of its aircraft's mean ``level``."""
     days = values.groupBy(*DAY_KEY).agg(
         *value_totals(),
         F.var_pop("sensor_value").alias("variance"),
@@ -192,6 +194,6 @@ def _days_beyond_tolerance(values: DataFrame, deviations: float) -> DataFrame:
     return (
         days.withColumn("level", F.sum("value_sum").over(aircraft) / n_values)
         .withColumn("tolerance", F.when(varies, deviations * spread))
-        .where(F.greatest(F.col("high") - level, level - F.col("low")) > F.col("tolerance"))
-        .select(*DAY_KEY, "level", "tolerance")
+        .withColumn("is_spiky", F.expr("greatest(high - level, level - low) > tolerance"))
+        .select(*DAY_KEY, "level", "tolerance", "is_spiky", F.col("n_values").alias("n_rows"))
     )

@@ -29,6 +29,9 @@ FEATURES = [*MEASURES, "avg_value"]
 DAY_KEY = ["aircraftid", "timeid"]
 FLIGHT_KEY = ["aircraftid", "file_name"]
 
+# The column that says with which file, or which state of a database table, a row was delivered.
+DELIVERY = "delivery"
+
 
 def _columns(**types: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
@@ -60,6 +63,7 @@ TABLES = {
         aircraftregistration=StringType(),
         starttime=TimestampNTZType(),
         subsystem=StringType(),
+        duration_minutes=IntegerType(),
         recorded_at=TimestampNTZType(),
     ),
     "prediction_requests": _columns(
@@ -93,6 +97,9 @@ TABLES = {
 # When a row arrived. Sources that keep no such history may leave these columns out.
 ARRIVAL_COLUMNS = {"landed_at", "loaded_at", "recorded_at", "requested_at"}
 
+# Few jobs use these columns. They are null if a source leaves them out.
+OPTIONAL_COLUMNS = {"duration_minutes"}
+
 # When the fact in a row happened. Database reads are divided by these columns.
 EVENT_COLUMNS = {
     "sensor_readings": "read_at",

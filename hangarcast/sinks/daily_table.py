@@ -1,69 +1,107 @@
-"""Stored tables of aircraft-days that follow a source without rereading its earlier rows."""
+"""Stored totals of aircraft-days, which grow without their earlier rows being read again."""
 
 from abc import ABC, abstractmethod
-from datetime import datetime
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hangarcast.functions.dates import month_of, time_literal
-from hangarcast.schemas import DAY_KEY
+from hangarcast.functions.dates import day_literal, month_of
+from hangarcast.literals import is_among, literal_table
+from hangarcast.schemas import DAY_KEY, DELIVERY
 from hangarcast.sinks.scratch import temporary_table
 from hangarcast.sinks.stored_table import Batch, StoredTable
+from hangarcast.sinks.versions import Merge
+from hangarcast.sources.deliveries import Deliveries
+
+MONTH = "arrival_month"
 
 
 class DailyTable(StoredTable, ABC):
-    """One row per aircraft-day, stored by month, that sums up all source rows added so far."""
+    """One row per aircraft-day, stored by month, that sums up all source rows added so far.
+
+    ``TOTALS`` holds the SQL aggregates from table rows of the same aircraft-day to one.
+    """
 
     SCHEMA: str
+    TOTALS: Mapping[str, str]
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, self.SCHEMA, month_of("timeid"))
+        super().__init__(spark, path, self.SCHEMA, month_of("timeid"), Merge(DAY_KEY, self.TOTALS))
 
     @abstractmethod
     def summarize(self) -> list[Column]:
         """Aggregates from a batch's source rows to a table row."""
 
-    @abstractmethod
-    def combine(self) -> list[Column]:
-        """Aggregates from table rows of the same aircraft-day to one."""
-
     def add(self, batch: Batch, rows: DataFrame) -> None:
         """Take in a batch of source rows, unless it has been applied before."""
-        self.upsert(batch, rows.groupBy(*DAY_KEY).agg(*self.summarize()), self._merge)
+        self.append(batch, rows.groupBy(*DAY_KEY).agg(*self.summarize()))
+
 
-    def add_backlog(self, rows: DataFrame, arrived_at: str, period: Column) -> None:
-        """Take in one batch per period of arrival, oldest first, in a single scan of the rows.
+class FollowingTable(StoredTable, ABC):
+    """One row per aircraft-day that sums up sources whose files come and go.
 
-        ``period`` gives the day or time at which a row's period begins. A batch is recorded with
-        its last arrival time. Later calls skip the period's rows up to that time, and take any
-        newer ones as a further batch, so a period may be offered while it still runs. Arrival
-        times must be true: a row that is backdated into a recorded span would be skipped.
+    Each stored part remembers the delivery, usually a file, from which it came. What is new is
+    therefore told by what was delivered, never by a time in the rows, and the rows of a file that
+    was replaced can be taken back. ``SCHEMA`` describes a part, and ``TOTALS`` holds the SQL
+    aggregates from an aircraft-day's parts to its row.
+    """
+
+    SCHEMA: str
+    TOTALS: Mapping[str, str]
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = f"{self.SCHEMA}, {DELIVERY} bigint, {MONTH} date, n_months int"
+        super().__init__(spark, path, schema, F.col(MONTH), Merge(DAY_KEY, self.TOTALS))
+
+    @abstractmethod
+    def summarize(self, *tables: DataFrame) -> DataFrame:
+        """Parts from rows of each source, grouped by at least the columns of ``part_key``."""
+
+    def follow(self, *sources: Deliveries, keep_absent: bool = False) -> None:
+        """Make the table what one pass over the sources would give, reading only new deliveries.
+
+        Each month of arrival is one recorded batch, oldest first, and a run that was stopped goes
+        on with the first that is missing. With ``keep_absent`` the sources need hold only their
+        new files, since deliveries that have disappeared are not taken back.
         """
-        for done in self.applied_batches():
-            covered = time_literal(done.feed), time_literal(done.position)
-            rows = rows.where(~F.col(arrived_at).between(*covered))
-        summaries = rows.groupBy(period.alias("period"), *DAY_KEY).agg(
-            *self.summarize(), F.max(arrived_at).alias("last_arrival")
-        )
-        with temporary_table(summaries, "backlog", "period") as backlog:
-            batches = backlog.groupBy(F.col("period").cast("string")).agg(
-                F.max("last_arrival").cast("string"),
-                F.collect_set(self.partition).cast("array<string>"),
-            )
-            for start, last_arrival, partitions in sorted(batches.collect()):
-                changes = backlog.where(F.col("period") == start)
-                self.upsert_into(partitions, Batch(start, last_arrival), changes, self._merge)
-
-    def read_before(self, moment: datetime) -> DataFrame:
-        """The table as it was before ``add_backlog`` took in any row from this moment on."""
-        version = self.version()
-        while any(
-            datetime.fromisoformat(done.position) >= moment
-            for done in self.applied_batches(version)
-        ):
-            version -= 1
-        return self.read(version=version)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DAY_KEY).agg(*self.combine())
+        held, complete = self._inventory()
+        offered = set().union(*(source.ids for source in sources))
+        gone = {month: set() if keep_absent else ids - offered for month, ids in held.items()}
+        if offered <= complete and not any(gone.values()):
+            return
+        parts = self.summarize(*(source.without(complete) for source in sources))
+        with temporary_table(parts, "backlog", MONTH) as backlog:
+            pairs, missing = backlog.select(MONTH, DELIVERY).distinct().collect(), defaultdict(set)
+            for month, delivery in pairs:
+                if delivery not in held[month]:
+                    missing[month].add(delivery)
+            spans = Counter(delivery for _, delivery in pairs).items()
+            spans = literal_table(backlog.sparkSession, spans, f"{DELIVERY} bigint, n_months int")
+            for month in sorted(missing.keys() | {month for month, ids in gone.items() if ids}):
+                rows = backlog.where(F.col(MONTH) == day_literal(month))
+                rows = rows.where(is_among(DELIVERY, missing[month])).join(spans, DELIVERY)
+                rewritten = [str(month)] if gone.get(month) else []
+                if rewritten:
+                    kept = self.parts(rewritten).where(~is_among(DELIVERY, gone[month]))
+                    rows = rows.unionByName(kept)
+                self.append(Batch(str(month), self.version()), rows, replacing=rewritten)
+
+    def compacted(self, parts: DataFrame) -> DataFrame:
+        return parts
+
+    def _inventory(self) -> tuple[defaultdict, set[int]]:
+        """The deliveries that each month holds, and those of which no month is missing."""
+        held, n_missing = defaultdict(set), {}
+        entries = self.parts().select(MONTH, DELIVERY, "n_months").distinct()
+        for month, delivery, n_months in entries.collect() if self.version() else []:
+            held[month].add(delivery)
+            n_missing[delivery] = n_missing.get(delivery, n_months) - 1
+        return held, {delivery for delivery, count in n_missing.items() if count == 0}
+
+
+def part_key(arrived_at: str) -> list[Column | str]:
+    """What the rows of a following table's part have in common."""
+    month = F.coalesce(month_of(arrived_at), F.date_from_unix_date(F.lit(0)))
+    return [*DAY_KEY, DELIVERY, month.alias(MONTH)]

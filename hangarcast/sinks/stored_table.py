@@ -1,58 +1,69 @@
 """Parquet tables that are updated batch by batch, each batch exactly once."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hangarcast.sinks.scratch import cached
-from hangarcast.sinks.versions import Version, VersionLog, new_folder_name
+from hangarcast.sinks.versions import Merge, Version, VersionLog, new_folder_name
 
 PARTITION = "part"
 
 # A partition that has been appended to this often is rewritten, which merges its small files.
-MAX_APPENDS = 64
+MAX_APPENDS = 16
 
-Combine = Callable[[DataFrame], DataFrame]
+# Readers may still be at work on so many of the latest versions.
+READABLE_VERSIONS = 4
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Identifies a delivery by its feed and a rising position: a number or an ISO time."""
+    """Identifies a delivery by its feed and a rising position."""
 
     feed: str
-    position: int | str = 0
+    position: int = 0
 
     def is_in(self, version: Version) -> bool:
         return self.feed in version.applied and version.applied[self.feed] >= self.position
 
 
 class StoredTable:
-    """A table of which a batch rewrites only the partitions that it touches.
+    """A table to which a batch adds its own rows and nothing else.
 
     New rows and the note that their batch is applied are published in one step. A batch that
     was cut short can therefore be run again, and one that is replayed changes nothing.
 
     ``partition`` derives a row's partition from its key. It must give a limited set of dates
-    or whole numbers, such as months or hash buckets, and never null.
+    or whole numbers, such as months or hash buckets, and never null. With a ``merge``, appending
+    is an upsert: readers get one row per key.
+
+    Files that this object wrote are removed once no recent version reads them. Those of earlier
+    runs are never removed; ``obsolete_folders`` lists them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, partition: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        partition: Column,
+        merge: Merge | None = None,
     ) -> None:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition = partition.alias(PARTITION)
+        self._merge = merge
         self._log = VersionLog(spark, path)
+        self._own_folders: dict[str, int] = {}
 
     def version(self) -> int:
         """The number of batches that have been applied."""
         return self._log.newest().number
 
-    def applied_batches(self, version: int | None = None) -> list[Batch]:
-        """The last batch of each feed, now or at an earlier version."""
-        return [Batch(*entry) for entry in self._state(version).applied.items()]
+    def applied_batches(self) -> list[Batch]:
+        """The last batch of each feed."""
+        return [Batch(*entry) for entry in self._log.newest().applied.items()]
 
     def has_applied(self, batch: Batch) -> bool:
         return batch.is_in(self._log.newest())
@@ -68,47 +79,37 @@ class StoredTable:
     def read(
         self, partitions: Collection[str] | None = None, version: int | None = None
     ) -> DataFrame:
-        """The whole table or some partitions, now or at an earlier version."""
-        return self._log.read(self._state(version).folders_of(partitions), self.schema)
+        """The whole table or some partitions, now or at a recent version."""
+        rows = self.parts(partitions, version)
+        return self._merge(rows) if self._merge else rows
+
+    def parts(
+        self, partitions: Collection[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """Like ``read``, but the rows of a key are not merged."""
+        state = self._log.newest() if version is None else self._log.version(version)
+        return self._log.read(state.folders_of(partitions), self.schema)
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The part of the table in which these rows would lie."""
         return self.read(self.partitions_of(rows))
 
-    def upsert(self, batch: Batch, changes: DataFrame, combine: Combine) -> None:
-        """Merge changes into the table.
-
-        ``combine`` gets the changes together with the stored rows of their partitions, and
-        returns what those partitions are to hold.
-        """
-        if self.version() == 0:
-            self.upsert_into([], batch, changes, combine)
-        elif not self.has_applied(batch):
-            with cached(changes):
-                self.upsert_into(self.partitions_of(changes), batch, changes, combine)
-
-    def upsert_into(
-        self, partitions: Collection[str], batch: Batch, changes: DataFrame, combine: Combine
-    ) -> None:
-        """``upsert`` for a caller that knows the partitions of the changes already."""
-        base = self._log.newest()
-        if not batch.is_in(base):
-            stored = self._log.read(base.folders_of(partitions), self.schema)
-            merged = combine(stored.unionByName(changes.select(*self.schema.names)))
-            self._publish(base, batch, merged, replacing=partitions)
-
     def append(self, batch: Batch, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Add rows, without a shuffle, after emptying the partitions in ``replacing``."""
         base = self._log.newest()
         if batch.is_in(base):
             return
+        rows = rows.select(*self.schema.names)
         scattered = {part for part, names in base.folders.items() if len(names) >= MAX_APPENDS}
-        stored = self._log.read(base.folders_of(scattered.difference(replacing)), self.schema)
-        merged = stored.unionByName(rows.select(*self.schema.names))
-        self._publish(base, batch, merged, replacing=scattered.union(replacing))
+        if folders := base.folders_of(scattered.difference(replacing)):
+            compacted = self.compacted(self._log.read(folders, self.schema))
+            rows = rows.union(compacted.select(*self.schema.names))
+        self._publish(base, batch, rows, replacing=scattered.union(replacing))
+        self._remove_own_obsolete_folders()
 
-    def _state(self, version: int | None) -> Version:
-        return self._log.newest() if version is None else self._log.version(version)
+    def compacted(self, parts: DataFrame) -> DataFrame:
+        """What partitions with these rows are to hold when their small files are merged."""
+        return self._merge(parts) if self._merge else parts
 
     def _publish(
         self, base: Version, batch: Batch, rows: DataFrame, replacing: Collection[str]
@@ -116,13 +117,27 @@ class StoredTable:
         number = base.number + 1
         name = new_folder_name(number)
         target = self._log.root / name
-        laid_out = rows.select(*self.schema.names, self.partition)
-        laid_out.write.partitionBy(PARTITION).parquet(str(target))
+        rows.select("*", self.partition).write.partitionBy(PARTITION).parquet(str(target))
 
         folders = {part: names for part, names in base.folders.items() if part not in replacing}
         for subfolder in target.names():
             column, _, part = subfolder.partition("=")
             if column == PARTITION:
                 folders[part] = [*folders.get(part, []), f"{name}/{subfolder}"]
+                self._own_folders[f"{name}/{subfolder}"] = number
         applied = {**base.applied, batch.feed: batch.position}
-        self._log.commit(Version(number, folders, self.schema.jsonValue(), applied))
+        merge = self._merge and asdict(self._merge)
+        self._log.commit(Version(number, folders, self.schema.jsonValue(), applied, merge))
+
+    def _remove_own_obsolete_folders(self) -> None:
+        """``_own_folders`` holds the last version that read each folder written by this object."""
+        newest = self._log.newest()
+        for folder in self._own_folders.keys() & set(newest.folders_of()):
+            self._own_folders[folder] = newest.number
+        for folder, last_read in list(self._own_folders.items()):
+            if last_read <= newest.number - READABLE_VERSIONS:
+                del self._own_folders[folder]
+                parent = folder.partition("/")[0]
+                has_sibling = any(other.startswith(parent) for other in self._own_folders)
+                obsolete = self._log.root / (folder if has_sibling else parent)
+                obsolete.file_system.delete(obsolete.hadoop_path, True)

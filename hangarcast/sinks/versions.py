@@ -8,38 +8,53 @@ write goes to a folder of its own and counts only once a small numbered record n
     matrix/data-00000002-9b1e77aa/part-...
 
 A job that stops midway leaves the previous version in force, and readers that began earlier
-finish undisturbed. Nothing is deleted. Each path expects one writer at a time.
+finish undisturbed. Each path expects one writer at a time.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hangarcast.literals import literal_table
-from hangarcast.paths import SharedPath
+from hangarcast.paths import SharedPath, listing_settings
 
 LOG_FOLDER = "_versions"
 RECORD_NAME = re.compile(r"(\d{8})\.json")
 DATA_FOLDER_NAME = re.compile(r"data-(\d{8})-[0-9a-f]{8}")
 
 
+@dataclass(frozen=True)
+class Merge:
+    """How the rows that several batches wrote for one key are read as one, in SQL expressions."""
+
+    keys: Sequence[str]
+    aggregates: Mapping[str, str]
+    condition: str = "true"
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        totals = [F.expr(sql).alias(name) for name, sql in self.aggregates.items()]
+        return rows.groupBy(*self.keys).agg(*totals).where(self.condition)
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of an output. Number 0 is the state before the first write.
 
-    ``folders`` lists where each partition's files lie, ``schema`` holds a table's columns, and
-    ``applied`` says how far each feed of batches has been taken in.
+    ``folders`` lists where each partition's files lie, ``schema`` holds a table's columns,
+    ``applied`` says how far each feed of batches has been taken in, and ``merge`` is a ``Merge``.
     """
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     schema: dict | None = None
-    applied: dict[str, int | str] = field(default_factory=dict)
+    applied: dict[str, int] = field(default_factory=dict)
+    merge: dict | None = None
 
     def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders of these partitions, or of all."""
@@ -75,7 +90,8 @@ class VersionLog:
         if not folders:
             return literal_table(self.spark, [], schema)
         paths = (f"{self.root}/{folder}" for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        with listing_settings(self.spark):
+            return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def _record(self, number: int) -> SharedPath:
         return self.root / f"{LOG_FOLDER}/{number:08d}.json"
@@ -92,7 +108,8 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     version = log.newest()
     if version.schema is None:
         raise FileNotFoundError(f"no table has been written at {path}")
-    return log.read(version.folders_of(), StructType.fromJson(version.schema))
+    rows = log.read(version.folders_of(), StructType.fromJson(version.schema))
+    return Merge(**version.merge)(rows) if version.merge else rows
 
 
 def obsolete_folders(spark: SparkSession, path: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.paths import SharedPath
 from hangarcast.schemas import TABLES
-from hangarcast.sinks.versions import read_published
+from hangarcast.sinks.versions import VersionLog, read_published
 
 SELF_DESCRIBING_FORMATS = {"parquet", "orc"}
 
@@ -34,6 +34,10 @@ class Source(ABC):
     def is_single_file(self, spark: SparkSession) -> bool:
         return False
 
+    def is_file_scan(self, spark: SparkSession) -> bool:
+        """Whether each row that ``read`` gives comes from one file."""
+        return False
+
 
 @dataclass(frozen=True)
 class FileSource(Source):
@@ -60,6 +64,9 @@ class FileSource(Source):
     def is_single_file(self, spark: SparkSession) -> bool:
         return SharedPath(spark, self.path).is_file()
 
+    def is_file_scan(self, spark: SparkSession) -> bool:
+        return True
+
     def _options(self) -> dict[str, str]:
         # CSV binds a schema by position: have a header in another order fail, not shift columns.
         defaults = {"header": "true", "enforceSchema": "false"} if self.format == "csv" else {}
@@ -87,3 +94,6 @@ class JobOutput(Source):
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return read_published(spark, self.path)
+
+    def is_file_scan(self, spark: SparkSession) -> bool:
+        return VersionLog(spark, self.path).newest().merge is None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hangarcast.functions.dates import epoch
-from hangarcast.schemas import ARRIVAL_COLUMNS
+from hangarcast.schemas import ARRIVAL_COLUMNS, OPTIONAL_COLUMNS
 
 TEXT_TYPES = (T.StringType, T.CharType, T.VarcharType)
 TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -20,8 +20,8 @@ class SchemaMismatch(ValueError):
     """A source lacks a column, or holds it in a type that cannot stand for the declared one."""
 
 
-def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
-    """Exactly the declared columns, whatever letter case and type widths the source uses.
+def conform(rows: DataFrame, schema: T.StructType, table: str, *extra: Column) -> DataFrame:
+    """The declared columns and ``extra``, whatever letter case and type widths the source uses.
 
     All problems are reported together before any data is read. Rows of a source without
     arrival times count as having always been there.
@@ -32,6 +32,8 @@ def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
         actual = found.get(wanted.name)
         if actual is None and wanted.name in ARRIVAL_COLUMNS:
             columns.append(epoch().alias(wanted.name))
+        elif actual is None and wanted.name in OPTIONAL_COLUMNS:
+            columns.append(F.lit(None).cast(wanted.dataType).alias(wanted.name))
         elif actual is None:
             problems.append(f"{wanted.name} is missing")
         elif _can_stand_for(actual.dataType, wanted):
@@ -41,7 +43,7 @@ def conform(rows: DataFrame, schema: T.StructType, table: str) -> DataFrame:
             problems.append(f"{wanted.name} is {types[0]}, not {types[1]}")
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
-    return rows.select(*columns)
+    return rows.select(*columns, *extra)
 
 
 def has_code(rows: DataFrame, name: str, code: str) -> Column:

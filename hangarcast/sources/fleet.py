@@ -10,6 +10,7 @@ from hangarcast.schemas import TABLES
 from hangarcast.session import session_defaults
 from hangarcast.sources.base import FileSource, Source
 from hangarcast.sources.columns import conform, has_code
+from hangarcast.sources.deliveries import Deliveries, deliveries_by_file, single_delivery
 from hangarcast.sources.settings import configured_source
 
 
@@ -43,6 +44,12 @@ class FleetData:
     def stream(self, table: str) -> DataFrame:
         return conform(self.source(table).stream(self.spark, table), TABLES[table], table)
 
+    def deliveries(self, table: str) -> Deliveries:
+        """A table in the portions by which its new rows can be told from known ones."""
+        source = self.source(table)
+        divide = deliveries_by_file if source.is_file_scan(self.spark) else single_delivery
+        return divide(source.read(self.spark, table), table)
+
     def flight_files(self) -> DataFrame:
         """The delivered files, one row each, not parsed yet."""
         return self.read("sensor_files")

@@ -1,77 +1,126 @@
 """The folder into which the flight recorders deliver one small file per flight."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from hangarcast.paths import SharedPath
-from hangarcast.schemas import TABLES
-from hangarcast.session import session_defaults
+from hangarcast.literals import literal_table
+from hangarcast.paths import LISTING, SharedPath
+from hangarcast.sinks.scratch import materialize
 from hangarcast.sources.base import Source
 
-BUNDLES = "_bundles"
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+MANIFEST_SCHEMA = "path string, is_file boolean, file_name string, length bigint, changed_ns bigint"
+
+# The paths, below the folder, that Spark's file sources take as hidden or cannot open.
+UNSTREAMED_PATH = r"/(\.|_(?!metadata|common_metadata)(?![^/]*=))|\._COPYING_(/|\z)|:[^/]*\z"
+
+FILES_PER_TASK = 2000
 FILES_PER_STREAM_BATCH = "1000000"
 
+# So many files are held in memory while they are handed from Python to Spark.
+FILES_PER_HANDOVER = 64
+
 
 @dataclass(frozen=True)
 class LandingFolder(Source):
-    """All files of the folder in one scan, as rows of name, arrival time and text.
+    """Every file in and below a folder, as rows of name, arrival time and text.
 
     Files are read whole because each has its own header, which a CSV scan of many files
     cannot honour; ``operators.flight_files`` turns the text into readings.
 
-    Files may lie in subfolders, such as one per day, which Spark lists in parallel; their
-    names must still be unique. As tiny files are slow on any file system, large senders can
-    instead put Parquet files with the same three columns into the subfolder ``_bundles``.
+    Spark's own scans keep their listing in one process, and pass over files that are empty or
+    whose names look hidden. Here the executors list the subfolders, such as one per day, into a
+    manifest, and open a file only if its text is still needed after all filters on its name. They
+    do so through Arrow, which reaches mounted folders, HDFS and object stores. Names must be
+    unique, and a file must be complete when it appears.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, table: str = "sensor_files") -> DataFrame:
-        with session_defaults(spark, self.settings(spark)):
-            return self._load(spark, spark.read.options(**self.options))
+        uri = SharedPath(spark, self.path).uri()
+        manifest = materialize(_manifest(spark, uri), "manifest")
+        n_tasks = max(manifest.count() // FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+        return _with_text(manifest.repartition(n_tasks, "file_name"), uri)
 
     def stream(self, spark: SparkSession, table: str = "sensor_files") -> DataFrame:
+        """The files as they arrive, except for those of ``unstreamed``."""
         # By default a file stream ignores files that are a week older than the newest one.
-        options = {"maxFileAge": "36500d", **self.options}
+        options = {"maxFileAge": "36500d", "recursiveFileLookup": "true", **self.options}
         if "maxBytesPerTrigger" not in options:
             options.setdefault("maxFilesPerTrigger", FILES_PER_STREAM_BATCH)
-        return self._load(spark, spark.readStream.options(**options))
+        # This name is escaped like a URI path, in which a plus sign stands for itself.
+        escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
+        files = spark.readStream.load(self.path, "binaryFile", FILE_SCHEMA, **options)
+        return files.where((F.col("length") > 0) & ~escaped.contains(":")).select(
+            F.url_decode(escaped).alias("file_name"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+            F.col("content").cast("string").alias("file_text"),
+        )
+
+    def unstreamed(self, spark: SparkSession, known: DataFrame) -> DataFrame:
+        """The files that no stream brings (empty, hidden or with a colon), unless ``known``."""
+        uri = SharedPath(spark, self.path).uri()
+        below = F.substr("path", F.lit(len(FileSystem.from_uri(uri)[1]) + 1))
+        files = _manifest(spark, uri).where(below.rlike(UNSTREAMED_PATH) | (F.col("length") == 0))
+        return _with_text(files.join(known, "file_name", "left_anti"), uri)
 
     def settings(self, spark: SparkSession) -> dict[str, str]:
-        """Pack a thousand files into a task instead of 32, and leave listing to the executors."""
-        listing = "spark.sql.sources.parallelPartitionDiscovery"
+        """For streams: a thousand files in a task instead of 32, and listing on the executors."""
         return {
             "spark.sql.files.openCostInBytes": "128k",
             "spark.sql.sources.ignoreDataLocality": "true",
-            f"{listing}.threshold": "4",
-            f"{listing}.parallelism": str(spark.sparkContext.defaultParallelism),
+            f"{LISTING}.threshold": "4",
+            f"{LISTING}.parallelism": str(spark.sparkContext.defaultParallelism),
         }
 
-    def count_files(self, spark: SparkSession) -> int:
-        """All delivered files, including the empty and hidden ones that Spark never opens."""
-        folder = SharedPath(spark, self.path)
-        bundles = folder / BUNDLES
-        n_bundled = self._bundled(spark.read).count() if bundles.exists() else 0
-        return folder.count_files() - bundles.count_files() + n_bundled
 
-    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        # Filters on a name taken from _metadata skip files before they are opened. That name is
-        # escaped like a URI path, in which a plus sign stands for itself.
-        escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-        files = reader.load(self.path, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True).select(
-            F.url_decode(escaped).alias("file_name"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-            F.col("content").cast("string").alias("file_text"),
-        )
-        if (SharedPath(spark, self.path) / BUNDLES).exists():
-            return files.unionByName(self._bundled(reader))
-        return files
+def _manifest(spark: SparkSession, uri: str) -> DataFrame:
+    """All files: one task lists the folder itself, and the subfolders are shared among many."""
+    root = literal_table(spark, [(None, False, None, None, None)], MANIFEST_SCHEMA)
+    entries = _opened(root, uri, recursive=False)
+    spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+    return _opened(spread, uri, recursive=True).where("is_file")
+
+
+def _opened(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
+    """Replace each folder by its entries. A folder without a path is the one at ``uri``."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for folder in batch["path"].filter(pc.invert(batch["is_file"])).to_pylist():
+                found = store.get_file_info(FileSelector(folder or root, recursive=recursive))
+                traits = "path", "is_file", "base_name", "size", "mtime_ns"
+                columns = [[getattr(info, trait) for info in found] for trait in traits]
+                yield pa.record_batch(columns, schema=batch.schema)
+
+    return entries.mapInArrow(expand, MANIFEST_SCHEMA)
+
+
+def _with_text(manifest: DataFrame, uri: str) -> DataFrame:
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store, _ = FileSystem.from_uri(uri)
+
+        def whole(path: str) -> bytes:
+            with store.open_input_file(path) as file:
+                return file.read()
+
+        for paths in batches:
+            for start in range(0, len(paths), FILES_PER_HANDOVER):
+                some = paths[start : start + FILES_PER_HANDOVER].to_pylist()
+                yield pa.array([whole(path) for path in some], pa.binary())
 
-    def _bundled(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.load(f"{self.path}/{BUNDLES}/*", "parquet", TABLES["sensor_files"])
+    return manifest.select(
+        "file_name",
+        F.expr("timestamp_millis(changed_ns div 1000000)").cast("timestamp_ntz").alias("landed_at"),
+        F.arrow_udf(read, "binary")("path").cast("string").alias("file_text"),
+    )

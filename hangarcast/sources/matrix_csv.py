@@ -14,9 +14,9 @@ CSV_TYPES = ["double", "int", "double", "double", "string"]
 MALFORMED = "malformed_line"
 
 
-def write_matrix_csv(matrix: DataFrame, folder: str) -> None:
-    """Write features and label, without aircraft or day, into a new folder."""
-    matrix.select(*MATRIX_COLUMNS).toDF(*CSV_HEADER).write.csv(
+def write_matrix_csv(matrix: DataFrame, folder: str, save_mode: str = "errorifexists") -> None:
+    """Write features and label, without aircraft or day, into a folder."""
+    matrix.select(*MATRIX_COLUMNS).toDF(*CSV_HEADER).write.mode(save_mode).csv(
         folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

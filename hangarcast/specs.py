@@ -12,7 +12,7 @@ from importlib.resources.abc import Traversable
 
 def has_sql(job: Callable) -> bool:
     """Whether the job's result is stated in SQL. Estimates and fitted models are not."""
-    return _sql_file(job).is_file()
+    return "." in job.__module__ and _sql_file(job).is_file()
 
 
 def sql_for(job: Callable) -> str:

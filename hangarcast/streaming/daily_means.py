@@ -2,36 +2,38 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hangarcast.functions.dates import day_of, month_of
 from hangarcast.operators.flight_files import parse_lines, readings_of, rejects_of
-from hangarcast.operators.projection import sums_of
+from hangarcast.operators.projection import sql_sums
 from hangarcast.operators.sensor import dated, mean_value, value_totals
 from hangarcast.schemas import DAY_KEY, TABLES
 from hangarcast.sinks.daily_table import DailyTable
-from hangarcast.sinks.scratch import cached, scratch_folder
+from hangarcast.sinks.scratch import cached, scratch_folder, temporary_table
 from hangarcast.sinks.stored_table import Batch, StoredTable
-from hangarcast.sources import FleetData
+from hangarcast.sources import FleetData, LandingFolder
 from hangarcast.streaming.job import StreamJob
 
 QUARANTINE_SCHEMA = "file_name string, reason string, raw_line string, landed_at timestamp_ntz"
+SWEPT_SCHEMA = "file_name string, landed_at timestamp_ntz, file_text string, sweep int"
 GRACE_DAYS = 2
 
 
 class _FileTotals(DailyTable):
     SCHEMA = "aircraftid string, timeid date, n_files bigint, n_values bigint, value_sum double"
+    TOTALS = sql_sums("n_files", "n_values", "value_sum")
 
     def summarize(self) -> list[Column]:
         return [F.count_distinct("file_name").alias("n_files"), *value_totals()]
 
-    def combine(self) -> list[Column]:
-        return sums_of("n_files", "n_values", "value_sum")
-
 
 class FlightFileWatcher(StreamJob):
     """Keeps the daily sensor means current as flight files land.
 
-    What cannot be read goes to ``quarantine`` and does not stop the stream.
+    What cannot be read goes to ``quarantine`` and does not stop the stream. A stream passes over
+    a folder's empty and hidden files, so these are swept up beside it: at the end of a single
+    run, or after each micro-batch of a lasting one. The table ``swept`` remembers them.
     """
 
     def __init__(self, data: FleetData, folder: str) -> None:
@@ -40,28 +42,60 @@ class FlightFileWatcher(StreamJob):
         self.quarantine = StoredTable(
             data.spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, month_of("landed_at")
         )
+        self._swept = StoredTable(data.spark, f"{folder}/swept", SWEPT_SCHEMA, F.lit(0))
+        self._is_lasting = False
 
     def source(self) -> DataFrame:
         return parse_lines(self.data.stream("sensor_files"))
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        self._is_lasting = every is not None
+        return super().start(every)
+
     def run(self, every: str | None = None) -> DataFrame:
         with self.data.tuned_for("sensor_files"):
-            return super().run(every)
+            self.start(every).awaitTermination()
+        self._sweep()
+        return self.result()
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
-        with cached(rows) as lines:
-            self.quarantine.append(batch, rejects_of(lines).hint("rebalance"))
-            self.days.add(batch, dated(readings_of(lines)))
+        self._take_in(batch, rows)
+        if self._is_lasting:
+            self._sweep()
 
     def result(self) -> DataFrame:
         return self.days.read().select(*DAY_KEY, "n_files", "n_values", mean_value())
 
+    def _take_in(self, batch: Batch, lines: DataFrame) -> None:
+        with cached(lines):
+            self.quarantine.append(batch, rejects_of(lines).hint("rebalance"))
+            self.days.add(batch, dated(readings_of(lines)))
+
+    def _sweep(self) -> None:
+        folder = self.data.source("sensor_files")
+        if not isinstance(folder, LandingFolder):
+            return
+        self._finish_last_sweep()
+        number = self._swept.version() + 1
+        files = folder.unstreamed(self.data.spark, known=self._swept.read())
+        with temporary_table(files.withColumn("sweep", F.lit(number)), "swept") as new:
+            if not new.isEmpty():
+                self._swept.append(Batch("sweep", number), new)
+        self._finish_last_sweep()
+
+    def _finish_last_sweep(self) -> None:
+        batch = Batch("sweep", self._swept.version())
+        if batch.position and not self.days.has_applied(batch):
+            files = self._swept.read().where(F.col("sweep") == batch.position)
+            self._take_in(batch, parse_lines(files))
+
 
 class _PunctualTotals(DailyTable):
     SCHEMA = """
         aircraftid string, timeid date, n_on_time bigint, n_late bigint, n_values bigint,
         value_sum double
     """
+    TOTALS = sql_sums("n_on_time", "n_late", "n_values", "value_sum")
 
     def summarize(self) -> list[Column]:
         on_time = ~F.col("is_late")
@@ -71,9 +105,6 @@ class _PunctualTotals(DailyTable):
             *value_totals(F.when(on_time, F.col("sensor_value"))),
         ]
 
-    def combine(self) -> list[Column]:
-        return sums_of("n_on_time", "n_late", "n_values", "value_sum")
-
 
 class ClosedDays(StreamJob):
     """Publishes daily means that stop changing ``grace_days`` after the day has ended.

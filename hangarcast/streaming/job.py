@@ -15,8 +15,8 @@ class StreamJob(ABC):
     """A Structured Streaming query that keeps stored tables up to date.
 
     Rows arrive weeks late and none may be dropped, so no watermark could ever clear a state
-    store. The state lies in the output tables instead, where a micro-batch reads and rewrites
-    only the partitions that it touches.
+    store. The state lies in the output tables instead. A micro-batch appends just its own totals,
+    which are merged when they are read, and for good every so often.
 
     After a stop Spark replays the unfinished micro-batch under its old number, and tables that
     have it already skip it. Every row thus counts exactly once, as long as the checkpoint and

@@ -1,15 +1,39 @@
 """The labelled matrix, kept current from three streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from hangarcast.operators.ledger import ledger_facts
-from hangarcast.plans.incremental import StoredMatrix
+from hangarcast.operators.ledger import (
+    LEDGER_SCHEMA,
+    LEDGER_TOTALS,
+    fact_totals,
+    ledger_facts,
+    matrix_days,
+)
+from hangarcast.schemas import DAY_KEY, FEATURES
+from hangarcast.sinks.daily_table import DailyTable
 from hangarcast.sinks.scratch import scratch_folder
 from hangarcast.sinks.stored_table import Batch
 from hangarcast.sources import FleetData
 from hangarcast.streaming.job import StreamJob
 
 
+class StoredMatrix(DailyTable):
+    """The labelled matrix, fed with ``ledger_facts``.
+
+    It also holds the aircraft-days that still wait for utilization or readings, so the sources
+    may deliver in any order.
+    """
+
+    SCHEMA = LEDGER_SCHEMA
+    TOTALS = LEDGER_TOTALS
+
+    def summarize(self) -> list[Column]:
+        return fact_totals()
+
+    def matrix(self) -> DataFrame:
+        return matrix_days(self.read()).select(*DAY_KEY, *FEATURES, "label")
+
+
 class LiveMatrix(StreamJob):
     """Upserts new, restated and relabelled aircraft-days into a stored matrix.
 
@@ -26,7 +50,7 @@ class LiveMatrix(StreamJob):
             self.data.stream("aircraft_utilization"),
             self.data.stream("sensor_readings"),
             self.data.stream("operation_interruptions"),
-        ).drop("arrived_at")
+        ).select(*self.table.schema.names)
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         self.table.add(batch, rows)

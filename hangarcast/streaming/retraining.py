@@ -20,13 +20,13 @@ from hangarcast.operators.requests import is_ok, is_valid, look_up_features
 from hangarcast.operators.samples import has_all_features
 from hangarcast.operators.sensor import mean_value
 from hangarcast.operators.splits import is_test, is_train, split_at_random
-from hangarcast.plans.incremental import StoredMatrix
 from hangarcast.schemas import DAY_KEY, HORIZON_DAYS
 from hangarcast.sinks.scratch import cached, scratch_folder
 from hangarcast.sinks.stored_table import Batch
 from hangarcast.sources import FleetData
 from hangarcast.streaming.answers import ANSWER_SCHEMA, AnswerLog
 from hangarcast.streaming.job import StreamJob, run_together
+from hangarcast.streaming.matrix import StoredMatrix
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,8 @@ class Retrainer(StreamJob):
         log = self.data.stream("operation_interruptions")
         facts = ledger_facts(
             self.data.stream("aircraft_utilization"), self.data.stream("sensor_readings"), log
-        )
-        return stack(facts.drop("arrived_at"), log.select(day_of("recorded_at").alias("logged_on")))
+        ).select(*self.matrix.schema.names)
+        return stack(facts, log.select(day_of("recorded_at").alias("logged_on")))
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         log_progress = F.max("logged_on").alias("logged_on")
@@ -76,13 +76,22 @@ class Retrainer(StreamJob):
             self.matrix.add(batch, days.where(F.col("timeid").isNotNull()))
             (logged_on,) = days.agg(log_progress).first()
         if logged_on is not None:
-            self._retrain_if_due(batch, self.policy.mature_through(logged_on))
+            self._retrain_if_due(batch, logged_on)
 
     def result(self) -> DataFrame:
         return self.registry.trials.read()
 
-    def _retrain_if_due(self, batch: Batch, mature_through: date) -> None:
-        if not self.policy.is_due(mature_through, self.registry.standing().trained_through):
+    def _retrain_if_due(self, batch: Batch, logged_on: date) -> None:
+        trained_through = self.registry.standing().trained_through
+        if not self.policy.is_due(self.policy.mature_through(logged_on), trained_through):
+            return
+        # One row with a mistyped year must not move the clock, so the warehouse has to agree.
+        loads = self.matrix.parts().where(F.col("n_loads").isNotNull())
+        (loaded_on,) = loads.agg(F.max(F.greatest(day_of("loaded_at"), "timeid"))).first()
+        if loaded_on is None:
+            return
+        mature_through = self.policy.mature_through(min(logged_on, loaded_on))
+        if not self.policy.is_due(mature_through, trained_through):
             return
         is_usable = (F.col("timeid") <= day_literal(mature_through)) & has_all_features()
         days = split_at_random(self.matrix.matrix().where(is_usable), "aircraftid")

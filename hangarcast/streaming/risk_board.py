@@ -5,36 +5,42 @@ from pyspark.sql import functions as F
 
 from hangarcast.models.saved import tree_from_table
 from hangarcast.models.tree import score
-from hangarcast.operators.projection import sums_of
+from hangarcast.operators.projection import stack, sums_of
 from hangarcast.operators.sensor import daily_totals, mean_value, measured
 from hangarcast.operators.splits import lot
 from hangarcast.operators.utilization import latest_versions
 from hangarcast.schemas import DAY_KEY, MEASURES
 from hangarcast.sinks.scratch import cached, scratch_folder
 from hangarcast.sinks.stored_table import Batch, StoredTable
+from hangarcast.sinks.versions import Merge
 from hangarcast.sources import FleetData
 from hangarcast.streaming.job import StreamJob
 from hangarcast.streaming.static_days import StaticDays
 
 BOARD_SCHEMA = """
     aircraftid string, timeid date, flighthours double, flightcycles int, delayedminutes double,
-    n_values bigint, value_sum double, avg_value double, risk double, prediction string
+    n_values bigint, value_sum double, avg_value double, risk double, prediction string,
+    revision bigint
 """
 BOARD_PARTITIONS = 8
 
+TOTALS = [*DAY_KEY, *MEASURES, "n_values", "value_sum"]
+SHOWN = [*TOTALS[1:], "avg_value", "risk", "prediction", "revision"]
+LAST_REVISION = Merge(["aircraftid"], {name: f"max_by({name}, revision)" for name in SHOWN})
+
 
 class RiskBoard(StreamJob):
     """Rescores an aircraft whenever readings of its newest complete day arrive.
 
     Once a day is complete no earlier one can return to the board. One row per aircraft is
-    therefore all the state there is: the shown day with its running sensor totals.
+    therefore all the state there is: the shown day with its running sensor totals. A micro-batch
+    appends a new revision of just the aircraft that it changes.
     """
 
     def __init__(self, data: FleetData, folder: str) -> None:
         super().__init__(data, folder)
-        self.board = StoredTable(
-            data.spark, f"{folder}/board", BOARD_SCHEMA, lot("aircraftid", BOARD_PARTITIONS)
-        )
+        bucket = lot("aircraftid", BOARD_PARTITIONS)
+        self.board = StoredTable(data.spark, f"{folder}/board", BOARD_SCHEMA, bucket, LAST_REVISION)
         self._tree = tree_from_table(data.tree_nodes())
         self._measures = StaticDays(latest_versions(data.utilization()).dropna(subset=MEASURES))
 
@@ -45,7 +51,9 @@ class RiskBoard(StreamJob):
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         with cached(daily_totals(rows)) as totals:
             candidates = totals.join(self._measures.around(totals), DAY_KEY)
-            self.board.upsert(batch, self._newest_scored(candidates), self._newest_scored)
+            revised = candidates.withColumn("revision", F.lit(batch.position).cast("long"))
+            days = stack(self.board.read().select(*TOTALS), revised)
+            self.board.append(batch, self._newest_scored(days).dropna(subset=["revision"]))
 
     def result(self) -> DataFrame:
         return self.board.read().select(*DAY_KEY, "avg_value", "risk", "prediction")
@@ -56,7 +64,7 @@ class RiskBoard(StreamJob):
             days.withColumn("age", F.rank().over(newest_first))
             .where(F.col("age") == 1)
             .groupBy(*DAY_KEY, *MEASURES)
-            .agg(*sums_of("n_values", "value_sum"))
+            .agg(*sums_of("n_values", "value_sum"), F.max("revision").alias("revision"))
         )
         return score(newest.select("*", mean_value()), self._tree)
 

@@ -8,7 +8,7 @@ from hangarcast.operators.projection import sums_of
 from hangarcast.operators.sensor import dated, mean_value, value_totals
 from hangarcast.operators.sequences import unbroken_spans
 from hangarcast.sinks.scratch import scratch_folder
-from hangarcast.sinks.stored_table import Batch, StoredTable
+from hangarcast.sinks.stored_table import PARTITION, Batch, StoredTable
 from hangarcast.sources import FleetData
 from hangarcast.streaming.job import StreamJob
 
@@ -19,13 +19,32 @@ SESSION_SCHEMA = """
 """
 
 
+class _SessionPieces(StoredTable):
+    """Pieces of sessions by month. They are joined when they are read, and when compacted."""
+
+    def __init__(self, spark: SparkSession, path: str, max_silence: int) -> None:
+        super().__init__(spark, path, SESSION_SCHEMA, month_of("first_at"))
+        self._max_silence = max_silence
+
+    def sessions(self) -> DataFrame:
+        return self._joined(self.read(), ["aircraftid"])
+
+    def compacted(self, parts: DataFrame) -> DataFrame:
+        return self._joined(parts.select("*", self.partition), ["aircraftid", PARTITION])
+
+    def _joined(self, pieces: DataFrame, keys: list[str]) -> DataFrame:
+        start, end = seconds_of("first_at"), seconds_of("last_at")
+        return unbroken_spans(pieces, keys, start, end, self._max_silence).agg(
+            *_extent("first_at", "last_at"), *sums_of("n_readings", "n_values", "value_sum")
+        )
+
+
 class FlightSessions(StreamJob):
     """Maintains sessions that a late reading may still extend, or join to one another.
 
     Readings are first summed up in slots as long as the allowed silence. No session can break
     inside a slot, so nothing is lost, and even an aircraft with most of the readings is left
-    with a few dozen rows a day. Sessions are stored by month; those that run over the end of a
-    month are joined when they are read.
+    with a few dozen rows a day. A micro-batch writes only its own slots.
     """
 
     def __init__(
@@ -33,9 +52,7 @@ class FlightSessions(StreamJob):
     ) -> None:
         super().__init__(data, folder)
         self.max_silence = max_silence_seconds
-        self.table = StoredTable(
-            data.spark, f"{folder}/sessions", SESSION_SCHEMA, month_of("first_at")
-        )
+        self.table = _SessionPieces(data.spark, f"{folder}/sessions", max_silence_seconds)
 
     def source(self) -> DataFrame:
         readings = dated(self.data.stream("sensor_readings"))
@@ -45,22 +62,12 @@ class FlightSessions(StreamJob):
         slots = rows.groupBy("aircraftid", F.floor(seconds_of("read_at") / self.max_silence)).agg(
             *_extent("read_at", "read_at"), F.count("*").alias("n_readings"), *value_totals()
         )
-        self.table.upsert(batch, slots, self._joined_within_months)
+        self.table.append(batch, slots)
 
     def result(self) -> DataFrame:
-        sessions = self._joined(self.table.read(), ["aircraftid"])
+        sessions = self.table.sessions()
         return sessions.select("aircraftid", "first_at", "last_at", "n_readings", mean_value())
 
-    def _joined_within_months(self, pieces: DataFrame) -> DataFrame:
-        by_month = pieces.withColumn("month", month_of("first_at"))
-        return self._joined(by_month, ["aircraftid", "month"])
-
-    def _joined(self, pieces: DataFrame, keys: list[str]) -> DataFrame:
-        start, end = seconds_of("first_at"), seconds_of("last_at")
-        return unbroken_spans(pieces, keys, start, end, self.max_silence).agg(
-            *_extent("first_at", "last_at"), *sums_of("n_readings", "n_values", "value_sum")
-        )
-
 
 def _extent(start: str, end: str) -> list[Column]:
     return [F.min(start).alias("first_at"), F.max(end).alias("last_at")]

@@ -164,7 +164,8 @@ def _utilization(rng: random.Random) -> list[tuple]:
 
 def _interruptions(rng: random.Random) -> list[tuple]:
     rows = []
-    for _ in range(150):
+    durations = [60, 150, 1440, 1, 0, -5, None, 2880, 30, 45, 50_000]
+    for number in range(150):
         day = _day(rng)
         began = datetime.combine(day, rng.choice([time(), time(2, 30), time(23, 59, 59)]))
         rows.append(
@@ -172,10 +173,11 @@ def _interruptions(rng: random.Random) -> list[tuple]:
                 rng.choices([_aircraft(rng), "ZZ-AAA ", None], [20, 1, 1])[0],
                 began if rng.random() < 0.95 else None,
                 rng.choices(["3453", "03453", "3453 ", "2100", None], [6, 1, 1, 3, 1])[0],
+                durations[number % len(durations)],
                 _arrival(rng, day),
             )
         )
-    return _with_repeats(rng, [*rows, (None, None, "9999", datetime(2024, 3, 1))])
+    return _with_repeats(rng, [*rows, (None, None, "9999", 60, datetime(2024, 3, 1))])
 
 
 def _requests(rng: random.Random) -> list[tuple]:

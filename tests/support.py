@@ -1,7 +1,8 @@
 """Helpers for building input folders and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from io import StringIO
@@ -71,10 +72,14 @@ def usage(
 
 
 def event(
-    began: str, subsystem: str = SUBSYSTEM, recorded_at: str = LONG_AFTER, aircraft: str = AIRCRAFT
+    began: str,
+    subsystem: str | None = SUBSYSTEM,
+    recorded_at: str = LONG_AFTER,
+    aircraft: str = AIRCRAFT,
+    minutes: int = 60,
 ) -> tuple:
     """A row of ``operation_interruptions``."""
-    return aircraft, at(began), subsystem, at(recorded_at)
+    return aircraft, at(began), subsystem, minutes, at(recorded_at)
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -89,6 +94,17 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def jobs_started_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of Spark jobs that a function causes."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def write_files(folder: Path, texts: Mapping[str, str]) -> str:
     """Put text files into a folder, with their line ends as they are."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hangarcast.functions.classes import label_code, predicted_label
 from hangarcast.functions.dates import day_literal, day_of, month_of, seconds_of
-from hangarcast.functions.file_names import day_stamp, file_aircraft, file_day, file_month
+from hangarcast.functions.file_names import day_stamp, file_aircraft, file_day, stamp_number
 from hangarcast.functions.parsing import parse_count, parse_day, parse_number, parse_time
 from hangarcast.literals import literal_table
 from tests.awkward_fleet import BAD_DAYS, BAD_TIMES, JUNK_TEXTS
@@ -57,9 +57,9 @@ def test_file_day_is_day_first_and_in_this_century(check):
     check(day_stamp(F.col("x")), {day("2024-03-10"): "100324"}, "date")
 
 
-def test_every_file_has_a_month_number(check):
-    sound = {"100324-x.csv": 324, "311299": 1299}
-    check(file_month(F.col("x")), sound | dict.fromkeys(["101324", "1003x4", "notes.txt", ""], 0))
+def test_every_file_has_a_day_number(check):
+    sound = {"100324-x.csv": 100324, "311299": 311299}
+    check(stamp_number(F.col("x")), sound | dict.fromkeys(["101324", "1003x4", "notes.txt", ""], 0))
 
 
 def test_day_and_month_of_a_time(check):

@@ -1,15 +1,20 @@
 """Tables that are kept up to date survive replays and stops. Hand-written rows are made up."""
 
+import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from hangarcast import plans
 from hangarcast.plans.archive import SensorArchive
 from hangarcast.plans.incremental import DailySensorTable
+from hangarcast.session import session_settings
 from hangarcast.sinks import read_published
+from hangarcast.sources.settings import source_settings
 from hangarcast.specs import sql_for
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     at,
@@ -17,6 +22,7 @@ from tests.support import (
     frame,
     reading,
     stopping_at_commit,
+    usage,
     write_tables,
 )
 
@@ -41,7 +47,7 @@ def test_daily_means_need_only_the_new_readings(spark, tmp_path):
     ]
     for number, rows in enumerate(deliveries):
         data_dir = write_tables(tmp_path / f"delivery-{number}", sensor_readings=rows)
-        means = plans.sensor_daily_incremental(spark, data_dir, str(tmp_path / "means"))
+        means = plans.sensor_daily_incremental(spark, data_dir, str(tmp_path / "means"), "keep")
     assert_same_rows(means.select("n_values", "avg_value", "n_batches"), [(4, 2.0, 2)])
     applied = DailySensorTable(spark, str(tmp_path / "means")).applied_batches()
     assert [batch.feed for batch in applied] == ["2024-03-01", "2024-04-01"]
@@ -73,6 +79,70 @@ def test_a_matrix_can_be_refreshed_again_and_again(spark, odd_fleet, odd_rows, t
     assert_matches_sql(refreshed, sql_for(plans.matrix_refresh), odd_fleet)
 
 
+@pytest.mark.parametrize("job", [plans.sensor_daily_incremental, plans.matrix_refresh])
+def test_inserted_and_replaced_flight_files_are_followed(spark, odd_fleet, tmp_path, job):
+    job(spark, odd_fleet, str(tmp_path / "table"))
+    merged = plans.sensor_archive_merge(spark, odd_fleet, str(tmp_path / "archive"))
+    assert {row.merge_action for row in merged.collect()} == {"kept", "inserted", "replaced"}
+    settings = source_settings("sensor_readings", format="output", path=str(tmp_path / "archive"))
+    with session_settings(spark, settings):
+        assert_same_rows(job(spark, odd_fleet, str(tmp_path / "table")), job(spark, odd_fleet))
+
+
+def test_a_lagging_source_catches_up(spark, odd_fleet, tmp_path):
+    behind = f"{write_tables(tmp_path / 'behind')}/operation_interruptions.parquet"
+    settings = source_settings("operation_interruptions", format="parquet", path=behind)
+    with session_settings(spark, settings):
+        plans.matrix_refresh(spark, odd_fleet, str(tmp_path / "matrix"))
+    refreshed = plans.matrix_refresh(spark, odd_fleet, str(tmp_path / "matrix"))
+    assert_matches_sql(refreshed, sql_for(plans.matrix_refresh), odd_fleet)
+
+
+def test_a_backdated_file_counts_and_known_files_are_not_opened(spark, tmp_path):
+    folder, output = tmp_path / "sensor_readings.parquet", str(tmp_path / "means")
+    folder.mkdir()
+    for name, value in (("first [1].parquet", 1.0), ("second.parquet", 3.0)):
+        file = folder / name
+        pq.write_table(arrow_table("sensor_readings", [reading("2024-03-10", value)]), file)
+        means = plans.sensor_daily_incremental(spark, str(tmp_path), output)
+        # The rows are corrupted on purpose. The file keeps its footer, its size and its time.
+        before = file.stat()
+        file.write_bytes(b"x" * 100 + file.read_bytes()[100:])
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert_same_rows(means.select("n_values", "avg_value", "n_batches"), [(2, 2.0, 1)])
+
+
+def test_a_source_without_files_or_arrival_times_is_followed(spark, tmp_path):
+    settings = source_settings("aircraft_utilization", format="table", name="facts")
+    for loads in ([usage("2024-03-10", 1.0)], [usage("2024-03-10", 2.0), usage("2024-03-11", 3.0)]):
+        rows = frame(spark, "aircraft_utilization", loads).drop("loaded_at")
+        rows.createOrReplaceTempView("facts")
+        with session_settings(spark, settings):
+            current = plans.utilization_upsert(spark, None, str(tmp_path))
+        assert_same_rows(current.select(*rows.columns), rows)
+
+
+def test_the_nightly_run_resumes_after_stops_and_then_changes_nothing(spark, odd_rows, tmp_path):
+    name, output = "100324-A-ZZ-AAA.csv", tmp_path / "output"
+    data_dir = write_tables(
+        tmp_path / "tables",
+        sensor_readings=[reading("2024-03-10 08:00", 60.0, file=name)],
+        sensor_files=[(name, at("2024-06-02"), "date;Value\n2024-03-10 09:00:00;60\nbroken")],
+        aircraft_utilization=[usage("2024-03-10")],
+        stored_tree=odd_rows["stored_tree"],
+    )
+    for _ in range(4):
+        with stopping_at_commit(3):
+            plans.nightly_run(spark, data_dir, str(output))
+    stored = []
+    for _ in range(2):
+        changes = plans.nightly_run(spark, data_dir, str(output))
+        assert_same_rows(changes.select("change_type", "avg_value"), [("updated", 60.0)])
+        stored.append([contents_of(output / part) for part in ("archive", "matrix", "predictions")])
+    assert stored[0] == stored[1]
+    assert read_published(spark, str(output / "quarantine")).first().raw_line == "broken"
+
+
 def test_compaction_divides_by_day_and_loses_no_row(spark, odd_fleet, odd_rows, tmp_path):
     readings = plans.sensor_archive_compaction(spark, odd_fleet, str(tmp_path))
     undated = [row for row in odd_rows["sensor_readings"] if row[2] is None]
@@ -84,8 +154,10 @@ def test_compaction_divides_by_day_and_loses_no_row(spark, odd_fleet, odd_rows,
 
 class TestArchiveMerge:
     JANUARY, MARCH, NEW = "100124-A-ZZ-AAA.csv", "100324-B-ZZ-AAA.csv", "110324-C-ZZ-AAA.csv"
+    DAY_BEFORE = "090324-D-ZZ-AAA.csv"
     OLD_ROWS = [
         reading("2024-01-10 08:00", 1.0, "2024-01-11", file=JANUARY),
+        reading("2024-03-09 08:00", 3.0, "2024-03-10", file=DAY_BEFORE),
         *[reading("2024-03-10 08:00", 2.0, "2024-03-11", file=MARCH)] * 2,
     ]
 
@@ -104,14 +176,15 @@ class TestArchiveMerge:
         return SensorArchive(spark, str(tmp_path))
 
     def test_only_a_later_delivery_replaces_a_file(self, archive, deliver, tmp_path):
-        january_files = {path for path in archive.read().inputFiles() if "part=124/" in path}
+        other_days = {path for path in archive.read().inputFiles() if "part=100324/" not in path}
         files = deliver(
             (self.JANUARY, "2024-01-11"), (self.MARCH, "2024-03-12"), (self.NEW, "2024-03-12")
         )
         assert_same_rows(archive.merge(files), [(self.MARCH, "replaced"), (self.NEW, "inserted")])
         merged = archive.read().select("file_name", "sensor_value")
-        assert_same_rows(merged, [(self.JANUARY, 1.0), (self.MARCH, 7.0), (self.NEW, 7.0)])
-        assert january_files and january_files < set(merged.inputFiles())
+        kept = [(self.JANUARY, 1.0), (self.DAY_BEFORE, 3.0)]
+        assert_same_rows(merged, [*kept, (self.MARCH, 7.0), (self.NEW, 7.0)])
+        assert len(other_days) == 2 and other_days < set(merged.inputFiles())
 
         before = contents_of(tmp_path)
         assert archive.merge(files).isEmpty()

@@ -2,6 +2,7 @@
 
 import re
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,16 @@ from hangarcast.schemas import MEASURES
 from hangarcast.session import session_settings
 from hangarcast.sources import FleetData
 from hangarcast.specs import sql_for
-from tests.support import AIRCRAFT, assert_matches_sql, at, plan_of, reading, usage, write_tables
+from tests.support import (
+    AIRCRAFT,
+    assert_matches_sql,
+    at,
+    jobs_started_by,
+    plan_of,
+    reading,
+    usage,
+    write_tables,
+)
 
 N_ROWS = 90_000
 
@@ -82,6 +92,13 @@ class TestHotKeys:
         rows, table = hot_rows.select("aircraftid"), hot_rows.groupBy("aircraftid").count()
         assert largest_share_of_a_task(salted_join(rows, table, ["aircraftid"], "inner")) < 0.1
 
+    def test_known_counts_spare_the_pass_that_looks_for_hot_keys(self, hot_rows):
+        counts = hot_rows.groupBy("aircraftid").agg(F.count("*").alias("n_rows"))
+        joined = salted_join(hot_rows, counts, ["aircraftid"], "inner", counts)
+        assert largest_share_of_a_task(joined) < 0.1
+        unreadable = hot_rows.withColumn("aircraftid", F.raise_error("read early").cast("string"))
+        salted_join(unreadable, counts, ["aircraftid"], "inner", counts)
+
     def test_running_totals_are_taken_in_blocks(self, hot_rows):
         block, totals = F.floor(F.col("id") / 1000), {"flighthours": F.sum}
         summed = running_totals(hot_rows, ["aircraftid"], "id", block, totals)
@@ -124,3 +141,11 @@ def test_choosing_files_does_not_read_their_text(spark, small_fleet):
 
 def test_the_daily_top_list_is_cut_before_the_shuffle(spark, small_fleet):
     assert count_of("WindowGroupLimit", reports.top_risk_aircraft(spark, small_fleet)) == 2
+
+
+def test_requests_are_answered_in_few_jobs(spark, small_fleet, tmp_path):
+    data, workspace = FleetData(spark, small_fleet), plans.Workspace(spark, str(tmp_path))
+    answering = partial(plans.answer_requests, data, workspace, model_name="current")
+    assert jobs_started_by(spark, answering) <= 24
+    n_jobs = jobs_started_by(spark, lambda: plans.request_features(spark, small_fleet).collect())
+    assert n_jobs <= 13

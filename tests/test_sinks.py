@@ -10,9 +10,11 @@ from hangarcast.sinks import obsolete_folders, read_published, stored_table
 from hangarcast.sinks.outputs import Snapshot
 from hangarcast.sinks.scratch import CHECKPOINT_SETTING, scratch_folder, temporary_folder
 from hangarcast.sinks.stored_table import Batch, StoredTable
+from hangarcast.sinks.versions import Merge, VersionLog
 from tests.support import assert_same_rows, contents_of, stopping_at_commit, write_files
 
 SCHEMA = "key int, amount bigint"
+SUMMED = Merge(["key"], {"amount": "sum(amount)"})
 
 
 @pytest.fixture
@@ -20,10 +22,6 @@ def rows(spark):
     return lambda *pairs: literal_table(spark, pairs, SCHEMA)
 
 
-def summed(table):
-    return table.groupBy("key").agg(F.sum("amount").alias("amount"))
-
-
 class TestSnapshot:
     @pytest.fixture
     def snapshot(self, spark, tmp_path):
@@ -65,22 +63,23 @@ class TestSnapshot:
 class TestStoredTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):
-        return lambda: StoredTable(spark, str(tmp_path), SCHEMA, F.col("key") % 2)
+        return lambda: StoredTable(spark, str(tmp_path), SCHEMA, F.col("key") % 2, SUMMED)
 
-    def test_an_upsert_rewrites_only_the_partitions_it_touches(self, open_table, rows):
+    def test_an_upsert_writes_only_its_own_rows(self, open_table, rows):
         table = open_table()
-        table.upsert(Batch("feed", 0), rows((1, 1), (2, 2)), summed)
+        table.append(Batch("feed", 0), rows((1, 1), (2, 2)))
         even_files = table.read(["0"]).inputFiles()
-        table.upsert(Batch("feed", 1), rows((1, 10), (3, 3)), summed)
+        table.append(Batch("feed", 1), rows((1, 10), (3, 3)))
         assert_same_rows(table.read(), [(1, 11), (2, 2), (3, 3)])
         assert table.read(["0"]).inputFiles() == even_files
+        assert_same_rows(table.parts(), [(1, 1), (2, 2), (1, 10), (3, 3)])
         assert_same_rows(table.read(version=1), [(1, 1), (2, 2)])
 
     def test_a_replayed_batch_changes_nothing(self, open_table, rows, tmp_path):
         for number in (0, 1):
-            open_table().upsert(Batch("feed", number), rows((1, 1)), summed)
+            open_table().append(Batch("feed", number), rows((1, 1)))
         before = contents_of(tmp_path)
-        open_table().upsert(Batch("feed", 1), rows((1, 1)), summed)
+        open_table().append(Batch("feed", 1), rows((1, 1)))
         open_table().append(Batch("feed", 0), rows((1, 1)))
         assert contents_of(tmp_path) == before
         assert open_table().applied_batches() == [Batch("feed", 1)]
@@ -88,33 +87,45 @@ class TestStoredTable:
     def test_a_batch_that_was_cut_short_counts_once(self, open_table, rows):
         open_table().append(Batch("feed", 0), rows((1, 1)))
         with stopping_at_commit(1):
-            open_table().upsert(Batch("feed", 1), rows((1, 10)), summed)
+            open_table().append(Batch("feed", 1), rows((1, 10)))
         assert_same_rows(open_table().read(), [(1, 1)])
-        open_table().upsert(Batch("feed", 1), rows((1, 10)), summed)
+        open_table().append(Batch("feed", 1), rows((1, 10)))
         assert_same_rows(open_table().read(), [(1, 11)])
 
-    def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(self, open_table, rows):
-        def overtaken(merged):
+    def test_an_overtaken_writer_fails_instead_of_losing_rows(self, open_table, rows, monkeypatch):
+        def overtaken(log, version):
+            monkeypatch.undo()
             open_table().append(Batch("other"), rows((1, 100)))
-            return merged
+            log.commit(version)
 
+        monkeypatch.setattr(VersionLog, "commit", overtaken)
         with pytest.raises(FileExistsError):
-            open_table().upsert(Batch("feed"), rows((1, 1)), overtaken)
+            open_table().append(Batch("feed"), rows((1, 1)))
         assert_same_rows(open_table().read(), [(1, 100)])
 
+    def test_a_long_run_clears_its_own_old_files_only(self, open_table, rows, tmp_path):
+        open_table().append(Batch("earlier run"), rows((1, 1)))
+        earlier, table = set(contents_of(tmp_path)), open_table()
+        for number in range(20):
+            table.append(Batch("feed", number), rows((1, 1), (2 if number == 0 else 1, 1)))
+        assert_same_rows(table.read(), [(1, 40), (2, 1)])
+        assert len(list(tmp_path.glob("data-*/part=*"))) == 7
+        assert earlier < set(contents_of(tmp_path))
+
     def test_the_files_of_many_appends_are_merged(self, open_table, rows, monkeypatch):
         monkeypatch.setattr(stored_table, "MAX_APPENDS", 2)
         table = open_table()
         for number in range(5):
             table.append(Batch("feed", number), rows((1, number)))
-        assert_same_rows(table.read(), [(1, number) for number in range(5)])
+        assert_same_rows(table.read(), [(1, 10)])
+        assert_same_rows(table.parts(), [(1, 6), (1, 4)])
         assert all("data-00000005" in path for path in table.read().inputFiles())
 
     def test_a_folder_is_kept_while_a_partition_lies_in_it(self, spark, open_table, rows, tmp_path):
         table = open_table()
         table.append(Batch("start"), rows((1, 1), (2, 2)))
         for number in range(3):
-            table.upsert(Batch("feed", number), rows((1, 1)), summed)
+            table.append(Batch("feed", number), rows((1, number + 2)), replacing=["1"])
         (obsolete,) = obsolete_folders(spark, str(tmp_path))
         assert "data-00000002" in obsolete
         assert_same_rows(read_published(spark, str(tmp_path)), [(1, 4), (2, 2)])

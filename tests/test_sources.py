@@ -12,11 +12,11 @@ from hangarcast.schemas import TABLES
 from hangarcast.session import session_defaults, session_settings
 from hangarcast.sources import FileSource, FleetData, JdbcSource, LandingFolder, SchemaMismatch
 from hangarcast.sources.columns import conform
-from hangarcast.sources.landing import BUNDLES
 from hangarcast.sources.settings import source_settings
+from hangarcast.specs import sql_for
 from tests.support import (
     AIRCRAFT,
-    LONG_AFTER,
+    assert_matches_sql,
     assert_same_rows,
     at,
     day,
@@ -118,15 +118,21 @@ class TestLandingFolder:
         files = LandingFolder(write_files(tmp_path, texts)).read(spark)
         assert dict(files.select("file_name", "file_text").collect()) == texts
 
-    def test_subfolders_and_bundles_belong_to_it(self, spark, tmp_path):
-        write_files(tmp_path, {"top.csv": "x", "empty.csv": ""})
-        write_files(tmp_path / "2024-03-10", {"below.csv": "x"})
-        bundle = frame(spark, "sensor_files", [("bundled.csv", at(LONG_AFTER), "x")])
-        bundle.write.parquet(str(tmp_path / BUNDLES))
-        folder = LandingFolder(str(tmp_path))
-        names = sorted(row.file_name for row in folder.read(spark).collect())
-        assert names == ["below.csv", "bundled.csv", "top.csv"]
-        assert folder.count_files(spark) == 4
+    def test_empty_and_hidden_files_and_subfolders_belong_to_it(self, spark, tmp_path):
+        top, below = {"top.csv": "x", "empty.csv": "", "_a:b.csv": "y"}, {".below.csv": "z"}
+        write_files(tmp_path / "2024-03-10" / "_deeper", below)
+        files = LandingFolder(write_files(tmp_path, top)).read(spark)
+        assert_same_rows(files.select("file_name", "file_text"), (top | below).items())
+
+    @pytest.mark.parametrize(
+        "job",
+        [plans.sensor_file_catalog, plans.sensor_files_quarantine, plans.request_file_selection],
+    )
+    def test_jobs_see_the_same_as_in_a_table(self, spark, odd_fleet, odd_rows, tmp_path, job):
+        folder = write_files(tmp_path, {name: text for name, _, text in odd_rows["sensor_files"]})
+        settings = source_settings("sensor_files", format="landing", path=folder)
+        with session_settings(spark, settings):
+            assert_matches_sql(job(spark, odd_fleet), sql_for(job), odd_fleet)
 
     def test_an_empty_folder_gives_an_empty_table(self, spark, tmp_path):
         settings = source_settings("sensor_files", format="landing", path=str(tmp_path))

@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 
 from hangarcast import plans
 from hangarcast.literals import literal_table
+from hangarcast.models.tree import Tree
 from hangarcast.operators import joins, request_scope
 from hangarcast.operators.request_scope import RequestScope
 from hangarcast.plans import MissingStageInput, Workspace
@@ -76,7 +77,7 @@ class TestManagement:
         assert {(unit, verdict): n for unit, verdict, n in workspace.intake.read().collect()} == {
             ("file", "sound"): 2,
             ("file", "bad_header"): 1,
-            ("file", "empty_or_hidden"): 1,
+            ("file", "empty_file"): 1,
             ("file", "not_flight_file"): 1,
             ("line", "sound"): 3,
             ("line", "bad_value"): 1,
@@ -138,11 +139,12 @@ class TestClassifier:
         assert workspace.matrix.folder() is workspace.model.folder() is None
 
     @pytest.mark.parametrize("n_others", [0, 10_000])
-    def test_files_of_other_days_are_not_opened(self, spark, two_days, n_others):
+    def test_files_of_other_days_are_not_opened(self, spark, two_days, tmp_path, n_others):
         days = [(str(aircraft), day("2024-03-10")) for aircraft in (AIRCRAFT, *range(n_others))]
         asked = literal_table(spark, days, "aircraftid string, timeid date")
         files = RequestScope(asked).narrow_files(two_days.flight_files())
-        assert files.rdd.getNumPartitions() == 1 < two_days.flight_files().rdd.getNumPartitions()
+        for path in (tmp_path / "landing").glob("110324-*"):
+            path.unlink()
         assert [row.file_name for row in files.collect()] == ["100324-A-ZZ-AAA.csv"]
 
     @pytest.mark.parametrize(("n_listed", "n_broadcast"), [(10_000, 10_000), (0, 10_000), (0, 0)])
@@ -192,6 +194,13 @@ class TestChain:
         assert_same_rows(again["classifier"], results["classifier"])
         assert (list(again), workspace.model.folder()) == (["classifier"], model)
 
+    def test_an_empty_retraining_stops_the_chain(self, two_days, workspace):
+        workspace.save_tree(Tree(node_id=1, n_nonmaintenance=1, n_maintenance=3))
+        save_matrix(workspace, MATRIX_HEADER, "5,2,0,60,unknown")
+        with pytest.raises(MissingStageInput, match="no tree was trained"):
+            plans.run_stages(two_days, workspace, start="analysis")
+        assert workspace.answers.folder() is None
+
     def test_a_stop_during_retraining_leaves_the_earlier_tree(self, workspace):
         save_matrix(workspace, MATRIX_HEADER, *["5,2,0,60,NonMaintenance"] * 20)
         plans.train_model(workspace)

@@ -95,6 +95,34 @@ def test_the_watcher_takes_each_landed_file_once(spark, tmp_path):
     assert_same_rows(means, [(AIRCRAFT, day("2024-03-10"), 2, 2, 65.0)])
 
 
+def test_the_watcher_sweeps_up_empty_and_hidden_files_once(spark, tmp_path):
+    landing, flight = tmp_path / "landing", "date;Value\n2024-03-10 08:00:00;60\n"
+    data = FleetData(spark, sources={"sensor_files": LandingFolder(str(landing))})
+    write_files(landing, {"100324-A-ZZ-AAA.csv": "", "_B-ZZ-AAA.csv": flight})
+    write_files(landing / "_day=10", {"100324-C-ZZ-AAA.csv": flight})
+    with stopping_at_commit(5):
+        streaming.FlightFileWatcher(data, str(tmp_path / "output")).run()
+    write_files(landing / "_late", {"100324-D-ZZ-AAA.csv": flight})
+    watcher = streaming.FlightFileWatcher(data, str(tmp_path / "output"))
+    assert_same_rows(watcher.run(), [(AIRCRAFT, day("2024-03-10"), 3, 3, 60.0)])
+    rejects = watcher.quarantine.read().select("file_name", "reason")
+    assert_same_rows(rejects, [("100324-A-ZZ-AAA.csv", "empty_file")])
+
+
+@pytest.mark.parametrize(
+    "job", [streaming.ClosedDays, streaming.FlightSessions, streaming.RiskBoard]
+)
+def test_five_late_readings_write_only_their_own_rows(spark, odd_fleet, odd_rows, tmp_path, job):
+    inbox = Inbox(spark, tmp_path, ["sensor_readings"], odd_fleet)
+    late = [reading(f"2024-{month:02}-02 08:00", 61.0, "2024-01-01") for month in range(1, 6)]
+    written = []
+    for rows in (odd_rows["sensor_readings"], late):
+        inbox.deliver(sensor_readings=rows)
+        job(inbox.data, inbox.output).run()
+        written.append(set(Path(inbox.output).rglob("*.parquet")))
+    assert sum(pq.read_metadata(file).num_rows for file in written[1] - written[0]) <= 5
+
+
 def test_a_late_reading_joins_two_sessions_across_the_end_of_a_month(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, ["sensor_readings"])
     job = streaming.FlightSessions(inbox.data, inbox.output)
@@ -123,7 +151,7 @@ class TestRetraining:
             ],
             "operation_interruptions": [
                 logged,
-                *((name, logged[1], "3453", logged[1]) for name in self.FLEET if interrupted),
+                *((name, logged[1], "3453", 60, logged[1]) for name in self.FLEET if interrupted),
             ],
         }
 
@@ -179,6 +207,18 @@ class TestRetraining:
             ],
         )
 
+    def test_a_log_row_from_the_future_does_not_stall_retraining(self, spark, tmp_path):
+        inbox = Inbox(spark, tmp_path, MATRIX_SOURCES)
+        inbox.deliver(operation_interruptions=[event("2024-01-05", "other", "2042-01-05")])
+        for month in ("2024-01", "2024-02"):
+            rows = self.month(month, interrupted=True)
+            loads = rows.pop("aircraft_utilization")
+            loads = [(*load[:-1], at(f"{month}-21")) for load in loads]
+            inbox.deliver(aircraft_utilization=loads, **rows)
+            trials = streaming.Retrainer(inbox.data, inbox.output).run()
+        through = sorted(trial.trained_through for trial in trials.collect())
+        assert through == [day("2024-01-11"), day("2024-02-11")]
+
     def test_a_backlog_is_answered_once_and_better_than_by_never_warning(self, spark, medium_fleet):
         answers = streaming.stream_retraining(spark, medium_fleet).toPandas()
         truth = "FROM requests_with_features LEFT JOIN day_labels USING (aircraftid, timeid)"
