@@ -12,6 +12,8 @@ from hangarcast.reports.distributions import (
     feature_drift,
     feature_profile_by_label,
 )
+from hangarcast.reports.downtime import aircraft_downtime
+from hangarcast.reports.intervals import metric_intervals
 from hangarcast.reports.model_quality import (
     confusion_matrix,
     monthly_class_metrics,
@@ -42,6 +44,7 @@ from hangarcast.reports.sketches import (
 )
 
 __all__ = [
+    "aircraft_downtime",
     "alert_episodes",
     "approx_feature_bins",
     "approx_fleet_activity",
@@ -58,6 +61,7 @@ __all__ = [
     "interruption_survival",
     "label_sweep",
     "late_label_audit",
+    "metric_intervals",
     "monthly_class_metrics",
     "recurring_faults",
     "registration_mismatches",
