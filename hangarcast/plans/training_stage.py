@@ -23,7 +23,9 @@ def train_model(workspace: Workspace, seed: int = SEED) -> DataFrame:
 
     Returns the workspace's one-row ``metrics`` table: row counts, the confusion matrix and the
     measures that follow from it. Rows with a bad feature or label are counted and left out.
-    If none remains to learn from, the counts are still reported and any earlier tree stays.
+    If none remains to learn from, the counts are still reported and any earlier tree stays in the
+    workspace. A release then gets an empty pipeline, so that it never pairs a matrix with an
+    older tree.
     """
     with split_matrix(workspace.spark, workspace.matrix_folder(), seed) as samples:
         with condensed(samples.where(is_train())) as cells:
