@@ -7,9 +7,10 @@
    shingle among their first few, so boilerplate alone brings no sets together.
 4. Every shingle belongs to the group of the first set that has it. A set is sent to the groups of
    its first shingles, which for near copies are only a few, however long the texts are.
-5. A large group is cut into tiles. Each pair of tiles is joined by a prefix tree in one task,
-   which reports link counts and a spanning forest instead of pairs.
-6. The forests are merged into components.
+5. In a large group, the sets that are close to its common core are known to link: a clique.
+6. A group is cut into tiles. Each pair of tiles, unless both belong to the clique, is joined by a
+   prefix tree in one task, which reports link counts and a spanning forest instead of pairs.
+7. The forests and cliques are merged into components.
 
 No partner or candidate is dropped anywhere. Shingles are compared by 56-bit hashes, so two texts
 of a thousand words mistake a shingle for another once in 70 billion comparisons.
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hangarcast.llm.arrays import lengths_of, lists_of, row_sums
+from hangarcast.llm.cliques import cliques_in
 from hangarcast.llm.components import connected_components
 from hangarcast.llm.frames import ROW, packed, text_column, unpacked, with_computed
 from hangarcast.llm.prefix_tree import similar_sets
@@ -42,6 +44,8 @@ PROBE_FACTOR = 1.5
 TILE_SETS = 512
 TILE_SHINGLES = 1 << 18
 
+TOTALS = ["n_rows", "n_shingles"]
+
 # Every step is written to the shared folder, so its shuffle files are of no use afterwards.
 EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -80,7 +84,10 @@ def jaccard_groups(
         whole = _shingled(narrowed(docs, hopeful, ["doc_id"]), n_words, 1)
         whole = stored(_one_for_each(hopeful, whole), "shingles")
         members = stored(_group_members(whole, share), "members")
-        reports = stored(_join_groups(members, share, tile_sets), "reports")
+        crowds = stored(_large_groups(members, tile_sets), "large-groups")
+        cliques = cliques_in(members, crowds, share)
+        reports = stored(_join_groups(members, cliques, crowds, share, tile_sets), "reports")
+        reports = reports.unionByName(cliques)
         roots = connected_components(reports.select("set_id", "anchor"))
         return materialize(_by_document(probed, sets, reports, roots), "near-duplicates")
 
@@ -177,24 +184,61 @@ def _group_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _join_groups(members: DataFrame, threshold: Fraction, tile_sets: int) -> DataFrame:
-    """The linked sets of each pair of tiles, with their links and an ``anchor`` they reach."""
-    load = F.greatest(F.count("*") / tile_sets, F.sum("size") / TILE_SHINGLES)
+def _totals(members: DataFrame, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.count("*"), F.sum("size")).toDF(*keys, *TOTALS)
+
+
+def _n_tiles(n_sets: Column, n_shingles: Column, tile_sets: int) -> Column:
+    return F.least(F.ceil(F.greatest(n_sets / tile_sets, n_shingles / TILE_SHINGLES)), n_sets)
+
+
+def _large_groups(members: DataFrame, tile_sets: int) -> DataFrame:
+    """The groups that fill more than one tile, with their number of sets as ``n_rows``."""
+    n_tiles = _n_tiles(F.col("n_rows"), F.col("n_shingles"), tile_sets)
+    return _totals(members, "group").where(n_tiles > 1).select("group", "n_rows")
+
+
+def _cells(members: DataFrame, crowds: DataFrame, tile_sets: int) -> DataFrame:
+    """Each member once for every pair of tiles, ``low`` and ``high``, in which it is compared.
+
+    A group's largest clique, if it fills more than a tile, gets *tight* tiles of its own. They meet
+    only the *loose* tiles, which hold the other sets.
+    """
+    n_tiles = _n_tiles(F.col("n_rows"), F.col("n_shingles"), tile_sets)
+    tight = F.when(n_tiles > 1, F.struct(n_tiles.alias("n_tiles"), "clique", *TOTALS))
+    loose = [F.col(name) - F.coalesce(f"tight.{name}", F.lit(0)) for name in TOTALS]
     tiling = (
-        members.groupBy("group")
-        .agg(F.least(F.ceil(load), F.count("*")).alias("n_tiles"), F.count("*").alias("n_sets"))
-        .where("n_sets > 1")
-        .drop("n_sets")
+        _totals(members, "group", "clique")
+        .groupBy("group")
+        .agg(F.max(tight).alias("tight"), *(F.sum(name).alias(name) for name in TOTALS))
+        .withColumn("n_loose", _n_tiles(*loose, tile_sets))
+        .where("n_rows > 1 AND n_loose > 0")
+        .drop(*TOTALS)
     )
-    cells = (
-        salted_join(members, tiling, ["group"], "inner")
-        .withColumn("tile", F.pmod(F.xxhash64("set_id"), "n_tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    lot, is_tight = F.xxhash64("set_id"), F.col("clique") == F.col("tight.clique")
+    n_loose, n_tight = F.col("n_loose"), F.coalesce("tight.n_tiles", F.lit(0))
+    tile = F.when(is_tight, n_loose + F.pmod(lot, n_tight)).otherwise(F.pmod(lot, n_loose))
+    n_others = F.when(is_tight, n_loose).otherwise(n_loose + n_tight)
+    return (
+        salted_join(members, tiling, ["group"], "inner", crowds)
+        .withColumn("tile", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        .drop("tight", "n_loose", "other")
     )
 
+
+def _join_groups(
+    members: DataFrame, cliques: DataFrame, crowds: DataFrame, threshold: Fraction, tile_sets: int
+) -> DataFrame:
+    """The links outside cliques of the sets in each pair of tiles, and an ``anchor`` they reach."""
+    members = members.join(cliques.select("set_id", "anchor"), "set_id", "left")
+    members = members.withColumn("clique", F.coalesce("anchor", "set_id")).drop("anchor")
+    cells = _cells(members, crowds, tile_sets)
+
     def join(cell: pa.Table) -> pa.Table:
         ids, sizes, copies = (cell[name].to_numpy() for name in ("set_id", "size", "copies"))
+        clique = cell["clique"].to_numpy()
         tokens = cell["tokens"].combine_chunks()
         owned = cell["owned"].combine_chunks().flatten().to_numpy()
         in_tree = cell["tile"].to_numpy() == cell["low"].to_numpy()
@@ -203,6 +247,7 @@ def _join_groups(members: DataFrame, threshold: Fraction, tile_sets: int) -> Dat
         if cell["low"][0] == cell["high"][0] or 0 < in_tree.sum() < len(ids):
             sets = tokens.flatten().to_numpy(), lengths_of(tokens), sizes
             for member, partners in similar_sets(*sets, in_tree, owned, threshold):
+                partners = partners[clique[partners] != clique[member]]
                 n_links[member] += copies[partners].sum()
                 n_links[partners] += copies[member]
                 merged = np.zeros(len(ids), bool)

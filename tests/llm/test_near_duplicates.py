@@ -4,9 +4,11 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hangarcast.literals import literal_table
 from hangarcast.llm import queries
+from hangarcast.llm.cliques import cliques_in
 from hangarcast.llm.components import connected_components
 from hangarcast.llm.corpus import read_table
 from hangarcast.llm.near_duplicates import drop_near_duplicates, jaccard_groups
@@ -64,6 +66,39 @@ def test_groups_and_links_are_those_of_all_pairs(spark, n_words, threshold, tile
     assert sorted(found) == brute_force(texts, n_words, threshold)
 
 
+def test_cliques_and_the_sets_around_them_have_the_links_of_all_pairs(spark):
+    """Two related texts, each with close and distant near copies, excerpts and exact copies."""
+    rng = random.Random(3)
+    first = prose(rng, 150)
+    texts = [
+        edited(rng, original, rng.choice([1, 1, 1, 2, 3, 5]))
+        for original in [first] * 160 + [edited(rng, first, 3)] * 80
+    ]
+    texts += [" ".join(text.split()[rng.randrange(25) :]) for text in texts[::6]] + texts[::9]
+    rng.shuffle(texts)
+    found = jaccard_groups(documents(spark, texts), 4, 0.85, tile_sets=20).collect()
+    assert sorted(found) == brute_force(texts, 4, 0.85)
+
+
+def test_a_clique_reaches_to_half_the_allowed_distance_from_the_core(spark):
+    """At 3/5, two sets of 8 need 6 tokens in common, so each may lack one of the core's 8."""
+    core = list(range(8))
+    sets = [(1, 8, 2, core), (2, 8, 1, core[1:]), (3, 8, 5, core[:-1]), (4, 8, 1, core[1:-1])]
+    sets += [(5, 10, 1, core), (6, 11, 1, core)]
+    schema = "group long, set_id long, size long, copies long, tokens array<long>"
+    members = literal_table(spark, [(group, *row) for group in (1, 2) for row in sets], schema)
+    crowds = literal_table(spark, [(1, 6), (2, 6)], "group long, n_rows long")
+    found = cliques_in(members, crowds, Fraction(3, 5)).collect()
+    assert sorted(found) == [(1, 1, 7), (2, 1, 8), (3, 1, 4), (5, 1, 8)]
+
+
+def test_pages_of_one_template_are_linked_without_five_billion_comparisons(spark):
+    n_pages, template = 100_000, prose(random.Random(4), 30)
+    text = F.concat_ws(" ", F.lit(template), "id").alias("text")
+    found = jaccard_groups(spark.range(n_pages).select(F.col("id").alias("doc_id"), text))
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, n_pages - 1, n_pages)]
+
+
 def test_the_job_agrees_with_all_pairs(spark, small_corpus):
     docs = read_table(spark, small_corpus, "documents").orderBy("doc_id").collect()
     found = queries.near_duplicate_groups(spark, small_corpus).collect()
