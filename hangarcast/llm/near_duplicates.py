@@ -157,27 +157,37 @@ def _without_loners(sets: DataFrame, probed: DataFrame, threshold: Fraction) ->
 def _group_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set once for each of its groups, with its ordered tokens and those the group owns.
 
-    A token is a shingle that several sets have, with the logarithm of their number in front.
+    A token is a shingle that several sets have, with the logarithm of their number in front. It
+    can be the first that two similar sets share only if enough tokens follow it, even for a link
+    with the smallest set that has it. Only such tokens lead a set to a group.
     """
-    entries = sets.select("set_id", F.explode("shingles").alias("shingle"))
+    entries = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     frequency = F.least(F.floor(3 * F.log2("n_sets")), F.lit(127))
     shared = (
         entries.groupBy("shingle")
-        .agg(F.count("*").alias("n_sets"), F.min("set_id").alias("group"))
+        .agg(F.count("*"), F.min("set_id"), F.min("size"))
+        .toDF("shingle", "n_sets", "group", "least_size")
         .where("n_sets > 1")
         .withColumn("token", F.shiftleft(frequency, HASH_BITS) + F.col("shingle"))
     )
+    entry = F.struct("token", "group", "least_size")
     ordered = (
-        salted_join(entries, shared, ["shingle"], "inner")
+        salted_join(entries.drop("size"), shared, ["shingle"], "inner")
         .repartition("set_id")
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("token", "group"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .join(sets.select("set_id", "size", "copies"), "set_id")
     )
-    n_first = F.greatest(F.size("entries") - _least_overlap(threshold) + 1, F.lit(0))
+    part, whole = threshold.numerator, threshold.numerator + threshold.denominator
+
+    def may_come_first(entry: Column, position: Column) -> Column:
+        remaining = (F.size("entries") - position).cast("long")
+        partner_size = F.greatest(entry["least_size"], _least_overlap(threshold))
+        return whole * remaining >= part * (F.col("size") + partner_size)
+
     owned = F.filter("first", lambda entry: entry["group"] == F.col("group"))["token"]
     return (
-        ordered.withColumn("first", F.slice("entries", 1, n_first.cast("int")))
+        ordered.withColumn("first", F.filter("entries", may_come_first))
         .withColumn("tokens", F.col("entries.token"))
         .withColumn("group", F.explode(F.array_distinct("first.group")))
         .select("group", "set_id", "size", "copies", "tokens", owned.alias("owned"))
