@@ -1,5 +1,7 @@
 """Joins of many rows with a table of one row per key, safe when some keys are very frequent."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def salted_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Only the table's rows for hot
     keys are copied, once per salt. To find these keys, those of ``rows`` are read once more,
-    unless ``counts`` already holds the ``n_rows`` of every key.
+    unless ``counts`` already holds the ``n_rows`` of the frequent keys, or an estimate of them.
     """
     hot = _hot_keys(rows, keys, counts)
     if not hot:
@@ -37,6 +39,30 @@ def salted_join(
     return rows.withColumn(SALT, salt).join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def join_with_totals(
+    rows: DataFrame, keys: list[str], totals_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Exactly ``rows.join(totals_of(rows), keys)``, for totals with at most one row per key.
+
+    Salting would move all totals a second time. Instead, those of the hot keys, which are at most
+    ``MAX_HOT_KEYS``, are broadcast, and the others are joined where they were summed up.
+    """
+    hot = _hot_keys(rows, keys, None)
+    if not hot:
+        return rows.join(totals_of(rows), keys)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    frequent, others = rows.where(is_hot), rows.where(~is_hot)
+    return others.join(totals_of(others), keys).union(
+        frequent.join(F.broadcast(totals_of(frequent)), keys)
+    )
+
+
+def estimated_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """About the ``n_rows`` of each frequent key, as ``counts`` for a join of dearer, like rows."""
+    probes = rows.select(*keys).sample(PROBED_SHARE, seed=0)
+    return probes.groupBy(*keys).agg((F.count("*") / PROBED_SHARE).alias("n_rows"))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str], counts: DataFrame | None) -> dict[int, int]:
     """The hashes of the hot keys, null keys included, with the number of probes that hit each."""
     key_hash = F.xxhash64(*keys).alias(KEY_HASH)
