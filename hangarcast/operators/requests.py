@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hangarcast.functions.dates import day_of
 from hangarcast.functions.parsing import parse_day
 from hangarcast.literals import literal_table
-from hangarcast.operators.joins import narrowed, salted_join
+from hangarcast.operators.joins import estimated_counts, narrowed, salted_join
 from hangarcast.operators.projection import stack
 from hangarcast.operators.running import running_totals
 from hangarcast.operators.samples import has_all_features
@@ -24,7 +24,12 @@ def single_request(spark: SparkSession, aircraft: str, day: str) -> DataFrame:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Each request once, with the day asked about as ``timeid``; null if that is no real day."""
-    return requests.distinct().withColumn("timeid", parse_day(F.col("request_day")))
+    return _with_day(requests.distinct())
+
+
+def busy_days(requests: DataFrame) -> DataFrame:
+    """About how often the popular aircraft-days are asked for, in requests as delivered."""
+    return estimated_counts(_with_day(requests), DAY_KEY)
 
 
 def is_valid() -> Column:
@@ -47,14 +52,16 @@ def known_features(utilization: DataFrame, readings: DataFrame) -> DataFrame:
     return latest_versions(utilization).join(daily_means(measured(readings)), DAY_KEY, "full")
 
 
-def look_up_features(requests: DataFrame, features: DataFrame) -> DataFrame:
+def look_up_features(
+    requests: DataFrame, features: DataFrame, busy: DataFrame | None = None
+) -> DataFrame:
     """Give parsed requests their features, and a ``status`` that says what is missing.
 
     ``features`` has one row per aircraft-day, and a ``loaded_at`` wherever the warehouse has
-    the day.
+    the day. With the ``busy_days`` of the requests, these are computed only once.
     """
     table = features.select(*DAY_KEY, *FEATURES, "loaded_at")
-    return _with_status(salted_join(requests, table, DAY_KEY, "left"))
+    return _with_status(salted_join(requests, table, DAY_KEY, "left", busy))
 
 
 def look_up_features_as_of(
@@ -88,6 +95,10 @@ def look_up_features_as_of(
     return _with_status(found.fillna({"n_values": 0})).withColumnRenamed("moment", "requested_at")
 
 
+def _with_day(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("timeid", parse_day(F.col("request_day")))
+
+
 def _with_status(found: DataFrame) -> DataFrame:
     status = (
         F.when(~is_valid(), "bad_request")

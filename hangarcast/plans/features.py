@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hangarcast.datasets import archive_matrix, positives, saved_samples
 from hangarcast.operators.requests import (
+    busy_days,
     known_features,
     look_up_features,
     look_up_features_as_of,
@@ -67,7 +68,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each request's features as training defines them, and say what is missing."""
     data = FleetData(spark, data_dir)
     features = known_features(data.utilization(), data.readings())
-    found = look_up_features(parse_requests(data.requests().drop("requested_at")), features)
+    requests = data.requests().drop("requested_at")
+    found = look_up_features(parse_requests(requests), features, busy_days(requests))
     return found.select("request_id", *DAY_KEY, *FEATURES, "status")
 
 
