@@ -32,14 +32,17 @@ def tree_aircraft_holdout(spark: SparkSession, data_dir: str, seed: int = SEED)
 def tree_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay monthly retraining: each month's tree learns from days whose horizon had closed.
 
-    A month with no such days has ``n_train`` 0 and no predictions.
+    A month with no such days has ``n_train`` 0 and no predictions. The days are stored by month,
+    so that a fit opens only the files of the months before its own.
     """
-    days = stored_days(spark, data_dir).withColumn("month", month_of("timeid"))
+    days = labelled_days(FleetData(spark, data_dir)).withColumn("month", month_of("timeid"))
+    days = materialize(days.hint("rebalance", "month"), "labelled-days", "month")
     months = sorted(month for (month,) in days.select("month").distinct().collect())
 
     def verdict_in(month: date) -> Column:
         first_day = day_literal(month)
-        tree = train_tree(days.where(F.col("timeid") <= F.date_sub(first_day, HORIZON_DAYS)))
+        earlier = days.where(F.col("month") < first_day)
+        tree = train_tree(earlier.where(F.col("timeid") <= F.date_sub(first_day, HORIZON_DAYS)))
         verdict = _verdict(int(tree.n_rows) if tree else 0, prediction_by(tree))
         return F.when(F.col("month") == first_day, verdict)
 
