@@ -21,6 +21,9 @@ from hangarcast.llm.frames import ROW, packed, unpacked
 # stays this much smaller than the table. Thirty billion rows make blocks of 1.4 million.
 ROWS_PER_CELL = 64
 
+# A block of more than this many times the average shows that one key holds many rows.
+CROWDED = 4
+
 # A draw considers the values this near to its mean. The others have less than 1e-19 together.
 REACH_IN_DEVIATIONS = 10
 REACH_AT_LEAST = 30
@@ -38,9 +41,11 @@ def shuffle_into_shards(
     on how they are partitioned, and equal texts are scattered like all others. A large shard is
     made of several targets, each a run of its slots, so it never passes through a single task.
 
-    ``key`` only deals the rows into blocks and should be nearly unique. Rows with a null or
-    repeated key get a slot each, as do exact repeats. With fewer rows than shards some shards stay
-    empty. Columns named ``shard`` or ``slot`` are replaced, and all others are carried unread.
+    ``key`` only deals the rows into blocks. If one key, null included, would crowd its block, all
+    columns deal them instead, for one more pass; only rows that are equal in every column then
+    share a block for certain. Rows with a null or repeated key get a slot each, as do exact
+    repeats. With fewer rows than shards some shards stay empty. Columns named ``shard`` or
+    ``slot`` are replaced, and all others are carried along.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")
@@ -49,9 +54,13 @@ def shuffle_into_shards(
     n_targets = n_shards * math.ceil(n_blocks / n_shards)
 
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    block = F.pmod(F.xxhash64(F.lit(seed), F.lit("block"), key), F.lit(n_blocks))
-    blocked = packed(rows, block=block.cast("int"))
-    sizes = dict(blocked.groupBy("block").count().collect())
+    content = [F.col(ROW)[name] for name in hashable]
+    for columns in ([F.col(ROW)[key]], content):
+        block = F.pmod(F.xxhash64(F.lit(seed), F.lit("block"), *columns), F.lit(n_blocks))
+        blocked = packed(rows).withColumn("block", block.cast("int"))
+        sizes = dict(blocked.groupBy("block").count().collect())
+        if max(sizes.values(), default=0) * n_blocks <= CROWDED * n_rows:
+            break
     borders = [-(-target * n_rows // n_targets) for target in range(n_targets + 1)]
     matrix = communication_matrix(
         rows.sparkSession,
@@ -60,7 +69,7 @@ def shuffle_into_shards(
         seed,
     )
 
-    lot = F.xxhash64(F.lit(seed), F.lit("source"), *(F.col(ROW)[name] for name in hashable))
+    lot = F.xxhash64(F.lit(seed), F.lit("source"), *content)
     ranked = blocked.withColumn("rank", _rank_within("block", lot))
     cuts = matrix.select("block", _running_sums(F.col("counts")).alias("ends"))
     addressed = _with_target(ranked.join(cuts.hint("merge"), "block"), n_targets)

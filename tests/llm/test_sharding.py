@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hangarcast.literals import literal_table
-from hangarcast.llm import queries
+from hangarcast.llm import queries, sharding
 from hangarcast.llm.corpus import read_table
 from hangarcast.llm.sharding import communication_matrix, shuffle_into_shards
 from tests.llm.samples import ODD_TEXTS, clashes_survived, documents, with_clashes
@@ -69,6 +69,22 @@ def test_odd_rows_get_a_slot_each(spark):
     assert all(map(clashes_survived, placed))
 
 
+@pytest.mark.parametrize("hot_key", ["NULL", "7"])
+def test_a_key_with_a_third_of_the_rows_crowds_no_block(spark, monkeypatch, hot_key):
+    blocks = []
+
+    def watched_matrix(spark, block_sizes, *others):
+        blocks.extend(block_sizes)
+        return communication_matrix(spark, block_sizes, *others)
+
+    monkeypatch.setattr(sharding, "communication_matrix", watched_matrix)
+    docs = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id) doc_id", "hex(id) text")
+    placed = shuffle_into_shards(docs, 5).collect()
+    assert_even_and_gapless(placed, 5)
+    assert len({row.text for row in placed}) == 30_000
+    assert max(blocks) < 1.2 * np.mean(blocks)
+
+
 @pytest.mark.parametrize(("n_rows", "n_shards"), [(0, 3), (2, 24), (5, 1)])
 def test_few_rows_or_shards(spark, n_rows, n_shards):
     placed = shuffle_into_shards(documents(spark, ["text"] * n_rows), n_shards).collect()
