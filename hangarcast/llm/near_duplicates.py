@@ -45,6 +45,7 @@ TILE_SETS = 512
 TILE_SHINGLES = 1 << 18
 
 TOTALS = ["n_rows", "n_shingles"]
+CELL = ["group", "low", "high"]
 
 # Every step is written to the shared folder, so its shuffle files are of no use afterwards.
 EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -269,7 +270,8 @@ def _join_groups(
         return reports.filter(n_links > 0)
 
     schema = "set_id long, anchor long, n_links long"
-    return cells.groupBy("group", "low", "high").applyInArrow(join, schema)
+    # Left to itself, Spark may keep the partitioning by group, with all cells of one in one task.
+    return cells.repartition(*CELL).groupBy(*CELL).applyInArrow(join, schema)
 
 
 def _by_document(
