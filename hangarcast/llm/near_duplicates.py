@@ -79,9 +79,11 @@ def jaccard_groups(
         def stored(rows: DataFrame, purpose: str) -> DataFrame:
             return stack.enter_context(temporary_table(rows, purpose))
 
-        probed = stored(_shingled(docs, n_words, PROBE_FACTOR * (1 - share)), "probes")
-        sets = stored(_distinct_sets(probed), "sets")
-        hopeful = stored(_without_loners(sets, probed, share), "hopeful")
+        probed = _shingled(docs, n_words, PROBE_FACTOR * (1 - share))
+        with temporary_table(probed, "probes") as probed:
+            listed = stored(probed.drop("shingles"), "fingerprints")
+            sets = stored(_distinct_sets(listed), "sets")
+            hopeful = stored(_without_loners(sets, probed, share), "hopeful")
         whole = _shingled(narrowed(docs, hopeful, ["doc_id"]), n_words, 1)
         whole = stored(_one_for_each(hopeful, whole), "shingles")
         members = stored(_group_members(whole, share), "members")
@@ -90,7 +92,7 @@ def jaccard_groups(
         reports = stored(_join_groups(members, cliques, crowds, share, tile_sets), "reports")
         reports = reports.unionByName(cliques)
         roots = connected_components(reports.select("set_id", "anchor"))
-        return materialize(_by_document(probed, sets, reports, roots), "near-duplicates")
+        return materialize(_by_document(listed, sets, reports, roots), "near-duplicates")
 
 
 def drop_near_duplicates(
@@ -275,7 +277,7 @@ def _join_groups(
 
 
 def _by_document(
-    probed: DataFrame, sets: DataFrame, reports: DataFrame, roots: DataFrame
+    listed: DataFrame, sets: DataFrame, reports: DataFrame, roots: DataFrame
 ) -> DataFrame:
     links = reports.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     linked = (
@@ -288,7 +290,7 @@ def _by_document(
     linked = materialize(linked, "linked-sets")
     names = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = salted_join(linked.drop("doc_id"), names, ["root"], "inner")
-    return salted_join(probed.drop("shingles"), named, ["fingerprint"], "left").select(
+    return salted_join(listed, named, ["fingerprint"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
