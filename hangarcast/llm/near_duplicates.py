@@ -30,7 +30,7 @@ from hangarcast.llm.components import connected_components
 from hangarcast.llm.frames import ROW, packed, text_column, unpacked, with_computed
 from hangarcast.llm.prefix_tree import similar_sets
 from hangarcast.llm.shingles import HASH_BITS, fingerprints_of, shingle_sets
-from hangarcast.operators.joins import narrowed, salted_join
+from hangarcast.operators.joins import join_with_totals, narrowed, salted_join
 from hangarcast.session import session_defaults
 from hangarcast.sinks.scratch import materialize, temporary_table
 
@@ -157,25 +157,28 @@ def _without_loners(sets: DataFrame, probed: DataFrame, threshold: Fraction) ->
     return hopeful.drop("n_own")
 
 
-def _group_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set once for each of its groups, with its ordered tokens and those the group owns.
-
-    A token is a shingle that several sets have, with the logarithm of their number in front. It
-    can be the first that two similar sets share only if enough tokens follow it, even for a link
-    with the smallest set that has it. Only such tokens lead a set to a group.
-    """
-    entries = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+def _shared_shingles(entries: DataFrame) -> DataFrame:
+    """The shingles that several sets have. A ``token`` has the log of their number in front."""
     frequency = F.least(F.floor(3 * F.log2("n_sets")), F.lit(127))
-    shared = (
+    return (
         entries.groupBy("shingle")
         .agg(F.count("*"), F.min("set_id"), F.min("size"))
         .toDF("shingle", "n_sets", "group", "least_size")
         .where("n_sets > 1")
         .withColumn("token", F.shiftleft(frequency, HASH_BITS) + F.col("shingle"))
     )
+
+
+def _group_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set once for each of its groups, with its ordered tokens and those the group owns.
+
+    A token can be the first that two similar sets share only if enough tokens follow it for a link
+    with the smallest set that has it. Only such tokens lead a set to a group.
+    """
+    entries = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     entry = F.struct("token", "group", "least_size")
     ordered = (
-        salted_join(entries.drop("size"), shared, ["shingle"], "inner")
+        join_with_totals(entries, ["shingle"], _shared_shingles)
         .repartition("set_id")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
