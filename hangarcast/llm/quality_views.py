@@ -1,8 +1,9 @@
 """The two views of a document from which its quality is judged. They share no feature.
 
-The *content* view is what the text says: which telling words it holds and how much it repeats
-itself. The *page* view is what a crawl's index knows without reading any word: source, language,
-size, line layout, kinds of bytes and compressed size. Both are rows of bits.
+The *content* view is what the text says: which telling words it holds, how many words are wrapped
+in symbols and how much it repeats itself. The *page* view is what a crawl's index knows without
+reading any word: source, language, size, line layout, kinds of bytes and compressed size. Both are
+rows of bits.
 """
 
 import string
@@ -29,7 +30,9 @@ LANGUAGE_BUCKETS = 32
 
 # Line ends, blanks, digits, capitals, and the symbols that prose has little use for.
 BYTE_KINDS = ["\n", " \t", string.digits, string.ascii_uppercase, "!#$%&*+/<=>@[\\]^_`{|}~"]
-SENTENCE_MARKS = "\"'(),.:;?"
+
+# What may cling to a word: ASCII marks and symbols, and typographic quotes, dashes and marks.
+PUNCTUATION = string.punctuation + "“”„‘’«»–—…¡¿"
 
 # A word tells something if its G statistic is this high, which chance gives to one in 10,000.
 MIN_EVIDENCE = 15.1
@@ -69,7 +72,8 @@ def views_of(batch: pa.RecordBatch, vocabulary: pa.Array) -> tuple[np.ndarray, n
 
 
 def _content_view(texts: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    words = _bare_words(texts)
+    written = words_of(texts)
+    words = _bare(written)
     distinct, flat, n_words = distinct_within(words), words.flatten(), lengths_of(words)
     present = np.zeros((len(texts), len(vocabulary) + 1), bool)
     columns = pc.index_in(distinct.flatten(), vocabulary).fill_null(len(vocabulary))
@@ -78,7 +82,9 @@ def _content_view(texts: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     owners = owners_of(n_words)
     echoes = pc.equal(flat[1:], flat[:-1]).to_numpy(zero_copy_only=False)
     n_echoes = np.bincount(owners[1:][echoes & (owners[1:] == owners[:-1])], minlength=len(texts))
-    shares = np.stack([n_echoes, n_words - lengths_of(distinct)]) / np.maximum(n_words, 1)
+    n_wrapped = row_sums(lengths_of(written.flatten()) - lengths_of(flat) > 1, n_words)
+    counts = [n_echoes, n_words - lengths_of(distinct), n_wrapped]
+    shares = np.stack(counts) / np.maximum(n_words, 1)
     return np.hstack([present[:, :-1], *(share[:, None] > SHARE_STEPS for share in shares)])
 
 
@@ -108,13 +114,14 @@ def _one_hot(names: pa.Array, n_buckets: int) -> np.ndarray:
     return (hashes_of(names.fill_null("")) % n_buckets)[:, None] == np.arange(n_buckets)
 
 
-def _bare_words(texts: pa.Array) -> pa.ListArray:
-    words = words_of(texts)
-    return lists_of(pc.ascii_trim(words.flatten(), SENTENCE_MARKS), lengths_of(words))
+def _bare(words: pa.ListArray) -> pa.ListArray:
+    """The words without the marks and symbols around them. A run of these alone is a word too."""
+    bare = pc.utf8_trim(words.flatten(), PUNCTUATION)
+    return lists_of(pc.if_else(pc.equal(bare, ""), words.flatten(), bare), lengths_of(words))
 
 
 def _distinct_words(texts: pa.Array) -> pa.ListArray:
-    return distinct_within(_bare_words(texts))
+    return distinct_within(_bare(words_of(texts)))
 
 
 def _g_statistic(present: Sequence[Column], sizes: Sequence[int]) -> Column:

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from hangarcast.literals import literal_table
 from hangarcast.llm.corpus import read_table
 from hangarcast.llm.quality import CoTraining, fit_quality_model, rate_quality
-from tests.llm.samples import DOCUMENTS, clashes_survived, insulting, junk, prose, with_clashes
+from tests.llm.samples import (
+    DOCUMENTS,
+    INSULTS,
+    clashes_survived,
+    insulting,
+    junk,
+    prose,
+    with_clashes,
+)
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -43,6 +51,12 @@ def test_junk_and_insults_go_and_clean_texts_stay(spark, model):
     assert min(model.verdicts["quality"].n_pseudo_labels) > 100
 
 
+@pytest.mark.parametrize("form", ["{}!", "**{}**", "«{}»"])
+def test_an_insult_is_known_whatever_clings_to_it(spark, model, form):
+    text = " ".join([prose(random.Random(5), 400), *map(form.format, INSULTS[:2])])
+    assert rate_quality(table_of(spark, [text]), model).first().toxic_score > 0.5
+
+
 def test_the_end_of_a_long_text_is_read(spark, model):
     rng = random.Random(2)
     text = prose(rng, 300_000)
