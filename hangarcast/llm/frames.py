@@ -33,6 +33,12 @@ def unpacked(rows: DataFrame, *outputs: str) -> DataFrame:
     return rows.select(*(F.col(ROW)[name].alias(name) for name in names), *outputs)
 
 
+def hashable_fields(rows: DataFrame) -> list[Column]:
+    """Where ``packed`` puts those columns that Spark can hash: all but maps and variants."""
+    names = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return [F.col(ROW)[name] for name in names]
+
+
 def with_computed(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Mapping],

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hangarcast.llm.arrays import lengths_of, lists_of, row_sums
 from hangarcast.llm.cliques import cliques_in
 from hangarcast.llm.components import connected_components
-from hangarcast.llm.frames import ROW, packed, text_column, unpacked, with_computed
+from hangarcast.llm.frames import hashable_fields, packed, text_column, unpacked, with_computed
 from hangarcast.llm.prefix_tree import similar_sets
 from hangarcast.llm.shingles import HASH_BITS, fingerprints_of, shingle_sets
 from hangarcast.operators.joins import join_with_totals, narrowed, salted_join
@@ -64,14 +64,51 @@ def jaccard_groups(
     ``threshold`` of their union, compared in whole numbers. The component is named by the smallest
     id that links lead to, and ``n_links`` counts the document's partners, its copies included.
 
-    A null or blank text has an empty set and links with nothing. Rows without an id are left out.
-    A repeated row is a copy like any other and has its own result row. Other columns are ignored,
-    and an empty table gives an empty result.
+    A null or blank text has an empty set and links with nothing. A row without an id links like
+    any other, and a component of only such rows has a null name. A repeated row is a copy and has
+    its own result row; sharing an id is no link. Other columns are ignored, and an empty table
+    gives an empty result.
     """
+    return _groups(docs, n_words, threshold, tile_sets).select(
+        F.col("doc.id").alias("doc_id"),
+        "n_shingles",
+        F.col("first_doc.id").alias("component_id"),
+        "n_links",
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, n_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Keep of each component of ``jaccard_groups`` one document, that with the smallest id.
+
+    All columns stay as they are. A null id counts as the largest. Different texts that share an id
+    are judged each by itself, and a hash of the text settles a tie. Texts without words stay, but
+    of the rows that are equal in both id and text only one does.
+    """
+    groups = _groups(docs, n_words, threshold, TILE_SETS)
+    firsts = groups.where("doc = first_doc").select("doc").distinct()
+    # Repeated rows are thinned out before the shuffle, which the join then uses again.
+    lot = F.xxhash64(*hashable_fields(docs))
+    copy = F.row_number().over(Window.partitionBy("doc").orderBy(lot))
+    distinct = packed(docs, doc=_identity()).withColumn("copy", copy).where("copy = 1")
+    return unpacked(distinct.join(firsts, "doc", "left_semi"))
+
+
+def _identity() -> Column:
+    """What tells documents apart even if ids are null or repeated. It sorts by id, nulls last."""
+    doc_id = F.col("doc_id")
+    return F.struct(
+        doc_id.isNull().alias("no_id"), doc_id.alias("id"), F.xxhash64("text").alias("digest")
+    )
+
+
+def _groups(docs: DataFrame, n_words: int, threshold: float, tile_sets: int) -> DataFrame:
+    """Each ``doc`` with the ``first_doc`` of its component, its ``n_shingles`` and ``n_links``."""
     if n_words < 1 or not 0 < threshold <= 1:
         raise ValueError("n_words must be positive, and the threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(10**6)
-    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_column())
+    docs = docs.select(_identity().alias("doc"), text_column())
 
     with ExitStack() as stack:
         stack.enter_context(session_defaults(docs.sparkSession, EARLY_CLEANUP))
@@ -84,7 +121,7 @@ def jaccard_groups(
             listed = stored(probed.drop("shingles"), "fingerprints")
             sets = stored(_distinct_sets(listed), "sets")
             hopeful = stored(_without_loners(sets, probed, share), "hopeful")
-        whole = _shingled(narrowed(docs, hopeful, ["doc_id"]), n_words, 1)
+        whole = _shingled(narrowed(docs, hopeful, ["doc"]), n_words, 1)
         whole = stored(_one_for_each(hopeful, whole), "shingles")
         members = stored(_group_members(whole, share), "members")
         crowds = stored(_large_groups(members, tile_sets), "large-groups")
@@ -95,21 +132,6 @@ def jaccard_groups(
         return materialize(_by_document(listed, sets, reports, roots), "near-duplicates")
 
 
-def drop_near_duplicates(
-    docs: DataFrame, n_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
-) -> DataFrame:
-    """Keep of each component of ``jaccard_groups`` the document with the smallest id.
-
-    All columns stay as they are. Texts without words all stay, and rows without an id go. Of the
-    rows that share an id, one stays: the first in the order of their texts.
-    """
-    groups = jaccard_groups(docs, n_words, threshold)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
-    kept = packed(docs, doc_id=F.col("doc_id")).join(firsts, "doc_id", "left_semi")
-    order = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last(f"{ROW}.text"))
-    return unpacked(kept.withColumn("copy", F.row_number().over(order)).where("copy = 1"))
-
-
 def _shingled(docs: DataFrame, n_words: int, coverage: float) -> DataFrame:
     """Each document's set: its fingerprint, its size, and its part of a share of the hash range."""
     ceiling = int(min(coverage, 1) * 2**HASH_BITS)
@@ -130,16 +152,16 @@ def _distinct_sets(probed: DataFrame) -> DataFrame:
     return (
         probed.where("size > 0")
         .groupBy("fingerprint", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
 
 def _one_for_each(sets: DataFrame, shingled: DataFrame) -> DataFrame:
     """The sets with the shingles of their first document, once even if that row is repeated."""
-    keys = ["doc_id", "fingerprint", "size"]
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id"))
-    return shingled.join(sets, keys).withColumn("copy", copy).where("copy = 1").drop("copy")
+    keys = ["doc", "fingerprint", "size"]
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("size"))
+    return shingled.withColumn("copy", copy).where("copy = 1").drop("copy").join(sets, keys)
 
 
 def _without_loners(sets: DataFrame, probed: DataFrame, threshold: Fraction) -> DataFrame:
@@ -288,15 +310,15 @@ def _by_document(
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
         .where("n_links > 0")
         .join(roots.toDF("set_id", "root"), "set_id", "left")
-        .select("fingerprint", "doc_id", "n_links", F.coalesce("root", "set_id").alias("root"))
+        .select("fingerprint", "doc", "n_links", F.coalesce("root", "set_id").alias("root"))
     )
     linked = materialize(linked, "linked-sets")
-    names = linked.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = salted_join(linked.drop("doc_id"), names, ["root"], "inner")
+    names = linked.groupBy("root").agg(F.min("doc").alias("first_doc"))
+    named = salted_join(linked.drop("doc"), names, ["root"], "inner")
     return salted_join(listed, named, ["fingerprint"], "left").select(
-        "doc_id",
+        "doc",
         F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("first_doc", "doc").alias("first_doc"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 

@@ -15,7 +15,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hangarcast.llm.frames import ROW, packed, unpacked
+from hangarcast.llm.frames import ROW, hashable_fields, packed, unpacked
 
 # Blocks and targets both number about the square root of the rows over this, so that the matrix
 # stays this much smaller than the table. Thirty billion rows make blocks of 1.4 million.
@@ -53,8 +53,7 @@ def shuffle_into_shards(
     n_blocks = math.isqrt(n_rows // ROWS_PER_CELL) + 1
     n_targets = n_shards * math.ceil(n_blocks / n_shards)
 
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    content = [F.col(ROW)[name] for name in hashable]
+    content = hashable_fields(rows)
     for columns in ([F.col(ROW)[key]], content):
         block = F.pmod(F.xxhash64(F.lit(seed), F.lit("block"), *columns), F.lit(n_blocks))
         blocked = packed(rows).withColumn("block", block.cast("int"))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -109,15 +110,29 @@ def test_one_document_of_each_group_stays(spark):
     rng = random.Random(1)
     start, long = prose(rng, 20_000), prose(rng, 60_000)
     kept = [(1, f"{start} {long}"), (3, f"{start} {prose(rng, 30_000)}")]
-    kept += [(4, None), (5, ""), (6, "a b")]
+    kept += [(4, None), (5, ""), (6, "a b"), (None, "c")]
     dropped = [(2, edited(rng, kept[0][1], 50)), (6, "a b"), (7, "A  B"), (4, None), (None, "c")]
     docs = with_clashes(literal_table(spark, kept + dropped, "doc_id long, text string"), "copy")
     result = drop_near_duplicates(docs)
     rows = result.collect()
-    assert sorted(row[:2] for row in rows) == kept
+    assert Counter(row[:2] for row in rows) == Counter(kept)
     assert result.columns == docs.columns and all(map(clashes_survived, rows))
 
 
+def test_texts_that_share_an_id_are_judged_each_by_itself(spark):
+    kept = [(1, "a copy"), (2, "unique"), (2, "unique too"), (None, "no id"), (None, "nor this")]
+    dropped = [(2, "a copy"), (None, "a copy")]
+    docs = literal_table(spark, kept + dropped, "doc_id long, text string")
+    assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(kept)
+
+
+def test_rows_without_an_id_link_but_name_no_component(spark):
+    rows = [(7, "a b c"), (None, "b c d"), (9, "c d e"), (None, "x"), (None, "X")]
+    found = jaccard_groups(literal_table(spark, rows, "doc_id long, text string"), 1, 0.5)
+    expected = [(7, 3, 7, 1), (None, 3, 7, 2), (9, 3, 7, 1), *[(None, 1, None, 1)] * 2]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
