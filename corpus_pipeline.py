@@ -44,7 +44,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all documents that share 80% of their runs of five words.
 
-    A repeated id stays once, and rows without an id go.
+    A repeated row stays once. A null or repeated id is no reason for a text to go.
     """
     return drop_near_duplicates(docs, n_words=5, threshold=0.8)
 
