@@ -126,12 +126,12 @@ class _Block:
         bits = np.unpackbits(np.frombuffer(row["codes"][0].as_buffer(), np.uint8))
         self._signs = bits.reshape(len(self._ids), -1).astype(np.float32) * 2 - 1
         self._rotation = _rotation(len(self._centre), self._signs.shape[1], row["seed"][0].as_py())
-        self._n_repeats = len(self._ids) - len(np.unique(self._ids))
+        distinct_ids, self._id_slots = np.unique(self._ids, return_inverse=True)
+        self._n_repeats = len(self._ids) - len(distinct_ids)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int, margin: float) -> list:
         """The query ids, vector ids and scores of the best hits."""
         step = max(TILE_VALUES // len(self._ids), 1)
-        k = min(k + self._n_repeats, len(self._ids))
         tiles = [
             self._search_tile(ids[start : start + step], queries[start : start + step], k, margin)
             for start in range(0, len(ids), step)
@@ -145,17 +145,21 @@ class _Block:
         is_other = ids[:, None] != self._ids
         estimates[~is_other] = -np.inf
 
-        # The exact scores of the k best estimates are a floor for those of the k nearest.
-        rows = np.repeat(np.arange(len(ids)), k)
-        columns = np.argpartition(estimates, -k, axis=1)[:, -k:].ravel()
-        floors = self._cosines(queries, rows, columns).reshape(-1, k).min(axis=1)
+        # The exact scores of the best estimates of k ids are a floor for those of the k nearest.
+        n_best = min(k + self._n_repeats, len(self._ids))
+        rows = np.repeat(np.arange(len(ids)), n_best)
+        columns = np.argpartition(estimates, -n_best, axis=1)[:, -n_best:].ravel()
+        floors = self._cosines(queries, rows, columns).reshape(-1, n_best).min(axis=1)
         chosen = estimates + margin * self._errors >= floors[:, None] - 1e-6
         chosen[rows, columns] = True
 
         rows, columns = np.nonzero(chosen & is_other)
         scores = self._cosines(queries, rows, columns)
         order = np.lexsort([self._ids[columns], -scores, rows])
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        if self._n_repeats:
+            pairs = rows * len(self._ids) + self._id_slots[columns]
+            order = order[np.sort(np.unique(pairs[order], return_index=True)[1])]
+        best = order[np.arange(len(order)) - np.searchsorted(rows[order], rows[order]) < k]
         return ids[rows[best]], self._ids[columns[best]], scores[best]
 
     def _cosines(self, queries: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -167,7 +171,10 @@ class _Block:
 
 
 def _in_blocks(embeddings: DataFrame, block_values: int) -> tuple[DataFrame, Column]:
-    """The usable vectors dealt into blocks by id, and the number of blocks for their length."""
+    """The usable vectors dealt into blocks, and the number of blocks for their length.
+
+    Id and vector deal them together, so neither a frequent id nor a frequent vector crowds one.
+    """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     usable = (
@@ -178,7 +185,7 @@ def _in_blocks(embeddings: DataFrame, block_values: int) -> tuple[DataFrame, Col
     )
     needed = F.ceil(F.sum("dimensions") / block_values)
     n_blocks = _by_dimensions(usable.groupBy("dimensions").agg(needed))
-    return usable.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks)), n_blocks
+    return usable.withColumn("block", F.pmod(F.xxhash64("id", "vector"), n_blocks)), n_blocks
 
 
 def _by_dimensions(numbers: DataFrame) -> Column:

@@ -71,3 +71,18 @@ def test_odd_vectors(spark):
 
 def test_an_empty_table_has_no_neighbours(spark):
     assert nearest(literal_table(spark, [], EMBEDDINGS), 5) == []
+
+
+def test_an_id_on_a_third_of_the_rows_crowds_no_block_and_is_ranked_once(spark):
+    vectors = np.random.default_rng(5).normal(size=(900, 8))
+    ids = [number if number % 3 else 0 for number in range(900)]
+    rows = zip(ids, vectors.tolist(), strict=True)
+    embeddings = literal_table(spark, rows, "vec_id long, embedding array<double>")
+    index = build_code_index(embeddings, block_values=800)
+    assert max(len(block.ids) for block in index.collect()) < 150
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = nearest_by_codes(index, embeddings.where("vec_id IN (1, 2)"), 5, margin=10).collect()
+    for query in (1, 2):
+        ranking = dict.fromkeys(ids[row] for row in np.argsort(-units @ units[query])[1:])
+        assert [hit.vec_id for hit in sorted(found) if hit.query_id == query] == list(ranking)[:5]
