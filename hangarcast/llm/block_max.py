@@ -1,26 +1,48 @@
 """Block-max WAND over one shard of an inverted index (Ding and Suel, 2011), within one task.
 
-A query keeps a threshold, the k-th best score known so far. Its posting lists are sorted by their
-largest score, and those whose maxima add up to less than the threshold lag behind: no document can
-get in through them alone, so they are never read through. The other lists lead. A document is a
-pivot if its leading score and the lagging lists' maxima reach the threshold. The pivot is checked
-against the maxima of the blocks in which it lies, and only then do the lagging lists move to it.
-Every hit can raise the threshold, and so rule out later pivots.
+A query keeps a threshold, the k-th best score known so far. Its short posting lists lead, and its
+long ones lag behind and are not read through. A document is a pivot if its leading score and the
+most that the lagging lists can add reach the threshold. The pivot is checked against the maxima of
+the block in which it lies, and only then do the lagging lists move to it. Every hit can raise the
+threshold, and so rule out later pivots. If too many pivots pass, only those lists go on lagging
+whose maxima add up to less than the threshold.
 
 A query may be a whole document with thousands of terms. The cursors therefore advance by arrays
-of pivots, not by one at a time, and the short lists are merged into one leading list beforehand
-(Fontoura et al., 2011).
+of pivots, not by one at a time, and the leading lists are merged into one beforehand (Fontoura et
+al., 2011). Queries have most of their long lists in common, so one matrix product adds up the block
+maxima for a whole group of them.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
-from hangarcast.llm.arrays import offsets_of, owners_of, ranges
+from hangarcast.llm.arrays import offsets_of, owners_of, ranges, row_sums
+
+# A block has about the postings of so many average documents. A long one is a block by itself.
+BLOCK_DOCS = 2
 
-BLOCK_DOCS = 8
+# Pivots are sought in stretches of so many blocks.
+STRETCH_BLOCKS = 64
 PIVOTS_AT_A_TIME = 48
 
 # A list that holds one document in so many has block maxima and direct access by document.
-LONG_LIST_SPACING = 16
+LONG_LIST_SPACING = 32
+
+# If one document in so many is a pivot, reading lists through is cheaper than moving to each.
+PIVOT_SPACING = 16
+
+# Lists are padded to whole pages of so many postings, which are copied far faster than single ones.
+PAGE_POSTINGS = 16
+
+# The most that a group holds besides its last query: queries, terms, and cells of a matrix.
+GROUP_QUERIES = 256
+GROUP_TERMS = 1 << 17
+GROUP_CELLS = 1 << 22
+
+N_TOPICS = 8
+TOPIC_STEPS = 5
 
 # Scores are multiples of this. Their sums are then exact in any order, and equal texts tie.
 QUANTUM = 2.0**-32
@@ -32,56 +54,156 @@ class PostingLists:
     def __init__(
         self, lengths: np.ndarray, documents: np.ndarray, scores: np.ndarray, doc_ids: np.ndarray
     ) -> None:
-        self._lengths, self._starts = lengths, offsets_of(lengths)
-        self._documents, self._doc_ids = documents, doc_ids
-        self._scores = np.maximum(np.rint(scores / QUANTUM), 1) * QUANTUM
+        self._doc_ids, self._blocks = doc_ids, _blocks(documents, len(doc_ids))
+        self.n_evaluated = 0
 
-        long_terms = np.flatnonzero(lengths * LONG_LIST_SPACING >= len(doc_ids))
-        self._long_row = np.full(len(lengths), -1)
+        # The first page stays empty: place 0 stands for a document that a list does not hold.
+        self._n_pages = -(-lengths // PAGE_POSTINGS)
+        self._first_pages = offsets_of(self._n_pages) + 1
+        starts = self._first_pages[:-1] * PAGE_POSTINGS
+        places, shape = ranges(starts, lengths), (self._first_pages[-1], PAGE_POSTINGS)
+        self._documents = np.zeros(shape, np.min_scalar_type(len(doc_ids)))
+        self._scores = np.zeros(shape)
+        self._documents.ravel()[places] = documents
+        self._scores.ravel()[places] = np.maximum(np.rint(scores / QUANTUM), 1) * QUANTUM
+
+        self._long_terms = long_terms = np.flatnonzero(lengths * LONG_LIST_SPACING >= len(doc_ids))
+        self._long_row = np.full(len(lengths), -1, np.int32)
         self._long_row[long_terms] = np.arange(len(long_terms))
-        n_blocks = -(-len(doc_ids) // BLOCK_DOCS)
-        self._long_scores = np.zeros((len(long_terms), n_blocks * BLOCK_DOCS))
-        rows, postings = owners_of(lengths[long_terms]), self._postings(long_terms)
-        self._long_scores[rows, documents[postings]] = self._scores[postings]
-        self._block_maxima = self._long_scores.reshape(-1, n_blocks, BLOCK_DOCS).max(axis=2)
+        places = ranges(starts[long_terms], lengths[long_terms])
+        rows, holders = owners_of(lengths[long_terms]), self._documents.take(places)
+        self._long_places = np.zeros((len(doc_ids), len(long_terms)), np.int32)
+        self._long_places[holders, rows] = places
+
+        n_blocks = self._blocks[-1] + 1
+        maxima = np.zeros(len(long_terms) * n_blocks, np.float32)
+        # Raised by more than any sum of them can lose in single precision, they remain bounds.
+        raised = self._scores.take(places) * (1 + (len(long_terms) + 2) * 2.0**-23)
+        np.maximum.at(maxima, rows * n_blocks + self._blocks[holders], raised.astype(np.float32))
+        self._block_maxima = maxima.reshape(-1, n_blocks)
         self._list_maxima = self._block_maxima.max(axis=1)
-        self.n_evaluated = 0
+        self._stretch_blocks = np.arange(0, n_blocks, STRETCH_BLOCKS)
+        self._stretch_docs = np.searchsorted(self._blocks, [*self._stretch_blocks, n_blocks])
 
     def search(self, terms: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best documents that reach the threshold and match."""
+        for _, hits, scores in self.search_all(terms, offsets_of([len(terms)]), k, [threshold]):
+            return hits, scores
+        return self._doc_ids[:0], np.empty(0)
+
+    def search_all(
+        self, terms: np.ndarray, offsets: np.ndarray, k: int, thresholds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """The number of each query that has hits, with their ids and scores.
+
+        ``offsets`` says where each query's terms begin. Similar queries should follow each other.
+        """
+        n_queries = min(GROUP_QUERIES, GROUP_CELLS / max(self._block_maxima.shape))
+        loads = offsets_of(np.maximum(np.diff(offsets), int(GROUP_TERMS / n_queries)))
+        firsts = np.unique(loads[:-1] // GROUP_TERMS, return_index=True)[1]
+        for first, end in pairwise([*firsts.tolist(), len(offsets) - 1]):
+            group = terms[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
+            for query, cursors in enumerate(self._opened(*group), first):
+                hits, scores = self._best(*cursors, k, thresholds[query])
+                if len(hits):
+                    yield query, hits, scores
+
+    def _opened(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each query its leading scores, its long lists, and the most they add in a block."""
         rows = self._long_row[terms]
-        postings, rows = self._postings(terms[rows < 0]), rows[rows >= 0]
-        n_slots = self._long_scores.shape[1]
-        leading = np.bincount(self._documents[postings], self._scores[postings], n_slots)
-        if not threshold and n_slots >= k:
+        is_long = rows >= 0
+        rows, short, row_offsets = rows[is_long], terms[~is_long], offsets_of(is_long)[offsets]
+
+        is_used = np.bincount(rows, minlength=len(self._long_terms)) > 0
+        asks = np.zeros((len(offsets) - 1, is_used.sum()), np.float32)
+        asks[owners_of(np.diff(row_offsets)), offsets_of(is_used)[rows]] = 1
+        reaches = asks @ self._block_maxima[is_used]
+
+        pages = self._pages(short)
+        page_offsets = offsets_of(self._n_pages[short])[offsets - row_offsets]
+        spans = pairwise(page_offsets.tolist()), pairwise(row_offsets.tolist())
+        for own_pages, own_rows, reach in zip(*spans, reaches, strict=True):
+            yield self._merged(pages[slice(*own_pages)]), rows[slice(*own_rows)], reach
+
+    def _best(
+        self, leading: np.ndarray, lagging: np.ndarray, reach: np.ndarray, k: int, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        if not threshold and len(leading) >= k:
             likely = np.argpartition(leading, -k)[-k:]
-            threshold = (leading[likely] + self._scores_at(rows, likely)).min()
-        threshold = max(threshold, QUANTUM)
-
-        rows = rows[np.argsort(self._list_maxima[rows])]
-        reach = np.append(0, np.cumsum(self._list_maxima[rows]))
-        n_lagging = np.searchsorted(reach, threshold) - 1
-        lagging = rows[:n_lagging]
-        leading = leading + self._long_scores[rows[n_lagging:]].sum(axis=0)
-
-        pivots = np.flatnonzero(leading >= threshold - reach[n_lagging])
-        bounds = leading[pivots] + self._block_maxima[lagging].sum(axis=0)[pivots // BLOCK_DOCS]
-        hits, scores = pivots[:0], bounds[:0]
-        while (hopeful := bounds >= threshold).any():
-            pivots, bounds = pivots[hopeful], bounds[hopeful][PIVOTS_AT_A_TIME:]
-            next_ones, pivots = pivots[:PIVOTS_AT_A_TIME], pivots[PIVOTS_AT_A_TIME:]
+            threshold = (leading[likely] + self._scores_at(lagging, likely)).min()
+        threshold = max(float(threshold), QUANTUM)
+
+        pivots, bounds = self._pivots(leading, reach, threshold)
+        if len(pivots) > max(PIVOTS_AT_A_TIME, len(leading) / PIVOT_SPACING):
+            rows = lagging[np.argsort(self._list_maxima[lagging])]
+            n_lagging = np.searchsorted(np.cumsum(self._list_maxima[rows]), threshold)
+            lagging = rows[:n_lagging]
+            leading = leading + self._merged(self._pages(self._long_terms[rows[n_lagging:]]))
+            reach = self._block_maxima[lagging].sum(axis=0)
+            pivots, bounds = self._pivots(leading, reach, threshold)
+
+        hits, scores, step = pivots[:0], bounds[:0], PIVOTS_AT_A_TIME
+        while len(pivots):
+            next_ones = pivots[:step]
             exact = leading[next_ones] + self._scores_at(lagging, next_ones)
-            hits = np.append(hits, self._doc_ids[next_ones[exact >= threshold]])
-            scores = np.append(scores, exact[exact >= threshold])
-            best = np.lexsort([hits, -scores])[:k]
-            hits, scores = hits[best], scores[best]
-            if len(hits) == k:
-                threshold = scores[-1]
+            if (is_hit := exact >= threshold).any():
+                hits = np.concatenate([hits, self._doc_ids[next_ones[is_hit]]])
+                scores = np.concatenate([scores, exact[is_hit]])
+                best = np.lexsort([hits, -scores])[:k]
+                hits, scores = hits[best], scores[best]
+                if len(hits) == k:
+                    threshold = scores[-1]
+            hopeful = bounds[step:] >= threshold
+            pivots, bounds, step = pivots[step:][hopeful], bounds[step:][hopeful], 2 * step
         return hits, scores
 
-    def _postings(self, terms: np.ndarray) -> np.ndarray:
-        return ranges(self._starts[terms], self._lengths[terms])
+    def _pivots(
+        self, leading: np.ndarray, reach: np.ndarray, threshold: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pivots that pass the check against their blocks, and the most each can score."""
+        most = np.maximum.reduceat(leading, self._stretch_docs[:-1])
+        most = most + np.maximum.reduceat(reach, self._stretch_blocks)
+        (stretches,) = (most >= threshold).nonzero()
+        if not len(stretches):
+            return stretches, np.empty(0)
+        start, stop = self._stretch_docs[stretches[0]], self._stretch_docs[stretches[-1] + 1]
+        bounds = leading[start:stop] + reach[self._blocks[start:stop]]
+        (pivots,) = (bounds >= threshold).nonzero()
+        return start + pivots, bounds[pivots]
+
+    def _pages(self, terms: np.ndarray) -> np.ndarray:
+        return ranges(self._first_pages[terms], self._n_pages[terms])
+
+    def _merged(self, pages: np.ndarray) -> np.ndarray:
+        documents, scores = self._documents.take(pages, axis=0), self._scores.take(pages, axis=0)
+        return np.bincount(documents.ravel(), scores.ravel(), len(self._doc_ids))
 
     def _scores_at(self, rows: np.ndarray, documents: np.ndarray) -> np.ndarray:
         self.n_evaluated += len(documents)
-        return self._long_scores[rows[:, None], documents].sum(axis=0)
+        cells = documents[:, None] * len(self._long_terms) + rows
+        return self._scores.take(self._long_places.take(cells)).sum(axis=1)
+
+
+def similar_together(terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """An order of queries in which those with the same frequent terms follow each other.
+
+    It comes from a few steps of k-means, and changes only how fast the queries are answered.
+    """
+    is_frequent = np.bincount(terms) * LONG_LIST_SPACING >= len(lengths)
+    kept = is_frequent[terms]
+    terms, lengths = offsets_of(is_frequent)[terms[kept]], row_sums(kept, lengths)
+    topics = np.arange(len(lengths)) % N_TOPICS
+    for _ in range(TOPIC_STEPS):
+        term_topics, nearest = np.repeat(topics, lengths), np.zeros(len(lengths))
+        for topic in range(N_TOPICS):
+            centre = np.bincount(terms[term_topics == topic], minlength=is_frequent.sum())
+            nearness = row_sums(centre[terms], lengths) / max(np.linalg.norm(centre), 1)
+            topics[nearness > nearest] = topic
+            nearest = np.maximum(nearest, nearness)
+    return np.lexsort([lengths, topics])
+
+
+def _blocks(documents: np.ndarray, n_docs: int) -> np.ndarray:
+    """The block of each document. Blocks with equally many postings have equally tight maxima."""
+    sizes = np.bincount(documents, minlength=n_docs) + 1
+    return np.unique(offsets_of(sizes)[:-1] // (BLOCK_DOCS * sizes.mean()), return_inverse=True)[1]

@@ -104,7 +104,7 @@ def best_matching_documents(spark: SparkSession, data_dir: str, k: int = 10) ->
     """Search all documents by BM25 for the whole text of every fiftieth."""
     docs = read_documents(spark, data_dir)
     asked = docs.where(F.col("doc_id") % QUERY_SPACING == 0)
-    index = materialize(build_text_index(docs), "text-index")
+    index = materialize(build_text_index(docs), "text-index", "shard")
     return search(index, asked.select(F.col("doc_id").alias("query_id"), "text"), k)
 
 

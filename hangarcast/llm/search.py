@@ -26,9 +26,10 @@ from hangarcast.llm.arrays import (
     slices,
     strings_of,
 )
-from hangarcast.llm.block_max import PostingLists
+from hangarcast.llm.block_max import PostingLists, similar_together
 from hangarcast.llm.frames import text_column, with_computed
 from hangarcast.llm.texts import distinct_within, hashes_of, words_of
+from hangarcast.session import session_defaults
 from hangarcast.sinks.scratch import materialize, scratch_folder, temporary_table
 
 # The usual BM25 constants: the saturation of term frequency, and the weight of a text's length.
@@ -43,6 +44,9 @@ BATCH_TERMS = 4_000_000
 
 WAVE_GROWTH = 4
 
+# A wave ends with its last task, so its tasks are kept short.
+TASKS_PER_CORE = 4
+
 INDEX_SCHEMA = (
     "n_docs long, n_words long, doc_ids array<long>, doc_lengths array<long>, "
     "terms array<long>, list_lengths array<int>, documents binary, frequencies binary"
@@ -56,6 +60,8 @@ def build_text_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
     Terms are lower-case words, parted by white space and ASCII punctuation, and are known by a
     64-bit hash. A null text is an empty document. Rows without an id are left out, a repeated row
     is a document of its own, and other columns are ignored.
+
+    Store it partitioned by ``shard``, so that a search can share any run of shards among all cores.
     """
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,6 +98,7 @@ def search(
     lists = index.select(F.inline(F.arrays_zip("terms", "list_lengths"))).toDF("term", "n_docs")
     found = scratch_folder(spark, "hits")
     waves = _waves(index, n_shards)
+    n_tasks = max(min(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, n_shards), 1)
 
     with temporary_table(_query_terms(queries), "queries") as asked:
         for batch in _batches(asked, batch_terms) if n_words else ():
@@ -102,9 +109,10 @@ def search(
             best, thresholds = [], np.zeros(len(query_ids))
             for wave in waves:
                 hits = _search_shards(wave, shared, thresholds.copy(), k, (k1, b, n_words / n_docs))
-                best = [materialize(_ranked([hits, *best], k), "best-hits")]
+                with session_defaults(spark, {"spark.sql.files.minPartitionNum": str(n_tasks)}):
+                    best = [materialize(_ranked([hits, *best], k), "best-hits")]
                 last = best[0].where(F.col("rank") == k).select("query_id", "score").toArrow()
-                thresholds[np.searchsorted(query_ids, last["query_id"])] = last["score"]
+                thresholds[pc.index_in(last["query_id"], pa.array(query_ids))] = last["score"]
             best[0].write.mode("append").parquet(found)
             shared.destroy()
     return spark.read.schema("query_id long, rank int, doc_id long, score double").parquet(found)
@@ -184,15 +192,18 @@ def _waves(index: DataFrame, n_shards: int) -> list[DataFrame]:
 
 
 def _prepared(queries: pa.Table, counts: pa.Table, n_docs: int) -> tuple[np.ndarray, ...]:
-    """Sorted ids, where each query's terms begin, their places in a vocabulary, and its weights."""
+    """The ids, where each query's terms begin, their places in a vocabulary, and its weights."""
     queries = queries.sort_by("query_id")
     terms = queries["terms"].combine_chunks()
     vocabulary, places = np.unique(terms.flatten().to_numpy(), return_inverse=True)
     holding = np.zeros(len(vocabulary))
     holding[np.searchsorted(vocabulary, counts.column(0))] = counts.column(1)
     weights = np.log1p((n_docs - holding + 0.5) / (holding + 0.5))
-    offsets = offsets_of(lengths_of(terms))
-    return queries["query_id"].to_numpy(), offsets, places.astype(np.int32), vocabulary, weights
+    lengths = lengths_of(terms)
+    order = similar_together(places, lengths)
+    places = places.astype(np.int32)[ranges(offsets_of(lengths)[order], lengths[order])]
+    query_ids = queries["query_id"].to_numpy()[order]
+    return query_ids, offsets_of(lengths[order]), places, vocabulary, weights
 
 
 def _search_shards(
@@ -204,13 +215,13 @@ def _search_shards(
         for batch in batches:
             for shard in batch.to_struct_array() if len(query_ids) else ():
                 lists, hits = _posting_lists(shard, vocabulary, weights, *constants), []
-                for query, (start, stop) in enumerate(pairwise(offsets.tolist())):
-                    doc_ids, scores = lists.search(places[start:stop], k, floors[query])
+                for query, doc_ids, scores in lists.search_all(places, offsets, k, floors):
                     hits.append((np.full(len(scores), query_ids[query]), doc_ids, scores))
                     if len(scores) == k:
                         floors[query] = scores[-1]
-                columns = [np.concatenate(column) for column in zip(*hits, strict=True)]
-                yield pa.record_batch(columns, names=["query_id", "doc_id", "score"])
+                del lists
+                if columns := [np.concatenate(column) for column in zip(*hits, strict=True)]:
+                    yield pa.record_batch(columns, names=["query_id", "doc_id", "score"])
 
     return shards.mapInArrow(search_each, HIT_SCHEMA)
 

@@ -2,6 +2,7 @@ import math
 import random
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from hangarcast.literals import literal_table
 from hangarcast.llm import queries
-from hangarcast.llm.block_max import PostingLists
+from hangarcast.llm.arrays import offsets_of
+from hangarcast.llm.block_max import QUANTUM, PostingLists
 from hangarcast.llm.corpus import read_table
-from hangarcast.llm.search import build_text_index, search
+from hangarcast.llm.search import _waves, build_text_index, search
 from hangarcast.sinks.scratch import materialize
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 
@@ -89,3 +91,63 @@ def test_pruning_skips_most_documents_and_loses_no_hit():
             assert hits.tolist() == doc_ids[best].tolist()
             assert found.tolist() == totals[best].tolist()
     assert lists.n_evaluated < 0.1 * 40 * 5000
+
+
+def test_long_queries_rarely_read_the_frequent_lists_through(monkeypatch):
+    rng = np.random.default_rng(2)
+    n_words = np.sort(rng.lognormal(4.5, 1.2, 3000))[::-1]
+    counts = rng.poisson(n_words / np.arange(1, 2001)[:, None] / 8)
+    rarity = np.log(3001 / ((counts > 0).sum(axis=1, keepdims=True) + 0.5))
+    scores = np.ceil(1024 * rarity * counts / (counts + 0.3 + 0.9 * n_words / n_words.mean()))
+    terms, places = np.nonzero(scores)
+    lists = PostingLists(np.bincount(terms), places, scores[terms, places], np.arange(3000))
+    wanted = [np.flatnonzero(counts[:, place]) for place in range(0, 1500, 25)]
+
+    merged, bincount = [], np.bincount
+
+    def counting(places, weights=None, minlength=0):
+        merged.append(0 if weights is None else np.count_nonzero(weights))
+        return bincount(places, weights, minlength)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    totals = np.array([scores[own].sum(axis=0) for own in wanted])
+    best = np.argsort(-totals, kind="stable")[:, :3]
+    offsets, thresholds = offsets_of(list(map(len, wanted))), np.sort(totals)[:, -3]
+    found = list(lists.search_all(np.concatenate(wanted), offsets, 3, thresholds))
+    assert [hits.tolist() for _, hits, _ in found] == best.tolist()
+    assert all(own.tolist() == totals[query, hits].tolist() for query, hits, own in found)
+    assert sum(merged) < 0.25 * sum(np.count_nonzero(scores[own]) for own in wanted)
+    assert lists.n_evaluated < 0.05 * totals.size
+
+
+def test_groups_of_queries_lose_no_tie_to_rounded_bounds():
+    rng = np.random.default_rng(3)
+    present = rng.random((300, 40)) < 0.9 / np.arange(1, 301)[:, None] ** 0.5
+    scores = np.repeat(present * rng.integers(1, 2**36, present.shape) * QUANTUM, 8, axis=1)
+    terms, places = np.nonzero(scores)
+    doc_ids, lengths = rng.permutation(320), np.bincount(terms, minlength=300)
+    lists = PostingLists(lengths, places, scores[terms, places], doc_ids)
+    wanted = [rng.choice(300, size, replace=False) for size in [0, 1, 7, 300] * 150]
+    totals = np.array([scores[own].sum(axis=0) for own in wanted])
+    expected = {
+        query: sorted(doc_ids[own == own.max()])[:5]
+        for query, own in enumerate(totals)
+        if own.any()
+    }
+    offsets = offsets_of(list(map(len, wanted)))
+    for thresholds in (np.zeros(600), totals.max(axis=1)):
+        found = lists.search_all(np.concatenate(wanted), offsets, 5, thresholds)
+        assert {query: hits.tolist() for query, hits, _ in found} == expected
+
+
+def test_queries_that_match_nothing_have_no_hits(spark):
+    asked = documents(spark, ["b", "c d"]).withColumn("query_id", F.col("doc_id"))
+    assert search(build_text_index(documents(spark, ["a"])), asked, 3).collect() == []
+
+
+def test_the_job_shares_its_first_wave_among_the_cores(spark, medium_corpus, monkeypatch):
+    monkeypatch.setattr(queries, "build_text_index", partial(build_text_index, shard_bytes=20_000))
+    monkeypatch.setattr(queries, "search", lambda index, *_: index)
+    index = queries.best_matching_documents(spark, medium_corpus)
+    tasks = _waves(index, index.count())[0].select(F.spark_partition_id()).collect()
+    assert max(Counter(tasks).values()) <= 2
