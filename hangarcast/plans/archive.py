@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from hangarcast.datasets import landed_lines
 from hangarcast.functions.file_names import stamp_number
 from hangarcast.operators.flight_files import readings_of
-from hangarcast.operators.joins import salted_join
+from hangarcast.operators.joins import estimated_counts, salted_join
 from hangarcast.operators.sensor import dated
 from hangarcast.schemas import FLIGHT_KEY, TABLES
-from hangarcast.sinks.outputs import store
+from hangarcast.sinks.outputs import Snapshot, store
 from hangarcast.sinks.scratch import materialize, scratch_folder, temporary_table
 from hangarcast.sinks.stored_table import PARTITION, Batch, StoredTable
 from hangarcast.sources import FleetData
 
+# Merging so many readings takes a task a few hundred megabytes.
+READINGS_PER_TASK = 750_000
+OUTSIZE_FILE_READINGS = READINGS_PER_TASK // 4
+
 
 class SensorArchive:
     """Stored readings, divided by the day in the file name so that a file lies in one place.
@@ -117,9 +121,29 @@ def sensor_archive_compaction(
     output = output or scratch_folder(spark, "compacted")
     readings = FleetData(spark, data_dir).readings()
     store(readings.where(F.col("read_at").isNull()), f"{output}/undated")
-    distinct = (
-        dated(readings)
-        .groupBy(*FLIGHT_KEY, "read_at", "sensor_value", "timeid")
-        .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("n_copies"))
+    compacted = Snapshot(spark, f"{output}/readings")
+    return compacted.replace(_distinct_by_day(readings), partition_by="timeid", rebalance=False)
+
+
+def _distinct_by_day(readings: DataFrame) -> DataFrame:
+    """Each dated reading once, in even runs of days.
+
+    One shuffle brings together both the copies and the days. It keeps the rows of a file side by
+    side, where they compress well, and gives no task more than it can merge in memory. A run cannot
+    end among the copies of one reading, so those in outsize files are merged beforehand.
+    """
+    least_tasks = readings.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(readings.count() // READINGS_PER_TASK + 1, least_tasks)
+    rows = dated(readings).withColumn("n_copies", F.lit(1).cast("long"))
+    files = estimated_counts(readings, ["file_name"]).where(F.col("n_rows") > OUTSIZE_FILE_READINGS)
+    if names := [file.file_name for file in files.orderBy(F.desc("n_rows")).head(n_tasks)]:
+        is_outsize = F.col("file_name").isin(names).eqNullSafe(True)
+        rows = rows.where(~is_outsize).unionByName(_copies_merged(rows.where(is_outsize)))
+    order = "timeid", "file_name", "read_at", "sensor_value", "aircraftid"
+    return _copies_merged(rows.repartitionByRange(n_tasks, *order))
+
+
+def _copies_merged(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FLIGHT_KEY, "read_at", "sensor_value", "timeid").agg(
+        F.min("landed_at").alias("landed_at"), F.sum("n_copies").alias("n_copies")
     )
-    return store(distinct, f"{output}/readings", partition_by="timeid")

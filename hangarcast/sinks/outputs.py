@@ -48,15 +48,19 @@ class Output:
 class Snapshot(Output):
     """A Parquet table that is replaced as a whole."""
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
+    ) -> DataFrame:
         """Publish the rows and return them as stored.
 
         A partitioned table is rebalanced first: small partitions become one file each, and
-        large ones are spread over as many tasks as they need.
+        large ones are spread over as many tasks as they need. Rows that already lie in even runs
+        of their partition column can do without that shuffle.
         """
         writer = rows.write
         if partition_by:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+            placed = rows.hint("rebalance", partition_by) if rebalance else rows
+            writer = placed.write.partitionBy(partition_by)
         self.publish(writer.parquet, rows.schema)
         return self.read()
 

@@ -6,12 +6,14 @@ from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from hangarcast import plans, reports
 from hangarcast.datasets import archive_matrix, labelled_days
 from hangarcast.operators.joins import salted_join
 from hangarcast.operators.matrix import training_matrix
 from hangarcast.operators.running import running_totals
+from hangarcast.plans import archive
 from hangarcast.schemas import MEASURES
 from hangarcast.session import session_settings
 from hangarcast.sources import FleetData
@@ -119,6 +121,34 @@ def test_results_stay_whole_when_keys_are_hot(spark, hot_fleet, job):
     assert_matches_sql(job(spark, hot_fleet), sql_for(job), hot_fleet)
 
 
+class TestCompaction:
+    @pytest.fixture
+    def written(self, monkeypatch):
+        """The rows that were handed to Spark's writer."""
+        frames, write = [], DataFrame.write.fget
+        spy = property(lambda rows: frames.append(rows) or write(rows))
+        monkeypatch.setattr(DataFrame, "write", spy)
+        return frames
+
+    def test_the_archive_is_shuffled_once(self, spark, hot_fleet, written):
+        job = plans.sensor_archive_compaction
+        assert_matches_sql(job(spark, hot_fleet), sql_for(job), hot_fleet)
+        assert count_of("Exchange", written[-1]) == 1
+
+    def test_an_outsize_file_is_merged_first_and_split(self, spark, tmp_path, written, monkeypatch):
+        monkeypatch.setattr(archive, "READINGS_PER_TASK", 500)
+        monkeypatch.setattr(archive, "OUTSIZE_FILE_READINGS", 500)
+        noon = at("2024-03-01 12:00")
+        flight = [reading(str(noon + timedelta(seconds=n)), 60.0) for n in range(4000)]
+        others = [reading(str(noon), value, file="other.csv") for value in (0.0, -0.0, None, None)]
+        fleet = write_tables(tmp_path, sensor_readings=flight + flight[:1] * 4000 + others)
+        job = plans.sensor_archive_compaction
+        assert_matches_sql(job(spark, fleet), sql_for(job), fleet)
+        assert count_of("Exchange", written[-1]) == 2
+        tasks = written[-1].withColumn("task", F.spark_partition_id()).toPandas().task
+        assert tasks.value_counts().max() <= 500
+
+
 def test_the_days_of_a_hot_file_are_sorted_apart(spark, hot_fleet):
     plan = plan_of(reports.stuck_sensor_runs(spark, hot_fleet))
     assert re.search(r"hashpartitioning\(aircraftid#\d+, file_name#\d+, timeid#", plan)
