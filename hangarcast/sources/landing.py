@@ -1,18 +1,21 @@
 """The folder into which the flight recorders deliver one small file per flight."""
 
+import math
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hangarcast.literals import literal_table
-from hangarcast.paths import LISTING, SharedPath
-from hangarcast.sinks.scratch import materialize
-from hangarcast.sources.base import Source
+from hangarcast.operators.running import running_totals
+from hangarcast.paths import LISTING, SharedPath, listing_settings
+from hangarcast.sinks.scratch import materialize, temporary_table
+from hangarcast.sources.base import STREAM_BATCH_BYTES, Source
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 MANIFEST_SCHEMA = "path string, is_file boolean, file_name string, length bigint, changed_ns bigint"
@@ -23,6 +26,12 @@ UNSTREAMED_PATH = r"/(\.|_(?!metadata|common_metadata)(?![^/]*=))|\._COPYING_(/|
 FILES_PER_TASK = 2000
 FILES_PER_STREAM_BATCH = "1000000"
 
+# A limit in bytes is not shared among more lists than leaves each room for many files.
+LEAST_BYTES_PER_LIST = 4 << 20
+
+# New files are counted off in so many blocks, so that no task has to sort them all.
+COUNTING_BLOCKS = 1024
+
 # So many files are held in memory while they are handed from Python to Spark.
 FILES_PER_HANDOVER = 64
 
@@ -51,7 +60,10 @@ class LandingFolder(Source):
         return _with_text(manifest.repartition(n_tasks, "file_name"), uri)
 
     def stream(self, spark: SparkSession, table: str = "sensor_files") -> DataFrame:
-        """The files as they arrive, except for those of ``unstreamed``."""
+        """The files as they arrive, except for those of ``unstreamed``.
+
+        One process checks and remembers every file. ``Arrivals`` streams a large folder.
+        """
         # By default a file stream ignores files that are a week older than the newest one.
         options = {"maxFileAge": "36500d", "recursiveFileLookup": "true", **self.options}
         if "maxBytesPerTrigger" not in options:
@@ -68,8 +80,7 @@ class LandingFolder(Source):
     def unstreamed(self, spark: SparkSession, known: DataFrame) -> DataFrame:
         """The files that no stream brings (empty, hidden or with a colon), unless ``known``."""
         uri = SharedPath(spark, self.path).uri()
-        below = F.substr("path", F.lit(len(FileSystem.from_uri(uri)[1]) + 1))
-        files = _manifest(spark, uri).where(below.rlike(UNSTREAMED_PATH) | (F.col("length") == 0))
+        files = _manifest(spark, uri).where(_is_unstreamed(uri))
         return _with_text(files.join(known, "file_name", "left_anti"), uri)
 
     def settings(self, spark: SparkSession) -> dict[str, str]:
@@ -82,6 +93,70 @@ class LandingFolder(Source):
         }
 
 
+class Arrivals:
+    """The stream of a landing folder, with all work on single files done by the executors.
+
+    ``announce`` notes the new files in lists of some thousand, below ``path``. Spark's file stream
+    follows these lists instead of the files, and its tasks open what the lists name. The lists are
+    also the memory of what has been seen, so they must be kept with the stream's checkpoint.
+
+    The folder's ``maxFilesPerTrigger`` and ``maxBytesPerTrigger`` bound a micro-batch, to within
+    a file per list. ``maxFileAge`` has no effect, and other options are refused.
+    """
+
+    def __init__(self, spark: SparkSession, folder: LandingFolder, path: str) -> None:
+        options = {name.lower(): value for name, value in folder.options.items()}
+        self._max_files = int(options.pop("maxfilespertrigger", FILES_PER_STREAM_BATCH))
+        self._max_bytes = int(options.pop("maxbytespertrigger", STREAM_BATCH_BYTES))
+        if unknown := options.keys() - {"maxfileage"}:
+            raise ValueError(f"a watched landing folder has no options {sorted(unknown)}")
+        if min(self._max_files, self._max_bytes) < 1:
+            raise ValueError("the limits of a micro-batch must be positive")
+        n_lists = min(self._max_files / FILES_PER_TASK, self._max_bytes / LEAST_BYTES_PER_LIST)
+        self._lists_per_batch = math.ceil(n_lists)
+        self._spark, self._lists = spark, SharedPath(spark, path)
+        self._uri = SharedPath(spark, folder.path).uri()
+        self._lists.make_folder()
+
+    def announce(self) -> None:
+        """List the files that no list names yet. After a stop, the next call adds the rest."""
+        with listing_settings(self._spark):
+            known = self._spark.read.load(
+                str(self._lists), "parquet", MANIFEST_SCHEMA, recursiveFileLookup=True
+            )
+        files = _manifest(self._spark, self._uri).where(~_is_unstreamed(self._uri))
+        # Paths compress so well that Spark would take millions of them for few enough to broadcast.
+        unknown = files.join(known.hint("merge"), "path", "left_anti")
+        with temporary_table(unknown, "arrivals") as new:
+            if not new.isEmpty():
+                writer = self._in_lists(new).repartition("list").write.partitionBy("list")
+                writer.parquet(str(self._lists / uuid.uuid4().hex))
+
+    def stream(self) -> DataFrame:
+        """The announced files. Every trigger has a micro-batch, in which more can be announced."""
+        options = {"maxFileAge": "36500d", "maxFilesPerTrigger": self._lists_per_batch}
+        listed = self._spark.readStream.load(
+            str(self._lists), "parquet", MANIFEST_SCHEMA, recursiveFileLookup=True, **options
+        )
+        clock = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        no_rows = clock.where(F.col("value") < 0).select()
+        return _with_text(listed, self._uri).unionByName(no_rows, allowMissingColumns=True)
+
+    def _in_lists(self, files: DataFrame) -> DataFrame:
+        """Give each file the number of its ``list``. A large file takes the room of several."""
+        room = F.ceil(F.col("length") * (self._max_files / self._max_bytes))
+        placed = files.withColumns({"place": F.xxhash64("path"), "filled": room})
+        block = F.floor(F.col("place") / (2**64 / COUNTING_BLOCKS))
+        counted = running_totals(placed, [], "place", block, {"filled": F.sum})
+        number = F.floor((F.col("filled") - room) * self._lists_per_batch / self._max_files)
+        return counted.select(*files.columns, number.alias("list"))
+
+
+def _is_unstreamed(uri: str) -> Column:
+    below = F.substr("path", F.lit(len(FileSystem.from_uri(uri)[1]) + 1))
+    return below.rlike(UNSTREAMED_PATH) | (F.col("length") == 0)
+
+
 def _manifest(spark: SparkSession, uri: str) -> DataFrame:
     """All files: one task lists the folder itself, and the subfolders are shared among many."""
     root = literal_table(spark, [(None, False, None, None, None)], MANIFEST_SCHEMA)

@@ -13,6 +13,7 @@ from hangarcast.sinks.daily_table import DailyTable
 from hangarcast.sinks.scratch import cached, scratch_folder, temporary_table
 from hangarcast.sinks.stored_table import Batch, StoredTable
 from hangarcast.sources import FleetData, LandingFolder
+from hangarcast.sources.landing import Arrivals
 from hangarcast.streaming.job import StreamJob
 
 QUARANTINE_SCHEMA = "file_name string, reason string, raw_line string, landed_at timestamp_ntz"
@@ -33,7 +34,8 @@ class FlightFileWatcher(StreamJob):
 
     What cannot be read goes to ``quarantine`` and does not stop the stream. A stream passes over
     a folder's empty and hidden files, so these are swept up beside it: at the end of a single
-    run, or after each micro-batch of a lasting one. The table ``swept`` remembers them.
+    run, or after each micro-batch of a lasting one. The table ``swept`` remembers them, and the
+    lists in ``arrivals`` all others.
     """
 
     def __init__(self, data: FleetData, folder: str) -> None:
@@ -44,12 +46,18 @@ class FlightFileWatcher(StreamJob):
         )
         self._swept = StoredTable(data.spark, f"{folder}/swept", SWEPT_SCHEMA, F.lit(0))
         self._is_lasting = False
+        self._arrivals = None
+        if isinstance(landing := data.source("sensor_files"), LandingFolder):
+            self._arrivals = Arrivals(data.spark, landing, f"{folder}/arrivals")
 
     def source(self) -> DataFrame:
-        return parse_lines(self.data.stream("sensor_files"))
+        files = self._arrivals.stream() if self._arrivals else self.data.stream("sensor_files")
+        return parse_lines(files)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         self._is_lasting = every is not None
+        if self._arrivals:
+            self._arrivals.announce()
         return super().start(every)
 
     def run(self, every: str | None = None) -> DataFrame:
@@ -60,7 +68,8 @@ class FlightFileWatcher(StreamJob):
 
     def apply(self, batch: Batch, rows: DataFrame) -> None:
         self._take_in(batch, rows)
-        if self._is_lasting:
+        if self._is_lasting and self._arrivals:
+            self._arrivals.announce()
             self._sweep()
 
     def result(self) -> DataFrame:
@@ -68,6 +77,8 @@ class FlightFileWatcher(StreamJob):
 
     def _take_in(self, batch: Batch, lines: DataFrame) -> None:
         with cached(lines):
+            if self._arrivals and not lines.count():
+                return
             self.quarantine.append(batch, rejects_of(lines).hint("rebalance"))
             self.days.add(batch, dated(readings_of(lines)))
 

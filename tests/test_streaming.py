@@ -109,6 +109,46 @@ def test_the_watcher_sweeps_up_empty_and_hidden_files_once(spark, tmp_path):
     assert_same_rows(rejects, [("100324-A-ZZ-AAA.csv", "empty_file")])
 
 
+def flights(numbers):
+    text = "date;Value\n2024-03-10 08:00:00;60\n"
+    return {f"100324-{number}-ZZ-AAA.csv": text for number in numbers}
+
+
+@pytest.mark.parametrize("limit", [{"maxFilesPerTrigger": "20"}, {"maxBytesPerTrigger": "680"}])
+def test_the_watcher_resumes_a_backlog_without_logging_each_file(spark, tmp_path, limit):
+    landing = LandingFolder(write_files(tmp_path / "landing", flights(range(50))), limit)
+    data, output = FleetData(spark, sources={"sensor_files": landing}), tmp_path / "output"
+    with stopping_at_commit(4):
+        streaming.FlightFileWatcher(data, str(output)).run()
+    watcher = streaming.FlightFileWatcher(data, str(output))
+    assert watcher.result().first().n_files in (10, 20)
+    write_files(tmp_path / "landing" / "later", flights(range(50, 53)))
+    assert_same_rows(watcher.run(), [(AIRCRAFT, day("2024-03-10"), 53, 53, 60.0)])
+    logged = "".join(log.read_text() for log in output.glob("checkpoint/sources/*/[0-9]*"))
+    assert logged.count('"path"') == 4
+
+
+def test_a_lasting_watcher_finds_files_after_a_quiet_time(spark, tmp_path):
+    landing = LandingFolder(write_files(tmp_path / "landing", {}))
+    data = FleetData(spark, sources={"sensor_files": landing})
+    watcher = streaming.FlightFileWatcher(data, str(tmp_path / "output"))
+    query, deadline = watcher.start(every="200 milliseconds"), time.monotonic() + 180
+
+    def wait_until(condition):
+        while not condition():
+            assert not query.awaitTermination(0.1) and time.monotonic() < deadline
+
+    try:
+        wait_until(lambda: query.lastProgress)
+        assert watcher.days.version() == 0
+        write_files(tmp_path / "draft", flights(range(3)))
+        (tmp_path / "draft").rename(tmp_path / "landing" / "2024-03-10")
+        wait_until(watcher.days.version)
+    finally:
+        query.stop()
+    assert_same_rows(watcher.run(), [(AIRCRAFT, day("2024-03-10"), 3, 3, 60.0)])
+
+
 @pytest.mark.parametrize(
     "job", [streaming.ClosedDays, streaming.FlightSessions, streaming.RiskBoard]
 )
